@@ -34,6 +34,6 @@ def asof_join(
         candidates.select(*by, *on, F.lit(not forward).alias("_sorts_last"), payload.alias("_candidate")),
         allowMissingColumns=True,
     )
-    nearest = (FirstAfter if forward else LastBefore)(F.col("_candidate"))
+    nearest = (FirstAfter if forward else LastBefore)("_candidate")
     matched = in_order(sequence, by, [*on, "_sorts_last", "_candidate"], {name: nearest}, drop_copies=True)
     return matched.where(F.col("_candidate").isNull()).select(*rows.columns, name)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import ColumnOrName
 from scanledger.storage.workspace import materialize
 
 # A key with fewer rows than this is never split.
@@ -27,39 +28,39 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class LastBefore:
-    """The nearest non-null ``value`` among the earlier rows."""
+    """The nearest non-null value of the column named ``value`` among the earlier rows."""
 
-    value: Column
+    value: str
 
-    def over(self, by: Sequence[str], order: Sequence[str]) -> Column:
-        return F.last(self.value, ignorenulls=True).over(_earlier_rows(by, order))
+    def over(self, window: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(_earlier_rows(window))
 
     def summary(self, order: Sequence[str]) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
 
     def combine(self, own_slice: Column, other_slices: Column) -> Column:
         return F.coalesce(own_slice, other_slices)
 
 
 class FirstAfter(LastBefore):
-    """The nearest non-null ``value`` among the later rows."""
+    """The nearest non-null value of the column named ``value`` among the later rows."""
 
-    def over(self, by: Sequence[str], order: Sequence[str]) -> Column:
-        # Spark evaluates a frame that reaches to the end in quadratic time, so the order is reversed instead.
-        return F.last(self.value, ignorenulls=True).over(_earlier_rows(by, [F.desc(column) for column in order]))
+    def over(self, window: WindowSpec) -> Column:
+        # ``first`` over a frame that reaches to the end would take quadratic time.
+        return F.expr(f"lead(`{self.value}`) IGNORE NULLS").over(window)
 
     def summary(self, order: Sequence[str]) -> Column:
-        return F.min_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return F.min_by(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
 
 
 @dataclass(frozen=True)
 class SumBefore:
     """The sum of ``value`` over the earlier rows; 0 for the first row."""
 
-    value: Column
+    value: ColumnOrName
 
-    def over(self, by: Sequence[str], order: Sequence[str]) -> Column:
-        return F.coalesce(F.sum(self.value).over(_earlier_rows(by, order)), F.lit(0))
+    def over(self, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(self.value).over(_earlier_rows(window)), F.lit(0))
 
     def summary(self, order: Sequence[str]) -> Column:
         return F.sum(self.value)
@@ -88,7 +89,7 @@ def in_order(
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if drop_copies:
         ordinary = ordinary.repartition(*by).distinct()
-    result = ordinary.withColumns({name: running.over(by, order) for name, running in columns.items()})
+    result = _in_windows(ordinary, by, order, columns)
     if is_hot is None:
         return result
     hot = rows.where(is_hot)
@@ -99,8 +100,9 @@ def with_previous(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, str], drop_copies: bool = False
 ) -> DataFrame:
     """``lag`` that is safe for hot keys. ``columns`` maps each new name to a column of the previous row."""
-    previous = LastBefore(F.struct(*[F.col(source).alias(name) for name, source in columns.items()]))
-    return in_order(rows, by, order, {"_previous": previous}, drop_copies).select(*rows.columns, "_previous.*")
+    packed = rows.withColumn("_row", F.struct(*[F.col(source).alias(name) for name, source in columns.items()]))
+    ordered = in_order(packed, by, order, {"_previous": LastBefore("_row")}, drop_copies)
+    return ordered.select(*rows.columns, "_previous.*")
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -123,6 +125,11 @@ def hot_key_condition(rows: DataFrame, by: Sequence[str]) -> Column | None:
     return bucket.isin(hot_buckets) if hot_buckets else None
 
 
+def _in_windows(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    window = Window.partitionBy(*by).orderBy(*order)
+    return rows.withColumns({name: running.over(window) for name, running in columns.items()})
+
+
 def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     # The input partition ends the sort key, so even a flood of identical rows is spread over several slices.
     # Range borders are sampled anew on every evaluation; writing the slices fixes them for both uses below.
@@ -136,18 +143,17 @@ def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns
     summaries = sliced.groupBy(*slice_key).agg(
         *[running.summary(order).alias(name) for name, running in columns.items()]
     )
-    across = [
-        replace(running, value=F.col(name)).over(["_key"], [_SLICE]).alias(name) for name, running in columns.items()
-    ]
-    carried = summaries.select(*slice_key, F.struct(*across).alias("_carried"))
+    of_summaries = {name: replace(running, value=name) for name, running in columns.items()}
+    across = _in_windows(summaries, ["_key"], [_SLICE], of_summaries)
+    carried = across.select(*slice_key, F.struct(*columns).alias("_carried"))
 
-    within = sliced.withColumns({name: running.over(slice_key, order) for name, running in columns.items()})
+    within = _in_windows(sliced, slice_key, order, columns)
     combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
     return within.join(carried, slice_key).select(*rows.columns, *combined)
 
 
-def _earlier_rows(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -72,12 +72,12 @@ def build_patient_versions(patients: DataFrame, changes: DataFrame) -> DataFrame
         F.max_by(record, "change_id").alias("record")
     )
     states = edits.unionByName(patients.select("patient_id", record.alias("record")), allowMissingColumns=True)
-    compared = in_order(states, ["patient_id"], ["valid_from"], {"previous": LastBefore(F.col("record"))})
+    compared = in_order(states, ["patient_id"], ["valid_from"], {"previous": LastBefore("record")})
     versions = in_order(
         compared.where(~F.col("record").eqNullSafe(F.col("previous"))).drop("previous"),
         by=["patient_id"],
         order=["valid_from"],
-        columns={"earlier": SumBefore(F.lit(1)), "valid_to": FirstAfter(F.col("valid_from"))},
+        columns={"earlier": SumBefore(F.lit(1)), "valid_to": FirstAfter("valid_from")},
     )
     version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
     return versions.select("patient_id", version_no, "record.*", "valid_from", "valid_to")

@@ -81,7 +81,7 @@ def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(events(reports, "report", "report_id", day_of("report_datetime"))),
         by=["patient_id"],
         order=["event_date", "type_no", "record_id"],
-        columns={"earlier": SumBefore(F.lit(1)), "previous_date": LastBefore(F.col("event_date"))},
+        columns={"earlier": SumBefore(F.lit(1)), "previous_date": LastBefore("event_date")},
         drop_copies=True,
     )
     return history.select(

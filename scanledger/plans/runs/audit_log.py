@@ -92,7 +92,7 @@ def audit_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     instants = events.groupBy("job_name", "instant").agg(
         F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends")
     )
-    sums = {"started_before": SumBefore(F.col("starts")), "ended_before": SumBefore(F.col("ends"))}
+    sums = {"started_before": SumBefore("starts"), "ended_before": SumBefore("ends")}
     swept = events.join(in_order(instants, ["job_name"], ["instant"], sums), ["job_name", "instant"])
 
     ended_by_start = F.max(F.when(is_start, F.col("ended_before") + F.col("ends")))

@@ -55,7 +55,7 @@ def quality_retake_rates(spark: SparkSession, data_dir: str, within_days: int =
         studies.select("patient_id", "modality", "study_date", "study_id", "quality_score"),
         by=["patient_id", "modality"],
         order=["study_date", "study_id"],
-        columns={"next_date": FirstAfter(F.col("study_date"))},
+        columns={"next_date": FirstAfter("study_date")},
         drop_copies=True,
     )
     is_retaken = F.datediff("next_date", "study_date") <= within_days

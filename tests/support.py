@@ -101,6 +101,15 @@ def assert_matches_spec(result, query, data_dir):
     return actual.num_rows
 
 
+def components_of(links):
+    """For every id linked to another, the smallest id connected to it."""
+    groups = {}
+    for a, b in links:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items() if len(group) > 1}
+
+
 def executed_plan(result):
     """The physical plan as it finally ran."""
     result.collect()
