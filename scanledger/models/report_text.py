@@ -28,12 +28,13 @@ def train_critical_model(reports: DataFrame) -> LogisticRegressionModel:
     The pairs let it tell "there is free gas" from "without free gas".
     """
     label = F.col("critical_finding_flag").cast("int")
-    examples = _weighted_examples(reports, "report_id", F.col("report_text"), label, classes=2).persist()
+    examples = _weighted_examples(reports, "report_id", "report_text", label, classes=2)
+    # The solver reads its input twice before it starts to iterate.
+    points = _with_features(examples, F.col("text"), word_pairs=True).select("features", "label", "weight").persist()
     try:
-        estimator = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15, tol=1e-4)
-        return estimator.fit(_with_features(examples, F.col("text"), word_pairs=True))
+        return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15, tol=1e-4).fit(points)
     finally:
-        examples.unpersist()
+        points.unpersist()
 
 
 def store_critical_model(spark: SparkSession, model: LogisticRegressionModel, output_dir: str) -> None:
@@ -65,7 +66,8 @@ def critical_text_classifier(
     is_training = F.isnotnull("critical_finding_flag") & (F.col("received_at") < wall_clock_literal(cutoff))
     model = train_critical_model(reports.where(is_training))
     store_critical_model(spark, model, output_dir or new_folder(spark, "models"))
-    return score_reports(reports.where(~is_training), model).select("report_id", "critical_finding_flag", "score").distinct()
+    unseen = reports.where(~is_training).select("report_id", "critical_finding_flag", "report_text").distinct()
+    return score_reports(unseen, model).drop("report_text")
 
 
 def modality_from_report(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -77,24 +79,28 @@ def modality_from_report(spark: SparkSession, data_dir: str, cutoff: date = TRAI
     studies = read_studies(spark, data_dir).withColumn("known_modality", F.when(letters != "", modality_group(letters)))
     is_training = F.isnotnull("known_modality") & (F.col("received_at") < wall_clock_literal(cutoff))
     groups = F.lit(list(GROUPS))
-    text = F.regexp_replace("report_xml", "</?[A-Za-z][^<>]*+>", " ")
+
+    def without_tags(xml: str) -> Column:
+        return F.regexp_replace(xml, "</?[A-Za-z][^<>]*+>", " ")
 
     label = F.array_position(groups, F.col("known_modality")) - 1
-    examples = _weighted_examples(studies.where(is_training), "study_id", text, label, classes=len(GROUPS))
-    model = NaiveBayes(weightCol="weight", smoothing=0.01).fit(_with_features(examples, F.col("text")))
+    examples = _weighted_examples(studies.where(is_training), "study_id", "report_xml", label, classes=len(GROUPS))
+    model = NaiveBayes(weightCol="weight", smoothing=0.01).fit(_with_features(examples, without_tags("text")))
 
-    predicted = model.transform(_with_features(studies.where(~is_training), text))
+    unseen = studies.where(~is_training).select("study_id", "known_modality", "report_xml").distinct()
+    predicted = model.transform(_with_features(unseen, without_tags("report_xml")))
     modality = groups[F.col("prediction").cast("int")].alias("predicted_modality")
-    return predicted.select("study_id", "known_modality", modality).distinct()
+    return predicted.select("study_id", "known_modality", modality)
 
 
-def _weighted_examples(rows: DataFrame, key: str, text: Column, label: Column, classes: int) -> DataFrame:
+def _weighted_examples(rows: DataFrame, key: str, text: str, label: Column, classes: int) -> DataFrame:
     """Each distinct ``text`` and ``label`` once, weighted by its distinct keys; stock phrases make that far fewer rows.
 
     One empty text per class acts as a prior, so a model exists even for classes, or tables, without examples.
     """
-    examples = rows.groupBy(text.alias("text"), label.alias("label")).agg(F.count_distinct(key).alias("weight"))
-    return examples.union(rows.sparkSession.range(classes, numPartitions=1).select(F.lit(""), "id", F.lit(1)))
+    examples = rows.groupBy(F.col(text).alias("text"), label.alias("label")).agg(F.count_distinct(key).alias("weight"))
+    prior = rows.sparkSession.range(classes, numPartitions=1).select(F.lit(""), "id", F.lit(1))
+    return materialize(examples).union(prior)
 
 
 def _with_features(rows: DataFrame, text: Column, word_pairs: bool = False) -> DataFrame:

@@ -24,16 +24,31 @@ def asof_join(
 ) -> DataFrame:
     """Add the struct ``name``: the candidate of the same ``by`` key that comes last strictly before the row.
 
-    Both tables have the ``by`` and ``on`` columns; the struct holds the candidate's columns outside ``by`` and is
-    null without a match. Among candidates that tie in ``on``, the greatest by its remaining columns wins. With
-    ``forward`` it is the first candidate strictly after the row, and the least wins. Identical rows count once.
+    Both tables have the ``by`` and ``on`` columns, and candidates have no nulls. The struct holds the candidate's
+    columns outside ``by``, all null without a match. Among candidates that tie in ``on``, the greatest by its
+    remaining columns wins. With ``forward`` it is the first candidate strictly after the row, and the least wins.
+    Identical rows count once.
     """
-    payload = F.struct(*on, *[column for column in candidates.columns if column not in (*by, *on)])
+    offered = {column: f"_offered_{column}" for column in candidates.columns if column not in by}
     # At equal ``on`` values the candidates sort to the side of the row on which it does not look.
     sequence = rows.withColumn("_sorts_last", F.lit(forward)).unionByName(
-        candidates.select(*by, *on, F.lit(not forward).alias("_sorts_last"), payload.alias("_candidate")),
+        candidates.select(
+            *by,
+            *on,
+            F.lit(not forward).alias("_sorts_last"),
+            *[F.col(column).alias(alias) for column, alias in offered.items()],
+        ),
         allowMissingColumns=True,
     )
-    nearest = (FirstAfter if forward else LastBefore)("_candidate")
-    matched = in_order(sequence, by, [*on, "_sorts_last", "_candidate"], {name: nearest}, drop_copies=True)
-    return matched.where(F.col("_candidate").isNull()).select(*rows.columns, name)
+    candidate_rest = [alias for column, alias in offered.items() if column not in on]
+    row_rest = [column for column in rows.columns if column not in (*by, *on)]
+    nearest = FirstAfter if forward else LastBefore
+    matched = in_order(
+        sequence,
+        by,
+        order=[*on, "_sorts_last", *candidate_rest, *row_rest],
+        columns={f"_found_{column}": nearest(alias) for column, alias in offered.items()},
+        drop_copies=True,
+    )
+    match = F.struct(*[F.col(f"_found_{column}").alias(column) for column in offered])
+    return matched.where(F.col("_sorts_last") == forward).select(*rows.columns, match.alias(name))

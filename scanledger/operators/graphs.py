@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.operators.linking import follow_pointers
+from scanledger.settings import IN_MEMORY_EDGES
 from scanledger.storage.workspace import materialize
 
-# At 24 bytes per edge, the default is 24 MB.
-IN_MEMORY_EDGES_SETTING = "spark.scanledger.inMemoryEdges"
-DEFAULT_IN_MEMORY_EDGES = 1_000_000
-
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank (``rank``, summing to 1) of every ``node``.
@@ -81,7 +78,7 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def _fits_in_memory(edges: DataFrame) -> bool:
-    return edges.count() <= int(edges.sparkSession.conf.get(IN_MEMORY_EDGES_SETTING, str(DEFAULT_IN_MEMORY_EDGES)))
+    return edges.count() <= IN_MEMORY_EDGES.of(edges.sparkSession)
 
 
 def _load(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

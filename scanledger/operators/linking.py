@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.operators.joins import lookup_join
 from scanledger.storage.workspace import materialize
 
 
@@ -22,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    members = edges.select(F.explode(F.array("high", "low")).alias("id"), F.col("low").alias("component"))
-    return members.distinct()
+    centres = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
+    return edges.unionByName(centres).toDF("id", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    relinked = edges.join(smallest.withColumnRenamed("node", "low"), "low", "left")
+    relinked = lookup_join(edges, smallest.withColumnRenamed("node", "low"), "low", how="left")
     return relinked.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 

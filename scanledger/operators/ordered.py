@@ -1,8 +1,8 @@
 """Previous values, next values and running sums within a key, even if one key holds most of the rows.
 
 A window sends each key to one task, and the placeholder patient or the busiest location would overload it. So
-the keys are counted first. Ordinary keys get a plain window. Hot keys are range-partitioned into slices: each
-slice gets a window of its own, and one summary row per slice carries values across the slice borders.
+hot keys are cut into slices, and each slice gets a window of its own in the same shuffle as the ordinary keys.
+One summary row per slice, from a second scan of just the columns involved, carries values across the borders.
 
 Windows over rows that were first aggregated to calendar days need none of this: the calendar bounds them.
 """
@@ -16,15 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
+from scanledger.operators.skew import find_hot_keys
+from scanledger.operators.slices import FIRST_SLICE, SLICE, find_slices
 from scanledger.storage.workspace import materialize
 
-# A key with fewer rows than this is never split.
-HOT_KEY_ROWS_SETTING = "spark.scanledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-_BUCKETS_PER_PARTITION = 16
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class LastBefore:
@@ -66,7 +61,7 @@ class SumBefore:
         return F.sum(self.value)
 
     def combine(self, own_slice: Column, other_slices: Column) -> Column:
-        return own_slice + other_slices
+        return own_slice + F.coalesce(other_slices, F.lit(0))
 
 
 Running = LastBefore | SumBefore
@@ -78,31 +73,42 @@ def in_order(
     order: Sequence[str],
     columns: Mapping[str, Running],
     drop_copies: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns``, computed within each ``by`` key along the ``order`` columns (ascending, nulls first).
 
     Rows that tie in key and order must agree in the values read from them; they count as consecutive rows.
     ``drop_copies`` first reduces identical rows to one, within the shuffle that the window needs anyway.
-    Counting the keys runs a job, so materialize ``rows`` beforehand if they are costly to compute.
+
+    Finding and slicing hot keys scans ``rows`` several times. If they are costly to compute, name as ``keys_from``
+    the plain table that their keys stem from; ``rows`` are then computed only once.
     """
-    is_hot = hot_key_condition(rows, by)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, by)
+    if hot and keys_from is not None:
+        rows = materialize(rows)
+    slices = find_slices(rows, hot, order)
+    if slices is None:
+        return _in_windows(rows.repartition(*by).distinct() if drop_copies else rows, by, order, columns)
+    if slices.have_ties and not drop_copies:
+        # Numbering the copies lets borders fall between them. Writing the numbers keeps them the same in every scan.
+        numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        return in_order(numbered, by, [*order, "_copy"], columns).drop("_copy")
+
+    sliced = slices.assign(rows)
     if drop_copies:
-        ordinary = ordinary.repartition(*by).distinct()
-    result = _in_windows(ordinary, by, order, columns)
-    if is_hot is None:
-        return result
-    hot = rows.where(is_hot)
-    return result.unionByName(_in_slices(hot.distinct() if drop_copies else hot, by, order, columns))
+        # A flood of copies has to be thinned out before it is shuffled, which takes a shuffle of its own.
+        sliced = sliced.distinct() if slices.have_ties else sliced.repartition(*by, SLICE).distinct()
+    within = _in_windows(sliced, [*by, SLICE], order, columns)
+    carried = _from_other_slices(slices.assign(rows.where(hot.matches)), order, columns, drop_copies)
+    combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
+    return within.join(F.broadcast(carried), SLICE, "left").select(*rows.columns, *combined)
 
 
 def with_previous(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, str], drop_copies: bool = False
 ) -> DataFrame:
-    """``lag`` that is safe for hot keys. ``columns`` maps each new name to a column of the previous row."""
-    packed = rows.withColumn("_row", F.struct(*[F.col(source).alias(name) for name, source in columns.items()]))
-    ordered = in_order(packed, by, order, {"_previous": LastBefore("_row")}, drop_copies)
-    return ordered.select(*rows.columns, "_previous.*")
+    """``lag`` that is safe for hot keys and skips nulls. ``columns`` maps each new name to the column it looks at."""
+    return in_order(rows, by, order, {name: LastBefore(source) for name, source in columns.items()}, drop_copies)
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -110,51 +116,25 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return in_order(rows, by, order, {name: SumBefore(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
 
-def hot_key_condition(rows: DataFrame, by: Sequence[str]) -> Column | None:
-    """A condition that holds for every key with over half a shuffle partition's share of the rows, if any has.
-
-    Keys are counted in a fixed number of hash buckets, so neither the shuffle nor the collected counts grow with
-    the data. A few ordinary keys share a bucket with a hot one; treating them as hot does no harm.
-    """
-    partitions = _shuffle_partitions(rows)
-    bucket = F.pmod(F.xxhash64(*by), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    limit = max(floor, sum(sizes.values()) / (2 * partitions))
-    hot_buckets = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(hot_buckets) if hot_buckets else None
-
-
 def _in_windows(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     window = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumns({name: running.over(window) for name, running in columns.items()})
 
 
-def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    # The input partition ends the sort key, so even a flood of identical rows is spread over several slices.
-    # Range borders are sampled anew on every evaluation; writing the slices fixes them for both uses below.
-    sliced = materialize(
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(_shuffle_partitions(rows), *by, *order, _SLICE)
-        .withColumn(_SLICE, F.spark_partition_id())
-    ).withColumn("_key", F.struct(*by))
-    slice_key = ["_key", _SLICE]
-
-    summaries = sliced.groupBy(*slice_key).agg(
-        *[running.summary(order).alias(name) for name, running in columns.items()]
+def _from_other_slices(
+    sliced: DataFrame, order: Sequence[str], columns: Mapping[str, Running], drop_copies: bool
+) -> DataFrame:
+    """One row per slice, with what the other slices of its key contribute to each column in ``_carried``."""
+    if drop_copies and any(isinstance(running, SumBefore) for running in columns.values()):
+        sliced = sliced.distinct()
+    summaries = sliced.groupBy(SLICE).agg(
+        F.min(FIRST_SLICE).alias(FIRST_SLICE),
+        *[running.summary(order).alias(name) for name, running in columns.items()],
     )
     of_summaries = {name: replace(running, value=name) for name, running in columns.items()}
-    across = _in_windows(summaries, ["_key"], [_SLICE], of_summaries)
-    carried = across.select(*slice_key, F.struct(*columns).alias("_carried"))
-
-    within = _in_windows(sliced, slice_key, order, columns)
-    combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
-    return within.join(carried, slice_key).select(*rows.columns, *combined)
+    across = _in_windows(summaries, [FIRST_SLICE], [SLICE], of_summaries)
+    return across.select(SLICE, F.struct(*columns).alias("_carried"))
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

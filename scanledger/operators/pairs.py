@@ -1,8 +1,6 @@
 """Pairs of a report and its order: selecting, joining, checking and timing them.
 
-The summary counts redelivered rows every time; the analyses count each id once. There is a join for either
-reading. Copies are collapsed by a partial aggregation, and on a key wider than ``order_id``: both sides then
-reach the join straight from a shuffle, the only shape in which adaptive execution splits a hot order.
+The summary counts redelivered rows every time; the analyses count each id once. There is a join for either reading.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import minutes_between, to_hours, wall_clock_literal
 from scanledger.functions.modality import modality_group
+from scanledger.operators.joins import Size, inner_join, lookup_join
 from scanledger.parameters import ReportWindow
 
 # The labels of rejected pairs, and the error of a run with nothing to summarise.
@@ -43,36 +42,33 @@ def in_window(reports: DataFrame, window: ReportWindow) -> DataFrame:
     return reports.where(F.col("report_datetime").between(*bounds))
 
 
-def require_reports(reports: DataFrame) -> DataFrame:
-    """Pass the reports on, or raise ``NoRecentReportsError`` if there are none."""
-    if reports.isEmpty():
+def require_reports(count: int) -> None:
+    """Raise ``NoRecentReportsError`` if a window's count of reports is 0."""
+    if count == 0:
         raise NoRecentReportsError(NO_RECENT_REPORTS)
-    return reports
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
     """Each order once."""
-    return orders.dropDuplicates(["order_id", "modality"])
+    return orders.dropDuplicates(["order_id"])
 
 
 def unique_reports(reports: DataFrame) -> DataFrame:
     """Each report once."""
-    return reports.dropDuplicates(["report_id", "order_id"])
+    return reports.dropDuplicates(["order_id", "report_id"])
 
 
-def orders_of(orders: DataFrame, reports: DataFrame) -> DataFrame:
-    """The orders that ``reports`` belong to. For a few reports this spares shuffling the whole order history."""
-    return orders.join(reports.select("order_id"), "order_id", "left_semi")
+def all_pairs(reports: DataFrame, orders: DataFrame, reports_size: Size | None = None) -> DataFrame:
+    """One row per report row and order row with the same ``order_id``: copies multiply, unmatched rows vanish.
 
-
-def all_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per report row and order row with the same ``order_id``: copies multiply, unmatched rows vanish."""
-    return reports.join(orders, "order_id").select(*PAIR_COLUMNS)
+    Given the measured size of a few reports, the order history is scanned but not shuffled.
+    """
+    return inner_join(reports, orders, "order_id", reports_size).select(*PAIR_COLUMNS)
 
 
 def unique_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per report that has an order, with the columns of both."""
-    return unique_reports(reports).join(unique_orders(orders), "order_id")
+    return lookup_join(reports, unique_orders(orders), "order_id", once_per="report_id")
 
 
 def with_issue(pairs: DataFrame) -> DataFrame:
@@ -110,21 +106,10 @@ def unique_turnarounds(reports: DataFrame, orders: DataFrame) -> DataFrame:
     return with_turnaround(unique_pairs(signed, timed))
 
 
-def weighted_turnarounds(reports: DataFrame, orders: DataFrame) -> DataFrame:
-    """The clean pairs when copies multiply, with turnaround and modality group; a row stands for ``weight`` pairs.
-
-    An order's copies are counted instead of joined, so n copies of a report on m copies of an order are n rows.
-    """
-    signed = reports.where(F.col("report_datetime").isNotNull())
-    timed = with_modality_group(orders.where(F.col("order_datetime").isNotNull())).drop("patient_id")
-    counted = timed.groupBy(*timed.columns).agg(F.count("*").alias("weight"))
-    return with_turnaround(signed.join(counted, "order_id"))
-
-
 def with_first_report(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """Each order once, with the time of its earliest report as ``report_datetime``; null if it has none.
 
     Both sides are reduced to one row per order, so they share one partitioning and the join cannot be skewed.
     """
     first = reports.groupBy("order_id").agg(F.min("report_datetime").alias("report_datetime"))
-    return orders.dropDuplicates(["order_id"]).join(first, "order_id", "left")
+    return unique_orders(orders).join(first, "order_id", "left")

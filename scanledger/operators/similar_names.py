@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.operators.skew import splittable
+from scanledger.operators.joins import lookup_join
 from scanledger.storage.workspace import materialize
 
 _LONGEST_PLAIN_PATTERN = 64
@@ -17,9 +17,9 @@ def link_similar_names(records: DataFrame, key: str, block: str, name: str) -> D
     Each set of mutually similar records is linked to its smallest key only. That connects the same records as
     linking every pair, with a number of links that stays linear when thousands share a block or a name.
     """
-    rows = materialize(records.select(key, block, name).toDF("id", "block", "name"))
-    names = rows.groupBy("block", "name").agg(F.min("id").alias("first_id"), F.count("*").alias("records"))
-    equal = rows.join(splittable(names.where(F.col("records") > 1)), ["block", "name"]).select("id", "first_id")
+    rows = records.select(key, block, name).toDF("id", "block", "name")
+    names = materialize(rows.groupBy("block", "name").agg(F.min("id").alias("first_id"), F.count("*").alias("records")))
+    equal = lookup_join(rows, names.where(F.col("records") > 1), "block", "name").select("id", "first_id")
     distinct = names.select(F.col("first_id").alias("id"), "block", "name")
     return equal.union(_one_edit_links(_sharing_a_half(distinct)))
 
@@ -34,7 +34,7 @@ def _sharing_a_half(names: DataFrame) -> DataFrame:
     )
     keyed = names.withColumn("shorter", F.explode(F.array(length - 1, length))).withColumn("half", F.explode(halves))
     shared = keyed.groupBy("half").count().where(F.col("count") > 1)
-    return keyed.join(splittable(shared), "half", "left_semi").select(*names.columns).distinct()
+    return lookup_join(keyed, shared, "half", how="left_semi").select(*names.columns).distinct()
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:
@@ -44,12 +44,12 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     alphabet has letters, plus one, so the window below is small whatever the size of the block.
     """
     name, cut, free = F.col("name"), F.col("cut"), F.col("free")
-    rest = F.concat(F.left(name, cut), F.substr(name, cut + free + 1))
+    rest = F.col("rest")
     patterns = (
         names.withColumn("free", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) - free)))
-        .withColumn("rest", rest)
-        .withColumn("rest", F.when(F.length("rest") < _LONGEST_PLAIN_PATTERN, F.col("rest")).otherwise(F.sha2("rest", 256)))
+        .withColumn("rest", F.concat(F.left(name, cut), F.substr(name, cut + free + 1)))
+        .withColumn("rest", F.when(F.length(rest) < _LONGEST_PLAIN_PATTERN, rest).otherwise(F.sha2(rest, 256)))
     )
     first_id = F.min("id").over(Window.partitionBy("block", "cut", "rest"))
     return patterns.select("id", first_id.alias("first_id")).where(F.col("id") != F.col("first_id"))

@@ -1,14 +1,71 @@
-"""Keeping joins open to adaptive execution's handling of hot keys."""
+"""Finding the keys that hold too many rows for one task, such as the placeholder patient or a flood of copies.
+
+The keys come from a small random sample. Whatever it finds or misses only picks a plan; results never depend on it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scanledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+
+# The sample is just dense enough to see a key of ``HOT_KEY_ROWS`` rows this often.
+_SIGHTINGS = 25
+# An eighth of the rows is too much for one task, even in a session with fewer shuffle partitions.
+_MIN_SHARES = 8
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the ``columns``: for the hash of each, its estimated rows. False if there is none."""
+
+    columns: Sequence[str]
+    rows_by_hash: Mapping[int, float]
+
+    def __bool__(self) -> bool:
+        return bool(self.rows_by_hash)
 
+    @property
+    def matches(self) -> Column:
+        """Whether a row has a hot key; never null."""
+        return _key_hash(self.columns).isin(list(self.rows_by_hash))
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back, on its own grouping key, to rows in which a key may be hot.
+    @property
+    def total_rows(self) -> float:
+        """The estimated rows of all hot keys together."""
+        return sum(self.rows_by_hash.values())
 
-    Spark would run such a join in the aggregate's partitions, and cannot split a partition there. Giving up that
-    partitioning costs one more shuffle of the aggregated side, and lets it spread a hot key over many tasks.
+
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The keys with over ``HOT_KEY_ROWS`` rows and over a shuffle partition's share of all rows.
+
+    So there are fewer of them than partitions. This runs a job that reads just the key ``columns``; materialize
+    ``rows`` beforehand if they are costly to compute.
+    """
+    spark = rows.sparkSession
+    fraction = _SIGHTINGS / max(HOT_KEY_ROWS.of(spark), _SIGHTINGS)
+    shares = max(SHUFFLE_PARTITIONS.of(spark), _MIN_SHARES)
+    sample = rows.select(*columns).sample(fraction, seed=0).select(_key_hash(columns).alias("key_hash"))
+    # The row without a hash is the total, and no count is greater.
+    sightings = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(shares + 1).collect())
+    limit = max(_SIGHTINGS, sightings.pop(None, 0) / shares)
+    return HotKeys(columns, {key_hash: count / fraction for key_hash, count in sightings.items() if count > limit})
+
+
+def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps``, a chain of groupings and windows that all include ``key``, with as few shuffles as is safe.
+
+    Ordinary keys are shuffled once and go through all steps in place. Hot keys take the steps one by one, so each
+    step aggregates before it shuffles and spreads them by its own, finer key.
     """
-    return per_key.coalesce(2**31 - 1)
+    hot = find_hot_keys(rows, [key])
+    ordinary = steps(rows.where(~hot.matches).repartition(key))
+    return ordinary.unionByName(steps(rows.where(hot.matches))) if hot else ordinary
+
+
+def _key_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns)

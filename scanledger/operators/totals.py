@@ -6,12 +6,15 @@ overlapping windows and merged with stored ones without ever taking a mean of me
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import ColumnOrName, is_true
-from scanledger.functions.dates import to_hours
-from scanledger.storage.tables import Batch, KeyedTable
+from scanledger.functions.columns import ColumnOrName
+from scanledger.functions.dates import minutes_between, to_hours, wall_clock_literal
+from scanledger.operators.joins import Size
+from scanledger.operators.pairs import with_modality_group
 
 SUMMARY_KEY = ("modality", "location_id", "attending_physician_id")
 SUMS = ("total_studies", "total_minutes", "critical_findings")
@@ -19,15 +22,36 @@ MEASURES = ("total_studies", "avg_turnaround_hrs", "critical_findings")
 
 
 def turnaround_totals(turnarounds: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The ``SUMS`` per key. A row counts ``weight`` times if there is such a column, else once."""
-    weight = F.col("weight") if "weight" in turnarounds.columns else F.lit(1)
+    """The ``SUMS`` per key, from pairs that have their ``turnaround_minutes``."""
     return turnarounds.groupBy(*keys).agg(
-        F.sum(weight).alias("total_studies"),
-        F.sum(weight * F.col("turnaround_minutes").cast("double")).alias("total_minutes"),
-        F.sum(weight * is_true("critical_finding_flag").cast("int")).alias("critical_findings"),
+        F.count("*").alias("total_studies"),
+        F.sum(F.col("turnaround_minutes").cast("double")).alias("total_minutes"),
+        F.count_if("critical_finding_flag").alias("critical_findings"),
     )
 
 
+def order_totals(
+    reports: DataFrame, orders: DataFrame, *periods: Column, reports_size: Size | None = None
+) -> DataFrame:
+    """Rows of ``SUMS`` over the clean pairs when copies multiply, with the ``SUMMARY_KEY`` and the report ``periods``.
+
+    The pairs themselves are never formed. Reports are totalled per order before the join, and an order's copies
+    are counted, so neither side can be hot and n copies of a report on m copies of an order cost n + m.
+    """
+    signed = reports.where(F.isnotnull("report_datetime")).withColumn("turnaround_minutes", _minute("report_datetime"))
+    per_order = turnaround_totals(signed, "order_id", *periods)
+    timed = with_modality_group(orders.where(F.isnotnull("order_datetime")))
+    if reports_size is not None and reports_size.fits_broadcast:
+        matched = F.broadcast(per_order).join(timed.withColumn("copies", F.lit(1)), "order_id")
+    else:
+        values = [F.first(column).alias(column) for column in (*SUMMARY_KEY, "order_datetime")]
+        matched = per_order.join(timed.groupBy("order_id").agg(*values, F.count("*").alias("copies")), "order_id")
+
+    since_order = F.col("total_minutes") - F.col("total_studies") * _minute("order_datetime").cast("double")
+    multiplied = {column: F.col(column) * F.col("copies") for column in SUMS}
+    return matched.withColumn("total_minutes", since_order).withColumns(multiplied).drop("copies")
+
+
 def added_sums() -> list[Column]:
     """Aggregates that add up rows of totals."""
     return [F.sum(column).alias(column) for column in SUMS]
@@ -39,14 +63,6 @@ def with_mean_turnaround(totals: DataFrame) -> DataFrame:
     return totals.withColumn("total_minutes", mean).withColumnRenamed("total_minutes", "avg_turnaround_hrs")
 
 
-def add_to_stored_totals(table: KeyedTable, totals: DataFrame, batch: Batch) -> None:
-    """Add the totals of one batch to the stored ones; every column outside the table's key is a sum.
-
-    Only the keys that the batch touches are written, and a batch that was added before is ignored.
-    """
-    if table.exists():
-        sums = [column for column in totals.columns if column not in table.key]
-        stored = table.read().select(*table.key, F.struct(*sums).alias("stored"))
-        added = {column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0)) for column in sums}
-        totals = totals.join(stored, table.key, "left").withColumns(added).select(*totals.columns)
-    table.upsert(totals, batch)
+def _minute(moment: str) -> Column:
+    """Minutes since a recent day, which keeps their sums within the whole numbers that a double holds exactly."""
+    return minutes_between(wall_clock_literal(date(2020, 1, 1)), moment)

@@ -36,6 +36,11 @@ def wall_clock(name: str, value: str | datetime | None) -> datetime:
     return moment
 
 
+def days_from(first_day: date, last_day: date) -> list[date]:
+    """The days from the first to the last, both included."""
+    return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+
+
 @dataclass(frozen=True)
 class ReportWindow:
     """The ``days_back`` days up to ``as_of``, both ends included."""
@@ -51,11 +56,15 @@ class ReportWindow:
     def start(self) -> datetime:
         return self.as_of - timedelta(days=self.days_back)
 
+    @property
+    def days(self) -> list[date]:
+        """The calendar days that the window touches."""
+        return days_from(self.start.date(), self.as_of.date())
+
     @property
     def label(self) -> str:
         """Names the run that covers this window; every attempt at that run has the same label."""
         return f"P{self.days_back}D/{self.as_of.isoformat()}"
 
 
-PREVIOUS_WEEK = ReportWindow(PREVIOUS_RUN)
 LATEST_WEEK = ReportWindow(LATEST_RUN)

@@ -72,12 +72,13 @@ def build_patient_versions(patients: DataFrame, changes: DataFrame) -> DataFrame
         F.max_by(record, "change_id").alias("record")
     )
     states = edits.unionByName(patients.select("patient_id", record.alias("record")), allowMissingColumns=True)
-    compared = in_order(states, ["patient_id"], ["valid_from"], {"previous": LastBefore("record")})
+    compared = in_order(states, ["patient_id"], ["valid_from"], {"previous": LastBefore("record")}, keys_from=changes)
     versions = in_order(
         compared.where(~F.col("record").eqNullSafe(F.col("previous"))).drop("previous"),
         by=["patient_id"],
         order=["valid_from"],
         columns={"earlier": SumBefore(F.lit(1)), "valid_to": FirstAfter("valid_from")},
+        keys_from=changes,
     )
     version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
     return versions.select("patient_id", version_no, "record.*", "valid_from", "valid_to")
@@ -86,8 +87,8 @@ def build_patient_versions(patients: DataFrame, changes: DataFrame) -> DataFrame
 def patient_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the history of every patient's demographics, and its open versions as the current registry."""
     output_dir = output_dir or new_folder(spark, "corrections")
-    versions = build_patient_versions(read_table(spark, data_dir, PATIENTS), read_table(spark, data_dir, PATIENT_CHANGES))
-    history = publish(versions, f"{output_dir}/patient_history")
+    patients, changes = read_table(spark, data_dir, PATIENTS), read_table(spark, data_dir, PATIENT_CHANGES)
+    history = publish(build_patient_versions(patients, changes), f"{output_dir}/patient_history")
     current = history.where(F.col("valid_to").isNull()).select(*PATIENTS.columns)
     Table(spark, f"{output_dir}/current_patients").replace(current)
     return history

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of
 from scanledger.operators.registries import require_unique_ids
-from scanledger.parameters import LATEST_WEEK
+from scanledger.parameters import LATEST_WEEK, days_from
 from scanledger.sources import PATIENTS, STUDIES, SourceTable, read_reports, read_table, with_parsed_dates
 from scanledger.storage.quarantine import ScreenedTable
 from scanledger.storage.tables import PartitionedTable
@@ -58,7 +58,7 @@ def reports_by_day_table(spark: SparkSession, output_dir: str) -> PartitionedTab
 def reload_report_days(spark: SparkSession, data_dir: str, output_dir: str, first_day: date, last_day: date) -> DataFrame:
     """Load the days from ``first_day`` to ``last_day`` again and return them; all other days stay untouched."""
     table = reports_by_day_table(spark, output_dir)
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    days = days_from(first_day, last_day)
     reports = read_reports(spark, data_dir).where(day_of("report_datetime").between(first_day, last_day))
     table.replace_partitions(_by_day(reports), *days)
     return table.read_partitions(*days)

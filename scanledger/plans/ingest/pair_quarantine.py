@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import hours_between
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.pairs import all_pairs, unique_pairs, with_issue
-from scanledger.operators.skew import splittable
 from scanledger.plans.ingest.corrections import DELETE, latest_order_changes
-from scanledger.sources import ORDER_CHANGES, read_orders, read_reports, read_table
+from scanledger.sources import ORDER_CHANGES, read_orders, read_reports, read_signed_reports, read_table
 from scanledger.storage.quarantine import ScreenedTable
 from scanledger.storage.workspace import materialize, new_folder
 
@@ -54,8 +54,7 @@ def replay_quarantine(table: ScreenedTable, changes: DataFrame) -> DataFrame:
         for column in ("order_datetime", "modality", "location_id", "attending_physician_id")
     }
     retried = materialize(
-        table.quarantined()
-        .join(splittable(latest), "order_id", "left")
+        lookup_join(table.quarantined(), latest, "order_id", how="left")
         .withColumn("outcome", outcome)
         .withColumns(corrected)
         .select(*STORED_COLUMNS, "change.change_id", "outcome")
@@ -72,6 +71,6 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     table = pairs_table(spark, output_dir or new_folder(spark, "quarantine"))
     if not table.exists():
-        signed = read_reports(spark, data_dir).where(F.col("report_datetime").isNotNull())
-        table.replace(with_issue(unique_pairs(signed, read_orders(spark, data_dir)).select(*STORED_COLUMNS)))
+        pairs = unique_pairs(read_signed_reports(spark, data_dir), read_orders(spark, data_dir))
+        table.replace(with_issue(pairs.select(*STORED_COLUMNS)))
     return replay_quarantine(table, read_table(spark, data_dir, ORDER_CHANGES))

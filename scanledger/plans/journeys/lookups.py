@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of, hours_between
 from scanledger.operators.asof import asof_join
-from scanledger.operators.pairs import orders_of, unique_pairs, with_modality_group
+from scanledger.operators.joins import narrowed_to
+from scanledger.operators.pairs import unique_pairs, with_modality_group
 from scanledger.operators.registries import with_physician_name
 from scanledger.operators.studies import keep_quality
-from scanledger.sources import PHYSICIANS, read_dated_studies, read_orders, read_reports, read_table
+from scanledger.sources import PHYSICIANS, read_dated_studies, read_orders, read_signed_reports, read_table
+from scanledger.storage.workspace import materialize
 
 _AFTER_EVERY_ORDER_ID = 2**63 - 1
 
@@ -42,7 +44,8 @@ def prior_study_lookup(spark: SparkSession, data_dir: str, min_quality: int = 60
 def critical_finding_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every critical report, the attending physician and how soon the patient's next other order came."""
     orders = read_orders(spark, data_dir)
-    critical = read_reports(spark, data_dir).where(F.col("critical_finding_flag") & F.isnotnull("report_datetime"))
+    critical = read_signed_reports(spark, data_dir).where("critical_finding_flag")
+    pairs = unique_pairs(critical, narrowed_to(orders, critical.select("order_id")))
 
     # A report's own order can be stamped after it and so be the one found. Such a report also looks past that order.
     after_report = F.struct(F.col("report_datetime").alias("time"), F.lit(_AFTER_EVERY_ORDER_ID).alias("id"))
@@ -52,7 +55,7 @@ def critical_finding_followup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     report_columns = ["report_id", "report_datetime", "patient_id", "attending_physician_id"]
     searches = asof_join(
-        unique_pairs(critical, orders_of(orders, critical)).select(*report_columns, "order_id", F.inline(starting_points)),
+        materialize(pairs.select(*report_columns, "order_id", F.inline(starting_points))),
         orders.where(F.isnotnull("order_datetime")).select("patient_id", F.inline(F.array(after_own_order))),
         by=["patient_id"],
         on=["time", "id"],

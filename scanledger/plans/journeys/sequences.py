@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from scanledger.functions.dates import day_of
 from scanledger.functions.modality import group_names, modality_bit
 from scanledger.operators import quantiles
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.ordered import LastBefore, SumBefore, in_order, with_previous
-from scanledger.operators.pairs import with_modality_group
+from scanledger.operators.pairs import unique_orders, with_modality_group
 from scanledger.operators.sequences import frequent_pathways
-from scanledger.sources import read_dated_studies, read_orders, read_reports
+from scanledger.operators.skew import per_key
+from scanledger.sources import read_dated_studies, read_orders, read_signed_reports
+from scanledger.storage.workspace import materialize
 
 # The kinds of event, in the order in which those of one day are numbered.
 EVENT_TYPES = ("order", "study", "report")
@@ -38,23 +41,24 @@ def modality_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str, max_pause_days: int = 30) -> DataFrame:
     """Each patient's studies cut into episodes wherever more than ``max_pause_days`` pass without imaging."""
-    days = (
-        read_dated_studies(spark, data_dir)
-        .groupBy("patient_id", "study_date")
-        .agg(F.count_distinct("study_id").alias("studies"), F.bit_or(modality_bit()).alias("groups"))
-    )
     calendar = Window.partitionBy("patient_id").orderBy("study_date")
-    return (
-        days.withColumn("pause", F.datediff("study_date", F.lag("study_date").over(calendar)))
-        .withColumn("episode_no", (F.count_if(F.col("pause") > max_pause_days).over(calendar) + 1).cast("int"))
-        .groupBy("patient_id", "episode_no")
-        .agg(
-            F.min("study_date").alias("first_date"),
-            F.max("study_date").alias("last_date"),
-            F.sum("studies").alias("studies"),
-            group_names(F.bit_or("groups")).alias("modalities"),
+
+    def episodes(studies: DataFrame) -> DataFrame:
+        return (
+            studies.groupBy("patient_id", "study_date")
+            .agg(F.count_distinct("study_id").alias("studies"), F.bit_or("group").alias("groups"))
+            .withColumn("pause", F.datediff("study_date", F.lag("study_date").over(calendar)))
+            .withColumn("episode_no", (F.count_if(F.col("pause") > max_pause_days).over(calendar) + 1).cast("int"))
+            .groupBy("patient_id", "episode_no")
+            .agg(
+                F.min("study_date").alias("first_date"),
+                F.max("study_date").alias("last_date"),
+                F.sum("studies").alias("studies"),
+                group_names(F.bit_or("groups")).alias("modalities"),
+            )
         )
-    )
+
+    return per_key(read_dated_studies(spark, data_dir).withColumn("group", modality_bit()), "patient_id", episodes)
 
 
 def imaging_pathways(spark: SparkSession, data_dir: str, max_length: int = 5, min_support: float = 0.01) -> DataFrame:
@@ -74,11 +78,11 @@ def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     orders = read_orders(spark, data_dir)
-    reports = read_reports(spark, data_dir).join(orders.select("order_id", "patient_id").distinct(), "order_id")
+    reports = lookup_join(read_signed_reports(spark, data_dir), unique_orders(orders), "order_id")
     history = in_order(
         events(orders, "order", "order_id", day_of("order_datetime"))
         .union(events(read_dated_studies(spark, data_dir), "study", "study_id", F.col("study_date")))
-        .union(events(reports, "report", "report_id", day_of("report_datetime"))),
+        .union(materialize(events(reports, "report", "report_id", day_of("report_datetime")))),
         by=["patient_id"],
         order=["event_date", "type_no", "record_id"],
         columns={"earlier": SumBefore(F.lit(1)), "previous_date": LastBefore("event_date")},

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import age_in_years, month_start
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.pairs import with_modality_group
+from scanledger.operators.skew import per_key
 from scanledger.sources import read_dated_studies, read_patients
 
 OLDEST_AGE_BAND = 90
@@ -15,19 +17,17 @@ UNKNOWN_AGE_BAND = -1
 
 def ct_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """On each day with a CT study, the patient's CT count over the trailing 90 and 365 days and to date."""
-    days = (
-        read_dated_studies(spark, data_dir)
-        .where(F.col("modality") == "CT")
-        .groupBy("patient_id", "study_date")
-        .agg(F.count_distinct("study_id").alias("ct_that_day"))
-    )
     calendar = Window.partitionBy("patient_id").orderBy("day_no")
 
     def since(first_day: int) -> Column:
         return F.sum("ct_that_day").over(calendar.rangeBetween(first_day, Window.currentRow))
 
-    totals = {"ct_90_days": since(-89), "ct_365_days": since(-364), "ct_to_date": since(Window.unboundedPreceding)}
-    return days.withColumn("day_no", F.unix_date("study_date")).withColumns(totals).drop("day_no")
+    def exposure(studies: DataFrame) -> DataFrame:
+        days = studies.groupBy("patient_id", "study_date").agg(F.count_distinct("study_id").alias("ct_that_day"))
+        totals = {"ct_90_days": since(-89), "ct_365_days": since(-364), "ct_to_date": since(Window.unboundedPreceding)}
+        return days.withColumn("day_no", F.unix_date("study_date")).withColumns(totals).drop("day_no")
+
+    return per_key(read_dated_studies(spark, data_dir).where(F.col("modality") == "CT"), "patient_id", exposure)
 
 
 def utilization_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,14 @@ def utilization_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The band is -1 if the birth date is unreadable or after the study. Unregistered patients are left out.
     """
-    days = (
-        with_modality_group(read_dated_studies(spark, data_dir))
-        .select("study_id", "patient_id", "modality", "study_date")
-        .distinct()
-    )
+    studies = with_modality_group(read_dated_studies(spark, data_dir))
     age = F.col("age")
     age_band = F.when(age >= 0, F.least(age - age % 10, F.lit(OLDEST_AGE_BAND))).otherwise(UNKNOWN_AGE_BAND)
     initial = F.left("gender", F.lit(1))
     gender = F.when(initial.isin("F", "f"), "F").when(initial.isin("M", "m"), "M").otherwise("OTHER")
+    patients = read_patients(spark, data_dir).withColumn("gender", gender)
     return (
-        days.join(read_patients(spark, data_dir).withColumn("gender", gender), "patient_id")
+        lookup_join(studies, patients, "patient_id", once_per="study_id")
         .withColumn("age", age_in_years("dob", "study_date"))
         .groupBy("modality", age_band.alias("age_band"), "gender")
         .agg(F.count("*").alias("studies"), F.count_distinct("patient_id").alias("patients"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of
 from scanledger.functions.modality import modality_group
+from scanledger.operators.ordered import FirstAfter, LastBefore, in_order
 from scanledger.sources import (
     LOCATIONS,
     PHYSICIANS,
@@ -54,7 +55,8 @@ def _unmatched_ids(**sides: DataFrame) -> DataFrame:
     (left_problem, left), (right_problem, right) = sides.items()
     ids = left.select("*", F.lit(True)).union(right.select("*", F.lit(False))).toDF("unmatched_id", "is_left")
     counts = ids.groupBy("unmatched_id").agg(F.count_if("is_left").alias("left_rows"), F.count("*").alias("row_count"))
-    problem = F.when(F.col("left_rows") == F.col("row_count"), left_problem).when(F.col("left_rows") == 0, right_problem)
+    left_rows = F.col("left_rows")
+    problem = F.when(left_rows == F.col("row_count"), left_problem).when(left_rows == 0, right_problem)
     return counts.select(problem.alias("problem"), "unmatched_id", "row_count").where(F.col("problem").isNotNull())
 
 
@@ -62,25 +64,25 @@ def order_study_reconciliation(spark: SparkSession, data_dir: str, within_days:
     """Orders that no study followed, and studies that no order preceded.
 
     No column links the two, so they match by patient and modality group, with the study dated 0 to
-    ``within_days`` days after the order. Matching is done between days, never between single records.
+    ``within_days`` days after the order. Both are sorted into one sequence, a day's orders before its studies, so
+    each record only has to look at the nearest one of the other kind.
     """
     group = modality_group().alias("modality")
     orders = read_timed_orders(spark, data_dir).select(
-        F.lit(True), F.col("order_id").cast("string"), "patient_id", group, day_of("order_datetime")
+        F.lit(False), F.col("order_id").cast("string"), "patient_id", group, day_of("order_datetime")
     )
-    studies = read_dated_studies(spark, data_dir).select(F.lit(False), "study_id", "patient_id", group, "study_date")
-    day_key = ["patient_id", "modality", "record_date"]
-    records = orders.union(studies).toDF("is_order", "record_id", *day_key)
+    studies = read_dated_studies(spark, data_dir).select(F.lit(True), "study_id", "patient_id", group, "study_date")
+    description = ["record_id", "patient_id", "modality", "record_date"]
 
-    is_order = F.col("is_order")
-    calendar = Window.partitionBy("patient_id", "modality").orderBy(F.unix_date("record_date"))
-    study_follows = F.bool_or(~is_order).over(calendar.rangeBetween(0, within_days))
-    order_precedes = F.bool_or(is_order).over(calendar.rangeBetween(-within_days, 0))
-    lone_days = (
-        records.select(*day_key, "is_order")
-        .distinct()
-        .withColumn("matched", F.when(is_order, study_follows).otherwise(order_precedes))
-        .where(~F.col("matched"))
+    is_study, day = F.col("is_study"), F.col("record_date")
+    days = {"order_day": F.when(~is_study, day), "study_day": F.when(is_study, day)}
+    records = in_order(
+        orders.union(studies).toDF("is_study", *description).withColumns(days),
+        by=["patient_id", "modality"],
+        order=["record_date", "is_study", "record_id"],
+        columns={"last_order": LastBefore("order_day"), "next_study": FirstAfter("study_day")},
+        drop_copies=True,
     )
-    problem = F.when(is_order, "order_without_study").otherwise("study_without_order").alias("problem")
-    return records.join(lone_days, [*day_key, "is_order"], "left_semi").select(problem, "record_id", *day_key).distinct()
+    days_apart = F.when(is_study, F.datediff(day, "last_order")).otherwise(F.datediff("next_study", day))
+    problem = F.when(is_study, "study_without_order").otherwise("order_without_study").alias("problem")
+    return records.where(days_apart.isNull() | (days_apart > within_days)).select(problem, *description)

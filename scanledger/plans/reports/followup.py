@@ -30,7 +30,7 @@ def followup_compliance(
     amount, unit = (F.regexp_extract("impression", _ADVICE, group) for group in (1, 2))
     wait_days = amount.try_cast("int") * F.when(F.lower(unit) == "week", _DAYS_PER_WEEK).otherwise(_DAYS_PER_MONTH)
     advised = materialize(
-        with_report_fields(studies)
+        with_report_fields(studies, "impression")
         .where(F.col("impression").rlike(_ADVICE))
         .select("study_id", "patient_id", "study_date", F.date_add("study_date", wait_days).alias("due_date"))
     )
@@ -51,7 +51,7 @@ def followup_compliance(
 def lesion_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's largest measurement per patient and site, compared with the patient's previous one at that site."""
     daily = (
-        explode_lesions(read_dated_studies(spark, data_dir).where(F.col("report_xml").contains("Lesion")))
+        explode_lesions(read_dated_studies(spark, data_dir))
         .where(F.isnotnull("site") & F.col("mm").rlike(r"^\d{1,4}\z"))
         .groupBy("patient_id", "site", "study_date")
         .agg(F.max(F.col("mm").cast("int")).alias("size_mm"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import month_start, seconds_between
@@ -52,11 +52,16 @@ def audit_job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and month: outcomes, mean run time of the successes, and the longest streak of failures."""
     status = F.col("status")
     job_month = ["job_name", "month_start"]
-    runs = run_outcomes(read_table(spark, data_dir, AUDIT_LOG)).select(
-        "job_id", "job_name", month_start("start_time").alias("month_start"), "start_time", "end_time", "status"
-    )
+    log = read_table(spark, data_dir, AUDIT_LOG)
+    month = month_start("start_time").alias("month_start")
     # Failures in a row have the same number of other runs before them.
-    numbered = in_order(runs, job_month, ["start_time", "job_id"], {"streak": SumBefore((status != FAILED).cast("int"))})
+    numbered = in_order(
+        run_outcomes(log).select("job_id", "job_name", month, "start_time", "end_time", "status"),
+        by=job_month,
+        order=["start_time", "job_id"],
+        columns={"streak": SumBefore((status != FAILED).cast("int"))},
+        keys_from=log.select("job_name", month),
+    )
     success_seconds = F.when(status == SUCCESS, seconds_between("start_time", "end_time"))
     outcomes = {"succeeded": SUCCESS, "failed": FAILED, "unfinished": STARTED}
     streaks = numbered.groupBy(*job_month, "streak").agg(
@@ -79,25 +84,23 @@ def audit_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     before its end, except itself and those that had ended by its start.
     """
     run_columns = ["job_id", "job_name", "start_time", "end_time"]
-    edges = F.array(
-        F.struct(F.col("start_time").alias("instant"), F.lit(True).alias("is_start")),
-        F.struct(F.col("end_time").alias("instant"), F.lit(False).alias("is_start")),
-    )
-    events = (
-        run_outcomes(read_table(spark, data_dir, AUDIT_LOG))
-        .where(F.col("end_time") > F.col("start_time"))
-        .select(*run_columns, F.inline(edges))
+    # At one instant, runs end first. New runs then look at what is running before any of them has started.
+    ends, looks, starts = (F.col("step") == step for step in range(3))
+    steps = F.posexplode(F.array("end_time", "start_time", "start_time")).alias("step", "instant")
+    log = read_table(spark, data_dir, AUDIT_LOG)
+    swept = in_order(
+        run_outcomes(log).where(F.col("end_time") > F.col("start_time")).select(*run_columns, steps),
+        by=["job_name"],
+        order=["instant", "step", "job_id"],
+        columns={"started": SumBefore(starts.cast("int")), "ended": SumBefore(ends.cast("int"))},
+        keys_from=log,
     )
-    is_start = F.col("is_start")
-    instants = events.groupBy("job_name", "instant").agg(
-        F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends")
-    )
-    sums = {"started_before": SumBefore("starts"), "ended_before": SumBefore("ends")}
-    swept = events.join(in_order(instants, ["job_name"], ["instant"], sums), ["job_name", "instant"])
 
-    ended_by_start = F.max(F.when(is_start, F.col("ended_before") + F.col("ends")))
-    counted = swept.groupBy(*run_columns).agg(
-        (F.max("started_before") - ended_by_start - 1).alias("overlapping_runs"),
-        (F.min("started_before") - ended_by_start).alias("already_running"),
+    def count_at(step: Column, column: str) -> Column:
+        return F.max(F.when(step, F.col(column)))
+
+    counted = swept.where(~starts).groupBy(*run_columns).agg(
+        (count_at(ends, "started") - count_at(looks, "ended") - 1).alias("overlapping_runs"),
+        (count_at(looks, "started") - count_at(looks, "ended")).alias("already_running"),
     )
     return counted.where(F.col("overlapping_runs") > 0)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of
-from scanledger.operators.pairs import orders_of, weighted_turnarounds
-from scanledger.operators.totals import add_to_stored_totals, turnaround_totals, with_mean_turnaround
+from scanledger.operators.joins import measure
+from scanledger.operators.totals import added_sums, order_totals, with_mean_turnaround
 from scanledger.sources import read_orders, read_reports
 from scanledger.storage.tables import KeyedTable
 
@@ -25,9 +25,9 @@ def merge_reports(table: KeyedTable, reports: DataFrame, orders: DataFrame, batc
     """
     if batch in table.applied_batches():
         return
-    turnarounds = weighted_turnarounds(reports, orders_of(orders, reports))
-    totals = turnaround_totals(turnarounds.withColumn("report_date", day_of("report_datetime")), *table.key)
-    add_to_stored_totals(table, totals.withColumn("batches", F.lit(1)), batch)
+    size = measure(reports.drop("report_text"))
+    per_order = order_totals(reports, orders, day_of("report_datetime").alias("report_date"), reports_size=size)
+    table.add(per_order.groupBy(*table.key).agg(*added_sums(), F.lit(1).alias("batches")), batch)
 
 
 def read_totals(table: KeyedTable) -> DataFrame:
@@ -35,7 +35,9 @@ def read_totals(table: KeyedTable) -> DataFrame:
     return with_mean_turnaround(table.read())
 
 
-def merge_report_delivery(spark: SparkSession, data_dir: str, delivery_dir: str, output_dir: str, batch: int) -> DataFrame:
+def merge_report_delivery(
+    spark: SparkSession, data_dir: str, delivery_dir: str, output_dir: str, batch: int
+) -> DataFrame:
     """Merge the reports delivered in ``delivery_dir`` into the stored daily totals, as delivery number ``batch``."""
     table = totals_table(spark, output_dir)
     merge_reports(table, read_reports(spark, delivery_dir), read_orders(spark, data_dir), batch)

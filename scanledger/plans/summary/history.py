@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import is_true
-from scanledger.functions.dates import at_time, day_of, hours_interval, wall_clock_literal
-from scanledger.operators.pairs import orders_of, unique_reports, weighted_turnarounds
+from scanledger.functions.dates import at_time, day_of, hours_interval, to_hours, wall_clock_literal
+from scanledger.operators.joins import measure
+from scanledger.operators.pairs import unique_reports
 from scanledger.operators.registries import require_unique_ids, with_names
-from scanledger.operators.totals import MEASURES, SUMMARY_KEY, added_sums, turnaround_totals, with_mean_turnaround
+from scanledger.operators.totals import MEASURES, SUMMARY_KEY, added_sums, order_totals, with_mean_turnaround
 from scanledger.parameters import LATEST_RUN, PREVIOUS_RUN, ReportWindow
-from scanledger.sources import LOCATIONS, PHYSICIANS, read_orders, read_reports, read_table
+from scanledger.sources import LOCATIONS, PHYSICIANS, read_orders, read_reports, read_signed_reports, read_table
 from scanledger.storage.tables import publish
 from scanledger.storage.workspace import new_folder
 
@@ -44,10 +45,11 @@ def summary_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     locations = read_table(spark, data_dir, LOCATIONS)
     require_unique_ids({"physician_id": physicians, "location_id": locations})
 
-    turnarounds = weighted_turnarounds(read_reports(spark, data_dir), read_orders(spark, data_dir))
     covered_by = _first_run_day().alias("first_run"), _last_run_day(days_back).alias("last_run")
     runs = (
-        turnaround_totals(turnarounds, *SUMMARY_KEY, *covered_by)
+        order_totals(read_reports(spark, data_dir), read_orders(spark, data_dir), *covered_by)
+        .groupBy(*SUMMARY_KEY, "first_run", "last_run")
+        .agg(*added_sums())
         .withColumn("run_day", F.explode(F.sequence(F.unix_date("first_run"), F.unix_date("last_run"))))
         .groupBy("run_day", *SUMMARY_KEY)
         .agg(*added_sums())
@@ -71,25 +73,24 @@ def summary_run_comparison(
         run: F.col("report_datetime").between(wall_clock_literal(window.start), wall_clock_literal(window.as_of))
         for run, window in (("old", ReportWindow(old_run, days_back)), ("new", ReportWindow(new_run, days_back)))
     }
-    reports = read_reports(spark, data_dir).where(covers["old"] | covers["new"])
-    runs = F.array_compact(F.array(*[F.when(covered, run) for run, covered in covers.items()]))
-    turnarounds = weighted_turnarounds(reports, orders_of(read_orders(spark, data_dir), reports))
-    totals = with_mean_turnaround(turnaround_totals(turnarounds.withColumn("run", F.explode(runs)), *SUMMARY_KEY, "run"))
+    reports = read_reports(spark, data_dir).where(covers["old"] | covers["new"]).drop("report_text")
+    periods = [covered.alias(run) for run, covered in covers.items()]
+    totals = order_totals(reports, read_orders(spark, data_dir), *periods, reports_size=measure(reports))
 
-    def of_run(run: str, measure: str) -> Column:
-        return F.max(F.when(F.col("run") == run, F.col(measure)))
+    def total(run: str, measure_name: str) -> Column:
+        return F.sum(F.when(F.col(run), F.col(measure_name)).otherwise(0))
 
-    def count_of(run: str, measure: str) -> Column:
-        return F.coalesce(of_run(run, measure), F.lit(0))
+    def mean_hours(run: str) -> Column:
+        return to_hours(F.try_divide(total(run, "total_minutes"), total(run, "total_studies")))
 
-    old_studies, new_studies = count_of("old", "total_studies"), count_of("new", "total_studies")
+    old_studies, new_studies = total("old", "total_studies"), total("new", "total_studies")
     return totals.groupBy(*SUMMARY_KEY).agg(
         F.when(new_studies == 0, "old").when(old_studies == 0, "new").otherwise("both").alias("presence"),
         old_studies.alias("old_studies"),
         new_studies.alias("new_studies"),
         (new_studies - old_studies).alias("studies_change"),
-        *[count_of(run, "critical_findings").alias(f"{run}_critical") for run in covers],
-        *[of_run(run, "avg_turnaround_hrs").alias(f"{run}_avg_hrs") for run in covers],
+        *[total(run, "critical_findings").alias(f"{run}_critical") for run in covers],
+        *[mean_hours(run).alias(f"{run}_avg_hrs") for run in covers],
     )
 
 
@@ -101,9 +102,10 @@ def late_report_impact(spark: SparkSession, data_dir: str, grace_hours: int = 24
     first_monday = F.next_day(F.date_sub(_first_run_day(), 1), "Monday")
     next_monday = F.date_add(first_monday, 7)
     # Only a report signed at the very time of a run also belongs to the next one.
-    mondays = F.when(next_monday <= _last_run_day(7), F.array(first_monday, next_monday)).otherwise(F.array(first_monday))
+    is_in_two_runs = next_monday <= _last_run_day(7)
+    mondays = F.when(is_in_two_runs, F.array(first_monday, next_monday)).otherwise(F.array(first_monday))
     covered = (
-        unique_reports(read_reports(spark, data_dir).where(F.col("report_datetime").isNotNull()))
+        unique_reports(read_signed_reports(spark, data_dir))
         .withColumn("monday", F.explode(mondays))
         .withColumn("as_of", at_time("monday", RUN_TIME))
     )

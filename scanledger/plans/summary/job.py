@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators.pairs import NO_RECENT_REPORTS, NoRecentReportsError, all_pairs, in_window, keep_rejected
+from scanledger.operators.joins import measure
+from scanledger.operators.pairs import all_pairs, in_window, keep_rejected, require_reports
 from scanledger.operators.registries import require_unique_ids
 from scanledger.parameters import LATEST_RUN, ReportWindow
-from scanledger.plans.summary.stages import SUMMARY_COLUMNS, summarize
+from scanledger.plans.ingest.loads import reports_by_day_table
+from scanledger.plans.summary.stages import SUMMARY_COLUMNS, aggregate_turnaround, name_groups
 from scanledger.plans.summary.store import SummaryStore
 from scanledger.sources import LOCATIONS, PHYSICIANS, read_orders, read_reports, read_table
 from scanledger.storage.workspace import new_folder
@@ -25,6 +27,7 @@ def run_summary(
     output_dir: str,
     days_back: str | int = "7",
     as_of: str | datetime | None = None,
+    loaded_dir: str | None = None,
     *,
     before_replace: Callable[[], None] | None = None,
 ) -> DataFrame:
@@ -33,14 +36,16 @@ def run_summary(
     The run is audited under a new job id. An error in any step, such as an empty window or a repeated physician
     or location id, is stored as FAILED and raised, and leaves the published summary as it was. Repeating a run
     that has finished changes nothing but the audit trail.
+
+    With ``loaded_dir``, the output folder of ``load_reports_by_day``, only the window's days are read from there.
     """
     window = ReportWindow.parse(as_of, days_back)
     store = SummaryStore(spark, output_dir)
     with store.audit.run(JOB_NAME, as_of=window.as_of, days_back=window.days_back) as run:
-        reports = in_window(read_reports(spark, data_dir), window)
-        run.details["recent_reports"] = reports.count()
-        if run.details["recent_reports"] == 0:
-            raise NoRecentReportsError(NO_RECENT_REPORTS)
+        reports = _read_window(spark, data_dir, loaded_dir, window)
+        size = measure(reports)
+        run.details["recent_reports"] = size.rows
+        require_reports(size.rows)
 
         if not store.has_published(window):
             orders = read_orders(spark, data_dir)
@@ -49,13 +54,15 @@ def run_summary(
             require_unique_ids({"physician_id": physicians, "location_id": locations})
 
             # A report in the window has its time, so only an untimed order can spoil a pair.
-            untimed = orders.where(F.col("order_datetime").isNull())
-            store.add_rejected(keep_rejected(all_pairs(reports, untimed)), window, run.job_id)
-            store.publish(summarize(reports, orders, physicians, locations), window, run.job_id, before_replace)
+            untimed = orders.where(F.isnull("order_datetime"))
+            store.add_rejected(keep_rejected(all_pairs(reports, untimed, size)), window, run.job_id)
+
+            summary = name_groups(aggregate_turnaround(reports, orders, size), physicians, locations)
+            store.publish(summary, window, run.job_id, before_replace)
     return store.read_run(window).select(*SUMMARY_COLUMNS)
 
 
-def restart_summary(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def restart_summary(spark: SparkSession, data_dir: str, output_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Finish the latest run if it failed or was cut off, taking its window from the audit trail.
 
     Returns the current summary; with nothing to finish, that is all it does.
@@ -63,13 +70,26 @@ def restart_summary(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     store = SummaryStore(spark, output_dir)
     window = store.unfinished_window()
     if window is not None:
-        run_summary(spark, data_dir, output_dir, window.days_back, window.as_of)
+        run_summary(spark, data_dir, output_dir, window.days_back, window.as_of, loaded_dir)
     return store.current.read().select(*SUMMARY_COLUMNS)
 
 
-def turnaround_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Volume, mean turnaround and critical findings by modality, location and physician, for the latest weekly run.
+def turnaround_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days_back: str | int = "7",
+    as_of: str | datetime | None = LATEST_RUN,
+) -> DataFrame:
+    """Volume, mean turnaround and critical findings of recent reports, by modality, location and physician.
 
-    This is ``run_summary`` for the last week of the standard reporting period.
+    This is ``run_summary`` with defaults for a trial: a new output folder, and the latest weekly run of the
+    standard reporting period.
     """
-    return run_summary(spark, data_dir, output_dir or new_folder(spark, "summary"), as_of=LATEST_RUN)
+    return run_summary(spark, data_dir, output_dir or new_folder(spark, "summary"), days_back, as_of)
+
+
+def _read_window(spark: SparkSession, data_dir: str, loaded_dir: str | None, window: ReportWindow) -> DataFrame:
+    if loaded_dir is None:
+        return in_window(read_reports(spark, data_dir), window)
+    return in_window(reports_by_day_table(spark, loaded_dir).read_partitions(*window.days), window)

@@ -6,48 +6,49 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.operators.joins import Size, measure
 from scanledger.operators.pairs import (
     all_pairs,
     in_window,
     keep_clean,
     keep_rejected,
-    orders_of,
     require_reports,
     unique_pairs,
-    weighted_turnarounds,
     with_issue,
     with_modality_group,
     with_turnaround,
 )
 from scanledger.operators.registries import with_names
-from scanledger.operators.totals import MEASURES, SUMMARY_KEY, turnaround_totals, with_mean_turnaround
+from scanledger.operators.totals import MEASURES, SUMMARY_KEY, added_sums, order_totals, with_mean_turnaround
 from scanledger.parameters import LATEST_RUN, ReportWindow
-from scanledger.sources import read_orders, read_reports
+from scanledger.sources import read_orders, read_reports, read_signed_reports, read_timed_orders
 
 SUMMARY_COLUMNS = ("modality", "location_name", "physician_name", *MEASURES)
 
 
-def aggregate_turnaround(reports: DataFrame, orders: DataFrame) -> DataFrame:
+def aggregate_turnaround(reports: DataFrame, orders: DataFrame, reports_size: Size | None = None) -> DataFrame:
     """The measures of the clean pairs per modality group, location id and physician id; copies multiply."""
-    turnarounds = weighted_turnarounds(reports, orders_of(orders, reports))
-    return with_mean_turnaround(turnaround_totals(turnarounds, *SUMMARY_KEY))
+    totals = order_totals(reports, orders, reports_size=reports_size)
+    return with_mean_turnaround(totals.groupBy(*SUMMARY_KEY).agg(*added_sums()))
 
 
-def summarize(reports: DataFrame, orders: DataFrame, physicians: DataFrame, locations: DataFrame) -> DataFrame:
-    """The summary of the given reports. Names replace the ids only after grouping, so namesakes stay apart."""
-    return with_names(aggregate_turnaround(reports, orders), physicians, locations).select(*SUMMARY_COLUMNS)
+def name_groups(by_ids: DataFrame, physicians: DataFrame, locations: DataFrame) -> DataFrame:
+    """Turn the aggregate into the summary. Names replace the ids only after grouping, so namesakes stay apart."""
+    return with_names(by_ids, physicians, locations).select(*SUMMARY_COLUMNS)
 
 
 def recent_reports(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7) -> DataFrame:
     """The reports that a summary run covers; raises ``NoRecentReportsError`` if there are none."""
-    return require_reports(in_window(read_reports(spark, data_dir), ReportWindow(as_of, days_back)))
+    reports, _ = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
+    return reports
 
 
 def recent_report_orders(
     spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
 ) -> DataFrame:
     """The rows behind a summary run: its reports with their orders and data-quality label."""
-    return with_issue(all_pairs(recent_reports(spark, data_dir, as_of, days_back), read_orders(spark, data_dir)))
+    reports, size = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
+    return with_issue(all_pairs(reports, read_orders(spark, data_dir), size))
 
 
 def recent_rejected_pairs(
@@ -70,18 +71,27 @@ def recent_clean_pairs(
     )
 
 
-def turnaround_by_ids(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7) -> DataFrame:
+def turnaround_by_ids(
+    spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
+) -> DataFrame:
     """A summary under location and physician ids, which tells namesakes and unknown ids apart."""
-    return aggregate_turnaround(recent_reports(spark, data_dir, as_of, days_back), read_orders(spark, data_dir))
+    reports, size = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
+    return aggregate_turnaround(reports, read_orders(spark, data_dir), size)
 
 
 def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnaround hours and modality group of every report in a clean pair, over the whole history."""
     ids = ("report_id", "order_id", "location_id", "attending_physician_id")
     return (
-        unique_pairs(read_reports(spark, data_dir), read_orders(spark, data_dir))
-        .transform(keep_clean)
+        unique_pairs(read_signed_reports(spark, data_dir), read_timed_orders(spark, data_dir))
         .transform(with_turnaround)
         .transform(with_modality_group, "normalized_modality")
         .select(*ids, "modality", "normalized_modality", "turnaround_hrs")
     )
+
+
+def _window_reports(spark: SparkSession, data_dir: str, window: ReportWindow) -> tuple[DataFrame, Size]:
+    reports = in_window(read_reports(spark, data_dir), window)
+    size = measure(reports)
+    require_reports(size.rows)
+    return reports, size

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import folded_text
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.linking import connected_components, follow_pointers
 from scanledger.operators.similar_names import link_similar_names
 from scanledger.operators.studies import combined_timeline_measures, keep_quality, pivot_modalities
@@ -51,4 +52,4 @@ def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     links = link_similar_names(records, key="patient_id", block="dob", name="name")
     clusters = connected_components(links).toDF("patient_id", "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return clusters.join(sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size")
+    return lookup_join(clusters, sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size")

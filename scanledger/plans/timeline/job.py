@@ -51,10 +51,10 @@ def study_history(
     history = (
         read_studies(spark, data_dir)
         .transform(keep_quality, threshold)
-        .select(*STUDY_COLUMNS, "report_xml")
-        .transform(with_study_gap)
         .transform(with_report_fields)
-        .select(*STUDY_COLUMNS, "report_title", "impression", "time_since_last")
+        .select(*STUDY_COLUMNS, "report_title", "impression")
+        .transform(with_study_gap)
+        .drop("previous_date")
     )
     return publish(history, f"{output_dir or new_folder(spark, 'timeline')}/study_history")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of, hours_between, wall_clock_literal
-from scanledger.operators.ordered import SumBefore, in_order, with_position
+from scanledger.operators.ordered import with_position
 from scanledger.operators.pairs import with_first_report, with_modality_group
 from scanledger.operators.registries import with_location_name
 from scanledger.parameters import LATEST_RUN
@@ -42,25 +42,32 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and day with activity: orders opened, closed and left open, and the most that were open at once.
 
     An order closes at its first report. One reported no later than it was placed never waited and is left out.
+    The running count is taken within each hour first, so no task sorts more than an hour of a location's events.
     """
     waits = with_first_report(read_timed_orders(spark, data_dir), read_reports(spark, data_dir)).where(
         F.isnull("report_datetime") | (F.col("report_datetime") > F.col("order_datetime"))
     )
-    instants = materialize(
-        waits.select("location_id", F.posexplode(F.array("order_datetime", "report_datetime")).alias("closes", "instant"))
+    events = F.posexplode(F.array("order_datetime", "report_datetime")).alias("closes", "instant")
+    hour_key = ["location_id", "backlog_date", "hour"]
+    counts = F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
+    net_change = F.col("opened") - F.col("closed")
+    hours = (
+        waits.select("location_id", events)
         .where(F.isnotnull("instant"))
         .groupBy("location_id", "instant")
         .agg(F.sum(1 - F.col("closes")).alias("opened"), F.sum("closes").alias("closed"))
+        .withColumns({"backlog_date": day_of("instant"), "hour": F.hour("instant")})
+        .withColumn("rise", F.sum(net_change).over(Window.partitionBy(*hour_key).orderBy("instant")))
+        .groupBy(*hour_key)
+        .agg(*counts, F.max("rise").alias("rise"))
     )
-    change = F.col("opened") - F.col("closed")
-    open_after = F.col("open_before") + change
+    calendar = Window.partitionBy("location_id").orderBy("backlog_date", "hour")
     return (
-        in_order(instants, ["location_id"], ["instant"], {"open_before": SumBefore(change)})
-        .groupBy("location_id", day_of("instant").alias("backlog_date"))
+        hours.withColumn("open_after", F.sum(net_change).over(calendar))
+        .groupBy("location_id", "backlog_date")
         .agg(
-            F.sum("opened").alias("opened"),
-            F.sum("closed").alias("closed"),
-            F.max_by(open_after, "instant").alias("open_at_end"),
-            F.max(F.greatest("open_before", open_after)).alias("peak_open"),
+            *counts,
+            F.max_by("open_after", "hour").alias("open_at_end"),
+            F.max(F.col("open_after") - net_change + F.greatest("rise", F.lit(0))).alias("peak_open"),
         )
     )

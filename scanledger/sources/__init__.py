@@ -5,6 +5,7 @@ from scanledger.sources.readers import (
     read_orders,
     read_patients,
     read_reports,
+    read_signed_reports,
     read_stream,
     read_studies,
     read_table,
@@ -45,6 +46,7 @@ __all__ = [
     "read_orders",
     "read_patients",
     "read_reports",
+    "read_signed_reports",
     "read_stream",
     "read_studies",
     "read_table",

@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import parse_date
+from scanledger.settings import BATCH_BYTES
 from scanledger.sources.schemas import ORDERS, PATIENTS, REPORTS, STUDIES, SourceTable
 
-# Input that one micro-batch takes on; a larger backlog is worked off in several batches.
-BATCH_BYTES_SETTING = "spark.scanledger.maxBytesPerTrigger"
-DEFAULT_BATCH_BYTES = 256 * 1024**3
-
 
 def _checked_path(spark: SparkSession, data_dir: str, table: SourceTable) -> str:
     """Spark fills a declared column that the files lack with nulls, so the stored schema is compared first."""
@@ -34,10 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFr
 def read_stream(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     """Follow a raw table with its declared schema: every file added to it becomes new input."""
     _checked_path(spark, data_dir, table)
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     # The file source refuses the path of a single file but takes a glob, which matches a file or a folder.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(pattern)
 
 
 def with_parsed_dates(rows: DataFrame, table: SourceTable) -> DataFrame:
@@ -71,5 +67,10 @@ def read_timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All signed reports."""
+    """All reports."""
     return read_table(spark, data_dir, REPORTS)
+
+
+def read_signed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that have a ``report_datetime``."""
+    return read_reports(spark, data_dir).where(F.col("report_datetime").isNotNull())

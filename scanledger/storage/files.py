@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +24,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def remove(self) -> None:
-        """Delete the folder with all that is in it."""
-        self._files.delete(self._path, True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder with a fresh name inside this one, and remove that folder after the block."""
+        subfolder = self._new_path(self._path, f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -176,24 +176,20 @@ class KeyedTable(Table):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in all of its columns.
 
-        These must be columns that never change for a key. They narrow the scan before anything is shuffled.
+        These must be columns that never change for a key. They narrow the scan before versions are compared.
         """
         commit = self.last_commit()
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            stored = self._scan(commit, folders)
-            if matching is None:
-                return stored
-            return stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
-
-        # The oldest folder holds the bulk of the rows. It only has to be checked against the keys changed since.
-        rows, later_folders = scan(commit.folders[:1]), commit.folders[1:]
-        if later_folders:
-            changed = scan(later_folders)
-            if len(later_folders) > 1:
-                newest = F.max_by(F.struct(*changed.columns), _WRITE_ID).alias("newest")
-                changed = changed.groupBy(*self.key).agg(newest).select("newest.*")
-            rows = changed.unionByName(rows.join(self._scan(commit, later_folders), self.key, "left_anti"))
+        later_folders = commit.folders[1:]
+        if matching is not None:
+            stored = self._scan(commit, commit.folders)
+            rows = stored.join(matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
+            rows = self._newest(rows) if later_folders else rows
+        else:
+            # The oldest folder holds the bulk of the rows. It only has to be checked against the keys changed since.
+            rows, changed = self._scan(commit, commit.folders[:1]), self._scan(commit, later_folders)
+            if later_folders:
+                unchanged = rows.join(changed, self.key, "left_anti")
+                rows = (self._newest(changed) if len(later_folders) > 1 else changed).unionByName(unchanged)
         return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE_ID)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -206,10 +202,23 @@ class KeyedTable(Table):
         if self._compact_after is not None and len(self.last_commit().folders) > self._compact_after:
             self.compact()
 
+    def add(self, totals: DataFrame, batch: Batch) -> None:
+        """Upsert ``totals`` (one row per key) after adding the stored value to every column outside the key."""
+        if self.exists():
+            sums = [column for column in totals.columns if column not in self.key]
+            stored = self.read().select(*self.key, F.struct(*sums).alias("stored"))
+            added = {column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0)) for column in sums}
+            totals = totals.join(stored, self.key, "left").withColumns(added).select(*totals.columns)
+        self.upsert(totals, batch)
+
     def compact(self) -> None:
         """Fold all upserts into one folder, leaving out replaced and deleted rows."""
         self.replace(self.read().withColumn(DELETED, F.lit(False)))
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.columns), _WRITE_ID).alias("newest")
+        return versions.groupBy(*self.key).agg(newest).select("newest.*")
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""

@@ -43,10 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark``, and the folder made for the copy is removed after the block."""
-    path = new_folder(spark, "temporary")
-    rows.write.parquet(path)
-    try:
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        Folder(spark, path).remove()
+    """Like ``materialize``, but read through ``spark``, and the copy is removed after the block."""
+    with Folder(spark, f"{work_folder(spark)}/scanledger").temporary_subfolder() as folder:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import hours_interval
-from scanledger.operators.pairs import orders_of, unique_orders, unique_turnarounds
+from scanledger.operators.joins import lookup_join, narrowed_to
+from scanledger.operators.pairs import unique_orders, with_modality_group, with_turnaround
 from scanledger.operators.registries import with_location_name, with_names
-from scanledger.operators.totals import MEASURES, add_to_stored_totals, added_sums, turnaround_totals, with_mean_turnaround
+from scanledger.operators.totals import MEASURES, added_sums, turnaround_totals, with_mean_turnaround
 from scanledger.sources import LOCATIONS, PHYSICIANS, REPORTS, read_orders, read_patients, read_stream, read_table
 from scanledger.storage.tables import KeyedTable, Table
-from scanledger.storage.workspace import new_folder
+from scanledger.storage.workspace import new_folder, temporary_copy
 from scanledger.streaming.runtime import first_deliveries, run_stream
 
 WINDOW_HOURS, SLIDE_HOURS = 24, 6
@@ -37,15 +38,17 @@ def stream_turnaround_summary(
     table = KeyedTable(spark, path, ["window_start", "modality", "location_id"], WINDOW_SCHEMA)
 
     def add_reports(reports: DataFrame, batch: int) -> None:
-        turnarounds = unique_turnarounds(reports, orders_of(read_orders(spark, data_dir), reports))
+        pairs = _with_order(reports, read_orders(spark, data_dir), "inner").where(F.isnotnull("order_datetime"))
+        turnarounds = with_turnaround(with_modality_group(pairs))
         # Reports are totalled per slide first, so only totals are repeated for the overlapping windows.
         slides = turnaround_totals(turnarounds, F.window("report_datetime", f"{SLIDE_HOURS} hours"), *table.key[1:])
         starts = [F.col("window.start") - hours_interval(hours) for hours in range(0, WINDOW_HOURS, SLIDE_HOURS)]
         windows = slides.withColumn("window_start", F.explode(F.array(*starts)))
-        add_to_stored_totals(table, windows.groupBy(*table.key).agg(*added_sums()), batch)
+        table.add(windows.groupBy(*table.key).agg(*added_sums()), batch)
 
-    signed = read_stream(spark, data_dir, REPORTS).where(F.isnotnull("report_datetime")).drop("report_text", "received_at")
-    run_stream(first_deliveries(signed, "report_id"), f"{path}/checkpoint", add_reports, interval)
+    signed = read_stream(spark, data_dir, REPORTS).where(F.isnotnull("report_datetime"))
+    reports = signed.select("report_id", "order_id", "report_datetime", "critical_finding_flag")
+    run_stream(first_deliveries(reports, "report_id"), f"{path}/checkpoint", add_reports, interval)
     summary = with_location_name(with_mean_turnaround(table.read()), read_table(spark, data_dir, LOCATIONS))
     return summary.select(*table.key, "location_name", *MEASURES)
 
@@ -61,14 +64,21 @@ def stream_critical_alerts(
     table = Table(spark, path, ALERT_SCHEMA)
 
     def append_alerts(reports: DataFrame, batch: int) -> None:
-        alerts = (
-            reports.join(unique_orders(orders_of(read_orders(spark, data_dir), reports)), "order_id", "left")
-            .join(read_patients(spark, data_dir), "patient_id", "left")
-            .transform(with_names, read_table(spark, data_dir, PHYSICIANS), read_table(spark, data_dir, LOCATIONS))
-        )
-        table.append(alerts.select(*reports.columns, "patient_id", "patient_name", "physician_name", "location_name"), batch)
+        with temporary_copy(spark, _with_order(reports, read_orders(spark, data_dir), "left")) as pairs:
+            alerts = with_names(
+                lookup_join(pairs, read_patients(spark, data_dir), "patient_id", how="left"),
+                read_table(spark, data_dir, PHYSICIANS),
+                read_table(spark, data_dir, LOCATIONS),
+            )
+            names = ("patient_name", "physician_name", "location_name")
+            table.append(alerts.select(*reports.columns, "patient_id", *names), batch)
 
     critical = read_stream(spark, data_dir, REPORTS).where("critical_finding_flag")
     reports = critical.select("report_id", "order_id", "report_datetime", "report_text")
     run_stream(first_deliveries(reports, "report_id"), f"{path}/checkpoint", append_alerts, interval)
     return table.read()
+
+
+def _with_order(reports: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """Join a batch to its orders. A usual batch is small enough to pick them out without shuffling the history."""
+    return lookup_join(reports, unique_orders(narrowed_to(orders, reports.select("order_id"))), "order_id", how=how)

@@ -9,8 +9,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scanledger.operators.graphs import IN_MEMORY_EDGES_SETTING, communities, pagerank
+from scanledger.operators.graphs import communities, pagerank
 from scanledger.plans.physicians.handoffs import physician_communities, physician_handoff_rank
+from scanledger.settings import IN_MEMORY_EDGES
 from tests.support import assert_same_rows, components_of, rows_of, sql_rows
 
 EDGES = "source long, target long, weight long"
@@ -67,7 +68,7 @@ def test_handoff_rank_solves_the_pagerank_equations(spark, any_dir):
 
 @pytest.mark.parametrize("in_memory_edges", [0, 100])
 def test_pagerank_with_dead_ends_and_unreached_nodes(spark, configure, in_memory_edges):
-    configure({IN_MEMORY_EDGES_SETTING: in_memory_edges})
+    configure({IN_MEMORY_EDGES.key: in_memory_edges})
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (3, 1, 1), (3, 2**40, 9), (5, 1, 1)]
     nodes, weights = weight_matrix(edges)
     ranks = pagerank(spark.createDataFrame(edges, EDGES), tolerance=1e-6)
@@ -88,7 +89,7 @@ def test_communities_are_connected_and_as_good_as_grouping_by_location(spark, an
 
 @pytest.mark.parametrize("in_memory_edges", [0, 100, 10_000], ids=["distributed", "both", "in memory"])
 def test_communities_find_planted_teams_in_any_row_order(spark, configure, in_memory_edges):
-    configure({IN_MEMORY_EDGES_SETTING: in_memory_edges})
+    configure({IN_MEMORY_EDGES.key: in_memory_edges})
     draw = random.Random(in_memory_edges)
     teams = [range(first, first + 8) for first in range(0, 40, 10)]
     edges = [(a, b, draw.randint(3, 9)) for team in teams for a, b in combinations(team, 2)]

@@ -9,21 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanledger.operators.asof import asof_join
-from scanledger.operators.ordered import (
-    HOT_KEY_ROWS_SETTING,
-    FirstAfter,
-    LastBefore,
-    SumBefore,
-    hot_key_condition,
-    in_order,
-    with_position,
-)
+from scanledger.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order, with_position
+from scanledger.settings import HOT_KEY_ROWS
 from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(params=[0, 10**9], ids=["split", "whole"])
 def either_plan(request, configure):
-    configure({HOT_KEY_ROWS_SETTING: request.param})
+    configure({HOT_KEY_ROWS.key: request.param})
 
 
 def nulls_first(row):
@@ -75,16 +68,9 @@ def test_asof_join_matches_a_search(spark, forward):
     assert_same_rows(rows_of(joined, "number", "match.time", "match.tag"), expected)
 
 
-def test_only_keys_with_a_large_share_are_hot(spark, configure):
-    configure({HOT_KEY_ROWS_SETTING: 1000})
-    assert hot_key_condition(spark.range(30_000), ["id"]) is None
-    rows = spark.range(30_000).select(F.least("id", F.lit(20_000)).alias("key"))
-    assert 10_000 <= rows.where(hot_key_condition(rows, ["key"])).count() < 10_500
-
-
 @pytest.mark.parametrize("order", ["id", "key"], ids=["distinct rows", "identical rows"])
 def test_a_key_that_holds_every_row_is_spread_over_tasks(spark, configure, order):
-    configure({HOT_KEY_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({HOT_KEY_ROWS.key: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(40_000, numPartitions=16).withColumn("key", F.lit("hot"))
     numbered = with_position(rows, ["key"], [order], "position").withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(numbered.position) == list(range(1, 40_001))

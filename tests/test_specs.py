@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from scanledger.catalog import QUERIES
-from scanledger.operators.ordered import HOT_KEY_ROWS_SETTING
+from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from scanledger.specs import load_spec
 from tests.support import assert_matches_spec
 
@@ -19,5 +19,5 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 
 @every_specified_query
 def test_on_awkward_tables_with_the_plans_of_a_large_run(spark, configure, awkward_dir, query):
-    configure({HOT_KEY_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({HOT_KEY_ROWS.key: 0, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert assert_matches_spec(query(spark, awkward_dir), query, awkward_dir) > 0

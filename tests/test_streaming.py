@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanledger.catalog import QUERIES
+from scanledger.settings import BATCH_BYTES
 from scanledger.sources import SOURCE_TABLES
-from scanledger.sources.readers import BATCH_BYTES_SETTING
 from scanledger.storage.tables import Table
 from scanledger.streaming.deadlines import stream_overdue_orders, stream_run_monitor
 from scanledger.streaming.reports import stream_critical_alerts, stream_turnaround_summary
@@ -38,7 +38,7 @@ def test_a_stream_stopped_in_the_middle_of_a_batch_resumes_exactly(
         commit(table, staged)
         raise RuntimeError("stopped before Spark could record the batch")
 
-    configure({BATCH_BYTES_SETTING: 1})
+    configure({BATCH_BYTES.key: 1})
     for part in parts[1:]:
         write_tables(data_dir, **part)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
