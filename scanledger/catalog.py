@@ -6,10 +6,10 @@ from scanledger.models import order_volume, patients, report_text, topics, turna
 from scanledger.plans.ingest import corrections, loads, pair_quarantine, validation
 from scanledger.plans.journeys import lookups, sequences, utilization
 from scanledger.plans.physicians import handoffs, second_reading
-from scanledger.plans.quality import audits, reconciliation
+from scanledger.plans.quality import attribution, audits, duplicates, reconciliation, timeliness
 from scanledger.plans.reports import content, extraction, followup
-from scanledger.plans.runs import audit_log
-from scanledger.plans.summary import daily_totals, history, schedule, stages
+from scanledger.plans.runs import audit_log, failures
+from scanledger.plans.summary import daily_totals, history, restatement, schedule, stages
 from scanledger.plans.summary import job as summary
 from scanledger.plans.timeline import identity, incremental, thresholds
 from scanledger.plans.timeline import job as timeline
@@ -28,6 +28,7 @@ QUERIES = (
     thresholds.quality_threshold_sweep,
     thresholds.quality_retake_rates,
     identity.merged_patient_timeline,
+    identity.patient_merge_audit,
     identity.duplicate_patient_clusters,
     summary.turnaround_summary,
     stages.recent_reports,
@@ -42,12 +43,14 @@ QUERIES = (
     history.summary_backfill,
     history.summary_run_comparison,
     history.late_report_impact,
+    restatement.correction_impact,
     validation.source_validation,
     loads.load_studies,
     loads.load_patients,
     loads.load_reports_by_day,
     corrections.orders_upsert,
     corrections.patient_versions,
+    corrections.order_demographics,
     pair_quarantine.report_quarantine,
     pair_quarantine.quarantine_replay,
     audits.modality_mapping_audit,
@@ -55,9 +58,15 @@ QUERIES = (
     audits.report_addenda,
     reconciliation.join_loss_audit,
     reconciliation.order_study_reconciliation,
+    attribution.study_order_links,
+    attribution.image_quality_by_location,
+    duplicates.rekeyed_orders,
+    duplicates.summary_overcount,
+    timeliness.arrival_delays,
     audit_log.audit_latest_state,
     audit_log.audit_job_reliability,
     audit_log.audit_overlapping_runs,
+    failures.audit_failure_causes,
     sequences.modality_transitions,
     sequences.care_episodes,
     sequences.imaging_pathways,

@@ -15,8 +15,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from scanledger.catalog import OPERATIONS, QUERIES
+from scanledger.operators.pairs import NoRecentReportsError
+from scanledger.operators.registries import RegistryKeyError
 from scanledger.parameters import wall_clock
 from scanledger.session import build_session
+from scanledger.sources import SchemaError
 
 
 def _wall_clock_time(text: str) -> datetime:
@@ -26,17 +29,33 @@ def _wall_clock_time(text: str) -> datetime:
 # For a parameter that accepts several of these types, the first one listed applies.
 _OPTION_TYPES = {int: int, float: float, datetime: _wall_clock_time, date: date.fromisoformat, str: str}
 
+_OPTION_HELP = {
+    "data_dir": "folder of the raw tables",
+    "output_dir": "folder of the tables that the job keeps from run to run",
+    "delivery_dir": "folder that holds the delivered table",
+    "loaded_dir": "output folder of load_reports_by_day",
+    "as_of": "wall-clock time, such as 2025-12-15T06:00",
+    "days_back": "length of the window in days",
+    "min_quality": "lowest quality score that counts",
+    "interval": "keep running, with a micro-batch this often, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="scanledger", description="Analytics for an imaging service on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in (*OPERATIONS, *QUERIES):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            job.__name__,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
-        command.add_argument("--result-dir", help="new folder for the result as Parquet; without it, a preview is shown")
+        command.add_argument("--result-dir", help="new folder for the returned rows as plain Parquet")
     return parser
 
 
@@ -45,26 +64,31 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, parameter in inspect.signature(job).parameters.items():
         accepted = typing.get_args(hints[name]) or (hints[name],)
         convert = next((convert for kind, convert in _OPTION_TYPES.items() if kind in accepted), None)
-        if convert is not None:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=convert,
-                nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                help=None if parameter.default in (None, parameter.empty) else f"default: {parameter.default}",
-            )
+        if convert is None:
+            continue
+        default = "" if parameter.default in (None, parameter.empty) else f"(default: {parameter.default})"
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=convert,
+            nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
+            required=parameter.default is parameter.empty,
+            default=argparse.SUPPRESS,
+            help=f"{_OPTION_HELP.get(name, '')} {default}".strip(),
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or preview its result."""
+    """Run one job. Its rows are shown only if they are not stored, so a scheduled run logs no patient data."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scanledger").setLevel(logging.INFO)
 
-    result = job(build_session(f"scanledger {job.__name__}"), **options)
+    try:
+        result = job(build_session(f"scanledger {job.__name__}"), **options)
+    except (NoRecentReportsError, RegistryKeyError, SchemaError) as refusal:
+        raise SystemExit(f"scanledger {job.__name__}: {refusal}") from refusal
     if result_dir:
         result.write.parquet(result_dir)
-    else:
+    elif "output_dir" not in options:
         result.show(truncate=60)

@@ -22,7 +22,7 @@ RHYTHM_PRIOR_ORDERS = 2000
 def order_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FORECAST_START, horizon_days: int = 28
 ) -> DataFrame:
-    """Each location's expected orders on the days from ``first_day``, learned from the days before, beside the actual ones.
+    """Each location's expected and actual orders on the days from ``first_day``, learned from the days before.
 
     A forecast is the service's weekly level, times the location's share of it, times the weekday's share of the
     location's week. All three are exponentially weighted means. Splitting the total top-down keeps small
@@ -39,11 +39,13 @@ def order_volume_forecast(
     shares = F.sum(decayed_orders(SHARE_DECAY)).alias("orders"), F.array(*map(F.sum, on_weekday)).alias("by_weekday")
     weight_of_all_weeks = (1 - F.pow(F.lit(LEVEL_DECAY), F.max("age_weeks") + 1)) / (1 - LEVEL_DECAY)
     level = (F.sum(decayed_orders(LEVEL_DECAY)) / weight_of_all_weeks).alias("weekly_level")
-    locations = history.groupBy("location_id").agg(*shares).withColumn("service", history.agg(F.struct(*shares, level)).scalar())
+    service = history.agg(F.struct(*shares, level)).scalar()
+    locations = history.groupBy("location_id").agg(*shares).withColumn("service", service)
 
     weekday = F.weekday("order_date")
     service_rhythm = F.try_divide(F.col("service.by_weekday")[weekday], "service.orders")
-    rhythm = (F.col("by_weekday")[weekday] + RHYTHM_PRIOR_ORDERS * service_rhythm) / (F.col("orders") + RHYTHM_PRIOR_ORDERS)
+    smoothed_orders = F.col("by_weekday")[weekday] + RHYTHM_PRIOR_ORDERS * service_rhythm
+    rhythm = smoothed_orders / (F.col("orders") + RHYTHM_PRIOR_ORDERS)
     forecast = F.col("service.weekly_level") * F.try_divide("orders", "service.orders") * rhythm
     return (
         locations.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))

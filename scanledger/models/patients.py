@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import age_in_years, day_of
 from scanledger.functions.modality import GROUPS
-from scanledger.models.fitting import fit_kmeans
+from scanledger.models.fitting import fit_clusters
 from scanledger.operators.pairs import with_modality_group
 from scanledger.parameters import TRAINING_CUTOFF
 from scanledger.sources import read_dated_studies, read_patients, read_studies
@@ -95,12 +95,8 @@ def patient_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed
         return usage.withColumn("segment", F.lit(1))
 
     point = array_to_vector(F.array(*map(F.log1p, counts)))
-    points = materialize(
-        usage.groupBy(*counts).agg(F.count("*").alias("weight"), F.min("patient_id").alias("first_patient"))
-    ).withColumn("features", point)
-    model = fit_kmeans(points, segments, seed)
-
-    sizes = model.transform(points).groupBy("prediction").agg(-F.sum("weight"), F.min("first_patient")).collect()
-    largest_first = [size.prediction for size in sorted(sizes, key=lambda size: size[1:])]
-    segment = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int").alias("segment")
-    return model.transform(usage.withColumn("features", point)).select(*usage.columns, segment)
+    points = usage.groupBy(*counts).agg(F.count("*").alias("weight"), F.min("patient_id").alias("tiebreak"))
+    # Spark's default start ignores weights, and tends to spend a whole cluster on the placeholder patient.
+    starts = ("k-means||", "random", "random")
+    clusters = fit_clusters(materialize(points).withColumn("features", point), segments, seed, starts, passes=100)
+    return clusters.assign(usage.withColumn("features", point), "segment").drop("features")

@@ -26,9 +26,14 @@ def adjusted_turnaround_effects(spark: SparkSession, data_dir: str, penalty: flo
     A ``multiplier`` of 1.2 means a fifth slower than usual, so a physician is not blamed for ordering many MRIs.
     """
     pairs = unique_turnarounds(read_reports(spark, data_dir), read_orders(spark, data_dir))
-    factors = {"modality": F.col("modality"), "location": F.col("location_id"), "physician": F.col("attending_physician_id")}
+    factors = {
+        "modality": F.col("modality"),
+        "location": F.col("location_id"),
+        "physician": F.col("attending_physician_id"),
+    }
     effects = fit_additive_effects(pairs.where(F.col("turnaround_hrs") > 0), factors, F.ln("turnaround_hrs"), penalty)
-    return effects.select("factor", "factor_value", F.col("rows").alias("total_studies"), F.exp("effect").alias("multiplier"))
+    multiplier = F.exp("effect").alias("multiplier")
+    return effects.select("factor", "factor_value", F.col("rows").alias("total_studies"), multiplier)
 
 
 def turnaround_model(spark: SparkSession, output_dir: str) -> Table:

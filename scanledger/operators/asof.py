@@ -21,21 +21,25 @@ def asof_join(
     on: Sequence[str],
     name: str,
     forward: bool = False,
+    inclusive: bool = False,
 ) -> DataFrame:
     """Add the struct ``name``: the candidate of the same ``by`` key that comes last strictly before the row.
 
-    Both tables have the ``by`` and ``on`` columns, and candidates have no nulls. The struct holds the candidate's
-    columns outside ``by``, all null without a match. Among candidates that tie in ``on``, the greatest by its
-    remaining columns wins. With ``forward`` it is the first candidate strictly after the row, and the least wins.
-    Identical rows count once.
+    Both tables have the ``by`` and ``on`` columns; the candidates' other columns must not be null. The struct holds
+    the candidate's columns outside ``by``, all null without a match. Among candidates that tie in ``on``, the
+    greatest by its other columns wins.
+
+    With ``forward`` it is the first candidate strictly after the row, and the least wins.
+    With ``inclusive`` a candidate at the row's own ``on`` values matches too. Identical rows count once.
     """
     offered = {column: f"_offered_{column}" for column in candidates.columns if column not in by}
-    # At equal ``on`` values the candidates sort to the side of the row on which it does not look.
-    sequence = rows.withColumn("_sorts_last", F.lit(forward)).unionByName(
+    # At equal ``on`` values, the candidates sort to the side on which the row looks only if they are to match.
+    rows_sort_last = forward != inclusive
+    sequence = rows.withColumn("_sorts_last", F.lit(rows_sort_last)).unionByName(
         candidates.select(
             *by,
             *on,
-            F.lit(not forward).alias("_sorts_last"),
+            F.lit(not rows_sort_last).alias("_sorts_last"),
             *[F.col(column).alias(alias) for column, alias in offered.items()],
         ),
         allowMissingColumns=True,
@@ -51,4 +55,4 @@ def asof_join(
         drop_copies=True,
     )
     match = F.struct(*[F.col(f"_found_{column}").alias(column) for column in offered])
-    return matched.where(F.col("_sorts_last") == forward).select(*rows.columns, match.alias(name))
+    return matched.where(F.col("_sorts_last") == rows_sort_last).select(*rows.columns, match.alias(name))

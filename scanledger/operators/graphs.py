@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.linking import follow_pointers
 from scanledger.settings import IN_MEMORY_EDGES
 from scanledger.storage.workspace import materialize
@@ -35,7 +36,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "rank": score / score.sum()}))
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(edges.join(materialize(outgoing), "source").withColumn("share", F.col("weight") / F.col("outgoing")))
+    share = F.col("weight") / F.col("outgoing")
+    shares = materialize(lookup_join(edges, outgoing, "source").withColumn("share", share))
     scores = materialize(_nodes(edges).withColumn("score", F.lit(1.0)))
     for _ in range(max_passes):
         inflows = shares.join(scores, F.col("source") == F.col("node")).select(
@@ -60,7 +62,8 @@ def communities(edges: DataFrame) -> DataFrame:
     raises modularity most. The Louvain method (Blondel et al., 2008) then finishes on the merged graph. Ties
     are broken by id, so the same edges always give the same split.
     """
-    graph = materialize(_summed(edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))))
+    both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
+    graph = materialize(_summed(both_ways))
     members = graph.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
     while not _fits_in_memory(graph):
         partners = materialize(_best_partners(graph))
@@ -139,7 +142,8 @@ def _move_nodes(size: int, source: np.ndarray, target: np.ndarray, weight: np.nd
             own, edges = labels[node], links_of[node]
             community_degree[own] -= degree[node]
             options, option = np.unique(np.append(labels[target[edges]], own), return_inverse=True)
-            gain = np.bincount(option[:-1], weight[edges], len(options)) / degree[node] - community_degree[options] / total
+            attraction = np.bincount(option[:-1], weight[edges], len(options)) / degree[node]
+            gain = attraction - community_degree[options] / total
             if gain.max() > gain[option[-1]] + 1e-12:
                 labels[node], moved = options[gain.argmax()], True
             community_degree[labels[node]] += degree[node]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.modality import GROUPS, has_group, modality_bit
+from scanledger.settings import SHUFFLE_PARTITIONS
+from scanledger.storage.workspace import materialize
 
 
 def frequent_pathways(studies: DataFrame, max_length: int, min_support: float) -> DataFrame:
@@ -15,14 +17,14 @@ def frequent_pathways(studies: DataFrame, max_length: int, min_support: float) -
     Taking each step on the earliest possible day finds every such pathway exactly once, so the work per history
     is bounded by the number of pathways, not by the combinations of its studies.
     """
-    walks = _distinct_histories(studies).withColumns(
-        {"pathway": F.lit(None).cast("string"), "pathway_length": F.lit(0), "day": F.lit(0)}
-    )
+    # A history is a few bytes but up to thousands of walks, so its size is no guide to the number of tasks.
+    histories = _distinct_histories(studies).repartition(SHUFFLE_PARTITIONS.of(studies.sparkSession), "marks")
+    empty_pathway = {"pathway": F.lit(None).cast("string"), "pathway_length": F.lit(0), "day": F.lit(0)}
+    walks = histories.withColumns(empty_pathway)
     for length in range(max_length):
         walks = _extend(walks, length)
-    counts = walks.groupBy("pathway", "pathway_length").agg(F.sum("patients").alias("patients"))
-    # Everybody follows the empty pathway. The window holds one row per pathway.
-    everybody = F.max("patients").over(Window.partitionBy(F.col("pathway_length") >= 0))
+    counts = materialize(walks.groupBy("pathway", "pathway_length").agg(F.sum("patients").alias("patients")))
+    everybody = counts.where(F.col("pathway_length") == 0).select("patients").scalar()
     supported = counts.withColumn("support", F.col("patients") / everybody)
     return supported.where((F.col("pathway_length") >= 2) & (F.col("support") >= min_support))
 

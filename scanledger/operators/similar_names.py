@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.operators.joins import lookup_join
+from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.storage.workspace import materialize
 
 _LONGEST_PLAIN_PATTERN = 64
@@ -34,7 +35,9 @@ def _sharing_a_half(names: DataFrame) -> DataFrame:
     )
     keyed = names.withColumn("shorter", F.explode(F.array(length - 1, length))).withColumn("half", F.explode(halves))
     shared = keyed.groupBy("half").count().where(F.col("count") > 1)
-    return lookup_join(keyed, shared, "half", how="left_semi").select(*names.columns).distinct()
+    candidates = lookup_join(keyed, shared, "half", how="left_semi").select(*names.columns)
+    # Each candidate goes on to become dozens of patterns, so its size is no guide to the number of tasks.
+    return candidates.repartition(SHUFFLE_PARTITIONS.of(names.sparkSession), "id").distinct()
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scanledger.operators.skew import HotKeys
 from scanledger.settings import SHUFFLE_PARTITIONS
@@ -28,27 +29,24 @@ _MAX_BORDERS = 2**16
 
 @dataclass(frozen=True)
 class Slices:
-    """The sorted ``borders`` of each ``hot`` key along the ``order`` columns."""
+    """The sorted ``borders`` of each ``hot`` key along the ``order`` columns.
+
+    ``have_ties`` says that a position was drawn twice: a sign of so many tied rows that no border can divide them.
+    """
 
     hot: HotKeys
     order: Sequence[str]
-    borders: pa.Table
-
-    @property
-    def have_ties(self) -> bool:
-        """Whether one position was drawn twice: a sign of so many tied rows that no border can divide them."""
-        return pc.any(self.borders["_has_ties"]).as_py()
+    borders: DataFrame
+    most_borders: int
+    have_ties: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises along the order, and the key's ``FIRST_SLICE``. Both are -1 for ordinary keys."""
-        most_borders = pc.max(pc.list_value_length(self.borders["_borders"])).as_py()
-        first_slices = pa.array([key * (most_borders + 1) for key in range(len(self.borders))], pa.int64())
-        borders = rows.sparkSession.createDataFrame(self.borders.append_column(FIRST_SLICE, first_slices))
         keyed = rows.withColumn("_key", F.when(self.hot.matches, F.struct(*self.hot.columns)))
 
         # A binary search for the number of borders below the row, one step per bit.
-        placed = keyed.join(F.broadcast(borders), "_key", "left").withColumn("_below", F.lit(0))
-        for bit in reversed(range(most_borders.bit_length())):
+        placed = keyed.join(F.broadcast(self.borders), "_key", "left").withColumn("_below", F.lit(0))
+        for bit in reversed(range(self.most_borders.bit_length())):
             is_past = F.get("_borders", F.col("_below") + (2**bit - 1)) < F.struct(*self.order)
             placed = placed.withColumn("_below", F.col("_below") + F.when(is_past, 2**bit).otherwise(0))
 
@@ -64,9 +62,15 @@ def find_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Slices |
     wanted = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession), _MAX_BORDERS // 2)
     drawn = rows.where(hot.matches).sample(min(1.0, wanted / hot.total_rows), seed=1).limit(_MAX_BORDERS)
     positions = F.collect_set(F.struct(*order))
-    borders = (
-        drawn.groupBy(F.struct(*hot.columns).alias("_key"))
-        .agg(F.sort_array(positions).alias("_borders"), (F.size(positions) < F.count("*")).alias("_has_ties"))
-        .toArrow()
+    per_key = drawn.groupBy(F.struct(*hot.columns).alias("_key")).agg(
+        F.sort_array(positions).alias("_borders"), F.size(positions).alias("_distinct"), F.count("*").alias("_drawn")
     )
-    return Slices(hot, order, borders) if len(borders) else None
+    collected = per_key.toArrow()
+    distinct, with_ties = collected["_distinct"].to_pylist(), collected["_drawn"].to_pylist()
+    if not distinct:
+        return None
+    first_slices = pa.array([0, *accumulate(borders + 1 for borders in distinct[:-1])], pa.int32())
+    # Without the schema, Spark would take wall-clock times for times in the session's zone.
+    schema = StructType([*per_key.schema, StructField(FIRST_SLICE, IntegerType())])
+    fixed = rows.sparkSession.createDataFrame(collected.append_column(FIRST_SLICE, first_slices), schema)
+    return Slices(hot, order, fixed, most_borders=max(distinct), have_ties=distinct != with_ties)

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.operators.asof import asof_join
 from scanledger.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
-from scanledger.sources import ORDER_CHANGES, ORDERS, PATIENT_CHANGES, PATIENTS, read_orders, read_table
+from scanledger.sources import (
+    ORDER_CHANGES,
+    ORDERS,
+    PATIENT_CHANGES,
+    PATIENTS,
+    read_orders,
+    read_table,
+    read_timed_orders,
+)
 from scanledger.storage.tables import KeyedTable, Table, publish
-from scanledger.storage.workspace import new_folder
+from scanledger.storage.workspace import materialize, new_folder
 
 DELETE = "DELETE"
 DEMOGRAPHICS = ("patient_name", "dob", "gender")
@@ -92,3 +101,24 @@ def patient_versions(spark: SparkSession, data_dir: str, output_dir: str | None
     current = history.where(F.col("valid_to").isNull()).select(*PATIENTS.columns)
     Table(spark, f"{output_dir}/current_patients").replace(current)
     return history
+
+
+def order_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed order with the patient's demographics as they stood when it was placed.
+
+    Images and reports are labelled with those, so ``changed_since`` marks the orders whose labels no longer match
+    the registry. The demographics are null for a patient who was not registered at the time.
+    """
+    patients, changes = read_table(spark, data_dir, PATIENTS), read_table(spark, data_dir, PATIENT_CHANGES)
+    record = F.struct("version_no", *DEMOGRAPHICS, "valid_to").alias("record")
+    versions = build_patient_versions(patients, changes).select("patient_id", "valid_from", record)
+    matched = asof_join(
+        read_timed_orders(spark, data_dir).select("order_id", "patient_id", "order_datetime"),
+        materialize(versions).withColumnRenamed("valid_from", "order_datetime"),
+        by=["patient_id"],
+        on=["order_datetime"],
+        name="version",
+        inclusive=True,
+    )
+    described = matched.select("order_id", "patient_id", "order_datetime", "version.record.*")
+    return described.withColumn("changed_since", F.isnotnull("valid_to")).drop("valid_to")

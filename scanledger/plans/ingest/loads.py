@@ -55,7 +55,9 @@ def reports_by_day_table(spark: SparkSession, output_dir: str) -> PartitionedTab
     return PartitionedTable(spark, f"{output_dir}/reports_by_day", "report_date")
 
 
-def reload_report_days(spark: SparkSession, data_dir: str, output_dir: str, first_day: date, last_day: date) -> DataFrame:
+def reload_report_days(
+    spark: SparkSession, data_dir: str, output_dir: str, first_day: date, last_day: date
+) -> DataFrame:
     """Load the days from ``first_day`` to ``last_day`` again and return them; all other days stay untouched."""
     table = reports_by_day_table(spark, output_dir)
     days = days_from(first_day, last_day)

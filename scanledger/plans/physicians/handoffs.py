@@ -41,7 +41,7 @@ def physician_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(handoff_edges(read_timed_orders(spark, data_dir)))
     teams = communities(edges).toDF("attending_physician_id", "community_id")
     handoffs = (F.col("handoffs_in") + F.col("handoffs_out")).alias("handoffs")
-    return _handoff_counts(edges).join(teams, "attending_physician_id").select("attending_physician_id", handoffs, "community_id")
+    return _handoff_counts(edges).select("attending_physician_id", handoffs).join(teams, "attending_physician_id")
 
 
 def _handoff_counts(edges: DataFrame) -> DataFrame:

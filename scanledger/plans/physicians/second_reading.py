@@ -17,4 +17,5 @@ def peer_review_sample(spark: SparkSession, data_dir: str, seed: int = 0, one_in
     """
     strata = ["attending_physician_id", "modality"]
     pairs = unique_pairs(read_reports(spark, data_dir), with_modality_group(read_orders(spark, data_dir)))
-    return stratified_sample(materialize(pairs.select("report_id", "order_id", *strata)), strata, "report_id", one_in, seed)
+    population = materialize(pairs.select("report_id", "order_id", *strata))
+    return stratified_sample(population, strata, "report_id", one_in, seed)

@@ -23,7 +23,7 @@ def report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_fields_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's title and impression, recovered also from the damaged or unusual reports that strict reading loses."""
+    """Each study's title and impression, also from the damaged or unusual reports that strict reading loses."""
     return with_salvaged_fields(read_studies(spark, data_dir)).select(*FIELD_COLUMNS).distinct()
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.operators.asof import asof_join
+from scanledger.operators.joins import lookup_join
 from scanledger.operators.report_xml import explode_lesions, with_report_fields
 from scanledger.parameters import PERIOD_END
 from scanledger.sources import read_dated_studies
@@ -35,16 +35,22 @@ def followup_compliance(
         .select("study_id", "patient_id", "study_date", F.date_add("study_date", wait_days).alias("due_date"))
     )
 
-    too_early = F.greatest("study_date", F.date_sub("due_date", tolerance_days + 1))
-    visits = studies.select("patient_id", F.col("study_date").alias("day"))
-    matched = asof_join(advised.withColumn("day", too_early), visits, ["patient_id"], ["day"], "next", forward=True)
-
+    first_chance = F.greatest(F.date_add("study_date", 1), F.date_sub("due_date", tolerance_days))
     last_chance = F.date_add("due_date", tolerance_days)
-    is_met = F.col("next.day") <= last_chance
-    return matched.select(
-        *advised.columns,
-        F.when(is_met, F.col("next.day")).alias("followup_date"),
-        F.when(is_met, "met").when(last_chance > known_until, "pending").otherwise("missed").alias("outcome"),
+
+    # The calendar is cut into blocks as long as the tolerated span, so an advice looks into two of them at most.
+    def block(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (2 * tolerance_days + 1))
+
+    visits = studies.groupBy("patient_id", block(F.col("study_date")).alias("block"))
+    searches = advised.withColumn("block", F.explode(F.array(block(first_chance), block(last_chance))))
+    in_time = F.array_min(F.filter("days", lambda day: day.between(first_chance, last_chance)))
+    outcome = F.when(F.isnotnull("followup_date"), "met").when(last_chance > known_until, "pending").otherwise("missed")
+    return (
+        lookup_join(searches, visits.agg(F.collect_set("study_date").alias("days")), "patient_id", "block", how="left")
+        .groupBy(*advised.columns)
+        .agg(F.min(in_time).alias("followup_date"))
+        .withColumn("outcome", outcome)
     )
 
 

@@ -33,7 +33,9 @@ def _last_run_day(days_back: int) -> Column:
     return F.date_add(day, days_back - (F.col("report_datetime") < at_time(day, RUN_TIME)).cast("int"))
 
 
-def summary_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = 7) -> DataFrame:
+def summary_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = 7
+) -> DataFrame:
     """Rebuild the archive of the summary that a run at 06:00 would have given on each day of the history.
 
     Pairs are totalled per day first, and only those totals are spread over the runs that cover them, so the

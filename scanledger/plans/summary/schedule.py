@@ -85,7 +85,8 @@ def summary_restart(
 
     readings = {"after_stop": after_stop, "after_restart": store.current.read(), "archive": store.archive.read()}
     totals = [F.sum(column).alias(column) for column in ("total_studies", "critical_findings")]
-    return _labelled("reading", readings).groupBy("reading", "modality").agg(F.count("*").alias("summary_rows"), *totals)
+    by_modality = _labelled("reading", readings).groupBy("reading", "modality")
+    return by_modality.agg(F.count("*").alias("summary_rows"), *totals)
 
 
 def _labelled(column: str, tables: dict[str, DataFrame]) -> DataFrame:

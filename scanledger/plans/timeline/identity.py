@@ -5,27 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import folded_text
+from scanledger.functions.columns import folded_text, is_true
 from scanledger.operators.joins import lookup_join
 from scanledger.operators.linking import connected_components, follow_pointers
 from scanledger.operators.similar_names import link_similar_names
 from scanledger.operators.studies import combined_timeline_measures, keep_quality, pivot_modalities
 from scanledger.sources import PATIENT_MERGES, read_patients, read_studies, read_table
+from scanledger.storage.workspace import materialize
+
+
+def effective_merges(merges: DataFrame) -> DataFrame:
+    """The one ruling that counts for each ``retired_patient_id``: its latest, self-merges aside."""
+    latest = F.max(F.struct("merged_at", "merge_id", "surviving_patient_id"))
+    return (
+        merges.where(F.col("retired_patient_id") != F.col("surviving_patient_id"))
+        .groupBy("retired_patient_id")
+        .agg(latest.alias("latest"))
+        .select("retired_patient_id", "latest.*")
+    )
 
 
 def surviving_ids(merges: DataFrame) -> DataFrame:
     """For each retired ``patient_id``, the ``survivor_id`` at the end of its chain of merges.
 
-    Only an id's latest merge counts, self-merges aside. Rulings that go in a circle end at its smallest id.
+    Rulings that go in a circle end at its smallest id.
     """
-    pointers = (
-        merges.where(F.col("retired_patient_id") != F.col("surviving_patient_id"))
-        .groupBy(F.col("retired_patient_id").alias("id"))
-        .agg(F.max_by("surviving_patient_id", F.struct("merged_at", "merge_id")).alias("target"))
-    )
+    pointers = effective_merges(merges).select("retired_patient_id", "surviving_patient_id").toDF("id", "target")
     return follow_pointers(pointers).toDF("patient_id", "survivor_id")
 
 
+def patient_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merge ruling with its ``standing`` and the id at which its retired patient really ends up.
+
+    A ruling is a ``self_merge``, ``superseded`` by a later one, ``circular`` if it leads into rulings that reverse
+    each other, ``chained`` if the id it keeps was retired in turn, and otherwise ``final``. The registry should
+    look into the circular ones, and those whose survivor is not registered.
+    """
+    merges = read_table(spark, data_dir, PATIENT_MERGES)
+    survivors = surviving_ids(merges).withColumnRenamed("patient_id", "retired_patient_id")
+    retired, kept, survivor = F.col("retired_patient_id"), F.col("surviving_patient_id"), F.col("survivor_id")
+
+    def marked(ids: DataFrame, key: str, mark: str) -> DataFrame:
+        return ids.toDF(key).withColumn(mark, F.lit(True))
+
+    # Only the smallest id of a circle is both retired and its own survivor.
+    circles = marked(survivors.where(retired == survivor).select(survivor), "survivor_id", "in_circle")
+    registered = marked(read_patients(spark, data_dir).select("patient_id"), "survivor_id", "in_registry")
+    rulings = materialize(
+        lookup_join(merges, survivors, "retired_patient_id", how="left", once_per="merge_id")
+        .withColumn("survivor_id", F.coalesce(survivor, retired))
+        .join(marked(effective_merges(merges).select("merge_id"), "merge_id", "counts"), "merge_id", "left")
+    )
+    standing = (
+        F.when(retired == kept, "self_merge")
+        .when(F.isnull("counts"), "superseded")
+        .when(F.col("in_circle"), "circular")
+        .when(survivor != kept, "chained")
+        .otherwise("final")
+    )
+    return lookup_join(rulings, registered.join(circles, "survivor_id", "full"), "survivor_id", how="left").select(
+        "merge_id", retired, kept, standing.alias("standing"), survivor, is_true("in_registry").alias("is_registered")
+    )
+
+
 def merged_patient_timeline(spark: SparkSession, data_dir: str, min_quality: int = 0) -> DataFrame:
     """One timeline per person, under the id that survives the registry's merges.
 

@@ -40,6 +40,17 @@ def patient_timeline_normalized(spark: SparkSession, data_dir: str, min_quality:
     return build_timeline(studies, read_patients(spark, data_dir), min_quality, (*TIMELINE_MODALITIES, "US", "OTHER"))
 
 
+def build_study_history(studies: DataFrame, min_quality: int) -> DataFrame:
+    """The rows of ``study_history``. Reports are parsed before the shuffle, which then carries no XML."""
+    return (
+        studies.transform(keep_quality, min_quality)
+        .transform(with_report_fields)
+        .select(*STUDY_COLUMNS, "report_title", "impression")
+        .transform(with_study_gap)
+        .drop("previous_date")
+    )
+
+
 def study_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_quality: str | int = "80"
 ) -> DataFrame:
@@ -48,14 +59,7 @@ def study_history(
     Gaps are measured among the kept studies only, and the raw XML is not stored.
     """
     threshold = whole_number("min_quality", min_quality)
-    history = (
-        read_studies(spark, data_dir)
-        .transform(keep_quality, threshold)
-        .transform(with_report_fields)
-        .select(*STUDY_COLUMNS, "report_title", "impression")
-        .transform(with_study_gap)
-        .drop("previous_date")
-    )
+    history = build_study_history(read_studies(spark, data_dir), threshold)
     return publish(history, f"{output_dir or new_folder(spark, 'timeline')}/study_history")
 
 

@@ -21,7 +21,8 @@ def _turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, 90th and 99th percentile and maximum of turnaround per modality group and location."""
-    return quantiles.distributions(_turnarounds(spark, data_dir), ["modality", "location_id"], "turnaround_minutes").agg(
+    turnarounds = _turnarounds(spark, data_dir)
+    return quantiles.distributions(turnarounds, ["modality", "location_id"], "turnaround_minutes").agg(
         quantiles.size().alias("total_studies"),
         *[to_hours(quantiles.interpolated(share)).alias(name) for name, share in QUANTILES.items()],
         to_hours(quantiles.maximum()).alias("max_hrs"),
@@ -52,7 +53,8 @@ def turnaround_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = F.col("turnaround_minutes")
     reports = materialize(_turnarounds(spark, data_dir).select("report_id", "order_id", *peers, minutes))
     lower, upper = quantiles.nearest_rank(0.25), quantiles.nearest_rank(0.75)
-    fences = quantiles.distributions(reports, peers, "turnaround_minutes").agg((upper + 3 * (upper - lower)).alias("fence"))
+    fence = upper + 3 * (upper - lower)
+    fences = quantiles.distributions(reports, peers, "turnaround_minutes").agg(fence.alias("fence"))
     # Once written, the fences have a known size, and Spark broadcasts them instead of shuffling the reports.
     outliers = reports.join(materialize(fences), peers).where((minutes < 0) | (minutes > F.col("fence")))
     return outliers.select(
@@ -72,7 +74,8 @@ def physician_ranking(spark: SparkSession, data_dir: str, min_studies: int = 5)
     """
     physician = F.col("attending_physician_id")
     # Each pair also counts under a null physician, which stands for the whole group.
-    both_levels = _turnarounds(spark, data_dir).withColumn("attending_physician_id", F.explode(F.array(physician, F.lit(None))))
+    own_and_all = F.explode(F.array(physician, F.lit(None)))
+    both_levels = _turnarounds(spark, data_dir).withColumn("attending_physician_id", own_and_all)
     medians = quantiles.distributions(both_levels, ["modality", "attending_physician_id"], "turnaround_minutes").agg(
         quantiles.size().alias("total_studies"), quantiles.interpolated(0.5).alias("median")
     )

@@ -10,6 +10,7 @@ from scanledger.functions.dates import week_start
 from scanledger.operators.pairs import unique_pairs, unique_turnarounds, with_modality_group
 from scanledger.operators.registries import with_location_name
 from scanledger.operators.totals import SUMMARY_KEY, added_sums, turnaround_totals, with_mean_turnaround
+from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.sources import LOCATIONS, read_orders, read_reports, read_table
 
 
@@ -17,12 +18,21 @@ def turnaround_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's measures and distinct patients over the whole history, for every subset of its three keys.
 
     ``subtotal_level`` adds 4 if the modality is left out, 2 for the location and 1 for the physician.
+
+    A cube with a distinct count would shuffle every row eight times. Here a patient's totals, at most one per
+    combination of the keys, are brought together once and rolled up in place.
     """
+    left_out = {key: F.col("subtotal_level").bitwiseAND(bit) > 0 for key, bit in zip(SUMMARY_KEY, (4, 2, 1))}
     turnarounds = unique_turnarounds(read_reports(spark, data_dir), read_orders(spark, data_dir))
     return (
         turnaround_totals(turnarounds, *SUMMARY_KEY, "patient_id")
-        .cube(*SUMMARY_KEY)
-        .agg(F.grouping_id().cast("int").alias("subtotal_level"), F.count_distinct("patient_id").alias("patients"), *added_sums())
+        .repartition(SHUFFLE_PARTITIONS.of(spark), "patient_id")
+        .withColumn("subtotal_level", F.explode(F.lit(list(range(8)))))
+        .withColumns({key: F.when(~is_left_out, F.col(key)) for key, is_left_out in left_out.items()})
+        .groupBy("patient_id", "subtotal_level", *SUMMARY_KEY)
+        .agg(*added_sums())
+        .groupBy("subtotal_level", *SUMMARY_KEY)
+        .agg(F.count("*").alias("patients"), *added_sums())
         .transform(with_mean_turnaround)
         .select("subtotal_level", *SUMMARY_KEY, "total_studies", "patients", "avg_turnaround_hrs", "critical_findings")
     )
@@ -42,7 +52,8 @@ def turnaround_target_breaches(
         .groupBy("location_id", is_critical.alias("is_critical"), week_start("report_datetime").alias("week_start"))
         .agg(F.count("*").alias("total_studies"), F.count_if(is_breach).alias("breaches"))
     )
-    four_weeks = Window.partitionBy("location_id", "is_critical").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
+    calendar = Window.partitionBy("location_id", "is_critical").orderBy(F.unix_date("week_start"))
+    four_weeks = calendar.rangeBetween(-21, 0)
     return weeks.withColumns(
         {
             "breach_rate": F.col("breaches") / F.col("total_studies"),

@@ -24,23 +24,25 @@ def time_to_report_curve(spark: SparkSession, data_dir: str, as_of: datetime = L
     cutoff = wall_clock_literal(as_of)
     orders = with_modality_group(read_orders(spark, data_dir).where(F.col("order_datetime") <= cutoff))
     reports = read_reports(spark, data_dir).where(F.col("report_datetime") <= cutoff)
+    waited = minutes_between("order_datetime", F.coalesce("report_datetime", cutoff))
     # All waits beyond the last horizon act alike, so the life table has a fixed number of rows.
-    waited = F.least(minutes_between("order_datetime", F.coalesce("report_datetime", cutoff)), F.lit(max(HORIZONS_HRS) * 60 + 1))
+    beyond_horizons = F.lit(max(HORIZONS_HRS) * 60 + 1)
     life_table = (
         with_first_report(orders, reports)
-        .withColumn("minutes", waited)
+        .withColumn("minutes", F.least(waited, beyond_horizons))
         .where(F.col("minutes") >= 0)
         .groupBy("modality", "minutes")
         .agg(F.count("*").alias("orders"), F.count("report_datetime").alias("reported"))
         .withColumn("waiting", F.sum("orders").over(Window.partitionBy("modality").orderBy(F.desc("minutes"))))
     )
     within = F.col("minutes") <= F.col("horizon_hrs") * 60
+    stays_unreported = 1 - F.col("reported") / F.col("waiting")
     return (
         life_table.withColumn("horizon_hrs", F.explode(F.lit(list(HORIZONS_HRS))))
         .groupBy("modality", "horizon_hrs")
         .agg(
             F.sum(F.when(within, F.col("reported")).otherwise(0)).alias("reported"),
             F.sum(F.when(within, 0).otherwise(F.col("orders"))).alias("at_risk"),
-            F.product(F.when(within, 1 - F.col("reported") / F.col("waiting")).otherwise(1.0)).alias("share_unreported"),
+            F.product(F.when(within, stays_unreported).otherwise(1.0)).alias("share_unreported"),
         )
     )

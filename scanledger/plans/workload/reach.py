@@ -5,11 +5,12 @@ Sketches have a fixed size and merge without counting anybody twice, so no patie
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import month_start
 from scanledger.sources import read_orders, read_timed_orders
+from scanledger.storage.workspace import materialize
 
 # 2**15 registers: about 16 kB per sketch, for a standard error of 0.6%.
 _SKETCH_PRECISION = 15
@@ -42,11 +43,14 @@ def approx_location_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has a row per pair of locations, but only their sketches are paired, never their orders.
     """
-    sketches = read_orders(spark, data_dir).groupBy("location_id").agg(_patient_sketch())
-    numbered = sketches.withColumn("number", F.row_number().over(Window.orderBy("location_id")))
-    first = numbered.toDF("location_a", "sketch_a", "number_a")
-    second = numbered.toDF("location_b", "sketch_b", "number_b")
-    pairs = second.withColumn("number_a", F.explode(F.sequence(F.lit(0), F.col("number_b") - 1))).join(first, "number_a")
+    sketches = materialize(read_orders(spark, data_dir).groupBy("location_id").agg(_patient_sketch()))
+    later_locations = F.filter("locations", lambda location: location > F.col("location_a"))
+    pairs = (
+        sketches.toDF("location_a", "sketch_a")
+        .withColumn("locations", sketches.agg(F.collect_list("location_id")).scalar())
+        .withColumn("location_b", F.explode(later_locations))
+        .join(sketches.toDF("location_b", "sketch_b"), "location_b")
+    )
 
     size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
     either = F.col("either_estimate")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.dates import parse_date
 from scanledger.operators.ordered import with_previous
 from scanledger.operators.report_xml import with_report_fields
 from scanledger.operators.studies import join_patients, keep_quality, pivot_modalities
@@ -54,8 +53,12 @@ def stream_study_ingest(
     typed = ("study_id", "patient_id", "modality", "study_date", "quality_score", "report_title", "impression")
 
     def append_studies(raw: DataFrame, batch: int) -> None:
-        parsed = with_report_fields(raw).withColumns({"text": F.col("study_date"), "study_date": parse_date("study_date")})
-        evidence = {"failed_column": F.lit("study_date"), "raw_study_date": F.col("text"), "raw_report_xml": F.col("report_xml")}
+        parsed = with_parsed_dates(with_report_fields(raw).withColumn("date_text", F.col("study_date")), STUDIES)
+        evidence = {
+            "failed_column": F.lit("study_date"),
+            "raw_study_date": F.col("date_text"),
+            "raw_report_xml": F.col("report_xml"),
+        }
         if_undated = [F.when(F.isnull("study_date"), value).alias(name) for name, value in evidence.items()]
         table.append(parsed.select(*typed, "received_at", *if_undated), batch)
 

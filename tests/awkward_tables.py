@@ -11,7 +11,11 @@ from datetime import date, datetime, timedelta
 from tests.support import xml_report
 
 HOT_PATIENT = 2**40
-MODALITIES = ["CT"] * 6 + ["MRI", "MR", "XRAY", "XR", "X-RAY", "US", "ULTRASOUND", "NM", "ct", " CT", "MRI\xa0", "", None]
+MODALITIES = [
+    *["CT"] * 6,
+    *["MRI", "MR", "XRAY", "XR", "X-RAY", "US", "ULTRASOUND"],
+    *["NM", "ct", " CT", "MRI\xa0", "", None],
+]
 UNREADABLE_DATES = [None, "", "soon", "2025-14-01", "2025-02-30", "07/03/2025", "20250307", "0000-00-00", "12025-01-01"]
 NAMES = [
     *["Ana Lund", "ANA  LUND ", "Anna Lund", "Anna Lind", "Anna Linde", "Ana Lnud", "Aña Lund"],
@@ -82,7 +86,9 @@ def awkward_tables(seed):
         "audit_log": draw.with_copies([row for number in range(120) for row in draw.job_run(number)]),
         "order_changes": draw.with_copies([draw.order_change(change_id, orders) for change_id in range(200)]),
         "patient_changes": draw.with_copies([draw.patient_change(change_id) for change_id in range(200)]),
-        "patient_merges": draw.with_copies([(merge, draw.patient(), draw.patient(), draw.tie()) for merge in range(50)]),
+        "patient_merges": draw.with_copies(
+            [(merge, draw.patient(), draw.patient(), draw.tie()) for merge in range(50)]
+        ),
     }
 
 
@@ -111,7 +117,9 @@ class _Draw(random.Random):
         return datetime(2025, 12, 19) - timedelta(days=days, hours=self.randint(0, 9)) + self.jitter()
 
     def date_text(self):
-        day = date(2025, 12, 20) - timedelta(days=self.choice([self.randint(0, 45), self.randint(0, 500), 89, 90, 364, 365]))
+        day = date(2025, 12, 20) - timedelta(
+            days=self.choice([self.randint(0, 45), self.randint(0, 500), 89, 90, 364, 365])
+        )
         readable = [f"{day}"] * 8 + [f"{day.year}-{day.month}-{day.day}", f"\t{day} ", f"{day}T23:59", f"{day:%Y-%m}"]
         return self.choice(UNREADABLE_DATES if self.random() < 0.1 else readable)
 
@@ -124,7 +132,8 @@ class _Draw(random.Random):
 
     def study(self, number):
         score = self.choice([None, -1, 0, 59, 60, 79, 80, 85, 95, 100, 255])
-        return f"S{number}", self.patient(), self.choice(MODALITIES), self.date_text(), score, self.report_xml(), self.instant()
+        patient, modality = self.patient(), self.choice(MODALITIES)
+        return f"S{number}", patient, modality, self.date_text(), score, self.report_xml(), self.instant()
 
     def demographics(self):
         return self.choice(NAMES), self.choice(BIRTH_DATES), self.choice(GENDERS)
@@ -135,7 +144,9 @@ class _Draw(random.Random):
 
     def report(self, report_id, orders):
         order_id, _, _, ordered, *_ = orders[1] if self.random() < 0.2 else self.choice([*orders, self.order(900)])
-        wait = timedelta(minutes=self.choice([-90, 0, 1, 30, 60, 240, 1440, self.randint(1, 600), self.randint(1, 20_000)]))
+        wait = timedelta(
+            minutes=self.choice([-90, 0, 1, 30, 60, 240, 1440, self.randint(1, 600), self.randint(1, 20_000)])
+        )
         signed = ordered + wait + self.jitter() if ordered and self.random() < 0.7 else self.instant()
         text = self.choice(["Free gas seen.", "FREE GAS SEEN.", "No free gas.", "Tilted 5° 🙂", "", None])
         return report_id, order_id, self.or_null(signed), self.or_null(self.random() < 0.3), text, self.instant()
@@ -144,7 +155,9 @@ class _Draw(random.Random):
         name = self.choice(["summary", "summary", "Summary", "load"])
         start = datetime(2025, 10, 31) + timedelta(hours=self.randint(0, 60))
         for status in self.sample(["STARTED", "FAILED", "SUCCESS", "success"], self.randint(1, 2)):
-            end = None if status == "STARTED" else self.or_null(start + timedelta(hours=self.randint(-1, 3)) + self.jitter())
+            end = None
+            if status != "STARTED":
+                end = self.or_null(start + timedelta(hours=self.randint(-1, 3)) + self.jitter())
             yield f"run-{number}", name, start, end, status, self.or_null("Broke.\nBadly.", 0.5)
 
     def order_change(self, change_id, orders):

@@ -18,6 +18,8 @@ def spark():
         # A zone with daylight saving, so that any result that depends on the zone comes out wrong.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("scanledger tests", "local[*]", settings)

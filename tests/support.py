@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,7 +61,8 @@ def write_tables(folder, **rows_by_table):
         path = Path(folder, f"{source.name}.parquet")
         if source.name in rows_by_table or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(source, rows_by_table.get(source.name, [])), path / f"{uuid.uuid4().hex}.parquet")
+            rows = rows_by_table.get(source.name, [])
+            pq.write_table(arrow_table(source, rows), path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -83,20 +86,22 @@ def rows_of(result, *columns):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
+    def agree(got, wanted):
+        if isinstance(got, float) and wanted is not None:
+            return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        return got == wanted
+
     actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
-        same = [
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
-            for a, b in zip(got, wanted, strict=True)
-        ]
-        assert all(same), f"got {got}, expected {wanted}"
+        assert all(agree(*values) for values in zip(got, wanted, strict=True)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_spec(result, query, data_dir):
     """Compare names, types and rows with the query's SQL specification; return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, load_spec(query))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
 
@@ -110,10 +115,11 @@ def components_of(links):
     return {node: min(group) for node, group in groups.items() if len(group) > 1}
 
 
-def executed_plan(result):
-    """The physical plan as it finally ran."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+def planned(result):
+    """The physical plan as text, before adaptive execution changes it."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
 
 
 def _tuples(table):

@@ -17,7 +17,9 @@ def test_every_job_is_listed_in_the_help():
 
 
 def test_options_are_typed_like_the_parameters():
-    options = build_parser().parse_args("summary_archive_replace --data-dir raw --run-times 2025-01-06T06:00 2025-01-13".split())
+    options = build_parser().parse_args(
+        "summary_archive_replace --data-dir raw --run-times 2025-01-06T06:00 2025-01-13".split()
+    )
     assert options.run_times == [datetime(2025, 1, 6, 6), datetime(2025, 1, 13)]
 
 
@@ -31,3 +33,16 @@ def test_a_job_runs_and_saves_its_result(spark, data_dir, output_dir):
     write_tables(data_dir, imaging_studies=[study("good", score=95), study("poor", score=94)])
     main(["quality_filter", "--data-dir", data_dir, "--min-quality", "95", "--result-dir", output_dir])
     assert rows_of(spark.read.parquet(output_dir), "study_id") == [("good",)]
+
+
+def test_rows_are_shown_only_when_they_are_not_stored(spark, data_dir, output_dir, capsys):
+    write_tables(data_dir, imaging_studies=[study("a")], patients=[(1, "Patient 1", "1980", "F")])
+    main(["patient_timeline", "--data-dir", data_dir, "--output-dir", output_dir])
+    assert "Patient 1" not in capsys.readouterr().out
+    main(["patient_timeline", "--data-dir", data_dir])
+    assert "Patient 1" in capsys.readouterr().out
+
+
+def test_refused_input_ends_the_command_with_its_reason(spark, empty_dir, output_dir):
+    with pytest.raises(SystemExit, match="run_summary: No recent reports"):
+        main(["run_summary", "--data-dir", empty_dir, "--output-dir", output_dir])

@@ -50,7 +50,9 @@ def test_location_overlap(spark, any_dir):
 
 def test_location_overlap_of_large_nested_and_disjoint_sets(spark, data_dir):
     served = {1: range(150_000), 2: range(100_000, 220_000), 3: range(5), 4: range(300_000, 380_000)}
-    orders = [order(site * 10**6 + patient, None, patient, location=site) for site in served for patient in served[site]]
+    orders = [
+        order(site * 10**6 + patient, None, patient, location=site) for site in served for patient in served[site]
+    ]
     assert_overlaps_are_close(spark, write_tables(data_dir, imaging_orders=orders))
 
 
@@ -67,7 +69,9 @@ def test_turnaround_quantiles(spark, any_dir):
     assert [row[:3] for row in result] == [(modality, period, len(hours)) for modality, period, hours in exact]
     for (*_, hours), (_, _, size, *estimates) in zip(exact, result):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            lowest, highest = max(math.floor((share - 0.002) * size), 1), min(math.ceil((share + 0.002) * size) + 1, size)
+            lowest, highest = max(math.floor((share - 0.002) * size), 1), min(
+                math.ceil((share + 0.002) * size) + 1, size
+            )
             assert hours[lowest - 1] <= estimate <= hours[highest - 1]
 
 

@@ -36,7 +36,16 @@ def test_readable_dates(spark):
 def test_unreadable_dates_are_null(spark):
     texts = [
         *[None, "", "abc", "2025-13-01", "2025-02-29", "20250307", "07/03/2025", "0000-00-00", "0000-01-01"],
-        *["+2025-03-07", "12025-03-07", "25-03-07", "2025-003-07", "2025-03T10", "2025-03-07x", "\xa02025-03-07", "٢٠٢٥"],
+        *[
+            "+2025-03-07",
+            "12025-03-07",
+            "25-03-07",
+            "2025-003-07",
+            "2025-03T10",
+            "2025-03-07x",
+            "\xa02025-03-07",
+            "٢٠٢٥",
+        ],
     ]
     assert evaluate(spark, parse_date("text"), "text string", texts) == [None] * len(texts)
 
@@ -58,7 +67,8 @@ def test_hours_between_cuts_to_the_minute_and_ignores_zones(spark):
 
 def test_weeks_start_on_monday(spark):
     moments = [at("2025-12-14 23:59:59"), at("2025-12-15 00:00:00"), None]
-    assert evaluate(spark, week_start("moment"), "moment timestamp_ntz", moments) == [date(2025, 12, 8), date(2025, 12, 15), None]
+    weeks = evaluate(spark, week_start("moment"), "moment timestamp_ntz", moments)
+    assert weeks == [date(2025, 12, 8), date(2025, 12, 15), None]
 
 
 def test_age_rises_on_the_birthday(spark):
@@ -95,3 +105,9 @@ def test_window_defaults_to_the_seven_days_up_to_now():
     window = ReportWindow.parse()
     assert before <= window.as_of <= datetime.now()
     assert (window.as_of - window.start).days == 7
+
+
+def test_zoned_timestamps_are_read_off_the_sessions_wall_clock(spark):
+    times = [("2025-03-09 01:30:59", "2025-03-09 03:30:00")]
+    hours = hours_between(F.col("start").cast("timestamp_ltz"), F.col("end").cast("timestamp_ltz"))
+    assert evaluate(spark, hours, "start string, end string", times) == [2.0]

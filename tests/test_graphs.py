@@ -95,4 +95,5 @@ def test_communities_find_planted_teams_in_any_row_order(spark, configure, in_me
     edges = [(a, b, draw.randint(3, 9)) for team in teams for a, b in combinations(team, 2)]
     edges += [(a[0], b[1], 1) for a, b in combinations(teams, 2)]
     draw.shuffle(edges)
-    assert dict(rows_of(communities(spark.createDataFrame(edges, EDGES)))) == {node: team[0] for team in teams for node in team}
+    found = communities(spark.createDataFrame(edges, EDGES))
+    assert dict(rows_of(found)) == {node: team[0] for team in teams for node in team}

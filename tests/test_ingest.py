@@ -23,7 +23,11 @@ from tests.support import assert_matches_spec, at, order, report, rows_of, sql_r
 
 
 def test_loaded_studies_keep_all_columns_and_quarantined_ones_their_raw_date(spark, data_dir, output_dir):
-    studies = [study("ok", modality="", xml="<broken"), study("late", day="2025-02-30"), study("bare", modality=None, day="?")]
+    studies = [
+        study("ok", modality="", xml="<broken"),
+        study("late", day="2025-02-30"),
+        study("bare", modality=None, day="?"),
+    ]
     load_studies(spark, write_tables(data_dir, imaging_studies=studies), output_dir)
     table = ScreenedTable(spark, f"{output_dir}/studies", "failed_column")
 
@@ -32,10 +36,16 @@ def test_loaded_studies_keep_all_columns_and_quarantined_ones_their_raw_date(spa
         ("bare", "?", "modality"),
         ("late", "2025-02-30", "study_date"),
     ]
-    assert rows_of(table.counts.read()) == [("accepted", None, 1), ("quarantine", "modality", 1), ("quarantine", "study_date", 1)]
+    assert rows_of(table.counts.read()) == [
+        ("accepted", None, 1),
+        ("quarantine", "modality", 1),
+        ("quarantine", "study_date", 1),
+    ]
 
 
-@pytest.mark.parametrize(("ids", "message"), [([1, 1], "patient_id 1 occurs 2 times"), ([1, None], "patient_id is null")])
+@pytest.mark.parametrize(
+    ("ids", "message"), [([1, 1], "patient_id 1 occurs 2 times"), ([1, None], "patient_id is null")]
+)
 def test_a_registry_with_a_bad_id_is_refused_before_anything_is_written(spark, data_dir, output_dir, ids, message):
     write_tables(data_dir, patients=[(patient_id, "Name", "1980", "F") for patient_id in ids])
     with pytest.raises(RegistryKeyError, match=message):
@@ -61,7 +71,9 @@ def test_order_changes_give_the_same_orders_in_any_sequence(spark, awkward_dir,
     tables = awkward_tables(seed=1)
     for number, part in enumerate((2, 0, 1, 2)):
         feed = write_tables(
-            tmp_path / str(number), imaging_orders=tables["imaging_orders"], order_changes=tables["order_changes"][part::3]
+            tmp_path / str(number),
+            imaging_orders=tables["imaging_orders"],
+            order_changes=tables["order_changes"][part::3],
         )
         orders = orders_upsert(spark, feed, output_dir)
     assert_matches_spec(orders, orders_upsert, awkward_dir)
@@ -70,7 +82,9 @@ def test_order_changes_give_the_same_orders_in_any_sequence(spark, awkward_dir,
 def test_an_older_change_does_not_revive_a_deleted_order(spark, tmp_path, output_dir):
     deletion = (1, 7, "DELETE", at("2025-02-01"), None, None, None, None, None)
     older_update = (2, 7, "UPSERT", at("2025-01-15"), *order(7, "2025-01-02")[1:])
-    orders_upsert(spark, write_tables(tmp_path / "a", imaging_orders=[order(7, None)], order_changes=[deletion]), output_dir)
+    orders_upsert(
+        spark, write_tables(tmp_path / "a", imaging_orders=[order(7, None)], order_changes=[deletion]), output_dir
+    )
     assert orders_upsert(spark, write_tables(tmp_path / "b", order_changes=[older_update]), output_dir).count() == 0
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scanledger.operators.joins import inner_join, lookup_join, measure, narrowed_to
 from scanledger.operators.skew import find_hot_keys, per_key
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, planned, rows_of
 
 NO_AUTOMATIC_HELP = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -120,4 +120,4 @@ def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure, l
     configure({BROADCAST_BYTES.key: limit, **NO_AUTOMATIC_HELP})
     narrowed = narrowed_to(spark.range(100), spark.range(3))
     assert narrowed.count() == rows_left
-    assert "Exchange hashpartitioning" not in executed_plan(narrowed)
+    assert "Exchange hashpartitioning" not in planned(narrowed)

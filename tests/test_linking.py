@@ -67,6 +67,8 @@ def test_name_links_connect_the_same_records_as_comparing_all_pairs(spark):
 
 def test_name_links_stay_linear_in_a_crowded_block(spark):
     records = [(number, 1, "unknown " + chr(0x4E00 + number // 2)) for number in range(2000)]
-    links = rows_of(link_similar_names(spark.createDataFrame(records, "key long, born int, text string"), "key", "born", "text"))
+    links = rows_of(
+        link_similar_names(spark.createDataFrame(records, "key long, born int, text string"), "key", "born", "text")
+    )
     assert len(links) <= 2 * len(records)
     assert components_of(links) == dict.fromkeys(range(2000), 0)

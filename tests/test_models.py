@@ -62,7 +62,9 @@ def test_later_rows_never_influence_a_prediction(spark, awkward_dir, other_futur
     predictions = rows_of(model(spark, awkward_dir), *columns)
     keys = {row[:-1] for row in predictions}
     assert predictions and all(row[-1] is not None for row in predictions)
-    assert_same_rows([row for row in rows_of(model(spark, other_future_dir), *columns) if row[:-1] in keys], predictions)
+    assert_same_rows(
+        [row for row in rows_of(model(spark, other_future_dir), *columns) if row[:-1] in keys], predictions
+    )
 
 
 @pytest.mark.parametrize(
@@ -89,7 +91,10 @@ def test_later_rows_never_influence_a_prediction(spark, awkward_dir, other_futur
             patient_return_prediction,
             """SELECT patient_id, count(past), DATE '2025-10-01' - max(past),
                 bool_or(study_date BETWEEN '2025-10-01' AND '2025-12-29')
-            FROM (SELECT *, if(greatest(study_date, received_at) < '2025-10-01', study_date, NULL) AS past FROM dated_studies)
+            FROM (
+                SELECT *, if(greatest(study_date, received_at) < '2025-10-01', study_date, NULL) AS past
+                FROM dated_studies
+            )
             GROUP BY 1 HAVING count(past) > 0""",
         ),
         (
@@ -112,7 +117,8 @@ def test_the_facts_beside_a_prediction_are_exact(spark, awkward_dir, model, fact
 
 def test_adjusted_effects_solve_the_ridge_problem(spark, any_dir):
     pairs = sql_rows(
-        any_dir, "SELECT modality_group, location_id, attending_physician_id, ln(hours) FROM turnarounds WHERE hours > 0"
+        any_dir,
+        "SELECT modality_group, location_id, attending_physician_id, ln(hours) FROM turnarounds WHERE hours > 0",
     )
     levels_of = [list(zip(("modality", "location", "physician"), map(str, pair[:3]))) for pair in pairs]
     counts = Counter(level for levels in levels_of for level in levels)
@@ -138,8 +144,14 @@ def test_critical_text_is_recognised_and_the_stored_model_scores_new_reports(spa
     assert area_under_curve(scored.critical_finding_flag, scored.score) >= 0.88
     assert scored.score.mean() == pytest.approx(scored.critical_finding_flag.mean(), abs=0.02)
 
-    texts = ["There is free gas at the liver dome.", "THERE IS FREE GAS AT THE LIVER DOME.", "The liver dome is without free gas."]
-    new_reports = frame(spark, REPORTS, [report(number, 1, None, text=text) for number, text in enumerate([*texts, "", None])])
+    texts = [
+        "There is free gas at the liver dome.",
+        "THERE IS FREE GAS AT THE LIVER DOME.",
+        "The liver dome is without free gas.",
+    ]
+    new_reports = frame(
+        spark, REPORTS, [report(number, 1, None, text=text) for number, text in enumerate([*texts, "", None])]
+    )
     scores = rows_of(score_reports(new_reports, load_critical_model(spark, output_dir)), "report_id", "score")
     stated, shouted, negated, empty, missing = (score for _, score in scores)
     assert stated == shouted > negated and empty == missing
@@ -191,7 +203,8 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample_dir):
 
     assert list(patients.segment.value_counts().index) == [1, 2, 3, 4, 5]
     assert (distances.argmin(axis=1) + 1 == patients.segment).mean() >= 0.98
-    assert distances[patients.index, patients.segment - 1].sum() <= 0.55 * ((points - points.mean()) ** 2).to_numpy().sum()
+    total_spread = ((points - points.mean()) ** 2).to_numpy().sum()
+    assert distances[patients.index, patients.segment - 1].sum() <= 0.55 * total_spread
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
@@ -199,15 +212,21 @@ def test_there_are_fewer_segments_only_if_distinct_points_run_out(spark, data_di
     modalities = ["CT", "MRI", "US", "XRAY", None][:kinds]
     studies = [study(f"S{patient}", patient, modalities[patient % kinds]) for patient in range(2 * kinds)]
     segments = patient_segments(spark, write_tables(data_dir, imaging_studies=studies))
-    assert rows_of(segments, "patient_id", "segment") == [(patient, patient % kinds + 1) for patient in range(2 * kinds)]
+    assert rows_of(segments, "patient_id", "segment") == [
+        (patient, patient % kinds + 1) for patient in range(2 * kinds)
+    ]
 
 
 def test_topics_recover_planted_themes(spark, data_dir):
     draw = random.Random(4)
-    themes = {"CT": ["bleeding", "clot", "vessel"], "US": ["cyst", "fluid", "kidney"], "XRAY": ["bone", "cast", "fracture"]}
+    themes = {
+        "CT": ["bleeding", "clot", "vessel"],
+        "US": ["cyst", "fluid", "kidney"],
+        "XRAY": ["bone", "cast", "fracture"],
+    }
     modalities = ["CT"] * 60 + ["US"] * 40 + ["XRAY"] * 20
     studies = [
-        study(f"S{number}", modality=modality, xml=xml_report(impression=" and the ".join(draw.sample(themes[modality], 2))))
+        study(f"S{number}", modality=modality, xml=xml_report("", " and the ".join(draw.sample(themes[modality], 2))))
         for number, modality in enumerate(modalities)
     ]
     result = rows_of(impression_topics(spark, write_tables(data_dir, imaging_studies=studies), topics=3))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
@@ -41,19 +42,23 @@ def test_running_columns_match_a_loop(spark, drop_copies):
             expected.append((*row, before[-1] if before else None, after[0] if after else None, sum(before)))
 
     columns = {"last": LastBefore("value"), "next": FirstAfter("value"), "sum": SumBefore("value")}
-    result = in_order(spark.createDataFrame(rows, "key string, time int, value int"), ["key"], ["time"], columns, drop_copies)
+    result = in_order(
+        spark.createDataFrame(rows, "key string, time int, value int"), ["key"], ["time"], columns, drop_copies
+    )
     assert_same_rows(rows_of(result), expected)
 
 
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_matches_a_search(spark, forward):
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_asof_join_matches_a_search(spark, forward, inclusive):
     draw = random.Random(6)
     rows = [(draw.choice([1, 1, 2, 3]), draw.randint(0, 40), number) for number in range(200)]
     candidates = [(draw.choice([1, 1, 2, 4]), draw.randint(5, 35), draw.choice("abc")) for _ in range(100)]
 
     def nearest(key, time):
         options = [(t, tag) for k, t, tag in candidates if k == key and (t > time if forward else t < time)]
+        options += [(t, tag) for k, t, tag in candidates if k == key and t == time and inclusive]
         return (min if forward else max)(options, default=(None, None))
 
     joined = asof_join(
@@ -63,6 +68,7 @@ def test_asof_join_matches_a_search(spark, forward):
         on=["time"],
         name="match",
         forward=forward,
+        inclusive=inclusive,
     )
     expected = [(number, *nearest(key, time)) for key, time, number in rows]
     assert_same_rows(rows_of(joined, "number", "match.time", "match.tag"), expected)
@@ -75,3 +81,12 @@ def test_a_key_that_holds_every_row_is_spread_over_tasks(spark, configure, order
     numbered = with_position(rows, ["key"], [order], "position").withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(numbered.position) == list(range(1, 40_001))
     assert numbered.task.value_counts(normalize=True).max() < 0.55
+
+
+def test_borders_may_fall_into_the_hour_that_daylight_saving_repeats_or_skips(spark, configure):
+    configure({HOT_KEY_ROWS.key: 0})
+    hours = (datetime(2025, 3, 9, 2), datetime(2025, 11, 2, 1))
+    times = [hour + timedelta(minutes=minute) for hour in hours for minute in range(-30, 90)]
+    rows = spark.createDataFrame([(1, time) for time in times], "key int, time timestamp_ntz")
+    numbered = with_position(rows, ["key"], ["time"], "position")
+    assert rows_of(numbered, "position", "time") == list(enumerate(times, 1))

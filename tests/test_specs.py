@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from scanledger.catalog import QUERIES
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from scanledger.specs import load_spec
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, planned
 
 every_specified_query = pytest.mark.parametrize("query", [query for query in QUERIES if load_spec(query)])
 
@@ -20,4 +22,6 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 @every_specified_query
 def test_on_awkward_tables_with_the_plans_of_a_large_run(spark, configure, awkward_dir, query):
     configure({HOT_KEY_ROWS.key: 0, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert assert_matches_spec(query(spark, awkward_dir), query, awkward_dir) > 0
+    result = query(spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(result))
+    assert assert_matches_spec(result, query, awkward_dir) > 0

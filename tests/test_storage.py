@@ -99,7 +99,9 @@ def test_the_audit_trail_records_each_state_and_passes_errors_on(spark, output_d
     with pytest.raises(KeyError), trail.run("bad"):
         raise KeyError
 
-    assert rows_of(trail.read(), "job_name", "status", "error_message", "rows", F.col("end_time") >= F.col("start_time")) == [
+    assert rows_of(
+        trail.read(), "job_name", "status", "error_message", "rows", F.col("end_time") >= F.col("start_time")
+    ) == [
         ("bad", "FAILED", "KeyError", None, True),
         ("bad", "STARTED", None, None, None),
         ("good", "STARTED", None, None, None),

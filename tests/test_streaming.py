@@ -88,10 +88,15 @@ def test_the_clock_makes_an_order_overdue_and_a_timely_report_clears_it(spark, d
 def test_a_success_clears_its_run_even_if_it_arrives_first(spark, data_dir, output_dir):
     def problems_after(*events):
         rows = [(job_id, "load", at(start), None, status, None) for job_id, start, status in events]
-        return rows_of(stream_run_monitor(spark, write_tables(data_dir, audit_log=rows), output_dir), "job_id", "problem")
+        return rows_of(
+            stream_run_monitor(spark, write_tables(data_dir, audit_log=rows), output_dir), "job_id", "problem"
+        )
 
     assert problems_after(("a", "2025-01-01", "SUCCESS"), ("b", "2025-01-01", "STARTED")) == []
-    assert problems_after(("a", "2025-01-01", "STARTED"), ("c", "2025-01-02", "FAILED")) == [("b", "stuck"), ("c", "failed")]
+    assert problems_after(("a", "2025-01-01", "STARTED"), ("c", "2025-01-02", "FAILED")) == [
+        ("b", "stuck"),
+        ("c", "failed"),
+    ]
 
 
 def test_quarantined_studies_keep_their_raw_values(spark, data_dir, output_dir):

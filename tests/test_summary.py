@@ -6,17 +6,22 @@ import uuid
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from scanledger.operators.joins import measure
 from scanledger.operators.pairs import NO_RECENT_REPORTS, NoRecentReportsError
 from scanledger.operators.registries import RegistryKeyError
 from scanledger.parameters import LATEST_RUN, PREVIOUS_RUN
+from scanledger.plans.ingest.loads import load_reports_by_day
 from scanledger.plans.summary.daily_totals import merge_report_delivery, totals_table
 from scanledger.plans.summary.history import summary_backfill
 from scanledger.plans.summary.job import restart_summary, run_summary
 from scanledger.plans.summary.schedule import RUN_WITHOUT_REPORTS, summary_run_audit
+from scanledger.plans.summary.stages import aggregate_turnaround
 from scanledger.plans.summary.store import SummaryStore
+from scanledger.sources import ORDERS, REPORTS
 from scanledger.storage.tables import Table
-from tests.support import at, order, report, rows_of, sql_rows, write_tables
+from tests.support import at, frame, order, report, rows_of, sql_rows, write_tables
 
 # Each exam: when its report was signed, whether it is critical, its modality, and its site (1 to 3).
 # It was ordered 30 minutes before, by the site's physician.
@@ -55,7 +60,9 @@ class PowerCut(BaseException):
 def exams_dir(data_dir):
     return write_tables(
         data_dir,
-        imaging_reports=[report(number, number, signed, critical) for number, (signed, critical, *_) in enumerate(EXAMS)],
+        imaging_reports=[
+            report(number, number, signed, critical) for number, (signed, critical, *_) in enumerate(EXAMS)
+        ],
         imaging_orders=[
             order(number, at(signed) - timedelta(minutes=30), modality=modality, location=site, physician=site)
             for number, (signed, _, modality, site) in enumerate(EXAMS)
@@ -66,7 +73,11 @@ def exams_dir(data_dir):
 
 
 def summary_rows(groups):
-    return sorted((modality, f"Site {site}", f"Physician {site}", count, 0.5, critical) for modality, site, count, critical in groups)
+    return sorted(
+        (
+            modality, f"Site {site}", f"Physician {site}", count, 0.5, critical
+        ) for modality, site, count, critical in groups
+    )
 
 
 @pytest.mark.parametrize(
@@ -77,6 +88,23 @@ def test_worked_summary(spark, exams_dir, output_dir, as_of, days_back, groups):
     assert rows_of(run_summary(spark, exams_dir, output_dir, days_back, as_of)) == summary_rows(groups)
 
 
+def test_a_run_can_read_its_window_from_the_reports_stored_by_day(spark, exams_dir, output_dir):
+    load_reports_by_day(spark, exams_dir, output_dir)
+    write_tables(exams_dir, imaging_reports=[report(99, 1, LATE)])
+    assert rows_of(run_summary(spark, exams_dir, output_dir, as_of=LATE, loaded_dir=output_dir)) == summary_rows(WEEK)
+
+
+@pytest.mark.parametrize("measured", [False, True])
+def test_copies_on_both_sides_multiply_without_being_paired(spark, measured):
+    def copies(source, row):
+        return frame(spark, source, [row]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+
+    reports = copies(REPORTS, report(1, 1, "2025-05-01 09:10:30", critical=True)).drop("copy")
+    orders = copies(ORDERS, order(1, "2025-05-01 08:40:45")).drop("copy")
+    totals = aggregate_turnaround(reports, orders, measure(reports) if measured else None)
+    assert rows_of(totals) == [("CT", 1, 1, 200_000**2, 0.5, 200_000**2)]
+
+
 def test_pairs_without_an_order_time_are_quarantined(spark, exams_dir, output_dir):
     write_tables(exams_dir, imaging_orders=[order(50, None)] * 2, imaging_reports=[report(50, 50, LATE)])
     assert rows_of(run_summary(spark, exams_dir, output_dir, as_of=LATE)) == summary_rows(WEEK)
@@ -160,7 +188,9 @@ def test_a_second_backfill_replaces_the_first(spark, exams_dir, output_dir):
 
 def test_a_late_report_restates_its_day_once_and_rewrites_no_other(spark, data_dir, tmp_path, output_dir):
     write_tables(data_dir, imaging_orders=[order(1, "2025-05-01 08:00")])
-    first = write_tables(tmp_path / "1", imaging_reports=[report(1, 1, "2025-05-01 09:00"), report(2, 1, "2025-05-02 08:00")])
+    first = write_tables(
+        tmp_path / "1", imaging_reports=[report(1, 1, "2025-05-01 09:00"), report(2, 1, "2025-05-02 08:00")]
+    )
     second = write_tables(tmp_path / "2", imaging_reports=[report(3, 1, "2025-05-01 12:00", critical=True)] * 2)
     for batch, delivery in ((1, first), (2, second), (2, second)):
         totals = merge_report_delivery(spark, data_dir, delivery, output_dir, batch)

@@ -38,7 +38,11 @@ TIMELINES = {
         (2, "2025-03-15", None, "2024-12-20", 2),
         (3, "2025-04-01", "2025-03-01", None, 2),
     ],
-    "90": [(1, "2025-02-10", "2025-01-15", None, 3), (2, "2025-03-15", None, None, 1), (3, "2025-04-01", None, None, 1)],
+    "90": [
+        (1, "2025-02-10", "2025-01-15", None, 3),
+        (2, "2025-03-15", None, None, 1),
+        (3, "2025-04-01", None, None, 1),
+    ],
     "97": [],
 }
 
@@ -65,7 +69,9 @@ def test_a_threshold_that_is_no_integer_is_refused(spark, data_dir):
 
 
 def test_aliases_fill_a_date_only_in_the_normalized_timeline(spark, data_dir):
-    write_tables(data_dir, imaging_studies=[study("a", 1, "MR"), study("b", 1, "NM"), study("c", 99)], patients=PATIENTS)
+    write_tables(
+        data_dir, imaging_studies=[study("a", 1, "MR"), study("b", 1, "NM"), study("c", 99)], patients=PATIENTS
+    )
     columns = ("patient_id", "last_mri", "total_studies")
     assert rows_of(patient_timeline(spark, data_dir), *columns) == [(1, None, 2)]
     assert rows_of(patient_timeline_normalized(spark, data_dir), *columns) == [(1, date(2025, 1, 1), 2)]
@@ -74,7 +80,13 @@ def test_aliases_fill_a_date_only_in_the_normalized_timeline(spark, data_dir):
 def test_one_copy_of_the_lowest_id_of_a_day_gets_the_gap(spark, data_dir):
     days = [("z", None), ("a", "2025-01-01"), ("s9", "2025-01-11"), ("s10", "2025-01-11"), ("s10", "2025-01-11")]
     gaps = study_gap(spark, write_tables(data_dir, imaging_studies=[study(name, day=day) for name, day in days]))
-    assert rows_of(gaps, "study_id", "time_since_last") == [("a", None), ("s10", 0), ("s10", 10), ("s9", 0), ("z", None)]
+    assert rows_of(gaps, "study_id", "time_since_last") == [
+        ("a", None),
+        ("s10", 0),
+        ("s10", 10),
+        ("s9", 0),
+        ("z", None),
+    ]
 
 
 def test_deliveries_merged_in_any_order_and_repeatedly_give_the_full_timeline(spark, awkward_dir, tmp_path, output_dir):
