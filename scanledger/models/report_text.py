@@ -98,7 +98,8 @@ def _weighted_examples(rows: DataFrame, key: str, text: str, label: Column, clas
 
     One empty text per class acts as a prior, so a model exists even for classes, or tables, without examples.
     """
-    examples = rows.groupBy(F.col(text).alias("text"), label.alias("label")).agg(F.count_distinct(key).alias("weight"))
+    folded = F.lower(F.coalesce(text, F.lit("")))
+    examples = rows.groupBy(folded.alias("text"), label.alias("label")).agg(F.count_distinct(key).alias("weight"))
     prior = rows.sparkSession.range(classes, numPartitions=1).select(F.lit(""), "id", F.lit(1))
     return materialize(examples).union(prior)
 

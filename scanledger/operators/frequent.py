@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.storage.workspace import materialize
+
 
 def frequent_texts(rows: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """The frequent non-null values of a text column, with ``count_estimate`` and the exact ``total_rows`` (N).
@@ -29,8 +31,7 @@ def frequent_texts(rows: DataFrame, column: str, support: float, error: float) -
 
     texts = rows.select(column).where(F.col(column).isNotNull())
     counts = texts.mapInArrow(count_batches, "values string, counts bigint").toDF(column, "count_estimate")
-    estimates = counts.groupBy(column).agg(F.sum("count_estimate").alias("count_estimate"))
-    # The batch sizes add up to the greatest count. Taking it without a filter lets both uses share one scan.
-    total_rows = estimates.agg(F.max("count_estimate")).scalar()
-    is_frequent = F.when(F.col(column).isNotNull(), F.col("count_estimate")) > (support - error) * F.col("total_rows")
-    return estimates.withColumn("total_rows", total_rows).where(is_frequent)
+    estimates = materialize(counts.groupBy(column).agg(F.sum("count_estimate").alias("count_estimate")))
+    total_rows = estimates.where(F.isnull(column)).select("count_estimate").scalar()
+    is_frequent = F.col("count_estimate") > (support - error) * F.col("total_rows")
+    return estimates.where(F.isnotnull(column)).withColumn("total_rows", total_rows).where(is_frequent)

@@ -28,7 +28,7 @@ class LastBefore:
     value: str
 
     def over(self, window: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(_earlier_rows(window))
+        return F.expr(f"lag(`{self.value}`) IGNORE NULLS").over(window)
 
     def summary(self, order: Sequence[str]) -> Column:
         return F.max_by(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
@@ -41,7 +41,6 @@ class FirstAfter(LastBefore):
     """The nearest non-null value of the column named ``value`` among the later rows."""
 
     def over(self, window: WindowSpec) -> Column:
-        # ``first`` over a frame that reaches to the end would take quadratic time.
         return F.expr(f"lead(`{self.value}`) IGNORE NULLS").over(window)
 
     def summary(self, order: Sequence[str]) -> Column:
@@ -55,7 +54,8 @@ class SumBefore:
     value: ColumnOrName
 
     def over(self, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(self.value).over(_earlier_rows(window)), F.lit(0))
+        earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(self.value).over(earlier_rows), F.lit(0))
 
     def summary(self, order: Sequence[str]) -> Column:
         return F.sum(self.value)
@@ -134,7 +134,3 @@ def _from_other_slices(
     of_summaries = {name: replace(running, value=name) for name, running in columns.items()}
     across = _in_windows(summaries, [FIRST_SLICE], [SLICE], of_summaries)
     return across.select(SLICE, F.struct(*columns).alias("_carried"))
-
-
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

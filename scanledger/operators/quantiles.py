@@ -8,6 +8,7 @@ the calendar, however many rows the group has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def maximum() -> Column:
 
 def nearest_rank(share: float) -> Column:
     """The ``ceil(share * n)``-th smallest value."""
-    return _value_at(F.ceil(F.col("_size") * share))
+    return _value_at(F.ceil(F.col("_size") * Decimal(str(share))))
 
 
 def interpolated(share: float) -> Column:

@@ -24,6 +24,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._new_path(self._path, pattern)))
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a folder with a fresh name inside this one, and remove that folder after the block."""

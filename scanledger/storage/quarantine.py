@@ -10,6 +10,11 @@ from scanledger.storage.tables import PartitionedTable, Table
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
+def with_destination(rows: DataFrame, reason: str) -> DataFrame:
+    """Add ``stored_in``: accepted where the ``reason`` column is null, else quarantine."""
+    return rows.withColumn("stored_in", F.when(F.isnull(reason), ACCEPTED).otherwise(QUARANTINE))
+
+
 class ScreenedTable:
     """Rows with a null ``reason`` column are stored as accepted, the others in the quarantine.
 
@@ -17,8 +22,8 @@ class ScreenedTable:
     commit publishes both, so every row is in exactly one of them whenever a job stops.
     """
 
-    def __init__(self, spark: SparkSession, path: str, reason: str, schema: str | None = None) -> None:
-        self._table = PartitionedTable(spark, path, "stored_in", schema and f"{schema}, stored_in string")
+    def __init__(self, spark: SparkSession, path: str, reason: str) -> None:
+        self._table = PartitionedTable(spark, path, "stored_in")
         self._reason = reason
         self.counts = Table(spark, f"{path}_counts")
 
@@ -40,19 +45,12 @@ class ScreenedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace both the accepted and the quarantined rows."""
-        self._table.replace(self._routed(rows))
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch to both, unless it was added before."""
-        self._table.append(self._routed(rows), batch)
+        self._table.replace(with_destination(rows, self._reason))
 
     def rescreen(self, rows: DataFrame) -> None:
         """Replace the quarantine by the ``rows`` that still have a reason, and accept the rest of them."""
-        self._table.replace_partitions(self._routed(rows), QUARANTINE)
+        self._table.replace_partitions(with_destination(rows, self._reason), QUARANTINE)
 
     def record_counts(self) -> None:
         """Store in ``counts`` how many rows were accepted, and how many were quarantined for each reason."""
         self.counts.replace(self.read().groupBy("stored_in", self._reason).agg(F.count("*").alias("row_count")))
-
-    def _routed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("stored_in", F.when(F.isnull(self._reason), ACCEPTED).otherwise(QUARANTINE))

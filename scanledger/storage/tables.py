@@ -26,6 +26,10 @@ DELETED = "is_deleted"
 _WRITE_ID = "write_id"
 
 
+class MicroBatch(int):
+    """The number of a stream's batch. Spark repeats only the latest one, so a table need not remember the others."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the table while this one was writing."""
 
@@ -55,8 +59,8 @@ class Table:
 
     def last_commit(self) -> Commit:
         """The state that readers see now."""
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        version = self._commits.count("[0-9]*.json")
+        return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -89,7 +93,7 @@ class Table:
     def commit(self, commit: Commit) -> None:
         """Publish a staged write, unless the table has changed since it was staged."""
         try:
-            self._commits.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+            self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again") from error
 
@@ -103,7 +107,8 @@ class Table:
         """Write ``rows`` and return the commit that would put them beside the ``kept`` folders."""
         # The version leads the name, so the text order of committed folders is the order of their writes.
         written = self._write_folder(rows, f"{_WRITE_ID}={base.version + 1:010d}-{uuid.uuid4().hex[:12]}")
-        batches = base.batches if batch is None else [*base.batches, batch]
+        remembered = [] if isinstance(batch, MicroBatch) else base.batches
+        batches = remembered if batch is None else [*remembered, batch]
         return Commit(base.version + 1, rows.schema.json(), [*kept, *written], batches)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> list[str]:
@@ -130,8 +135,8 @@ class PartitionedTable(Table):
     Each partition can be read and replaced like a table of its own, while one write changes several at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: str | None = None) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        super().__init__(spark, path)
         self.column = column
 
     def read_partitions(self, *values: date | str) -> DataFrame:
@@ -225,3 +230,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from scanledger.storage.tables import MicroBatch
 from scanledger.storage.workspace import temporary_copy
 
 # Without watermarks the state grows with the history, so it belongs on disk. A session's own choice prevails.
@@ -35,9 +37,14 @@ def run_stream(
         # The copy runs the stateful steps once and in full, even for a repeated batch. It also moves the rows to
         # the caller's session: the stream's own has no adaptive execution, which joins need for hot keys.
         with temporary_copy(spark, rows) as copy:
-            apply_batch(copy, batch)
+            apply_batch(copy, MicroBatch(batch))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    run_writer(spark, stream.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir, interval)
+
+
+def run_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> None:
+    """Work off the available input and return, or with an ``interval`` keep running."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _default_settings(spark, _STATE_SETTINGS):
         query = writer.start()

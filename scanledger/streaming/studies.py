@@ -9,19 +9,15 @@ from scanledger.operators.ordered import with_previous
 from scanledger.operators.report_xml import with_report_fields
 from scanledger.operators.studies import join_patients, keep_quality, pivot_modalities
 from scanledger.sources import STUDIES, read_patients, read_stream, with_parsed_dates
-from scanledger.storage.quarantine import ScreenedTable
+from scanledger.storage.quarantine import with_destination
 from scanledger.storage.tables import KeyedTable
 from scanledger.storage.workspace import materialize, new_folder
-from scanledger.streaming.runtime import first_deliveries, run_stream
+from scanledger.streaming.runtime import first_deliveries, run_stream, run_writer
 
 TIMELINE_SCHEMA = (
     "patient_id bigint, patient_name string, dob date, gender string, "
     "last_ct date, last_mri date, last_xray date, total_studies bigint"
 )
-INGESTED_SCHEMA = (
-    "study_id string, patient_id bigint, modality string, study_date date, quality_score int, report_title string, "
-    "impression string, received_at timestamp_ntz, failed_column string, raw_study_date string, raw_report_xml string"
-)
 GAP_SCHEMA = "study_id string, patient_id bigint, study_date date, previous_study_id string, time_since_last int"
 
 
@@ -46,25 +42,27 @@ def stream_study_ingest(
     """Turn raw studies into typed rows with title and impression, each study once.
 
     A study whose date is unreadable is quarantined with its raw values; broken XML and missing scores are
-    accepted. Returns the rows of both tables, told apart by ``stored_in``.
+    accepted. The two tables are the ``stored_in`` partitions of one Parquet sink, and the rows of both are returned.
     """
     path = f"{output_dir or new_folder(spark, 'stream')}/ingested_studies"
-    table = ScreenedTable(spark, path, "failed_column", INGESTED_SCHEMA)
     typed = ("study_id", "patient_id", "modality", "study_date", "quality_score", "report_title", "impression")
-
-    def append_studies(raw: DataFrame, batch: int) -> None:
-        parsed = with_parsed_dates(with_report_fields(raw).withColumn("date_text", F.col("study_date")), STUDIES)
-        evidence = {
-            "failed_column": F.lit("study_date"),
-            "raw_study_date": F.col("date_text"),
-            "raw_report_xml": F.col("report_xml"),
-        }
-        if_undated = [F.when(F.isnull("study_date"), value).alias(name) for name, value in evidence.items()]
-        table.append(parsed.select(*typed, "received_at", *if_undated), batch)
-
-    studies = first_deliveries(read_stream(spark, data_dir, STUDIES), "study_id")
-    run_stream(studies, f"{path}/checkpoint", append_studies, interval)
-    return table.read().select(*typed, "stored_in")
+    evidence = {
+        "failed_column": F.lit("study_date"),
+        "raw_study_date": F.col("date_text"),
+        "raw_report_xml": F.col("report_xml"),
+    }
+    if_undated = [F.when(F.isnull("study_date"), value).alias(name) for name, value in evidence.items()]
+    studies = (
+        first_deliveries(read_stream(spark, data_dir, STUDIES), "study_id")
+        .withColumn("date_text", F.col("study_date"))
+        .transform(with_parsed_dates, STUDIES)
+        .transform(with_report_fields)
+        .select(*typed, "received_at", *if_undated)
+        .transform(with_destination, "failed_column")
+    )
+    writer = studies.writeStream.format("parquet").partitionBy("stored_in").option("path", f"{path}/data")
+    run_writer(spark, writer, f"{path}/checkpoint", interval)
+    return spark.read.schema(studies.schema).parquet(f"{path}/data").select(*typed, "stored_in")
 
 
 def stream_study_gap(

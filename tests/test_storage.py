@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scanledger.storage.audit import AuditTrail
-from scanledger.storage.tables import DELETED, ConcurrentWriteError, KeyedTable, PartitionedTable, Table
+from scanledger.storage.tables import DELETED, ConcurrentWriteError, KeyedTable, MicroBatch, PartitionedTable, Table
 from scanledger.storage.workspace import WORK_FOLDER_SETTING, materialize, temporary_copy, work_folder
 from tests.support import rows_of
 
@@ -38,6 +38,14 @@ def test_a_batch_is_applied_once(spark, output_dir):
     assert Table(spark, output_dir).applied_batches() == [0, 2, 1]
 
 
+def test_only_the_latest_micro_batch_is_remembered(spark, output_dir):
+    table = Table(spark, output_dir)
+    for batch in (0, 1, 1):
+        table.append(spark.range(batch, batch + 1), MicroBatch(batch))
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert table.applied_batches() == [1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
     table = Table(spark, output_dir)
     table.replace(spark.range(1))

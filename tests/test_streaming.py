@@ -18,10 +18,10 @@ from scanledger.streaming.visits import stream_order_visits
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_spec, at, order, report, rows_of, study, write_tables
 
-every_stream = pytest.mark.parametrize("stream", [query for query in QUERIES if query.__name__.startswith("stream_")])
+STREAMS = [query for query in QUERIES if query.__name__.startswith("stream_")]
 
 
-@every_stream
+@pytest.mark.parametrize("stream", [stream for stream in STREAMS if stream is not stream_study_ingest])
 def test_a_stream_stopped_in_the_middle_of_a_batch_resumes_exactly(
     spark, configure, monkeypatch, data_dir, output_dir, stream
 ):
@@ -48,7 +48,21 @@ def test_a_stream_stopped_in_the_middle_of_a_batch_resumes_exactly(
     assert assert_matches_spec(stream(spark, data_dir, output_dir), stream, data_dir) > 0
 
 
-@every_stream
+def test_the_ingest_stopped_after_writing_a_batch_resumes_exactly(spark, configure, data_dir, output_dir):
+    studies = awkward_tables(seed=2)["imaging_studies"]
+    for part in range(2):
+        stream_study_ingest(spark, write_tables(data_dir, imaging_studies=studies[part::4]), output_dir)
+    # This is the checkpoint of a stream that stopped before it could record its second batch.
+    for record in Path(output_dir, "ingested_studies", "checkpoint", "commits").glob("*1*"):
+        record.unlink()
+
+    configure({BATCH_BYTES.key: 1})
+    for part in range(2, 4):
+        write_tables(data_dir, imaging_studies=studies[part::4])
+    assert assert_matches_spec(stream_study_ingest(spark, data_dir, output_dir), stream_study_ingest, data_dir) > 0
+
+
+@pytest.mark.parametrize("stream", STREAMS)
 def test_a_stream_without_files_gives_an_empty_table(spark, data_dir, stream):
     for source in SOURCE_TABLES:
         Path(data_dir, f"{source.name}.parquet").mkdir(parents=True)
@@ -102,7 +116,7 @@ def test_a_success_clears_its_run_even_if_it_arrives_first(spark, data_dir, outp
 def test_quarantined_studies_keep_their_raw_values(spark, data_dir, output_dir):
     write_tables(data_dir, imaging_studies=[study("a"), study("b", day="soon", xml="<cut")])
     stream_study_ingest(spark, data_dir, output_dir)
-    stored = Table(spark, f"{output_dir}/ingested_studies").read()
+    stored = spark.read.parquet(f"{output_dir}/ingested_studies/data")
     assert rows_of(stored, "stored_in", "raw_study_date", "raw_report_xml") == [
         ("accepted", None, None),
         ("quarantine", "soon", "<cut"),
