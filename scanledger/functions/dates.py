@@ -20,10 +20,17 @@ _DATE_TEXT = r"(?s)^\s*+(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*+\z"
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``yyyy[-m[-d]]`` as a date, taking missing pieces as 1. Other or impossible dates give null.
 
-    The pattern keeps out what a bare cast would also accept, such as signed and five-digit years.
+    The pattern keeps out what a bare cast would also accept, such as signed and five-digit years. It is skipped
+    for the usual ten-character form, which the cast alone judges rightly.
     """
     text = as_column(text)
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+    is_usual = (
+        (F.octet_length(text) == 10)
+        & (text >= "1")
+        & (text.substr(5, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+    )
+    return F.when(is_usual | text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
 def wall_clock_literal(moment: datetime | date | None) -> Column:

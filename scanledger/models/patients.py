@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +14,7 @@ from scanledger.functions.dates import age_in_years, day_of
 from scanledger.functions.modality import GROUPS
 from scanledger.models.fitting import fit_clusters
 from scanledger.operators.pairs import with_modality_group
+from scanledger.operators.skew import per_key
 from scanledger.parameters import TRAINING_CUTOFF
 from scanledger.sources import read_dated_studies, read_patients, read_studies
 from scanledger.storage.workspace import materialize
@@ -29,7 +31,8 @@ def patient_return_prediction(
     the same question asked one horizon earlier, whose answers had arrived by the cutoff.
     """
     earlier_cutoff = cutoff - timedelta(days=horizon_days)
-    histories = _histories(read_dated_studies(spark, data_dir), earlier_cutoff, cutoff, horizon_days)
+    summarize = partial(_histories, earlier_cutoff=earlier_cutoff, cutoff=cutoff, horizon_days=horizon_days)
+    histories = per_key(read_dated_studies(spark, data_dir), "patient_id", summarize)
     age = age_in_years("dob", "asked_on")
     plausible_age = F.when(age.between(0, 110), age)
     inputs = [
@@ -84,13 +87,12 @@ def patient_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed
     others, so k-means runs on the distinct points, weighted by their patients.
     """
     counts = {f"{group.lower()}_studies": F.count_if(F.col("modality") == group) for group in GROUPS}
-    usage = materialize(
-        with_modality_group(read_studies(spark, data_dir))
-        .select("study_id", "patient_id", "modality")
-        .distinct()
-        .groupBy("patient_id")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
+
+    def count_studies(studies: DataFrame) -> DataFrame:
+        per_patient = studies.select("study_id", "patient_id", "modality").distinct().groupBy("patient_id")
+        return per_patient.agg(*[count.alias(name) for name, count in counts.items()])
+
+    usage = materialize(per_key(with_modality_group(read_studies(spark, data_dir)), "patient_id", count_studies))
     if usage.isEmpty():
         return usage.withColumn("segment", F.lit(1))
 

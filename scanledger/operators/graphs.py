@@ -1,8 +1,6 @@
-"""PageRank and communities of a weighted graph, given as rows (``source``, ``target``, ``weight``).
+"""PageRank and communities of a weighted graph, given as rows (``source``, ``target``, ``weight``) with bigint ids.
 
-Graphs among staff stay small however many orders lie behind them, and for those a hundred cluster-wide passes
-would be all overhead. So the edges are counted: up to a fixed number they are solved in memory, and beyond it
-by passes of joins and aggregations.
+Both work in passes of joins and aggregations, and write their state to the shared folder after each pass.
 """
 
 from __future__ import annotations
@@ -16,92 +14,75 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.joins import lookup_join
 from scanledger.operators.linking import follow_pointers
-from scanledger.settings import IN_MEMORY_EDGES
 from scanledger.storage.workspace import materialize
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = 1_000_000
+) -> DataFrame:
     """The weighted PageRank (``rank``, summing to 1) of every ``node``.
 
     A node without outgoing edges passes its rank to all nodes evenly. That adds the same amount everywhere, just
-    as the random jump does, so both are left out of the iteration and restored by scaling the result.
+    as the random jump does, so both are taken as 1 per node and the result is scaled afterwards.
+
+    This is block Jacobi iteration. Nodes are hashed into blocks of a size that fits a task. In each pass a join
+    sums what flows into a node from other blocks, and each task then settles the flow within its own block.
     """
-    max_passes = math.ceil(math.log(tolerance) / math.log(damping))
-    if _fits_in_memory(edges):
-        nodes, source, target, weight = _load(edges)
-        share = weight / np.bincount(source, weight, len(nodes))[source]
-        score = np.ones(len(nodes))
-        for _ in range(max_passes):
-            score = 1 + damping * np.bincount(target, score[source] * share, len(nodes))
-        return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "rank": score / score.sum()}))
+    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    block_of = {end: F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "source", "target")}
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = F.col("weight") / F.col("outgoing")
-    shares = materialize(lookup_join(edges, outgoing, "source").withColumn("share", share))
-    scores = materialize(_nodes(edges).withColumn("score", F.lit(1.0)))
-    for _ in range(max_passes):
-        inflows = shares.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        scores = materialize(
-            inflows.unionByName(scores.select("node", "score", F.lit(0.0).alias("inflow")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg((1 + damping * F.sum("inflow")).alias("score"), F.max("score").alias("previous"))
-        )
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(lookup_join(edges, outgoing, "source").select("source", "target", share))
+    inside = shares.where(block_of["source"] == block_of["target"]).withColumn("block", block_of["target"])
+    across = shares.where(block_of["source"] != block_of["target"])
+
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    jumps = inflows = nodes.withColumn("inflow", F.lit(1.0))
+    steps, previous_total = math.ceil(math.log(tolerance, damping)), 0.0
+    while True:
+        scores = materialize(_settle_blocks(inflows.withColumn("block", block_of["node"]), inside, steps))
+        total = scores.agg(F.sum("score")).first()[0]
         # Scores only ever grow, so the growth of their sum is the total change.
-        total, previous_total = scores.agg(F.sum("score"), F.sum("previous")).first()
-        if total - previous_total <= tolerance * total:
-            break
-    return scores.select("node", (F.col("score") / total).alias("rank"))
+        if blocks == 1 or total - previous_total <= tolerance * total:
+            return scores.select("node", (F.col("score") / total).alias("rank"))
+        flows = across.join(scores.toDF("source", "score"), "source").select("target", F.col("score") * F.col("share"))
+        inflows, previous_total = jumps.union(flows).groupBy("node").agg(F.sum("inflow").alias("inflow")), total
+
+
+def _settle_blocks(inflows: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """The ``score`` of each node once its ``inflow`` has spread along the ``shares`` within its ``block``."""
+
+    def settle(nodes: pa.Table, links: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        ids, inflow, share = nodes["node"].to_numpy(), nodes["inflow"].to_numpy(), links["share"].to_numpy()
+        source, target = (ids.searchsorted(links[end].to_numpy()) for end in ("source", "target"))
+        score = inflow
+        for _ in range(steps):
+            score = inflow + np.bincount(target, score[source] * share, len(ids))
+        return pa.table({"node": nodes["node"], "score": score})
+
+    return inflows.groupBy("block").cogroup(shares.groupBy("block")).applyInArrow(settle, "node bigint, score double")
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """Split the nodes into connected groups of high modularity; a ``community`` is named by its smallest ``node``.
 
-    Directions are ignored. While the graph is too large for memory, every group merges with the neighbour that
-    raises modularity most. The Louvain method (Blondel et al., 2008) then finishes on the merged graph. Ties
-    are broken by id, so the same edges always give the same split.
+    Directions are ignored. In each pass, every group merges with the neighbour that raises modularity most, until
+    no merge raises it. This is Newman's greedy agglomeration (2004) with all groups choosing at once, so the
+    groups that still merge at least halve in every pass. Ties are broken by id, which makes the split repeatable.
     """
     both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
     graph = materialize(_summed(both_ways))
-    members = graph.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    while not _fits_in_memory(graph):
-        partners = materialize(_best_partners(graph))
-        if partners.isEmpty():
-            return members
-        merged = follow_pointers(partners)
-        smallest = merged.groupBy("target").agg(F.min("id").alias("new_id"))
-        new_ids = materialize(merged.join(materialize(smallest), "target").select("id", "new_id"))
-        members = materialize(_renamed(members, "community", new_ids))
+    members = graph.select(F.col("source").alias("node"), F.col("source").alias("group")).distinct()
+    while not (partners := materialize(_best_partners(graph))).isEmpty():
+        new_ids = follow_pointers(partners).toDF("id", "new_id")
+        members = _renamed(members, "group", new_ids)
         graph = materialize(_summed(_renamed(_renamed(graph, "source", new_ids), "target", new_ids)))
 
-    nodes, source, target, weight = _load(graph)
-    new_ids = pa.table({"id": nodes, "new_id": nodes[_louvain(len(nodes), source, target, weight)]})
-    return _renamed(members, "community", edges.sparkSession.createDataFrame(new_ids))
-
-
-def _fits_in_memory(edges: DataFrame) -> bool:
-    return edges.count() <= IN_MEMORY_EDGES.of(edges.sparkSession)
-
-
-def _load(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted node ids, and the edges as positions in them with their weights."""
-    source, target, weight = (column.to_numpy() for column in edges.select("source", "target", "weight").toArrow())
-    nodes = np.union1d(source, target)
-    return nodes, nodes.searchsorted(source), nodes.searchsorted(target), weight.astype(float)
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _renamed(rows: DataFrame, column: str, new_ids: DataFrame) -> DataFrame:
-    matched = rows.join(new_ids, F.col(column) == F.col("id"), "left")
-    return matched.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)
+    members = materialize(members)
+    names = members.groupBy("group").agg(F.min("node").alias("community"))
+    return lookup_join(members, names, "group").select("node", "community")
 
 
 def _best_partners(graph: DataFrame) -> DataFrame:
@@ -119,43 +100,10 @@ def _best_partners(graph: DataFrame) -> DataFrame:
     )
 
 
-def _louvain(size: int, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric graph, the first node of its community."""
-    labels = _connected_parts(_move_nodes(size, source, target, weight), source, target)
-    leaders, group = np.unique(labels, return_inverse=True)
-    if len(leaders) == size:
-        return labels
-    return leaders[_louvain(len(leaders), group[source], group[target], weight)][group]
-
-
-def _move_nodes(size: int, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Move single nodes to the neighbouring community that suits them best, until none wants to move."""
-    degree, total = np.bincount(source, weight, size), weight.sum()
-    links = np.flatnonzero(source != target)
-    links = links[np.argsort(source[links])]
-    links_of = np.split(links, source[links].searchsorted(np.arange(1, size)))
-    labels, community_degree = np.arange(size), degree.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node in range(size):
-            own, edges = labels[node], links_of[node]
-            community_degree[own] -= degree[node]
-            options, option = np.unique(np.append(labels[target[edges]], own), return_inverse=True)
-            attraction = np.bincount(option[:-1], weight[edges], len(options)) / degree[node]
-            gain = attraction - community_degree[options] / total
-            if gain.max() > gain[option[-1]] + 1e-12:
-                labels[node], moved = options[gain.argmax()], True
-            community_degree[labels[node]] += degree[node]
-    return labels
-
-
-def _connected_parts(labels: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Label each connected part of a community with its first node; a node that moved on can leave a gap."""
-    inside = labels[source] == labels[target]
-    parts, previous = np.arange(len(labels)), None
-    while not np.array_equal(parts, previous):
-        previous = parts.copy()
-        np.minimum.at(parts, source[inside], previous[target[inside]])
-        parts = parts[parts]
-    return parts
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _renamed(rows: DataFrame, column: str, new_ids: DataFrame) -> DataFrame:
+    matched = rows.join(new_ids, F.col(column) == F.col("id"), "left")
+    return matched.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)

@@ -59,7 +59,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def _jump(paths: DataFrame) -> DataFrame:
-    """Continue each unfinished path with that of its target. ``smallest`` is the least id passed on the way."""
+    """Continue each unfinished path with that of its target. ``smallest`` is the least id passed on the way.
+
+    Many paths can share a target. Both sides come straight from a shuffle, so adaptive execution splits those.
+    """
     onward = paths.toDF("target", "next_target", "next_smallest", "next_ended")
     stays = F.col("ended") | F.col("next_target").isNull()
     # An id that is the smallest on both stretches was passed twice, so it is the smallest of a cycle.

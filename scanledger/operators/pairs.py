@@ -55,7 +55,7 @@ def unique_orders(orders: DataFrame) -> DataFrame:
 
 def unique_reports(reports: DataFrame) -> DataFrame:
     """Each report once."""
-    return reports.dropDuplicates(["order_id", "report_id"])
+    return reports.dropDuplicates(["report_id"])
 
 
 def all_pairs(reports: DataFrame, orders: DataFrame, reports_size: Size | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.modality import GROUPS, has_group, modality_bit
+from scanledger.operators.skew import per_key
 from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.storage.workspace import materialize
 
@@ -31,18 +32,21 @@ def frequent_pathways(studies: DataFrame, max_length: int, min_support: float) -
 
 def _distinct_histories(studies: DataFrame) -> DataFrame:
     """The ``patients`` per history. ``marks`` has a text per group, with a 1 for each imaging day that had it."""
-    days = studies.groupBy("patient_id", "study_date").agg(F.bit_or(modality_bit()).alias("groups"))
-    # One entry per calendar day, however many studies the patient has.
-    in_date_order = F.sort_array(F.collect_list(F.struct("study_date", "groups")))["groups"]
-    histories = days.groupBy("patient_id").agg(in_date_order.alias("days"))
 
     def marks(group: str) -> Column:
         return F.array_join(F.transform("days", lambda groups: has_group(groups, group).cast("int").cast("string")), "")
 
-    counted = histories.groupBy("days").agg(F.count("*").alias("patients"))
+    counted = per_key(studies, "patient_id", _imaging_days).groupBy("days").agg(F.count("*").alias("patients"))
     return counted.select(F.array(*map(marks, GROUPS)).alias("marks"), "patients")
 
 
+def _imaging_days(studies: DataFrame) -> DataFrame:
+    """Each patient's sets of groups in date order: one entry per calendar day, however many studies there are."""
+    days = studies.groupBy("patient_id", "study_date").agg(F.bit_or(modality_bit()).alias("groups"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("study_date", "groups")))["groups"]
+    return days.groupBy("patient_id").agg(in_date_order.alias("days"))
+
+
 def _extend(walks: DataFrame, length: int) -> DataFrame:
     """Keep every walk (step 0), and add those that go one group further than a walk of the given length."""
     steps = F.sequence(F.lit(0), F.when(F.col("pathway_length") == length, len(GROUPS)).otherwise(0))

@@ -5,6 +5,7 @@ The keys come from a small random sample. Whatever it finds or misses only picks
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _SIGHTINGS = 25
 # An eighth of the rows is too much for one task, even in a session with fewer shuffle partitions.
 _MIN_SHARES = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -53,7 +56,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     # The row without a hash is the total, and no count is greater.
     sightings = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(shares + 1).collect())
     limit = max(_SIGHTINGS, sightings.pop(None, 0) / shares)
-    return HotKeys(columns, {key_hash: count / fraction for key_hash, count in sightings.items() if count > limit})
+    hot = HotKeys(columns, {key_hash: count / fraction for key_hash, count in sightings.items() if count > limit})
+    if hot:
+        _log.info("spreading %d hot keys of %s with about %d rows", len(hot.rows_by_hash), columns, hot.total_rows)
+    return hot
 
 
 def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -66,11 +66,11 @@ def find_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Slices |
         F.sort_array(positions).alias("_borders"), F.size(positions).alias("_distinct"), F.count("*").alias("_drawn")
     )
     collected = per_key.toArrow()
-    distinct, with_ties = collected["_distinct"].to_pylist(), collected["_drawn"].to_pylist()
+    distinct, drawn_rows = collected["_distinct"].to_pylist(), collected["_drawn"].to_pylist()
     if not distinct:
         return None
     first_slices = pa.array([0, *accumulate(borders + 1 for borders in distinct[:-1])], pa.int32())
     # Without the schema, Spark would take wall-clock times for times in the session's zone.
     schema = StructType([*per_key.schema, StructField(FIRST_SLICE, IntegerType())])
     fixed = rows.sparkSession.createDataFrame(collected.append_column(FIRST_SLICE, first_slices), schema)
-    return Slices(hot, order, fixed, most_borders=max(distinct), have_ties=distinct != with_ties)
+    return Slices(hot, order, fixed, most_borders=max(distinct), have_ties=distinct != drawn_rows)

@@ -17,7 +17,8 @@ WITH cells AS (
     FROM (SELECT 'locations' AS table_name, COLUMNS(*)::VARCHAR FROM locations)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (table_name))))
 ), checks AS (
-    SELECT table_name, column_name, 'not_null' AS check_name, count(*) AS rows_checked, count(*) - count(cell) AS violations
+    SELECT table_name, column_name, 'not_null' AS check_name, count(*) AS rows_checked,
+        count(*) - count(cell) AS violations
     FROM cells
     GROUP BY 1, 2
     UNION ALL

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(study_date - lag(study_date) OVER (PARTITION BY patient_id ORDER BY study_date) > 30, true) AS begins
+    SELECT *,
+        coalesce(study_date - lag(study_date) OVER (PARTITION BY patient_id ORDER BY study_date) > 30, true) AS begins
     FROM dated_studies
 )
 SELECT patient_id, episode_no,

@@ -11,7 +11,8 @@ WITH RECURSIVE days AS (
     WHERE pathway_length < 5
     GROUP BY 1, 2, 3
 )
-SELECT pathway, pathway_length, count(*) AS patients, count(*) / (SELECT count(DISTINCT patient_id) FROM days) AS support
+SELECT pathway, pathway_length, count(*) AS patients,
+    count(*) / (SELECT count(DISTINCT patient_id) FROM days) AS support
 FROM walks
 WHERE pathway_length >= 2
 GROUP BY 1, 2

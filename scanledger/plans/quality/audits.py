@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import is_true
 from scanledger.functions.dates import hours_between, week_start
 from scanledger.functions.modality import modality_group, modality_letters
-from scanledger.operators.pairs import MISSING_ORDER_TIME, MISSING_REPORT_TIME, unique_pairs, unique_reports, with_issue
+from scanledger.operators.pairs import MISSING_ORDER_TIME, MISSING_REPORT_TIME, unique_pairs, with_issue
+from scanledger.operators.skew import per_key
 from scanledger.sources import ORDERS, PHYSICIANS, STUDIES, read_orders, read_reports, read_table
 
 
@@ -65,12 +66,12 @@ def report_addenda(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_id",
         is_true("critical_finding_flag").alias("critical"),
     )
-    ends = (
-        unique_reports(read_reports(spark, data_dir))
-        .groupBy("order_id")
-        .agg(F.count("*").alias("reports"), F.min(report).alias("first"), F.max(report).alias("last"))
-        .where(F.col("reports") > 1)
-    )
+
+    def first_and_last(reports: DataFrame) -> DataFrame:
+        per_order = reports.dropDuplicates(["order_id", "report_id"]).groupBy("order_id")
+        return per_order.agg(F.count("*").alias("reports"), F.min(report).alias("first"), F.max(report).alias("last"))
+
+    ends = per_key(read_reports(spark, data_dir), "order_id", first_and_last).where(F.col("reports") > 1)
     was, now = F.col("first.critical"), F.col("last.critical")
     return ends.select(
         "order_id",

@@ -8,7 +8,8 @@ WITH numbered AS (
 )
 SELECT order_id, f.reports, f.report_id AS first_report_id, l.report_id AS last_report_id,
     date_diff('minute', f.signed, l.signed) / 60 AS hours_between,
-    CASE WHEN l.critical > f.critical THEN 'raised' WHEN l.critical < f.critical THEN 'cleared' ELSE 'none' END AS flag_change
+    CASE WHEN l.critical > f.critical THEN 'raised' WHEN l.critical < f.critical THEN 'cleared' ELSE 'none' END
+        AS flag_change
 FROM numbered f
 JOIN numbered l USING (order_id)
 WHERE f.place = 1 AND l.place = l.reports AND f.reports > 1

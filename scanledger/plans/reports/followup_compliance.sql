@@ -14,6 +14,7 @@ SELECT a.study_id, a.patient_id, a.study_date, due_date,
     END AS outcome
 FROM advised a
 LEFT JOIN dated_studies f
-    ON f.patient_id = a.patient_id AND f.study_date > a.study_date AND f.study_date BETWEEN due_date - 14 AND due_date + 14
+    ON f.patient_id = a.patient_id AND f.study_date > a.study_date
+    AND f.study_date BETWEEN due_date - 14 AND due_date + 14
 WHERE due_date IS NOT NULL
 GROUP BY 1, 2, 3, 4

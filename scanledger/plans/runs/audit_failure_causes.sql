@@ -2,7 +2,8 @@ WITH events AS (
     SELECT DISTINCT *, coalesce(end_time, start_time) AS event_time FROM audit_log
 ), outages AS (
     SELECT job_name, event_time,
-        coalesce(regexp_replace(split_part(error_message, chr(10), 1), '[0-9]+', '#', 'g'), '') AS cause,
+        split(regexp_replace(coalesce(error_message, ''), '[0-9]+', '#', 'g'), chr(10)) AS lines,
+        array_to_string([line FOR line, place IN lines IF list_position(lines, line) = place], ' | ') AS cause,
         (
             SELECT min(s.event_time) FROM events s
             WHERE s.status = 'SUCCESS' AND s.job_name = f.job_name AND s.event_time >= f.event_time

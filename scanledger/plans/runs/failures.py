@@ -12,9 +12,9 @@ from scanledger.storage.audit import FAILED, SUCCESS
 
 
 def failure_cause(error_message: str) -> Column:
-    """The first line of an error with every number replaced by ``#``, so that like errors fall together."""
-    first_line = F.substring_index(error_message, "\n", 1)
-    return F.coalesce(F.regexp_replace(first_line, "[0-9]+", "#"), F.lit(""))
+    """An error with ``#`` for every number and each resulting line once, so that like errors fall together."""
+    masked = F.regexp_replace(F.coalesce(error_message, F.lit("")), "[0-9]+", "#")
+    return F.array_join(F.array_distinct(F.split(masked, "\n")), " | ")
 
 
 def audit_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 WITH tokens AS (
     SELECT study_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
     FROM (
-        SELECT study_id, regexp_extract_all(report_xml, '(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<[^<>]*>|&#?\w+;|[^<&]+|.') AS parts
+        SELECT study_id,
+            regexp_extract_all(report_xml, '(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<[^<>]*>|&#?\w+;|[^<&]+|.') AS parts
         FROM (SELECT DISTINCT study_id, report_xml FROM imaging_studies)
     )
 ), classified AS (
@@ -15,7 +16,8 @@ WITH tokens AS (
             WHEN token LIKE '<![CDATA[%]]>' THEN token[10:-4]
             WHEN token LIKE '&#x%' THEN chr(('0' || token[3:-2])::INT)
             WHEN token LIKE '&#%' THEN chr(token[3:-2]::INT)
-            WHEN token LIKE '&%' THEN (MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''})[token]
+            WHEN token LIKE '&%'
+                THEN (MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''})[token]
             WHEN token NOT LIKE '<%' THEN token
         END AS text
     FROM tokens

@@ -15,7 +15,8 @@ WITH waits AS (
     WHERE order_datetime <= TIMESTAMP '2025-12-15 06:00:00' AND minutes >= 0
 ), factors AS (
     -- Taking tied reports one at a time, ahead of the open orders of that minute, gives the same product.
-    SELECT *, 1 - is_reported::INT / row_number() OVER (PARTITION BY modality_group ORDER BY minutes DESC, is_reported) AS factor
+    SELECT *, 1 - is_reported::INT / row_number() OVER (PARTITION BY modality_group ORDER BY minutes DESC, is_reported)
+        AS factor
     FROM waits
 )
 SELECT modality_group AS modality, horizon_hrs,

@@ -1,4 +1,5 @@
-SELECT modality_group AS modality, isodow(order_datetime)::INT AS order_weekday, hour(order_datetime)::INT AS order_hour,
+SELECT modality_group AS modality, isodow(order_datetime)::INT AS order_weekday,
+    hour(order_datetime)::INT AS order_hour,
     count(*) AS order_count,
     count(first_hours) AS reported,
     avg(first_hours) AS avg_turnaround_hrs

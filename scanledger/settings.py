@@ -25,9 +25,6 @@ HOT_KEY_ROWS = Setting("spark.scanledger.hotKeyRows", 25_000)
 # Rows that were measured at no more than this may be sent to every executor.
 BROADCAST_BYTES = Setting("spark.scanledger.broadcastBytes", 64 * 1024**2)
 
-# A graph with no more edges than this, at 24 bytes each, is solved in memory.
-IN_MEMORY_EDGES = Setting("spark.scanledger.inMemoryEdges", 1_000_000)
-
 # The input that one micro-batch takes on; a stream works off a larger backlog in several batches.
 BATCH_BYTES = Setting("spark.scanledger.maxBytesPerTrigger", 256 * 1024**3)
 

@@ -4,7 +4,8 @@ WITH marked AS (
     WHERE order_datetime IS NOT NULL
     WINDOW in_time AS (PARTITION BY patient_id, location_id ORDER BY order_datetime)
 ), numbered AS (
-    SELECT *, sum(begins::INT) OVER (PARTITION BY patient_id, location_id ORDER BY order_datetime) AS visit_no FROM marked
+    SELECT *, sum(begins::INT) OVER (PARTITION BY patient_id, location_id ORDER BY order_datetime) AS visit_no
+    FROM marked
 )
 SELECT patient_id, location_id,
     min(order_datetime) AS visit_start,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
 from datetime import date, datetime
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,21 @@ def test_unreadable_dates_are_null(spark):
     assert evaluate(spark, parse_date("text"), "text string", texts) == [None] * len(texts)
 
 
+def test_garbled_dates_are_read_by_the_rule_alone(spark):
+    def by_the_rule(text):
+        pieces = re.fullmatch(r"\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*", text, re.ASCII | re.DOTALL)
+        with suppress(ValueError):
+            return pieces and date(*map(int, pieces.groups("1")))
+
+    stray = "019-+ T\t\x01\x7fé"
+    texts = [
+        "".join({first: a, second: b}.get(place, character) for place, character in enumerate("2000-01-17"))
+        for first, second in combinations(range(10), 2)
+        for a, b in product(stray, repeat=2)
+    ]
+    assert evaluate(spark, parse_date("text"), "text string", texts) == [by_the_rule(text) for text in texts]
+
+
 def test_hours_between_cuts_to_the_minute_and_ignores_zones(spark):
     expected = {
         ("2025-05-20 09:59:59", "2025-05-20 10:00:00"): 1 / 60,

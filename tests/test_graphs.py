@@ -1,4 +1,4 @@
-"""PageRank and communities, in memory and by distributed passes."""
+"""PageRank against the exact solution, and communities against planted teams and the locations."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ import pytest
 
 from scanledger.operators.graphs import communities, pagerank
 from scanledger.plans.physicians.handoffs import physician_communities, physician_handoff_rank
-from scanledger.settings import IN_MEMORY_EDGES
 from tests.support import assert_same_rows, components_of, rows_of, sql_rows
 
 EDGES = "source long, target long, weight long"
@@ -66,15 +65,20 @@ def test_handoff_rank_solves_the_pagerank_equations(spark, any_dir):
     assert_same_rows(rows_of(physician_handoff_rank(spark, any_dir)), expected, tolerance=1e-11)
 
 
-@pytest.mark.parametrize("in_memory_edges", [0, 100])
-def test_pagerank_with_dead_ends_and_unreached_nodes(spark, configure, in_memory_edges):
-    configure({IN_MEMORY_EDGES.key: in_memory_edges})
+@pytest.mark.parametrize("edges_per_block", [2, 100])
+def test_pagerank_with_dead_ends_and_unreached_nodes(spark, edges_per_block):
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (3, 1, 1), (3, 2**40, 9), (5, 1, 1)]
     nodes, weights = weight_matrix(edges)
-    ranks = pagerank(spark.createDataFrame(edges, EDGES), tolerance=1e-6)
+    ranks = pagerank(spark.createDataFrame(edges, EDGES), tolerance=1e-6, edges_per_block=edges_per_block)
     assert_same_rows(rows_of(ranks), zip(nodes, solve_pagerank(weights)), tolerance=1e-5)
 
 
+def test_pagerank_of_a_long_one_way_circle(spark):
+    edges = [(node, (node + 1) % 12, 1) for node in range(12)] + [(100 + feeder, 0, 1) for feeder in range(5)]
+    nodes, weights = weight_matrix(edges)
+    assert_same_rows(rows_of(pagerank(spark.createDataFrame(edges, EDGES))), zip(nodes, solve_pagerank(weights)))
+
+
 def test_communities_are_connected_and_as_good_as_grouping_by_location(spark, any_dir):
     edges = sql_rows(any_dir, HANDOFFS)
     nodes, weights = weight_matrix(edges)
@@ -87,10 +91,9 @@ def test_communities_are_connected_and_as_good_as_grouping_by_location(spark, an
     assert modularity(edges, community) >= modularity(edges, dict(sql_rows(any_dir, HOME_LOCATIONS))) - 0.01
 
 
-@pytest.mark.parametrize("in_memory_edges", [0, 100, 10_000], ids=["distributed", "both", "in memory"])
-def test_communities_find_planted_teams_in_any_row_order(spark, configure, in_memory_edges):
-    configure({IN_MEMORY_EDGES.key: in_memory_edges})
-    draw = random.Random(in_memory_edges)
+@pytest.mark.parametrize("seed", [0, 100, 10_000])
+def test_communities_find_planted_teams_in_any_row_order(spark, seed):
+    draw = random.Random(seed)
     teams = [range(first, first + 8) for first in range(0, 40, 10)]
     edges = [(a, b, draw.randint(3, 9)) for team in teams for a, b in combinations(team, 2)]
     edges += [(a[0], b[1], 1) for a, b in combinations(teams, 2)]

@@ -157,6 +157,13 @@ def test_critical_text_is_recognised_and_the_stored_model_scores_new_reports(spa
     assert stated == shouted > negated and empty == missing
 
 
+def test_the_case_of_the_reports_changes_no_score(spark, awkward_dir, data_dir):
+    reports = awkward_tables(seed=1)["imaging_reports"]
+    shouted = [(*ids, (text or "").upper(), received) for *ids, text, received in reports]
+    scores = critical_text_classifier(spark, write_tables(data_dir, imaging_reports=shouted))
+    assert_same_rows(rows_of(scores), rows_of(critical_text_classifier(spark, awkward_dir)))
+
+
 def test_modality_is_inferred_from_the_report(spark, sample_dir):
     known = modality_from_report(spark, sample_dir).toPandas().dropna()
     assert (known.known_modality == known.predicted_modality).mean() >= 0.8
