@@ -19,8 +19,8 @@ def is_true(flag: ColumnOrName) -> Column:
 
 
 def folded_text(text: ColumnOrName) -> Column:
-    """Text without outer spaces and in lower case, for comparing phrases; null if nothing is left."""
-    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+    """Text without outer spaces and in lower case, for comparing phrases."""
+    return F.lower(F.trim(text))
 
 
 def words(text: ColumnOrName) -> Column:

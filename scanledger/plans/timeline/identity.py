@@ -89,8 +89,11 @@ def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Two records are linked if they have the same birth date and their names, ignoring case and extra spaces,
     differ by at most one inserted, deleted or replaced character. Links chain to any length.
     """
-    name = F.regexp_replace(folded_text("patient_name"), "  +", " ")
-    records = read_patients(spark, data_dir).select("patient_id", "dob", name.alias("name")).dropna()
+    records = (
+        read_patients(spark, data_dir)
+        .where(F.isnotnull("dob") & (F.trim("patient_name") != ""))
+        .withColumn("name", F.regexp_replace(folded_text("patient_name"), "  +", " "))
+    )
     links = link_similar_names(records, key="patient_id", block="dob", name="name")
     clusters = connected_components(links).toDF("patient_id", "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start from several threads must not undo each other's settings.
+_STARTING = Lock()
 
 
 def run_stream(
@@ -46,7 +49,7 @@ def run_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: st
     """Work off the available input and return, or with an ``interval`` keep running."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _STARTING, _default_settings(spark, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

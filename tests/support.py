@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -98,14 +97,25 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def assert_matches_spec(result, query, data_dir):
-    """Compare names, types and rows with the query's SQL specification; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, load_spec(query))
+    """Compare a DataFrame or Arrow table with the query's SQL specification; return the number of rows."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(data_dir, load_spec(query))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
 
 
+def side_by_side(request, run):
+    """For a fixture: the future of ``run(query)`` for each ``query`` of the selected tests that use the fixture.
+
+    On small tables a job spends most of its time planning on a single core, so several are run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in tests)}
+
+
 def components_of(links):
     """For every id linked to another, the smallest id connected to it."""
     groups = {}
@@ -116,10 +126,8 @@ def components_of(links):
 
 
 def planned(result):
-    """The physical plan as text, before adaptive execution changes it."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    """The physical plan as text, before adaptive execution changes it. ``explain`` would only print it."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _tuples(table):

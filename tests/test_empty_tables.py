@@ -6,6 +6,7 @@ import pytest
 
 from scanledger.catalog import QUERIES
 from scanledger.operators.pairs import NoRecentReportsError
+from tests.support import side_by_side
 
 NEED_RECENT_REPORTS = {
     "turnaround_summary",
@@ -19,10 +20,15 @@ NEED_RECENT_REPORTS = {
 FIXED_ROWS = {"source_validation": 32, "quality_threshold_sweep": 11, "summary_run_audit": 6}
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return side_by_side(request, lambda query: query(spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_dir, query):
+def test_on_empty_tables(empty_results, query):
     if query.__name__ in NEED_RECENT_REPORTS:
         with pytest.raises(NoRecentReportsError):
-            query(spark, empty_dir)
+            empty_results[query].result()
     else:
-        assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query.__name__, 0)
+        assert len(empty_results[query].result()) == FIXED_ROWS.get(query.__name__, 0)

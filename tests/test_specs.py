@@ -9,19 +9,37 @@ import pytest
 from scanledger.catalog import QUERIES
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from scanledger.specs import load_spec
-from tests.support import assert_matches_spec, planned
+from tests.support import assert_matches_spec, planned, side_by_side
 
 every_specified_query = pytest.mark.parametrize("query", [query for query in QUERIES if load_spec(query)])
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return side_by_side(request, lambda query: query(spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    large_run = spark.newSession()
+    large_run.conf.set(HOT_KEY_ROWS.key, 0)
+    large_run.conf.set(BROADCAST_BYTES.key, -1)
+    large_run.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def plan_and_rows(query):
+        result = query(large_run, awkward_dir)
+        return planned(result), result.toArrow()
+
+    return side_by_side(request, plan_and_rows)
+
+
 @every_specified_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert assert_matches_spec(query(spark, sample_dir), query, sample_dir) > 0
+def test_on_the_sample_tables(sample_results, sample_dir, query):
+    assert assert_matches_spec(sample_results[query].result(), query, sample_dir) > 0
 
 
 @every_specified_query
-def test_on_awkward_tables_with_the_plans_of_a_large_run(spark, configure, awkward_dir, query):
-    configure({HOT_KEY_ROWS.key: 0, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
-    result = query(spark, awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(result))
-    assert assert_matches_spec(result, query, awkward_dir) > 0
+def test_on_awkward_tables_with_the_plans_of_a_large_run(awkward_results, awkward_dir, query):
+    plan, rows = awkward_results[query].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert assert_matches_spec(rows, query, awkward_dir) > 0
