@@ -20,39 +20,51 @@ _BYTES_PER_VALUE = 16
 
 
 @dataclass(frozen=True)
-class Size:
-    """The outcome of ``measure``."""
+class Extent:
+    """How many rows there are, whether they may be broadcast, and the range of their ``key``."""
 
     rows: int
     fits_broadcast: bool
+    key: str
+    lowest: int | None
+    highest: int | None
 
+    def in_range(self, partners: DataFrame) -> DataFrame:
+        """The ``partners`` whose key lies in the range. Where ids rise with time, the scan then skips older files."""
+        return partners.where(F.col(self.key).between(self.lowest, self.highest))
 
-def measure(rows: DataFrame) -> Size:
-    """Count ``rows``, whose columns must be flat, and check their bytes against ``BROADCAST_BYTES``."""
+
+def measure(rows: DataFrame, key: str) -> Extent:
+    """Take the extent of ``rows``, whose columns must be flat, checking their bytes against ``BROADCAST_BYTES``."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    count, total_bytes = rows.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Size(count, (total_bytes or 0) <= BROADCAST_BYTES.of(rows.sparkSession))
+    count, total_bytes, lowest, highest = rows.agg(F.count("*"), F.sum(row_bytes), F.min(key), F.max(key)).first()
+    return Extent(count, (total_bytes or 0) <= BROADCAST_BYTES.of(rows.sparkSession), key, lowest, highest)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A superset of the ``rows`` that match a row of ``keys``, found without shuffling ``rows``.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A superset of the ``rows`` whose ``key`` occurs in ``wanted``, found without shuffling ``rows``.
 
-    Few keys are broadcast and leave just their own rows. With too many, all rows are left to the join that follows.
+    Few ids are broadcast and leave just their own rows. Too many narrow the rows only by their range, and the join
+    that follows does the rest.
     """
-    if not measure(keys).fits_broadcast:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    ids = wanted.select(key)
+    extent = measure(ids, key)
+    if not extent.fits_broadcast:
+        return extent.in_range(rows)
+    return extent.in_range(rows).join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
 
 
-def inner_join(left: DataFrame, right: DataFrame, key: str, left_size: Size | None = None) -> DataFrame:
+def inner_join(left: DataFrame, right: DataFrame, key: str, left_extent: Extent | None = None) -> DataFrame:
     """An inner join in which either side may repeat an id any number of times.
 
     A ``left`` side measured to be small is broadcast, so ``right`` is not shuffled at all. Otherwise the rows of a
     hot id are dealt out over all partitions, and their partners on the other side are repeated for each.
     """
-    if left_size is not None and left_size.fits_broadcast:
-        return F.broadcast(left).join(right, key)
+    if left_extent is not None:
+        right = left_extent.in_range(right)
+        if left_extent.fits_broadcast:
+            return F.broadcast(left).join(right, key)
 
     hot_left, hot_right = find_hot_keys(left, [key]), find_hot_keys(right, [key])
     if not hot_left and not hot_right:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import minutes_between, to_hours, wall_clock_literal
 from scanledger.functions.modality import modality_group
-from scanledger.operators.joins import Size, inner_join, lookup_join
+from scanledger.operators.joins import Extent, inner_join, lookup_join
 from scanledger.parameters import ReportWindow
 
 # The labels of rejected pairs, and the error of a run with nothing to summarise.
@@ -58,12 +58,12 @@ def unique_reports(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(["report_id"])
 
 
-def all_pairs(reports: DataFrame, orders: DataFrame, reports_size: Size | None = None) -> DataFrame:
+def all_pairs(reports: DataFrame, orders: DataFrame, extent: Extent | None = None) -> DataFrame:
     """One row per report row and order row with the same ``order_id``: copies multiply, unmatched rows vanish.
 
-    Given the measured size of a few reports, the order history is scanned but not shuffled.
+    The measured ``extent`` of the reports spares reading or shuffling the whole order history.
     """
-    return inner_join(reports, orders, "order_id", reports_size).select(*PAIR_COLUMNS)
+    return inner_join(reports, orders, "order_id", extent).select(*PAIR_COLUMNS)
 
 
 def unique_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:

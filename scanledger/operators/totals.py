@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
 from scanledger.functions.dates import minutes_between, to_hours, wall_clock_literal
-from scanledger.operators.joins import Size
+from scanledger.operators.joins import Extent
 from scanledger.operators.pairs import with_modality_group
 
 SUMMARY_KEY = ("modality", "location_id", "attending_physician_id")
@@ -30,18 +30,18 @@ def turnaround_totals(turnarounds: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def order_totals(
-    reports: DataFrame, orders: DataFrame, *periods: Column, reports_size: Size | None = None
-) -> DataFrame:
+def order_totals(reports: DataFrame, orders: DataFrame, *periods: Column, extent: Extent | None = None) -> DataFrame:
     """Rows of ``SUMS`` over the clean pairs when copies multiply, with the ``SUMMARY_KEY`` and the report ``periods``.
 
     The pairs themselves are never formed. Reports are totalled per order before the join, and an order's copies
     are counted, so neither side can be hot and n copies of a report on m copies of an order cost n + m.
+    The measured ``extent`` of the reports spares reading or shuffling the whole order history.
     """
     signed = reports.where(F.isnotnull("report_datetime")).withColumn("turnaround_minutes", _minute("report_datetime"))
     per_order = turnaround_totals(signed, "order_id", *periods)
-    timed = with_modality_group(orders.where(F.isnotnull("order_datetime")))
-    if reports_size is not None and reports_size.fits_broadcast:
+    candidates = orders if extent is None else extent.in_range(orders)
+    timed = with_modality_group(candidates.where(F.isnotnull("order_datetime")))
+    if extent is not None and extent.fits_broadcast:
         matched = F.broadcast(per_order).join(timed.withColumn("copies", F.lit(1)), "order_id")
     else:
         values = [F.first(column).alias(column) for column in (*SUMMARY_KEY, "order_datetime")]

@@ -45,7 +45,7 @@ def critical_finding_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every critical report, the attending physician and how soon the patient's next other order came."""
     orders = read_orders(spark, data_dir)
     critical = read_signed_reports(spark, data_dir).where("critical_finding_flag")
-    pairs = unique_pairs(critical, narrowed_to(orders, critical.select("order_id")))
+    pairs = unique_pairs(critical, narrowed_to(orders, critical, "order_id"))
 
     # A report's own order can be stamped after it and so be the one found. Such a report also looks past that order.
     after_report = F.struct(F.col("report_datetime").alias("time"), F.lit(_AFTER_EVERY_ORDER_ID).alias("id"))

@@ -25,8 +25,8 @@ def merge_reports(table: KeyedTable, reports: DataFrame, orders: DataFrame, batc
     """
     if batch in table.applied_batches():
         return
-    size = measure(reports.drop("report_text"))
-    per_order = order_totals(reports, orders, day_of("report_datetime").alias("report_date"), reports_size=size)
+    extent = measure(reports.drop("report_text"), "order_id")
+    per_order = order_totals(reports, orders, day_of("report_datetime").alias("report_date"), extent=extent)
     table.add(per_order.groupBy(*table.key).agg(*added_sums(), F.lit(1).alias("batches")), batch)
 
 

@@ -77,7 +77,7 @@ def summary_run_comparison(
     }
     reports = read_reports(spark, data_dir).where(covers["old"] | covers["new"]).drop("report_text")
     periods = [covered.alias(run) for run, covered in covers.items()]
-    totals = order_totals(reports, read_orders(spark, data_dir), *periods, reports_size=measure(reports))
+    totals = order_totals(reports, read_orders(spark, data_dir), *periods, extent=measure(reports, "order_id"))
 
     def total(run: str, measure_name: str) -> Column:
         return F.sum(F.when(F.col(run), F.col(measure_name)).otherwise(0))

@@ -43,9 +43,9 @@ def run_summary(
     store = SummaryStore(spark, output_dir)
     with store.audit.run(JOB_NAME, as_of=window.as_of, days_back=window.days_back) as run:
         reports = _read_window(spark, data_dir, loaded_dir, window)
-        size = measure(reports)
-        run.details["recent_reports"] = size.rows
-        require_reports(size.rows)
+        extent = measure(reports, "order_id")
+        run.details["recent_reports"] = extent.rows
+        require_reports(extent.rows)
 
         if not store.has_published(window):
             orders = read_orders(spark, data_dir)
@@ -55,9 +55,9 @@ def run_summary(
 
             # A report in the window has its time, so only an untimed order can spoil a pair.
             untimed = orders.where(F.isnull("order_datetime"))
-            store.add_rejected(keep_rejected(all_pairs(reports, untimed, size)), window, run.job_id)
+            store.add_rejected(keep_rejected(all_pairs(reports, untimed, extent)), window, run.job_id)
 
-            summary = name_groups(aggregate_turnaround(reports, orders, size), physicians, locations)
+            summary = name_groups(aggregate_turnaround(reports, orders, extent), physicians, locations)
             store.publish(summary, window, run.job_id, before_replace)
     return store.read_run(window).select(*SUMMARY_COLUMNS)
 

@@ -22,9 +22,8 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Redelivered rows count once.
     """
     changes = read_table(spark, data_dir, ORDER_CHANGES)
-    changed_ids = changes.select("order_id")
-    orders = narrowed_to(read_orders(spark, data_dir), changed_ids)
-    reports = narrowed_to(read_signed_reports(spark, data_dir), changed_ids)
+    orders = narrowed_to(read_orders(spark, data_dir), changes, "order_id")
+    reports = narrowed_to(read_signed_reports(spark, data_dir), changes, "order_id")
 
     values, survives = F.struct(*_ORDER_VALUES), F.col("change_type") != DELETE
     before = unique_orders(orders).select("order_id", values.alias("old"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators.joins import Size, measure
+from scanledger.operators.joins import Extent, measure
 from scanledger.operators.pairs import (
     all_pairs,
     in_window,
@@ -26,9 +26,9 @@ from scanledger.sources import read_orders, read_reports, read_signed_reports, r
 SUMMARY_COLUMNS = ("modality", "location_name", "physician_name", *MEASURES)
 
 
-def aggregate_turnaround(reports: DataFrame, orders: DataFrame, reports_size: Size | None = None) -> DataFrame:
+def aggregate_turnaround(reports: DataFrame, orders: DataFrame, extent: Extent | None = None) -> DataFrame:
     """The measures of the clean pairs per modality group, location id and physician id; copies multiply."""
-    totals = order_totals(reports, orders, reports_size=reports_size)
+    totals = order_totals(reports, orders, extent=extent)
     return with_mean_turnaround(totals.groupBy(*SUMMARY_KEY).agg(*added_sums()))
 
 
@@ -48,8 +48,8 @@ def recent_report_orders(
     spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
 ) -> DataFrame:
     """The rows behind a summary run: its reports with their orders and data-quality label."""
-    reports, size = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
-    return with_issue(all_pairs(reports, read_orders(spark, data_dir), size))
+    reports, extent = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
+    return with_issue(all_pairs(reports, read_orders(spark, data_dir), extent))
 
 
 def recent_rejected_pairs(
@@ -76,8 +76,8 @@ def turnaround_by_ids(
     spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
 ) -> DataFrame:
     """A summary under location and physician ids, which tells namesakes and unknown ids apart."""
-    reports, size = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
-    return aggregate_turnaround(reports, read_orders(spark, data_dir), size)
+    reports, extent = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
+    return aggregate_turnaround(reports, read_orders(spark, data_dir), extent)
 
 
 def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _window_reports(spark: SparkSession, data_dir: str, window: ReportWindow) -> tuple[DataFrame, Size]:
+def _window_reports(spark: SparkSession, data_dir: str, window: ReportWindow) -> tuple[DataFrame, Extent]:
     reports = in_window(read_reports(spark, data_dir), window)
-    size = measure(reports)
-    require_reports(size.rows)
-    return reports, size
+    extent = measure(reports, "order_id")
+    require_reports(extent.rows)
+    return reports, extent

@@ -81,4 +81,4 @@ def stream_critical_alerts(
 
 def _with_order(reports: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     """Join a batch to its orders. A usual batch is small enough to pick them out without shuffling the history."""
-    return lookup_join(reports, unique_orders(narrowed_to(orders, reports.select("order_id"))), "order_id", how=how)
+    return lookup_join(reports, unique_orders(narrowed_to(orders, reports, "order_id")), "order_id", how=how)

@@ -62,8 +62,8 @@ def test_a_large_key_is_hot_only_beyond_the_share_of_a_partition(spark, configur
 def test_inner_join_with_keys_that_are_hot_on_either_side_or_both(spark, measured):
     left, right = keyed_rows(1, {1: 80, 3: 40, None: 40, 99: 40}), keyed_rows(2, {2: 80, 3: 40, None: 40})
     left_frame = spark.createDataFrame(left, "key long, a int")
-    size = measure(left_frame) if measured else None
-    joined = inner_join(left_frame, spark.createDataFrame(right, "key long, b int"), "key", size)
+    extent = measure(left_frame, "key") if measured else None
+    joined = inner_join(left_frame, spark.createDataFrame(right, "key long, b int"), "key", extent)
     expected = [(key, a, b) for key, a in left for other, b in right if key == other and key is not None]
     assert_same_rows(rows_of(joined), expected)
 
@@ -109,15 +109,19 @@ def test_half_of_all_rows_as_copies_do_not_end_up_in_one_task(spark, configure,
 
 def test_a_few_long_texts_are_too_large_to_broadcast(spark, configure):
     configure({BROADCAST_BYTES.key: 1000})
-    texts = spark.createDataFrame([("é" * 600,), (None,)], "text string")
-    assert not measure(texts).fits_broadcast
-    assert measure(texts.select(F.length("text"))).fits_broadcast
-    assert measure(texts.limit(0)).rows == 0
+    texts = spark.createDataFrame([(1, "é" * 600), (2, None)], "id long, text string")
+    assert not measure(texts, "id").fits_broadcast
+    assert measure(texts.select("id", F.length("text")), "id").fits_broadcast
+    assert measure(texts.limit(0), "id").rows == 0
 
 
-@pytest.mark.parametrize(("limit", "rows_left"), [(1000, 3), (10, 100)])
-def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure, limit, rows_left):
+@pytest.mark.parametrize(("limit", "rows_left"), [(1000, 3), (10, 21)], ids=["by broadcast", "by range"])
+def test_rows_are_narrowed_exactly_only_by_ids_that_fit_a_broadcast(spark, configure, limit, rows_left):
     configure({BROADCAST_BYTES.key: limit, **NO_AUTOMATIC_HELP})
-    narrowed = narrowed_to(spark.range(100), spark.range(3))
+    narrowed = narrowed_to(spark.range(100), spark.range(30, 51, 10), "id")
     assert narrowed.count() == rows_left
     assert "Exchange hashpartitioning" not in planned(narrowed)
+
+
+def test_no_wanted_id_leaves_no_row(spark):
+    assert narrowed_to(spark.range(100), spark.range(0), "id").count() == 0

@@ -45,6 +45,7 @@ def test_a_large_window_is_not_broadcast_and_its_texts_are_not_shuffled(spark, c
     configure({BROADCAST_BYTES.key: 100})
     plan = planned(turnaround_by_ids(spark, sample_dir))
     assert "Broadcast" not in plan
+    assert "GreaterThanOrEqual(order_id," in plan
     assert scans_reading(plan, "report_text") == 0
     assert shuffles(plan) == 3
 

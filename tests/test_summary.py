@@ -101,7 +101,7 @@ def test_copies_on_both_sides_multiply_without_being_paired(spark, measured):
 
     reports = copies(REPORTS, report(1, 1, "2025-05-01 09:10:30", critical=True)).drop("copy")
     orders = copies(ORDERS, order(1, "2025-05-01 08:40:45")).drop("copy")
-    totals = aggregate_turnaround(reports, orders, measure(reports) if measured else None)
+    totals = aggregate_turnaround(reports, orders, measure(reports, "order_id") if measured else None)
     assert rows_of(totals) == [("CT", 1, 1, 200_000**2, 0.5, 200_000**2)]
 
 
