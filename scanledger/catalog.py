@@ -15,6 +15,7 @@ from scanledger.plans.timeline import identity, incremental, thresholds
 from scanledger.plans.timeline import job as timeline
 from scanledger.plans.turnaround import distribution, rates, survival
 from scanledger.plans.workload import backlog, reach, volume
+from scanledger.storage import tables
 from scanledger.streaming import deadlines, reports, studies, visits
 
 # These need nothing but a session and the folder of the raw tables.
@@ -128,4 +129,7 @@ OPERATIONS = (
     incremental.merge_study_delivery,
     daily_totals.merge_report_delivery,
     loads.reload_report_days,
+    report_text.score_new_reports,
+    turnaround.predict_new_orders,
+    tables.read_stored_table,
 )

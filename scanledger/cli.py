@@ -34,6 +34,8 @@ _OPTION_HELP = {
     "output_dir": "folder of the tables that the job keeps from run to run",
     "delivery_dir": "folder that holds the delivered table",
     "loaded_dir": "output folder of load_reports_by_day",
+    "model_dir": "output folder of the job that trained the model",
+    "table_dir": "folder of one table inside an output folder",
     "as_of": "wall-clock time, such as 2025-12-15T06:00",
     "days_back": "length of the window in days",
     "min_quality": "lowest quality score that counts",

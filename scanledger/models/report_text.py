@@ -66,8 +66,12 @@ def critical_text_classifier(
     is_training = F.isnotnull("critical_finding_flag") & (F.col("received_at") < wall_clock_literal(cutoff))
     model = train_critical_model(reports.where(is_training))
     store_critical_model(spark, model, output_dir or new_folder(spark, "models"))
-    unseen = reports.where(~is_training).select("report_id", "critical_finding_flag", "report_text").distinct()
-    return score_reports(unseen, model).drop("report_text")
+    return _scores_by_id(reports.where(~is_training), model)
+
+
+def score_new_reports(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score every report with the model that ``critical_text_classifier`` last stored in ``model_dir``."""
+    return _scores_by_id(read_reports(spark, data_dir), load_critical_model(spark, model_dir))
 
 
 def modality_from_report(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -93,6 +97,11 @@ def modality_from_report(spark: SparkSession, data_dir: str, cutoff: date = TRAI
     return predicted.select("study_id", "known_modality", modality)
 
 
+def _scores_by_id(reports: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    unique = reports.select("report_id", "critical_finding_flag", "report_text").distinct()
+    return score_reports(unique, model).drop("report_text")
+
+
 def _weighted_examples(rows: DataFrame, key: str, text: str, label: Column, classes: int) -> DataFrame:
     """Each distinct ``text`` and ``label`` once, weighted by its distinct keys; stock phrases make that far fewer rows.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.dates import day_of, wall_clock_literal
 from scanledger.functions.modality import OTHER, modality_group, modality_letters
 from scanledger.models.fitting import fit_additive_effects, with_fitted_value
-from scanledger.operators.pairs import unique_turnarounds, with_first_report, with_turnaround
+from scanledger.operators.pairs import unique_orders, unique_turnarounds, with_first_report, with_turnaround
 from scanledger.parameters import TRAINING_CUTOFF
 from scanledger.sources import read_orders, read_reports
 from scanledger.storage.tables import Table
@@ -65,6 +65,12 @@ def turnaround_prediction(
     return predicted.select("order_id", F.col("turnaround_hrs").alias("actual_hrs"), "predicted_hrs")
 
 
+def predict_new_orders(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Predict every order's wait with the model that ``turnaround_prediction`` last stored in ``model_dir``."""
+    orders = unique_orders(read_orders(spark, data_dir))
+    return predict_turnaround(orders, turnaround_model(spark, model_dir).read()).select("order_id", "predicted_hrs")
+
+
 def _order_properties() -> dict[str, Column]:
     # The exams outside the four main groups differ widely, so each keeps its own spelling.
     exam = F.coalesce(F.nullif(modality_group(modality_letters()), F.lit(OTHER)), modality_letters(), F.lit(""))

@@ -42,6 +42,7 @@ class Commit:
     schema: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: list[Batch] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -54,6 +55,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.key: list[str] = []
         self._declared_schema = schema
         self._commits = Folder(spark, f"{path}/commits")
 
@@ -109,7 +111,7 @@ class Table:
         written = self._write_folder(rows, f"{_WRITE_ID}={base.version + 1:010d}-{uuid.uuid4().hex[:12]}")
         remembered = [] if isinstance(batch, MicroBatch) else base.batches
         batches = remembered if batch is None else [*remembered, batch]
-        return Commit(base.version + 1, rows.schema.json(), [*kept, *written], batches)
+        return Commit(base.version + 1, rows.schema.json(), [*kept, *written], batches, self.key)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet(f"{self.path}/data/{folder}")
@@ -232,5 +234,12 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_stored_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a table that a job has published or upserted, such as ``<output_dir>/patient_timeline``."""
+    table = Table(spark, table_dir)
+    key = table.last_commit().key
+    return (KeyedTable(spark, table_dir, key) if key else table).read()
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -78,7 +78,7 @@ def stream_study_gap(
 
     def upsert_gaps(studies: DataFrame, batch: int) -> None:
         if table.exists():
-            stored = materialize(table.read(matching=studies.select("patient_id").distinct()))
+            stored = materialize(table.read(matching=studies.select("patient_id")))
             table.upsert(_gaps(studies.union(stored.select(*studies.columns))).subtract(stored), batch)
         else:
             table.upsert(_gaps(studies), batch)

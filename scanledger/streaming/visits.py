@@ -32,7 +32,7 @@ def stream_order_visits(
     table = KeyedTable(spark, path, [*VISITOR, "visit_start"], VISIT_SCHEMA)
 
     def upsert_visits(orders: DataFrame, batch: int) -> None:
-        table.upsert(visit_changes(orders, table.read(matching=orders.select(*VISITOR).distinct())), batch)
+        table.upsert(visit_changes(orders, table.read(matching=orders.select(*VISITOR))), batch)
 
     timed = read_stream(spark, data_dir, ORDERS).where(F.isnotnull("order_datetime")).drop("attending_physician_id")
     run_stream(first_deliveries(timed, "order_id"), f"{path}/checkpoint", upsert_visits, interval)

@@ -15,11 +15,13 @@ from scanledger.models.report_text import (
     critical_text_classifier,
     load_critical_model,
     modality_from_report,
+    score_new_reports,
     score_reports,
 )
 from scanledger.models.topics import impression_topics
 from scanledger.models.turnaround import (
     adjusted_turnaround_effects,
+    predict_new_orders,
     predict_turnaround,
     turnaround_model,
     turnaround_prediction,
@@ -157,6 +159,15 @@ def test_critical_text_is_recognised_and_the_stored_model_scores_new_reports(spa
     assert stated == shouted > negated and empty == missing
 
 
+@pytest.mark.parametrize(
+    ("train", "apply"), [(critical_text_classifier, score_new_reports), (turnaround_prediction, predict_new_orders)]
+)
+def test_a_stored_model_repeats_the_predictions_of_its_training_run(spark, awkward_dir, output_dir, train, apply):
+    held_out = train(spark, awkward_dir, output_dir)
+    everything = apply(spark, awkward_dir, output_dir)
+    assert set() < set(rows_of(held_out, *everything.columns)) < set(rows_of(everything))
+
+
 def test_the_case_of_the_reports_changes_no_score(spark, awkward_dir, data_dir):
     reports = awkward_tables(seed=1)["imaging_reports"]
     shouted = [(*ids, (text or "").upper(), received) for *ids, text, received in reports]

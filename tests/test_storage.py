@@ -12,7 +12,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scanledger.storage.audit import AuditTrail
-from scanledger.storage.tables import DELETED, ConcurrentWriteError, KeyedTable, MicroBatch, PartitionedTable, Table
+from scanledger.storage.tables import (
+    DELETED,
+    ConcurrentWriteError,
+    KeyedTable,
+    MicroBatch,
+    PartitionedTable,
+    Table,
+    read_stored_table,
+)
 from scanledger.storage.workspace import WORK_FOLDER_SETTING, materialize, temporary_copy, work_folder
 from tests.support import rows_of
 
@@ -24,7 +32,7 @@ def test_replace_and_append(spark, output_dir):
     table.append(spark.range(5, 6))
     assert rows_of(table.read()) == [(0,), (1,), (5,)]
     table.replace(table.read().where("id > 0"))
-    assert rows_of(table.read()) == [(1,), (5,)]
+    assert rows_of(table.read()) == rows_of(read_stored_table(spark, output_dir)) == [(1,), (5,)]
     assert rows_of(before) == [(0,), (1,)]
     assert len(table.unused_folders()) == 2
 
@@ -94,6 +102,7 @@ def test_upserts_insert_update_delete_and_reinsert(spark, output_dir, compact_af
     for batch, rows in enumerate(upserts):
         table.upsert(spark.createDataFrame(rows, f"id int, value string, {DELETED} boolean"), batch)
     assert rows_of(table.read()) == [(1, None), (2, "c"), (3, "a"), (5, "d")]
+    assert rows_of(read_stored_table(spark, output_dir)) == rows_of(table.read())
     assert rows_of(table.read(matching=spark.range(2, 5))) == [(2, "c"), (3, "a")]
     assert len(table.last_commit().folders) == (compact_after or 4)
     assert table.applied_batches() == [0, 1, 2, 3]
