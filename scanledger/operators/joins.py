@@ -99,3 +99,10 @@ def lookup_join(
     if not hot:
         return joined
     return joined.unionByName(crowded.join(F.broadcast(lookup.where(hot.matches)), list(key), how))
+
+
+def measured_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a stored ``lookup`` that is often small: if it measures so, ``rows`` are not shuffled."""
+    if measure(lookup, key).fits_broadcast:
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, how=how)

@@ -18,6 +18,11 @@ from scanledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 _SIGHTINGS = 25
 # An eighth of the rows is too much for one task, even in a session with fewer shuffle partitions.
 _MIN_SHARES = 8
+# The copies of one row that a task restores at a time.
+_COPIES_PER_CHUNK = 1000
+
+COPIES = "_copies"
+COPY = "_copy"
 
 _log = logging.getLogger(__name__)
 
@@ -73,5 +78,20 @@ def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame])
     return ordinary.unionByName(steps(rows.where(hot.matches))) if hot else ordinary
 
 
+def collapse_copies(rows: DataFrame, flooded: Column) -> DataFrame:
+    """Add ``COPIES``, the rows that a row stands for. Identical ``flooded`` rows become one before any shuffle."""
+    counted = rows.where(flooded).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    return rows.where(~flooded).withColumn(COPIES, F.lit(1)).unionByName(counted)
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``COPIES`` times, numbered from 0 in ``COPY``. The copies are spread over all tasks."""
+    last, first_of_chunk = F.col(COPIES) - 1, F.col(COPY)
+    chunks = rows.where(last > 0).withColumn(COPY, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
+    spread = chunks.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession))
+    numbers = F.sequence(first_of_chunk, F.least(first_of_chunk + (_COPIES_PER_CHUNK - 1), last))
+    return rows.where(last == 0).withColumn(COPY, F.lit(0)).unionByName(spread.withColumn(COPY, F.explode(numbers)))
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns)
