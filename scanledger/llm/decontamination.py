@@ -110,7 +110,7 @@ def _scan_with(automaton: Broadcast) -> Column:
         return pa.array([_scan(text.as_py() or "", automaton.value, before) for text, before in rows], _FOUND)
 
     # Declared nondeterministic only so that the optimizer does not repeat the scan inside a later filter.
-    return F.arrow_udf(scan, from_arrow_type(_FOUND)).asNondeterministic()(F.make_valid_utf8("row.text"), "found")
+    return F.arrow_udf(scan, from_arrow_type(_FOUND)).asNondeterministic()(F.make_valid_utf8("row:text"), "found")
 
 
 def _scan(text: str, automaton: ahocorasick.Automaton | None, before: dict | None) -> tuple[int, list, list[str]]:

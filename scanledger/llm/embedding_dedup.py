@@ -83,7 +83,7 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and miss_rate between 0 and 1")
     rows = pack(vectors, vec_id="vec_id", id=F.when(_has_direction(F.col("embedding")), F.xxhash64("embedding")))
-    of_copies = F.min("vec_id"), F.count("*"), F.any_value("row.embedding")
+    of_copies = F.min("vec_id"), F.count("*"), F.any_value("row:embedding")
     distinct = rows.where(F.col("id").isNotNull()).groupBy("id").agg(*of_copies)
     distinct = materialize(distinct.toDF("id", "vec_id", "copies", "vector"))
     hashing = StableHash.tuned(distinct.count(), min_cosine, miss_rate, seed)

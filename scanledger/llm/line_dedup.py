@@ -165,12 +165,12 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
 
 
 def _without_lines(marked: DataFrame) -> DataFrame:
-    split = marked.withColumn("lines", F.split(F.make_valid_utf8("row.text"), "\n"))
+    split = marked.withColumn("lines", F.split(F.make_valid_utf8("row:text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(remaining, lambda number: F.get("lines", number)), "\n")
     return unpack(
         split,
-        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened),
+        text=F.when(F.col("removed").isNull(), F.col("row:text")).otherwise(shortened),
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
         removed_lines=F.coalesce(F.sort_array("removed"), F.array()),
     )

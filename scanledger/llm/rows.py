@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,23 +12,25 @@ from scanledger.operators.joins import lookup_join
 from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys
 from scanledger.settings import SHUFFLE_PARTITIONS
 
-ROW = "row"
 DOCUMENT_KEY = ("doc_rank", "text_hash")
 
+_PREFIX = "row:"
 _LAST_RANK = 2**63 - 1
 # Lanes are hashed to partitions, and it takes several per partition to even out.
 _LANES_PER_PARTITION = 4
 
 
 def pack(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
-    """The ``columns``, and each whole row as the struct ``ROW``, where its names cannot clash with working names."""
-    return rows.select(F.struct("*").alias(ROW), *[as_column(value).alias(name) for name, value in columns.items()])
+    """The ``columns``, beside those of ``rows`` renamed to ``row:<name>`` so that no working name can clash."""
+    own = [F.col(f"`{name.replace('`', '``')}`").alias(_packed_name(name)) for name in rows.columns]
+    return rows.select(*own, *[as_column(value).alias(name) for name, value in columns.items()])
 
 
 def unpack(packed: DataFrame, *names: str, **columns: ColumnOrName) -> DataFrame:
     """The rows that were packed, with the named and computed columns added. These replace any of the same name."""
     added = {name: as_column(value).alias(name) for name, value in (dict(zip(names, names)) | columns).items()}
-    own = [added.pop(name.lower(), F.col(ROW)[name].alias(name)) for name in packed.schema[ROW].dataType.names]
+    originals = {column: unquote(column[len(_PREFIX) :]) for column in packed.columns if column.startswith(_PREFIX)}
+    own = [added.pop(name.lower(), F.col(column).alias(name)) for column, name in originals.items()]
     return packed.select(*own, *added.values())
 
 
@@ -66,6 +70,10 @@ def with_positions(rows: DataFrame, group: str, draw: str) -> DataFrame:
     return placed.select(*rows.columns, "position")
 
 
+def _packed_name(name: str) -> str:
+    return _PREFIX + quote(name).replace(".", "%2E")
+
+
 def _sum_before(value: str, by: list[str], order: list[str]) -> Column:
     up_to_row = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(up_to_row) - F.col(value)

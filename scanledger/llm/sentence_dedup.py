@@ -103,7 +103,7 @@ def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans
         rows = zip(texts, repeats.to_pylist())
         return pa.array([numbers and method.cut_spans(text.as_py(), numbers) for text, numbers in rows], _CUT)
 
-    rows, text = pack(docs, **document_key()), F.make_valid_utf8("row.text")
+    rows, text = pack(docs, **document_key()), F.make_valid_utf8("row:text")
     hashed = rows.select(*DOCUMENT_KEY, F.arrow_udf(hash_spans, from_arrow_type(_SPANS))(text).alias("spans"))
     repeats = _repeated_spans(materialize(hashed.select(*DOCUMENT_KEY, "spans.*")))
 
@@ -111,7 +111,7 @@ def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans
     affected_text = F.when(F.col("repeats").isNotNull(), text)
     return unpack(
         marked.withColumn("cut", F.arrow_udf(cut_spans, from_arrow_type(_CUT))(affected_text, "repeats")),
-        text=F.coalesce("cut.text", "row.text"),
+        text=F.coalesce("cut.text", "row:text"),
         n_removed_sentences=F.coalesce("cut.n_removed_sentences", F.lit(0)),
         removed_spans=F.coalesce("cut.removed_spans", F.array()),
     )
