@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.operators.skew import find_hot_keys
@@ -106,3 +106,22 @@ def measured_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str
     if measure(lookup, key).fits_broadcast:
         return rows.join(F.broadcast(lookup), key, how)
     return lookup_join(rows, lookup, key, how=how)
+
+
+def counted_lookup_join(
+    rows: DataFrame, lookup: DataFrame, *key: str, counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` for ``rows`` that are costly to scan, given the ``count`` of their rows per id in ``counts``.
+
+    ``rows`` are not sampled and are scanned once. Those of a frequent id are dealt over as many partitions as they
+    need, and its lookup row is repeated for each. The frequent ids are broadcast: fewer than two per partition.
+    """
+    half_a_share = F.greatest(F.sum("count") / (2 * SHUFFLE_PARTITIONS.of(rows.sparkSession)), F.lit(1.0))
+    needed = counts.select(*key, F.ceil(F.col("count") / counts.agg(half_a_share).first()[0]).alias("_salts"))
+    frequent, salts = F.broadcast(needed.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(frequent, list(key), "left").withColumn("_salt", salt).drop("_salts")
+
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.spark_partition_id() % salts).join(repeated, [*key, "_salt"], how).drop("_salt")
