@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scanledger.llm.arrays import as_lists, as_matrix, scrambled, smallest_connected
 from scanledger.llm.rows import pack, unpack, with_group_minimum
 from scanledger.llm.tiles import block_of, in_tiles, map_tiles, shared_tiles, with_block_count
-from scanledger.operators.joins import lookup_join
+from scanledger.operators.joins import counted_lookup_join
 from scanledger.operators.linking import connected_components
 from scanledger.storage.workspace import materialize
 
@@ -82,18 +82,19 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and miss_rate between 0 and 1")
-    rows = pack(vectors, vec_id="vec_id", id=F.when(_has_direction(F.col("embedding")), F.xxhash64("embedding")))
-    of_copies = F.min("vec_id"), F.count("*"), F.any_value("row:embedding")
-    distinct = rows.where(F.col("id").isNotNull()).groupBy("id").agg(*of_copies)
-    distinct = materialize(distinct.toDF("id", "vec_id", "copies", "vector"))
-    hashing = StableHash.tuned(distinct.count(), min_cosine, miss_rate, seed)
-    found = materialize(_find_links(distinct.drop("vec_id"), hashing, min_cosine, block_rows))
+    vector = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
+    rows = pack(vectors, vec_id="vec_id", vector=vector).withColumn("id", F.xxhash64("vector"))
+    distinct = rows.groupBy("id").agg(F.min("vec_id"), F.count("*"), F.any_value("vector"))
+    distinct = materialize(distinct.toDF("id", "vec_id", "count", "vector"))
+    usable = distinct.where(F.col("vector").isNotNull())
+    hashing = StableHash.tuned(usable.count(), min_cosine, miss_rate, seed)
+    found = materialize(_find_links(usable.drop("vec_id"), hashing, min_cosine, block_rows))
 
     groups = connected_components(found.select("id", "root"))
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
-    results = with_group_minimum(distinct, groups, "vec_id", "component_id").join(partners, "id", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-    joined = lookup_join(rows, results.select("id", n_links.alias("n_links"), "component_id"), "id", how="left")
+    linked = with_group_minimum(usable, groups, "vec_id", "component_id").join(partners, "id", "left")
+    n_links = (F.col("count") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
+    joined = counted_lookup_join(rows, linked.select("id", n_links, "component_id"), "id", counts=distinct, how="left")
     component_id = F.coalesce("component_id", "vec_id")
     kept = component_id.eqNullSafe(F.col("vec_id"))
     return unpack(joined, n_links=F.coalesce("n_links", F.lit(0)), component_id=component_id, kept=kept)
@@ -110,7 +111,7 @@ def _find_links(distinct: DataFrame, hashing: StableHash, min_cosine: float, blo
                     yield part.append_column("buckets", as_lists(hashing.buckets(_scaled(part["vector"]))))
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, copies, tables, sides = (batch[name].to_numpy() for name in ("id", "copies", "table", "side"))
+        ids, copies, tables, sides = (batch[name].to_numpy() for name in ("id", "count", "table", "side"))
         partners, roots = np.zeros_like(copies), ids.copy()
         for tile in shared_tiles(batch):
             vectors = _scaled(batch["vector"][tile])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
 from scanledger.llm.rows import pack, unpack, with_positions
-from scanledger.operators.joins import lookup_join
+from scanledger.operators.joins import counted_lookup_join
 from scanledger.storage.workspace import materialize
 
 # What a stored document takes beside its text: an id and a length.
@@ -59,8 +59,8 @@ def assign_shards(
         size=F.greatest(document_size() if size is None else size, F.lit(0)).cast("bigint"),
         draw=F.xxhash64(F.lit(seed), "doc_id", group),
     )
-    groups = rows.groupBy("item").agg(F.sum("size").alias("size"))
-    sharded = materialize(lookup_join(rows, balance_items(groups, shards), "item"))
+    groups = materialize(rows.groupBy("item").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
+    sharded = materialize(counted_lookup_join(rows, balance_items(groups.drop("count"), shards), "item", counts=groups))
     return unpack(with_positions(sharded, "shard", "draw"), "size", "shard", slot="position")
 
 
@@ -70,10 +70,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def balance_items(items: DataFrame, shards: int) -> DataFrame:
-    """The ``shard`` of each ``item``, for rows of a unique bigint ``item`` and its ``size``."""
+    """The ``shard`` of each ``item``, for a stored table of a unique bigint ``item`` and its ``size``."""
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
-    items = materialize(items)
     bins = max(math.ceil(items.count() / (_ITEMS_PER_SUBSET * shards)), _FINAL_BINS)
     subsets = _partition_bins(items.withColumn("bin", F.pmod(F.xxhash64("item"), F.lit(bins))), shards)
     bundle = F.when(F.col("bin") < _UNCHANGED_BINS, F.col("item")).otherwise(F.xxhash64(F.lit(bins), "bin", "shard"))
@@ -81,11 +80,11 @@ def balance_items(items: DataFrame, shards: int) -> DataFrame:
 
     bundles = members.groupBy(F.col("bundle").alias("item")).agg(F.sum("size").alias("size"))
     if bins > _FINAL_BINS:
-        placed = balance_items(bundles, shards)
+        placed = balance_items(materialize(bundles), shards)
     else:
         placed = _partition_bins(bundles.withColumn("bin", F.lit(0).cast("bigint")), shards)
     shard_of_bundle = placed.select(F.col("item").alias("bundle"), "shard")
-    return materialize(members.join(shard_of_bundle, "bundle").select("item", "shard"))
+    return members.join(shard_of_bundle, "bundle").select("item", "shard")
 
 
 def largest_differencing(sizes: Sequence[int], shards: int) -> np.ndarray:
