@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.operators.skew import find_hot_keys
+from scanledger.operators.skew import HotKeys, find_hot_keys
 from scanledger.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 # What a value takes up in a broadcast hash table, apart from the characters of a text.
@@ -82,15 +82,21 @@ def inner_join(left: DataFrame, right: DataFrame, key: str, left_extent: Extent
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner", once_per: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    *key: str,
+    how: str = "inner",
+    once_per: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` (``inner``, ``left`` or ``left_semi``) to a ``lookup`` table that has each id at most once.
 
     Ordinary ids are shuffled. The rows of hot ids stay where they are and get their lookup rows by broadcast: one
     per hot id, of which ``find_hot_keys`` returns a bounded number. ``once_per`` names the id of ``rows`` and
-    drops their copies on the way, for ordinary ids within the shuffle that the join needs anyway.
+    drops their copies on the way, for ordinary ids within the shuffle that the join needs anyway. If the ``hot`` ids
+    are known already, ``rows`` are not sampled.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key) if hot is None else hot
     ordinary, crowded = rows.where(~hot.matches), rows.where(hot.matches)
     if once_per is not None:
         ordinary = ordinary.repartition(*key).dropDuplicates([*key, once_per])

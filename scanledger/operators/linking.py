@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.operators.joins import lookup_join
+from scanledger.operators.skew import HotKeys
+from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.storage.workspace import materialize
 
+_FEWEST_HOT_LINKS = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: every ``id`` linked to another, and the smallest id of its ``component``.
@@ -21,29 +25,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while crowded := _crowded_ends(edges):
+        edges = materialize(_small_star(_large_star(edges, crowded["low"]), crowded["high"]))
     centres = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     return edges.unionByName(centres).toDF("id", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    relinked = lookup_join(edges, smallest.withColumnRenamed("node", "low"), "low", how="left")
-    return relinked.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    relinked = lookup_join(edges, smallest.withColumnRenamed("node", "low"), "low", how="left", hot=hot)
+    return relinked.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved_end = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved_end.alias("high"), F.col("smallest").alias("low")).distinct()
+    relinked = lookup_join(edges, smallest, "high", hot=hot)
+    return relinked.select(moved_end.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every id that links to a smaller one has no other link."""
+def _crowded_ends(edges: DataFrame) -> dict[str, HotKeys] | None:
+    """The hot ids at the ``low`` and the ``high`` end; ``None`` once each id with a smaller one has no other link."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    degrees = ends.groupBy("node").agg(F.sum(1 - F.col("is_high")).alias("low"), F.sum("is_high").alias("high"))
+    # Fewer ids than there are partitions can exceed a partition's share, which bounds the lists.
+    limit = max(edges.count() / SHUFFLE_PARTITIONS.of(edges.sparkSession), _FEWEST_HOT_LINKS)
+    hot = [F.collect_list(F.when(F.col(end) > limit, F.struct(F.xxhash64("node"), end))) for end in ("low", "high")]
+    is_unsettled = (F.col("high") > 0) & (F.col("high") + F.col("low") > 1)
+    unsettled, low, high = degrees.agg(F.bool_or(is_unsettled), *hot).first()
+    return {"low": HotKeys(["low"], dict(low)), "high": HotKeys(["high"], dict(high))} if unsettled else None
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -53,22 +63,19 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
     paths = materialize(pointers.select("id", "target", F.col("target").alias("smallest"), F.lit(False).alias("ended")))
     while True:
-        paths = materialize(_jump(_jump(paths)))
+        paths = materialize(_jump(paths))
         if paths.where(~F.col("ended")).isEmpty():
             return paths.select("id", "target")
 
 
 def _jump(paths: DataFrame) -> DataFrame:
-    """Continue each unfinished path with that of its target. ``smallest`` is the least id passed on the way.
-
-    Many paths can share a target. Both sides come straight from a shuffle, so adaptive execution splits those.
-    """
+    """Continue each unfinished path with that of its target. ``smallest`` is the least id passed on the way."""
     onward = paths.toDF("target", "next_target", "next_smallest", "next_ended")
     stays = F.col("ended") | F.col("next_target").isNull()
     # An id that is the smallest on both stretches was passed twice, so it is the smallest of a cycle.
     closes_cycle = F.col("smallest") == F.col("next_smallest")
     target = F.when(stays, F.col("target")).when(closes_cycle, F.col("smallest")).otherwise(F.col("next_target"))
-    return paths.join(onward, "target", "left").select(
+    return lookup_join(paths, onward, "target", how="left").select(
         "id",
         target.alias("target"),
         F.least("smallest", "next_smallest").alias("smallest"),
