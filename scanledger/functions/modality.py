@@ -17,6 +17,9 @@ SPELLINGS = {
 OTHER = "OTHER"
 GROUPS = (*SPELLINGS, OTHER)
 
+# The known exams within ``OTHER``, each with its codes.
+OTHER_EXAMS = {"NM": ("NM",), "PET": ("PET", "PT"), "MAMMO": ("MAMMO", "MG")}
+
 _GROUP_BITS = {group: 1 << position for position, group in enumerate(GROUPS)}
 
 
@@ -32,6 +35,16 @@ def modality_letters(modality: ColumnOrName = "modality") -> Column:
     return F.upper(F.regexp_replace(modality, "[^A-Za-z]+", ""))
 
 
+def exam_of(modality: ColumnOrName = "modality") -> Column:
+    """The exam that a spelling means, whatever its case or padding; an unknown code is its own exam, and none is null.
+
+    Unlike the group, this tells the unrelated exams in ``OTHER`` apart.
+    """
+    letters = modality_letters(modality)
+    matches = [F.when(letters.isin(*codes), exam) for exam, codes in (SPELLINGS | OTHER_EXAMS).items()]
+    return F.coalesce(*matches, F.nullif(letters, F.lit("")))
+
+
 def modality_bit(modality: ColumnOrName = "modality") -> Column:
     """A spelling's group as one bit, so that ``bit_or`` gathers a set of groups in a fixed-size aggregate."""
     modality = as_column(modality)

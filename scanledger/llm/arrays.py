@@ -25,6 +25,12 @@ def run_borders(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` by sorting, which is several times faster for hashes."""
+    values = np.sort(values)
+    return np.concatenate((values[:1], values[1:][values[1:] != values[:-1]]))
+
+
 def covered_runs(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Merge half-open ranges within ``range(length)`` that touch or overlap; one row of start and end per run."""
     depth = np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))

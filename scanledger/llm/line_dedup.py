@@ -11,21 +11,22 @@ import math
 import string
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import chain, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import hashes_of, in_slices
+from scanledger.llm.arrays import hashes_of, in_slices, run_borders, scrambled, sorted_distinct
 from scanledger.llm.near_groups import LinkTest, NearGroups
-from scanledger.llm.rows import DOCUMENT_KEY, document_key, pack, unpack, with_group_minimum
-from scanledger.operators.joins import lookup_join, narrowed_to
+from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
+from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
 from scanledger.storage.workspace import materialize
 
-# Digits become 0, and ASCII punctuation becomes space.
-_FOLDING = bytes.maketrans((string.digits + string.punctuation).encode(), b"0" * 10 + b" " * len(string.punctuation))
+# Digits become 0, and these characters become spaces.
+_SEPARATORS = string.punctuation + "\t\v\f\r"
+_FOLDING = bytes.maketrans((string.digits + _SEPARATORS).encode(), b"0" * 10 + b" " * len(_SEPARATORS))
 # The lowest bit of each of eight bytes.
 _BYTE_LANES = 0x0101010101010101
 # Unrelated lines that may share a join key before the fingerprints are cut into more blocks.
@@ -82,30 +83,22 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
     describe = F.arrow_udf(_describe_lines, "array<struct<line: int, id: bigint, fingerprint: bigint>>")
-    occurrences = materialize(texts.select(*DOCUMENT_KEY, F.inline(describe("text"))))
-    place = F.struct(*DOCUMENT_KEY, "line")
-    lines = materialize(
-        occurrences.groupBy("id").agg(
-            F.min(place).alias("first"), F.min("fingerprint").alias("fingerprint"), F.count("*").alias("occurrences")
-        )
-    )
-
-    def contents_of(ids: DataFrame) -> DataFrame:
-        places = materialize(lines.join(ids, "id").select("id", "first.text_hash", "first.line"))
-        holders = narrowed_to(texts.select("text_hash", "text"), places, "text_hash").dropDuplicates(["text_hash"])
-        wanted = places.groupBy("text_hash").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
-        split = holders.withColumn("lines", F.split("text", "\n")).join(wanted, "text_hash")
-        picked = F.transform("wanted", lambda it: F.struct(it["id"].alias("id"), F.get("lines", it["line"])))
-        return split.select(F.inline(picked).alias("id", "content"))
+    described = materialize(texts.select(*DOCUMENT_KEY, describe("text").alias("lines")))
+    occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
+    of_copies = F.min(place).alias("first"), F.min("fingerprint").alias("fingerprint"), F.count("*").alias("count")
+    lines = materialize(occurrences.groupBy("id").agg(*of_copies))
 
     buckets = method.join_keys(F.col("fingerprint"), lines.count())
     items = lines.select("id", buckets.alias("buckets"), F.array("fingerprint").alias("sketch"))
-    groups = NearGroups(method.max_bits, method.exact_test, method.block_rows).find(items, contents_of)
-    keepers = with_group_minimum(lines, groups, "first", "keeper")
-    repeated = keepers.where((F.col("occurrences") > 1) | (F.col("keeper") != F.col("first"))).select("id", "keeper")
-    removals = lookup_join(occurrences, materialize(repeated), "id").where(place != F.col("keeper"))
-    per_document = materialize(removals.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed")))
-    return _without_lines(lookup_join(texts.drop("text"), per_document, *DOCUMENT_KEY, how="left"))
+    search = NearGroups(method.max_bits, method.exact_test, method.block_rows)
+    groups = materialize(search.find(items, lambda ids: _first_occurrences(texts, lines, ids)))
+
+    grouped = measured_lookup_join(lines, groups, "id", "left")
+    repeated = materialize(grouped.where((F.col("count") > 1) | F.col("component").isNotNull()).drop("component"))
+    keepers = with_group_minimum(repeated, groups, "first", "keeper").select("id", "keeper")
+    removals = counted_lookup_join(occurrences, keepers, "id", counts=repeated).where(place != F.col("keeper"))
+    per_document = removals.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed"))
+    return _without_lines(join_documents(texts.drop("text"), per_document, described))
 
 
 def normalise(line: str) -> str:
@@ -113,16 +106,22 @@ def normalise(line: str) -> str:
     return b" ".join(_folded(line).split()).decode()
 
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """For lists of words, none empty: the bits that are set in the hashes of most of a list's distinct words."""
-    distinct = [set(words) for words in lines]
-    hashes, sizes = hashes_of(chain.from_iterable(distinct)), np.fromiter(map(len, distinct), np.int64)
-    starts = np.cumsum(sizes) - sizes
+def simhashes(forms: list[bytes]) -> np.ndarray:
+    """For normal forms in UTF-8, none empty: the bits that are set in the hashes of most of their distinct words."""
+    if not forms:
+        return np.empty(0, np.int64)
+    word_starts, word_hashes = _hash_words(b" ".join(forms))
+    form_ends = np.cumsum(np.fromiter(map(len, forms), np.int64) + 1)
+    word_counts = np.diff(word_starts.searchsorted(form_ends), prepend=0)
+    form_of_word = np.repeat(np.arange(len(forms), dtype=np.uint64), word_counts)
+    distinct = sorted_distinct(form_of_word << 32 | word_hashes)
+    hashes, borders = scrambled(distinct & (2**32 - 1)), run_borders(distinct >> 32)
+
     # Eight bits are counted at once, each in a byte of its own, which holds the count of up to 255 words.
-    pieces = np.union1d(starts, np.arange(0, len(hashes), 255))
+    pieces = sorted_distinct(np.concatenate((borders[:-1], np.arange(0, len(hashes), 255))))
     lanes = np.stack([np.add.reduceat((hashes >> bit) & _BYTE_LANES, pieces) for bit in range(8)], axis=1)
-    votes = np.add.reduceat(lanes.view(np.uint8).astype(np.int32), np.searchsorted(pieces, starts))
-    return np.packbits(2 * votes > sizes[:, None], axis=1).view(np.int64).ravel()
+    votes = np.add.reduceat(lanes.view(np.uint8).astype(np.int32), pieces.searchsorted(borders[:-1]))
+    return np.packbits(2 * votes > np.diff(borders)[:, None], axis=1).view(np.int64).ravel()
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -147,23 +146,48 @@ def _folded(text: str) -> bytes:
     return text.lower().encode().translate(_FOLDING)
 
 
+def _hash_words(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word between single spaces starts, and a 32-bit hash of its length and first and last eight bytes."""
+    padded = np.frombuffer(b" " + spaced + b" " + bytes(8), np.uint8)
+    spaces = np.flatnonzero(padded == ord(" "))
+    starts, lengths = spaces[:-1] + 1, np.diff(spaces) - 1
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    surplus_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    heads, tails = (eight_bytes_from[at] << surplus_bits for at in (starts, starts + np.maximum(lengths - 8, 0)))
+    return starts - 1, scrambled(scrambled(heads) + tails + lengths.astype(np.uint64)) >> 32
+
+
 def _describe_lines(texts: pa.Array) -> pa.Array:
     """For each text, the number, the hash of the normal form and the fingerprint of every line that has words."""
     described = []
     for part in in_slices(texts):
-        numbers, lines, offsets = [], [], [0]
-        for text in part.fill_null("").to_pylist():
-            for number, line in enumerate(_folded(text).split(b"\n")):
-                if words := line.split():
-                    numbers.append(number)
-                    lines.append(words)
-            offsets.append(len(lines))
-        columns = [pa.array(numbers, pa.int32()), hashes_of(map(b" ".join, lines)).view(np.int64), simhashes(lines)]
+        folded = [_folded(text) for text in part.fill_null("").to_pylist()]
+        characters = np.frombuffer(b"\n".join([b"", *folded]), np.uint8)
+        is_space, is_break = characters == ord(" "), characters == ord("\n")
+        single_spaced = characters[1:][~(is_space[1:] & (is_space | is_break)[:-1])].tobytes()
+        forms = [line.rstrip() for line in single_spaced.split(b"\n")]
+        worded, forms = np.flatnonzero(np.fromiter(map(len, forms), np.int64)), list(filter(None, forms))
+
+        first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
+        offsets = worded.searchsorted(first_lines)
+        numbers = (worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
+        columns = [numbers, hashes_of(forms).view(np.int64), simhashes(forms)]
         of_lines = pa.StructArray.from_arrays(columns, ["line", "id", "fingerprint"])
         described.append(pa.ListArray.from_arrays(offsets, of_lines))
     return pa.concat_arrays(described)
 
 
+def _first_occurrences(texts: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``content`` of the ``lines`` with these ``ids``. Few lines are picked out before anything is shuffled."""
+    place = F.xxhash64("text_hash", "line").alias("place")
+    wanted = measured_lookup_join(lines, ids, "id").select("id", "first.*")
+    wanted = materialize(wanted.select("id", "text_hash", place))
+    holders = narrowed_to(texts.select("text_hash", "text"), wanted, "text_hash")
+    their_lines = holders.select("text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    found = narrowed_to(their_lines.select(place, "content"), wanted, "place").dropDuplicates(["place"])
+    return found.join(wanted, "place").select("id", "content")
+
+
 def _without_lines(marked: DataFrame) -> DataFrame:
     split = marked.withColumn("lines", F.split(F.make_valid_utf8("row:text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")

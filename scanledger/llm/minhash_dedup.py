@@ -10,17 +10,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import as_lists, hashes_of, in_slices, scrambled
+from scanledger.functions.columns import is_true
+from scanledger.llm.arrays import as_lists, hashes_of, in_slices, scrambled, sorted_distinct
 from scanledger.llm.near_groups import LinkTest, NearGroups
 from scanledger.llm.rows import pack, unpack, with_group_minimum
-from scanledger.operators.joins import lookup_join, narrowed_to
+from scanledger.operators.joins import counted_lookup_join, narrowed_to
 from scanledger.storage.workspace import materialize
 
 # A pair at the threshold passes the screen unless its count is this many standard deviations above the mean.
@@ -110,7 +111,7 @@ class MinHash:
         words = shingles = hashes_of(text.lower().split())
         for offset in range(1, min(self.shingle_words, len(words))):
             shingles = shingles[:-1] * _WORD_WEIGHT + words[offset:]
-        return _distinct(shingles)
+        return sorted_distinct(shingles)
 
     def _shingle_numbers(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's set as sorted numbers that are equal exactly where the shingles are."""
@@ -121,8 +122,8 @@ class MinHash:
         for offset in range(1, self.shingle_words):
             extended = numbers[:-1].astype(np.int64) * len(words) + words[offset:]
             numbers = pa.array(extended).dictionary_encode().indices.to_numpy()
-        borders = np.cumsum([0, *map(len, padded)])
-        return [_distinct(numbers[start : end - self.shingle_words + 1]) for start, end in zip(borders, borders[1:])]
+        bounds = pairwise(np.cumsum([0, *map(len, padded)]))
+        return [sorted_distinct(numbers[start : end - self.shingle_words + 1]) for start, end in bounds]
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -135,8 +136,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     but is kept only if no row of its component has an id. Repeated rows each get the same result. Other columns pass
     through, unless they have the name of a result. No rows give no rows.
     """
+    distinct_texts, components = _text_components(docs, method)
     rows = pack(docs, id=F.xxhash64("text"), doc_id="doc_id")
-    joined = lookup_join(rows, _text_components(docs, method), "id", how="left")
+    joined = counted_lookup_join(rows, components, "id", counts=distinct_texts, how="left")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
     return unpack(joined, n_shingles=F.coalesce("n_shingles", F.lit(0)), component_id=component_id, kept=kept)
@@ -144,13 +146,16 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with their own columns. Of rows equal in id and text, one stays."""
-    rows = pack(docs, id=F.xxhash64("text"), doc_id="doc_id")
-    joined = lookup_join(rows, _text_components(docs, method), "id", how="left", once_per="doc_id")
-    return unpack(joined.where(F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id"))))
+    _, components = _text_components(docs, method)
+    # Keyed by text and id together, the copies of a text do not meet in one task.
+    keepers = components.select(F.struct("id", F.col("component_id").alias("doc_id")).alias("key"), "n_shingles")
+    rows = pack(docs, key=F.struct(F.xxhash64("text").alias("id"), "doc_id")).dropDuplicates(["key"])
+    has_words = is_true(F.col("row:text").rlike(r"\S"))
+    return unpack(rows.join(keepers, "key", "left").where(F.col("n_shingles").isNotNull() | ~has_words))
 
 
-def _text_components(docs: DataFrame, method: MinHash) -> DataFrame:
-    """``n_shingles`` and ``component_id`` of each distinct text that has words, under its hash as ``id``."""
+def _text_components(docs: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame]:
+    """By the hash of a text (``id``): its ``count``, and ``n_shingles`` and ``component_id`` if it has words."""
 
     def sign(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([method.signatures(part) for part in in_slices(texts)])
@@ -158,17 +163,13 @@ def _text_components(docs: DataFrame, method: MinHash) -> DataFrame:
     signature = F.arrow_udf(sign, "n_shingles bigint, buckets array<bigint>, sketch array<bigint>")
     texts = docs.select("doc_id", F.xxhash64("text").alias("id"), F.col("text").cast("binary").alias("content"))
     signed = texts.select("doc_id", "id", signature("content").alias("signature"))
-    distinct = signed.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
-    items = materialize(distinct.select("id", "doc_id", "signature.*")).where(F.col("n_shingles") > 0)
+    of_copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("count"), F.any_value("signature").alias("signed")
+    distinct = materialize(signed.groupBy("id").agg(*of_copies).select("id", "doc_id", "count", "signed.*"))
+    items = distinct.where(F.col("n_shingles") > 0)
 
     def contents_of(ids: DataFrame) -> DataFrame:
         return narrowed_to(texts.drop("doc_id"), ids, "id").dropDuplicates(["id"])
 
-    groups = NearGroups(method.sketch_radius, method.exact_test, method.block_rows).find(items, contents_of)
-    return with_group_minimum(items, groups, "doc_id", "component_id").select("id", "n_shingles", "component_id")
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """``np.unique`` by sorting, which is several times faster on the short arrays of a document."""
-    values = np.sort(values)
-    return np.concatenate((values[:1], values[1:][values[1:] != values[:-1]]))
+    search = NearGroups(method.sketch_radius, method.exact_test, method.block_rows, sparse=True)
+    components = with_group_minimum(items, search.find(items, contents_of), "doc_id", "component_id")
+    return distinct, components.select("id", "n_shingles", "component_id")

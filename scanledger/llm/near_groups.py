@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import as_matrix, scrambled, smallest_connected
@@ -35,12 +35,14 @@ class NearGroups:
     """How to link items: sketches at most ``radius`` bits apart, and a pass of the ``test`` made from the contents.
 
     A block holds about ``block_rows`` items or ``block_bytes`` of contents, and a task compares two blocks at most.
+    If buckets are ``sparse``, mostly of one member, those are weeded out before any sketch is shuffled.
     """
 
     radius: int
     test: Callable[[list], LinkTest]
     block_rows: int = 512
     block_bytes: int = 4 * 1024**2
+    sparse: bool = False
 
     def find(self, items: DataFrame, contents_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Every ``id`` that is linked to another, with the smallest id of its group as ``component``.
@@ -50,12 +52,9 @@ class NearGroups:
         """
         suspects = materialize(self._screen_buckets(items))
         neighbourhoods = connected_components(suspects.select("id", "anchor")).toDF("id", "neighbourhood")
-        wanted = materialize(suspects.select("id").distinct().join(neighbourhoods, "id", "left"))
-        details = materialize(
-            wanted.join(contents_of(wanted.select("id")), "id")
-            .join(items.select("id", "sketch"), "id")
-            .withColumn("load", F.least(1 / self.block_rows + F.octet_length("content") / self.block_bytes, F.lit(1)))
-        )
+        wanted = materialize(suspects.select("id", "sketch").distinct().join(neighbourhoods, "id", "left"))
+        load = F.least(1 / self.block_rows + F.octet_length("content") / self.block_bytes, F.lit(1))
+        details = materialize(wanted.join(contents_of(wanted.select("id")), "id").withColumn("load", load))
 
         neighbours = details.where(F.col("neighbourhood").isNotNull())
         sizes = neighbours.groupBy("neighbourhood").agg(_blocks_for(F.sum("load")).alias("blocks"))
@@ -65,7 +64,7 @@ class NearGroups:
         split_up = neighbours.where(F.col("blocks") > 1).select("id", F.lit(True).alias("split_up"))
         unsettled = suspects.join(split_up, "id", "left").where(F.col("crowded") | F.col("split_up"))
         unsettled = materialize(
-            unsettled.join(details.select("id", "sketch", "load"), "id")
+            unsettled.join(details.select("id", "load"), "id")
             .join(groups, "id", "left")
             .select("bucket", "id", "sketch", "load", F.coalesce("component", "id").alias("label"))
         )
@@ -79,7 +78,10 @@ class NearGroups:
         members = with_block_count(items.select("id", "sketch", F.explode("buckets").alias("bucket")), self.block_rows)
         tile = F.col("bucket").bitwiseXOR(block_of("bucket", "blocks")).alias("tile")
         tiled = members.select(tile, "bucket", "id", "sketch", (F.col("blocks") > 1).alias("crowded"))
-        schema = "bucket bigint, id bigint, crowded boolean, anchor bigint"
+        if self.sparse:
+            counted = tiled.drop("sketch").withColumn("members", F.count("*").over(Window.partitionBy("tile")))
+            tiled = counted.where((F.col("members") > 1) | F.col("crowded")).join(items.select("id", "sketch"), "id")
+        schema = "bucket bigint, id bigint, sketch array<bigint>, crowded boolean, anchor bigint"
         return map_tiles(tiled, partial(_suspects, radius=self.radius), schema)
 
     def _screen_across_groups(self, members: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def _suspects(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     clusters, anchors = _sketch_clusters(batch, ids, radius), ids.copy()
     np.minimum.at(anchors, clusters, ids)
     is_suspect = (np.bincount(clusters)[clusters] > 1) | batch["crowded"].to_numpy(zero_copy_only=False)
-    return batch.select(["bucket", "id", "crowded"]).append_column("anchor", anchors[clusters]).filter(is_suspect)
+    members = batch.select(["bucket", "id", "sketch", "crowded"])
+    return members.append_column("anchor", anchors[clusters]).filter(is_suspect)
 
 
 def _mixed_clusters(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:

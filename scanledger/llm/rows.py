@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, as_column
-from scanledger.operators.joins import lookup_join
+from scanledger.operators.joins import counted_lookup_join, lookup_join
 from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys
 from scanledger.settings import SHUFFLE_PARTITIONS
 
@@ -42,6 +42,12 @@ def document_key() -> dict[str, Column]:
     return {"doc_rank": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK)), "text_hash": F.xxhash64("text")}
 
 
+def join_documents(rows: DataFrame, findings: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Add the ``findings``, one per ``DOCUMENT_KEY`` at most, to ``rows``; ``stored_keys`` has the key of each row."""
+    counts = stored_keys.groupBy(*DOCUMENT_KEY).count()
+    return counted_lookup_join(rows, findings, *DOCUMENT_KEY, counts=counts, how="left")
+
+
 def with_group_minimum(items: DataFrame, groups: DataFrame, value: str, name: str) -> DataFrame:
     """Add as ``name`` the least ``value`` of each item's ``component`` in ``groups``, or its own if it has none."""
     members = groups.join(items.select("id", value), "id")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from scanledger.llm.arrays import covered_runs, hashes_of
-from scanledger.llm.rows import DOCUMENT_KEY, document_key, pack, unpack
-from scanledger.operators.joins import lookup_join
+from scanledger.llm.arrays import covered_runs, hashes_of, sorted_distinct
+from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack
+from scanledger.operators.joins import counted_lookup_join
 from scanledger.storage.workspace import materialize
 
 # A sentence ends at a line feed, a full-width stop, or a stop and closing marks before a space. It owns what is blank
@@ -73,7 +73,7 @@ class SentenceSpans:
         words = np.fromiter(map(len, sentences), np.int64)
         forward, backward = self._shortest_runs(words), len(words) - self._shortest_runs(words[::-1])[::-1]
         firsts, ends = np.concatenate((forward, backward), axis=1)
-        spans = np.divmod(np.unique(firsts * len(borders) + ends), len(borders))
+        spans = np.divmod(sorted_distinct(firsts * len(borders) + ends), len(borders))
         return borders, list(map(" ".join, sentences)), *spans
 
     def _shortest_runs(self, words: np.ndarray) -> np.ndarray:
@@ -105,9 +105,9 @@ def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans
 
     rows, text = pack(docs, **document_key()), F.make_valid_utf8("row:text")
     hashed = rows.select(*DOCUMENT_KEY, F.arrow_udf(hash_spans, from_arrow_type(_SPANS))(text).alias("spans"))
-    repeats = _repeated_spans(materialize(hashed.select(*DOCUMENT_KEY, "spans.*")))
+    hashed = materialize(hashed.select(*DOCUMENT_KEY, "spans.*"))
 
-    marked = lookup_join(rows, repeats, *DOCUMENT_KEY, how="left")
+    marked = join_documents(rows, _repeated_spans(hashed), hashed)
     affected_text = F.when(F.col("repeats").isNotNull(), text)
     return unpack(
         marked.withColumn("cut", F.arrow_udf(cut_spans, from_arrow_type(_CUT))(affected_text, "repeats")),
@@ -120,11 +120,11 @@ def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans
 def _repeated_spans(hashed: DataFrame) -> DataFrame:
     """For each document that has any, the numbers of its spans that are not the first of their kind (``repeats``)."""
     spans = hashed.select(*DOCUMENT_KEY, F.posexplode("hashes").alias("number", "hash"))
-    ranks = spans.groupBy("hash").agg(F.min("doc_rank").alias("first_rank"), F.max("doc_rank").alias("last_rank"))
-    shared = materialize(ranks.where(F.col("first_rank") < F.col("last_rank")).drop("last_rank"))
-    later = lookup_join(spans, shared.hint("shuffle_hash"), "hash").where(F.col("doc_rank") > F.col("first_rank"))
+    firsts = spans.groupBy("hash").agg(F.min("doc_rank").alias("first_rank"), F.count("*").alias("count"))
+    shared = materialize(firsts.where(F.col("count") > 1))
+    later = counted_lookup_join(spans, shared, "hash", counts=shared).where(F.col("doc_rank") > F.col("first_rank"))
     repeats = later.select(*DOCUMENT_KEY, "number").union(hashed.select(*DOCUMENT_KEY, F.explode("repeated_within")))
-    return materialize(repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("repeats")))
+    return repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("repeats"))
 
 
 def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:

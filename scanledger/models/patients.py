@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import age_in_years, day_of
 from scanledger.functions.modality import GROUPS
-from scanledger.models.fitting import fit_clusters
+from scanledger.models.fitting import fit_clusters, fit_to_convergence
 from scanledger.operators.pairs import with_modality_group
 from scanledger.operators.skew import per_key
 from scanledger.parameters import TRAINING_CUTOFF
@@ -47,7 +47,7 @@ def patient_return_prediction(
     prior = spark.range(2, numPartitions=1).select(F.lit([0.0] * len(inputs)), "id")
     examples = snapshots.where(F.col("asked_on") == earlier_cutoff).select("inputs", F.col("seen_again").cast("int"))
     training = examples.union(prior).select(array_to_vector("inputs").alias("features"), "seen_again")
-    model = LogisticRegression(labelCol="seen_again", regParam=0.01, maxIter=25, tol=1e-5).fit(training)
+    model = fit_to_convergence(LogisticRegression(labelCol="seen_again", regParam=0.01, tol=1e-5), training)
 
     current = snapshots.where(F.col("asked_on") == cutoff).withColumn("features", array_to_vector("inputs"))
     score = vector_to_array("probability")[1].alias("score")
@@ -100,5 +100,5 @@ def patient_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed
     points = usage.groupBy(*counts).agg(F.count("*").alias("weight"), F.min("patient_id").alias("tiebreak"))
     # Spark's default start ignores weights, and tends to spend a whole cluster on the placeholder patient.
     starts = ("k-means||", "random", "random")
-    clusters = fit_clusters(materialize(points).withColumn("features", point), segments, seed, starts, passes=100)
+    clusters = fit_clusters(materialize(points).withColumn("features", point), segments, seed, starts)
     return clusters.assign(usage.withColumn("features", point), "segment").drop("features")

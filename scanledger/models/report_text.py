@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import words
 from scanledger.functions.dates import wall_clock_literal
 from scanledger.functions.modality import GROUPS, modality_group, modality_letters
+from scanledger.models.fitting import fit_to_convergence
 from scanledger.parameters import TRAINING_CUTOFF
 from scanledger.sources import read_reports, read_studies
 from scanledger.storage.files import Folder
@@ -32,7 +33,7 @@ def train_critical_model(reports: DataFrame) -> LogisticRegressionModel:
     # The solver reads its input twice before it starts to iterate.
     points = _with_features(examples, F.col("text"), word_pairs=True).select("features", "label", "weight").persist()
     try:
-        return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15, tol=1e-4).fit(points)
+        return fit_to_convergence(LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4), points)
     finally:
         points.unpersist()
 
@@ -91,15 +92,15 @@ def modality_from_report(spark: SparkSession, data_dir: str, cutoff: date = TRAI
     examples = _weighted_examples(studies.where(is_training), "study_id", "report_xml", label, classes=len(GROUPS))
     model = NaiveBayes(weightCol="weight", smoothing=0.01).fit(_with_features(examples, without_tags("text")))
 
-    unseen = studies.where(~is_training).select("study_id", "known_modality", "report_xml").distinct()
+    unseen = studies.where(~is_training).select("study_id", "known_modality", "report_xml")
     predicted = model.transform(_with_features(unseen, without_tags("report_xml")))
     modality = groups[F.col("prediction").cast("int")].alias("predicted_modality")
-    return predicted.select("study_id", "known_modality", modality)
+    return predicted.select("study_id", "known_modality", modality).distinct()
 
 
 def _scores_by_id(reports: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    unique = reports.select("report_id", "critical_finding_flag", "report_text").distinct()
-    return score_reports(unique, model).drop("report_text")
+    """Copies are dropped after scoring, so that no text is shuffled."""
+    return score_reports(reports, model).select("report_id", "critical_finding_flag", "score").distinct()
 
 
 def _weighted_examples(rows: DataFrame, key: str, text: str, label: Column, classes: int) -> DataFrame:

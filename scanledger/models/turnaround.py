@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of, wall_clock_literal
-from scanledger.functions.modality import OTHER, modality_group, modality_letters
+from scanledger.functions.modality import OTHER, OTHER_EXAMS, SPELLINGS, exam_of
 from scanledger.models.fitting import fit_additive_effects, with_fitted_value
 from scanledger.operators.pairs import unique_orders, unique_turnarounds, with_first_report, with_turnaround
 from scanledger.parameters import TRAINING_CUTOFF
@@ -72,10 +72,9 @@ def predict_new_orders(spark: SparkSession, data_dir: str, model_dir: str) -> Da
 
 
 def _order_properties() -> dict[str, Column]:
-    # The exams outside the four main groups differ widely, so each keeps its own spelling.
-    exam = F.coalesce(F.nullif(modality_group(modality_letters()), F.lit(OTHER)), modality_letters(), F.lit(""))
+    # The known exams outside the four main groups differ widely. Free text shares one effect, which bounds the model.
     return {
-        "exam": exam,
+        "exam": F.when(exam_of().isin(*SPELLINGS, *OTHER_EXAMS), exam_of()).otherwise(OTHER),
         "location": F.col("location_id"),
         "physician": F.col("attending_physician_id"),
         "weekday": F.weekday(day_of("order_datetime")),

@@ -5,64 +5,49 @@ Both work in passes of joins and aggregations, and write their state to the shar
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.operators.joins import lookup_join
 from scanledger.operators.linking import follow_pointers
+from scanledger.operators.skew import HotKeys, find_hot_keys
+from scanledger.settings import HOT_KEY_ROWS
 from scanledger.storage.workspace import materialize
 
+# The steps of PageRank that are chained between two writes.
+_STEPS_PER_PASS = 6
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = 1_000_000
-) -> DataFrame:
-    """The weighted PageRank (``rank``, summing to 1) of every ``node``.
 
-    A node without outgoing edges passes its rank to all nodes evenly. That adds the same amount everywhere, just
-    as the random jump does, so both are taken as 1 per node and the result is scaled afterwards.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The weighted PageRank (``rank``, summing to 1) of every ``node``.
 
-    This is block Jacobi iteration. Nodes are hashed into blocks of a size that fits a task. In each pass a join
-    sums what flows into a node from other blocks, and each task then settles the flow within its own block.
+    Each step joins the ranks to the edges and sums what arrives at each node. What is damped away, or reaches a node
+    without outgoing edges, is dealt out evenly. The iteration ends when a pass changes the ranks by less than
+    ``tolerance`` in all. The edges of a hot source are cut into parts, each of which is sent the source's rank.
     """
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    block_of = {end: F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "source", "target")}
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(lookup_join(edges, outgoing, "source").select("source", "target", share))
-    inside = shares.where(block_of["source"] == block_of["target"]).withColumn("block", block_of["target"])
-    across = shares.where(block_of["source"] != block_of["target"])
-
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    jumps = inflows = nodes.withColumn("inflow", F.lit(1.0))
-    steps, previous_total = math.ceil(math.log(tolerance, damping)), 0.0
+    parts = F.ceil(F.count("*") / max(HOT_KEY_ROWS.of(edges.sparkSession), 1)).alias("parts")
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"), parts)
+    share, part = damping * F.col("weight") / F.col("outgoing"), F.pmod(F.xxhash64("target"), "parts") + 1
+    shares = lookup_join(edges, senders, "source").select("source", part, "target", share)
+    shares = materialize(shares.toDF("node", "part", "target", "share"))
+
+    rank = F.col("rank")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    ranks = nodes.join(senders, "source", "left").select("source", "parts", F.lit(0.0), F.lit(1.0))
     while True:
-        scores = materialize(_settle_blocks(inflows.withColumn("block", block_of["node"]), inside, steps))
-        total = scores.agg(F.sum("score")).first()[0]
-        # Scores only ever grow, so the growth of their sum is the total change.
-        if blocks == 1 or total - previous_total <= tolerance * total:
-            return scores.select("node", (F.col("score") / total).alias("rank"))
-        flows = across.join(scores.toDF("source", "score"), "source").select("target", F.col("score") * F.col("share"))
-        inflows, previous_total = jumps.union(flows).groupBy("node").agg(F.sum("inflow").alias("inflow")), total
-
-
-def _settle_blocks(inflows: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
-    """The ``score`` of each node once its ``inflow`` has spread along the ``shares`` within its ``block``."""
-
-    def settle(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        ids, inflow, share = nodes["node"].to_numpy(), nodes["inflow"].to_numpy(), links["share"].to_numpy()
-        source, target = (ids.searchsorted(links[end].to_numpy()) for end in ("source", "target"))
-        score = inflow
-        for _ in range(steps):
-            score = inflow + np.bincount(target, score[source] * share, len(ids))
-        return pa.table({"node": nodes["node"], "score": score})
-
-    return inflows.groupBy("block").cogroup(shares.groupBy("block")).applyInArrow(settle, "node bigint, score double")
+        ranks = materialize(ranks.toDF("node", "parts", "previous", "rank"))
+        dealt_out = F.when(F.col("parts") > 0, (1 - damping) * rank).otherwise(rank)
+        total, jump, change = ranks.agg(F.sum(rank), F.avg(dealt_out), F.sum(F.abs(rank - F.col("previous")))).first()
+        if total is None or change <= tolerance * total:
+            return ranks.select("node", (rank / F.lit(total)).alias("rank"))
+        jumps = ranks.withColumns({"previous": rank, "rank": F.lit(jump)})
+        for _ in range(_STEPS_PER_PASS):
+            sent = ranks.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+            flows = shares.join(sent, ["node", "part"]).select("target", rank * F.col("share")).toDF("node", "rank")
+            arrivals = jumps.unionByName(flows, allowMissingColumns=True).groupBy("node")
+            ranks = arrivals.agg(*[F.sum(column).alias(column) for column in ("parts", "previous", "rank")])
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -75,24 +60,28 @@ def communities(edges: DataFrame) -> DataFrame:
     both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
     graph = materialize(_summed(both_ways))
     members = graph.select(F.col("source").alias("node"), F.col("source").alias("group")).distinct()
-    while not (partners := materialize(_best_partners(graph))).isEmpty():
-        new_ids = follow_pointers(partners).toDF("id", "new_id")
-        members = _renamed(members, "group", new_ids)
-        graph = materialize(_summed(_renamed(_renamed(graph, "source", new_ids), "target", new_ids)))
+    while True:
+        # The graph is symmetric, so the same nodes are hot at both ends.
+        hot = find_hot_keys(graph, ["source"])
+        if (partners := materialize(_best_partners(graph, hot))).isEmpty():
+            break
+        new_ids = follow_pointers(partners)
+        members = materialize(_renamed(members, "group", new_ids))
+        from_groups = _renamed(graph, "source", new_ids, hot)
+        graph = materialize(_summed(_renamed(from_groups, "target", new_ids, replace(hot, columns=["target"]))))
 
-    members = materialize(members)
     names = members.groupBy("group").agg(F.min("node").alias("community"))
     return lookup_join(members, names, "group").select("node", "community")
 
 
-def _best_partners(graph: DataFrame) -> DataFrame:
+def _best_partners(graph: DataFrame, hot: HotKeys) -> DataFrame:
     """For each node (``id``) of a symmetric graph, the ``target`` with which a merge gains most, if any gains."""
     degrees = materialize(graph.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
     expected = F.col("degree") * F.col("target_degree") / degrees.agg(F.sum("degree")).scalar()
+    with_degree = lookup_join(graph.where(F.col("source") != F.col("target")), degrees, "source", hot=hot)
+    target_degrees = degrees.toDF("target", "target_degree")
     return (
-        graph.where(F.col("source") != F.col("target"))
-        .join(degrees, "source")
-        .join(degrees.toDF("target", "target_degree"), "target")
+        lookup_join(with_degree, target_degrees, "target", hot=replace(hot, columns=["target"]))
         .withColumn("gain", F.col("weight") - expected)
         .where(F.col("gain") > 0)
         .groupBy(F.col("source").alias("id"))
@@ -104,6 +93,6 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _renamed(rows: DataFrame, column: str, new_ids: DataFrame) -> DataFrame:
-    matched = rows.join(new_ids, F.col(column) == F.col("id"), "left")
+def _renamed(rows: DataFrame, column: str, new_ids: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    matched = lookup_join(rows, new_ids.toDF(column, "new_id"), column, how="left", hot=hot)
     return matched.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)

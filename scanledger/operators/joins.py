@@ -11,12 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from scanledger.operators.skew import HotKeys, find_hot_keys
 from scanledger.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 # What a value takes up in a broadcast hash table, apart from the characters of a text.
 _BYTES_PER_VALUE = 16
+# The most ids that are written into the filter of a scan.
+_MOST_LISTED_IDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,19 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return extent.in_range(rows).join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
 
 
+def picked_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed_to``, for the few numeric ids of a micro-batch; other kinds of key leave ``rows`` as they are.
+
+    The ids are listed in the scan's filter, so Parquet skips every row group and page whose range holds none of them.
+    """
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        return rows
+    ids = wanted.select(key).dropna().distinct().take(_MOST_LISTED_IDS + 1)
+    if len(ids) > _MOST_LISTED_IDS:
+        return narrowed_to(rows, wanted, key)
+    return rows.where(f"`{key}` IN ({', '.join(f'{row[0]}L' for row in ids)})" if ids else "false")
+
+
 def inner_join(left: DataFrame, right: DataFrame, key: str, left_extent: Extent | None = None) -> DataFrame:
     """An inner join in which either side may repeat an id any number of times.
 

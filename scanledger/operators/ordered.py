@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import ColumnOrName
-from scanledger.operators.skew import find_hot_keys
-from scanledger.operators.slices import FIRST_SLICE, SLICE, find_slices
+from scanledger.functions.columns import ColumnOrName, as_column
+from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys
+from scanledger.operators.slices import FIRST_SLICE, SLICE, Slices, find_slices
 from scanledger.storage.workspace import materialize
 
 
@@ -36,6 +37,12 @@ class LastBefore:
     def combine(self, own_slice: Column, other_slices: Column) -> Column:
         return F.coalesce(own_slice, other_slices)
 
+    def over_counted_rows(self) -> Self:
+        return self
+
+    def from_other_copies(self) -> Column:
+        return F.when(F.col(COPY) > 0, F.col(self.value))
+
 
 class FirstAfter(LastBefore):
     """The nearest non-null value of the column named ``value`` among the later rows."""
@@ -46,6 +53,9 @@ class FirstAfter(LastBefore):
     def summary(self, order: Sequence[str]) -> Column:
         return F.min_by(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
 
+    def from_other_copies(self) -> Column:
+        return F.when(F.col(COPY) < F.col(COPIES) - 1, F.col(self.value))
+
 
 @dataclass(frozen=True)
 class SumBefore:
@@ -63,6 +73,12 @@ class SumBefore:
     def combine(self, own_slice: Column, other_slices: Column) -> Column:
         return own_slice + F.coalesce(other_slices, F.lit(0))
 
+    def over_counted_rows(self) -> Self:
+        return replace(self, value=as_column(self.value) * F.col(COPIES))
+
+    def from_other_copies(self) -> Column:
+        return F.coalesce(as_column(self.value) * F.col(COPY), F.lit(0))
+
 
 Running = LastBefore | SumBefore
 
@@ -87,21 +103,17 @@ def in_order(
     if hot and keys_from is not None:
         rows = materialize(rows)
     slices = find_slices(rows, hot, order)
-    if slices is None:
-        return _in_windows(rows.repartition(*by).distinct() if drop_copies else rows, by, order, columns)
-    if slices.have_ties and not drop_copies:
-        # Numbering the copies lets borders fall between them. Writing the numbers keeps them the same in every scan.
-        numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        return in_order(numbered, by, [*order, "_copy"], columns).drop("_copy")
+    if slices is None or not slices.floods or drop_copies:
+        return _in_slices(rows, by, order, columns, slices, drop_copies)
 
-    sliced = slices.assign(rows)
-    if drop_copies:
-        # A flood of copies has to be thinned out before it is shuffled, which takes a shuffle of its own.
-        sliced = sliced.distinct() if slices.have_ties else sliced.repartition(*by, SLICE).distinct()
-    within = _in_windows(sliced, [*by, SLICE], order, columns)
-    carried = _from_other_slices(slices.assign(rows.where(hot.matches)), order, columns, drop_copies)
-    combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
-    return within.join(F.broadcast(carried), SLICE, "left").select(*rows.columns, *combined)
+    # Identical rows of a flood go through the window as one counted row. Borders can fall between the others.
+    flooded = slices.floods.matches
+    counted = collapse_copies(rows, flooded).withColumn("_tiebreak", F.when(flooded, F.xxhash64(*rows.columns)))
+    finer_order = [*order, "_tiebreak"]
+    weighted = {name: running.over_counted_rows() for name, running in columns.items()}
+    windowed = _in_slices(counted, by, finer_order, weighted, find_slices(counted, hot, finer_order), drop_copies)
+    per_copy = [running.combine(running.from_other_copies(), F.col(name)) for name, running in columns.items()]
+    return expand_copies(windowed).select(*rows.columns, *per_copy).toDF(*rows.columns, *columns)
 
 
 def with_previous(
@@ -121,6 +133,26 @@ def _in_windows(rows: DataFrame, by: Sequence[str], order: Sequence[str], column
     return rows.withColumns({name: running.over(window) for name, running in columns.items()})
 
 
+def _in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    slices: Slices | None,
+    drop_copies: bool,
+) -> DataFrame:
+    if slices is None:
+        return _in_windows(rows.repartition(*by).distinct() if drop_copies else rows, by, order, columns)
+    sliced = slices.assign(rows)
+    if drop_copies:
+        # A flood of copies has to be thinned out before it is shuffled, which takes a shuffle of its own.
+        sliced = sliced.distinct() if slices.floods else sliced.repartition(*by, SLICE).distinct()
+    within = _in_windows(sliced, [*by, SLICE], order, columns)
+    carried = _from_other_slices(slices.assign(rows.where(slices.hot.matches)), order, columns, drop_copies)
+    combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
+    return within.join(F.broadcast(carried), SLICE, "left").select(*rows.columns, *combined)
+
+
 def _from_other_slices(
     sliced: DataFrame, order: Sequence[str], columns: Mapping[str, Running], drop_copies: bool
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ FIRST_SLICE = "_first_slice"
 
 # Slices are hashed to partitions, and it takes several per partition to even out.
 _SLICES_PER_PARTITION = 16
+# A position that is drawn this often holds about half a partition's share of the hot rows.
+_DRAWS_OF_A_FLOOD = _SLICES_PER_PARTITION // 2
 # Bounds what is collected and broadcast: the borders, and later one row per slice.
 _MAX_BORDERS = 2**16
 
@@ -31,14 +33,15 @@ _MAX_BORDERS = 2**16
 class Slices:
     """The sorted ``borders`` of each ``hot`` key along the ``order`` columns.
 
-    ``have_ties`` says that a position was drawn twice: a sign of so many tied rows that no border can divide them.
+    ``floods`` are the positions, by key and order, at which more rows tie than a task should take. No border can
+    divide those.
     """
 
     hot: HotKeys
     order: Sequence[str]
     borders: DataFrame
     most_borders: int
-    have_ties: bool
+    floods: HotKeys
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises along the order, and the key's ``FIRST_SLICE``. Both are -1 for ordinary keys."""
@@ -60,17 +63,26 @@ def find_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Slices |
     if not hot:
         return None
     wanted = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession), _MAX_BORDERS // 2)
-    drawn = rows.where(hot.matches).sample(min(1.0, wanted / hot.total_rows), seed=1).limit(_MAX_BORDERS)
-    positions = F.collect_set(F.struct(*order))
-    per_key = drawn.groupBy(F.struct(*hot.columns).alias("_key")).agg(
-        F.sort_array(positions).alias("_borders"), F.size(positions).alias("_distinct"), F.count("*").alias("_drawn")
+    fraction = min(1.0, wanted / hot.total_rows)
+    drawn = rows.where(hot.matches).sample(fraction, seed=1).limit(_MAX_BORDERS)
+    position_hash = F.xxhash64(*hot.columns, *order).alias("hash")
+    draws = drawn.groupBy(F.struct(*hot.columns).alias("_key"), F.struct(*order).alias("position"), position_hash)
+    per_key = (
+        draws.count()
+        .groupBy("_key")
+        .agg(
+            F.sort_array(F.collect_list("position")).alias("_borders"),
+            F.count("*").alias("_distinct"),
+            F.collect_list(F.when(F.col("count") >= _DRAWS_OF_A_FLOOD, F.struct("hash", "count"))).alias("_floods"),
+        )
     )
     collected = per_key.toArrow()
-    distinct, drawn_rows = collected["_distinct"].to_pylist(), collected["_drawn"].to_pylist()
+    distinct = collected["_distinct"].to_pylist()
     if not distinct:
         return None
     first_slices = pa.array([0, *accumulate(borders + 1 for borders in distinct[:-1])], pa.int32())
     # Without the schema, Spark would take wall-clock times for times in the session's zone.
     schema = StructType([*per_key.schema, StructField(FIRST_SLICE, IntegerType())])
     fixed = rows.sparkSession.createDataFrame(collected.append_column(FIRST_SLICE, first_slices), schema)
-    return Slices(hot, order, fixed, most_borders=max(distinct), have_ties=distinct != drawn_rows)
+    floods = {flood["hash"]: flood["count"] / fraction for flood in chain(*collected["_floods"].to_pylist())}
+    return Slices(hot, order, fixed, max(distinct), HotKeys([*hot.columns, *order], floods))

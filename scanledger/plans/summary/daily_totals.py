@@ -15,7 +15,7 @@ from scanledger.storage.tables import KeyedTable
 def totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored sums per report day, modality group and location. Merging never rewrites untouched days."""
     key = ["report_date", "modality", "location_id"]
-    return KeyedTable(spark, f"{output_dir}/daily_totals", key, compact_after=None)
+    return KeyedTable(spark, f"{output_dir}/daily_totals", key, fan_in=None)
 
 
 def merge_reports(table: KeyedTable, reports: DataFrame, orders: DataFrame, batch: int) -> None:

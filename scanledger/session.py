@@ -5,10 +5,13 @@ No result depends on them: every function takes the caller's session and leaves
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from scanledger.storage.workspace import WORK_FOLDER_SETTING, is_single_machine
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -25,4 +28,12 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_local_work_folder((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_local_work_folder(spark: SparkSession) -> SparkSession:
+    """Give a single-machine session that names no work folder a temporary one. Any other is left as it is."""
+    has_folder = spark.conf.get(WORK_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if is_single_machine(spark) and not has_folder:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanledger-"))
+    return spark

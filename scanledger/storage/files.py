@@ -24,9 +24,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._files.globStatus(self._new_path(self._path, pattern)))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in text order that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

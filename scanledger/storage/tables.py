@@ -3,27 +3,34 @@
 Overwriting a Parquet folder in place leaves it empty or half written when the job stops. So every write goes to
 a new folder, ``<table>/data/write_id=<id>``, and becomes visible only through a small commit file,
 ``<table>/commits/<version>.json``, that lists the folders now making up the table and the batches applied so
-far. Readers follow the newest commit. Nothing is ever deleted here, and a table has one writer at a time.
+far. Readers follow the newest commit, so older ones may expire. Nothing is ever deleted here, and a table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scanledger.operators.joins import picked_by_id
 from scanledger.storage.files import Folder
 
 Batch = int | str
 
 DELETED = "is_deleted"
 _WRITE_ID = "write_id"
+_KEY_PARTITION = "key_partition"
+_KEY_BUCKETS = 16
+# The tier of a write that starts a table afresh. It holds the bulk of the rows and is never folded.
+_BULK_TIER = 9
 
 
 class MicroBatch(int):
@@ -58,11 +65,16 @@ class Table:
         self.key: list[str] = []
         self._declared_schema = schema
         self._commits = Folder(spark, f"{path}/commits")
+        self._seen_version = 0
 
     def last_commit(self) -> Commit:
-        """The state that readers see now."""
-        version = self._commits.count("[0-9]*.json")
-        return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
+        """The state that readers see now. The commits are listed only if another writer has been at work."""
+        name = _commit_name(self._seen_version)
+        if not self._commits.has(name) or self._commits.has(_commit_name(self._seen_version + 1)):
+            name = self._commits.last_name("[0-9]*.json")
+        commit = Commit(**json.loads(self._commits.read_text(name))) if name else Commit()
+        self._seen_version = commit.version
+        return commit
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -86,11 +98,11 @@ class Table:
         """Add ``rows`` to the table."""
         base = self.last_commit()
         if batch not in base.batches:
-            self.commit(self._write(base, rows, base.folders, batch))
+            self.commit(self._write(base, rows, base.folders, batch, 0 if base.version else _BULK_TIER))
 
     def stage(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Write a replacement for the whole table that stays invisible until it is passed to ``commit``."""
-        return self._write(self.last_commit(), rows, [], batch)
+        return self._write(self.last_commit(), rows, [], batch, _BULK_TIER)
 
     def commit(self, commit: Commit) -> None:
         """Publish a staged write, unless the table has changed since it was staged."""
@@ -98,6 +110,21 @@ class Table:
             self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again") from error
+        self._seen_version = commit.version
+
+    def fold(self, fan_in: int = 16) -> None:
+        """Wherever ``fan_in`` folders of one tier have piled up in a partition, fold them into one of the next tier.
+
+        Both the folders of a partition and the times that a row is rewritten grow with the logarithm of the writes.
+        """
+        for tier in range(_BULK_TIER):
+            base = self.last_commit()
+            piles = Counter(_partition_of(folder) for folder in base.folders if _tier_of(folder) == tier)
+            due = {path for path in base.folders if _tier_of(path) <= tier and piles[_partition_of(path)] >= fan_in}
+            if not due:
+                return
+            kept = [folder for folder in base.folders if folder not in due]
+            self.commit(self._write(base, self._merged(self._scan(base, sorted(due))), kept, None, tier + 1))
 
     def unused_folders(self) -> list[str]:
         """Data folders that were superseded or never committed, for the storage's retention policy."""
@@ -105,10 +132,10 @@ class Table:
         written = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in live]
 
-    def _write(self, base: Commit, rows: DataFrame, kept: Sequence[str], batch: Batch | None) -> Commit:
+    def _write(self, base: Commit, rows: DataFrame, kept: Sequence[str], batch: Batch | None, tier: int) -> Commit:
         """Write ``rows`` and return the commit that would put them beside the ``kept`` folders."""
         # The version leads the name, so the text order of committed folders is the order of their writes.
-        written = self._write_folder(rows, f"{_WRITE_ID}={base.version + 1:010d}-{uuid.uuid4().hex[:12]}")
+        written = self._write_folder(rows, f"{_WRITE_ID}={base.version + 1:010d}-{tier}-{uuid.uuid4().hex[:12]}")
         remembered = [] if isinstance(batch, MicroBatch) else base.batches
         batches = remembered if batch is None else [*remembered, batch]
         return Commit(base.version + 1, rows.schema.json(), [*kept, *written], batches, self.key)
@@ -117,6 +144,13 @@ class Table:
         rows.write.parquet(f"{self.path}/data/{folder}")
         return [folder]
 
+    def _write_partitions(self, rows: DataFrame, folder: str, column: str) -> list[str]:
+        rows.write.partitionBy(column).parquet(f"{self.path}/data/{folder}")
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names()]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_WRITE_ID).hint("rebalance")
+
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         if commit.schema:
             schema = StructType.fromJson(json.loads(commit.schema))
@@ -137,67 +171,67 @@ class PartitionedTable(Table):
     Each partition can be read and replaced like a table of its own, while one write changes several at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: str | None = None) -> None:
+        super().__init__(spark, path, schema)
         self.column = column
 
+    def partitions(self) -> list[str]:
+        """The values that have rows, as sorted texts."""
+        return sorted({_partition_of(folder) for folder in self.last_commit().folders})
+
     def read_partitions(self, *values: date | str) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
         commit = self.last_commit()
-        endings = self._endings(values)
-        return self._scan(commit, [folder for folder in commit.folders if folder.endswith(endings)]).drop(_WRITE_ID)
+        return self._scan(commit, _folders_of(commit, values)).drop(_WRITE_ID)
 
-    def replace_partitions(self, rows: DataFrame, *values: date | str) -> None:
+    def replace_partitions(self, rows: DataFrame, *values: date | str, batch: Batch | None = None) -> None:
         """In one step, empty the partitions of ``values`` and add ``rows`` to the partitions they belong in."""
         base = self.last_commit()
-        endings = self._endings(values)
-        self.commit(self._write(base, rows, [folder for folder in base.folders if not folder.endswith(endings)], None))
+        if batch not in base.batches:
+            self.commit(self._write(base, rows, sorted({*base.folders} - {*_folders_of(base, values)}), batch, 0))
 
     def _write_folder(self, rows: DataFrame, folder: str) -> list[str]:
-        rows.write.partitionBy(self.column).parquet(f"{self.path}/data/{folder}")
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names()]
-
-    def _endings(self, values: Sequence[date | str]) -> tuple[str, ...]:
-        return tuple(f"/{self.column}={value}" for value in values)
+        return self._write_partitions(rows, folder, self.column)
 
 
 class KeyedTable(Table):
     """A table with one row per ``key`` (never null), changed by upserts.
 
-    An upsert writes only the changed rows, and readers take each key from its newest folder. When more than
-    ``compact_after`` folders have piled up they are folded into one; ``None`` leaves that to ``compact``.
+    An upsert writes only the changed rows, and readers take each key from its newest folder. Rows are partitioned by
+    the first key column, a time by its month and an id by its hash, and sorted by key, so that a lookup skips most
+    folders and Parquet pages. Upserts ``fold`` by ``fan_in`` folders; with ``None`` they never rewrite a row.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: str | None = None,
-        compact_after: int | None = 16,
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, fan_in: int | None = 16
     ) -> None:
         super().__init__(spark, path, schema and f"{schema}, {DELETED} boolean")
         self.key = list(key)
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in all of its columns.
-
-        These must be columns that never change for a key. They narrow the scan before versions are compared.
-        """
-        commit = self.last_commit()
-        later_folders = commit.folders[1:]
+        """The current rows, or only those that agree with a row of ``matching``, which has leading key columns."""
         if matching is not None:
-            stored = self._scan(commit, commit.folders)
-            rows = stored.join(matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
-            rows = self._newest(rows) if later_folders else rows
+            rows = self._merged(self.versions(matching))
         else:
-            # The oldest folder holds the bulk of the rows. It only has to be checked against the keys changed since.
-            rows, changed = self._scan(commit, commit.folders[:1]), self._scan(commit, later_folders)
+            # The oldest write holds the bulk of the rows. It only has to be checked against the keys changed since.
+            commit = self.last_commit()
+            oldest_write = min(commit.folders, default="").partition("/")[0]
+            later_folders = [folder for folder in commit.folders if not folder.startswith(oldest_write)]
+            rows = self._scan(commit, sorted({*commit.folders} - {*later_folders})).drop(_WRITE_ID)
             if later_folders:
-                unchanged = rows.join(changed, self.key, "left_anti")
-                rows = (self._newest(changed) if len(later_folders) > 1 else changed).unionByName(unchanged)
-        return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE_ID)
+                changed = self._scan(commit, later_folders)
+                rows = self._merged(changed).unionByName(rows.join(changed, self.key, "left_anti"))
+        return rows.where(~F.col(DELETED)).drop(DELETED)
+
+    def versions(self, matching: DataFrame) -> DataFrame:
+        """What ``read`` chooses from: the ``matching`` rows as they were written, replaced and deleted ones too."""
+        commit = self.last_commit()
+        touched = matching.select(self._partition(matching)).distinct().collect() if commit.folders else []
+        stored = self._scan(commit, _folders_of(commit, [row[0] for row in touched]))
+        if touched:
+            stored = picked_by_id(stored, matching, self.key[0])
+        return stored.join(matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace ``rows`` (one per key). A row whose ``DELETED`` column is true removes its key."""
@@ -206,25 +240,35 @@ class KeyedTable(Table):
         elif not self.exists():
             rows = rows.where(~F.col(DELETED))
         self.append(rows, batch)
-        if self._compact_after is not None and len(self.last_commit().folders) > self._compact_after:
-            self.compact()
+        if self._fan_in is not None:
+            self.fold(self._fan_in)
 
     def add(self, totals: DataFrame, batch: Batch) -> None:
         """Upsert ``totals`` (one row per key) after adding the stored value to every column outside the key."""
         if self.exists():
             sums = [column for column in totals.columns if column not in self.key]
-            stored = self.read().select(*self.key, F.struct(*sums).alias("stored"))
+            stored = self.read(totals.select(self.key[0])).select(*self.key, F.struct(*sums).alias("stored"))
             added = {column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0)) for column in sums}
             totals = totals.join(stored, self.key, "left").withColumns(added).select(*totals.columns)
         self.upsert(totals, batch)
 
     def compact(self) -> None:
-        """Fold all upserts into one folder, leaving out replaced and deleted rows."""
+        """Rewrite the whole table without its replaced and deleted rows. No job does this on its own."""
         self.replace(self.read().withColumn(DELETED, F.lit(False)))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*versions.columns), _WRITE_ID).alias("newest")
-        return versions.groupBy(*self.key).agg(newest).select("newest.*")
+    def _partition(self, rows: DataFrame) -> Column:
+        leading = F.col(self.key[0])
+        if dict(rows.dtypes)[self.key[0]] in ("date", "timestamp_ntz"):
+            return F.year(leading) * 100 + F.month(leading)
+        return F.pmod(F.xxhash64(leading.cast("string")), F.lit(_KEY_BUCKETS))
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> list[str]:
+        placed = rows.withColumn(_KEY_PARTITION, self._partition(rows)).hint("rebalance", _KEY_PARTITION)
+        return self._write_partitions(placed.sortWithinPartitions(_KEY_PARTITION, *self.key), folder, _KEY_PARTITION)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.drop(_WRITE_ID).columns), _WRITE_ID).alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select("newest.*")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -243,3 +287,16 @@ def read_stored_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _tier_of(folder: str) -> int:
+    return int(folder.split("-")[1])
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _folders_of(commit: Commit, partitions: Sequence[object]) -> list[str]:
+    names = {str(value) for value in partitions}
+    return [folder for folder in commit.folders if _partition_of(folder) in names]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,14 +15,16 @@ WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def work_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may fall back on a temporary one."""
+    """The session's shared folder. Only a single-machine session may do without, and then uses its warehouse."""
     folder = spark.conf.get(WORK_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not folder and not is_single_machine(spark):
         raise RuntimeError(f"set {WORK_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

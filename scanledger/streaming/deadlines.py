@@ -40,14 +40,17 @@ class Watchlist:
     def update(self, changed: DataFrame, batch: int) -> None:
         """Take in the new state of some items, each with the latest time it has ``seen_at``.
 
-        The waiting table is written last, so a batch that stopped midway finds it unchanged when it is repeated.
+        Only items that are on the list are deleted from it. The waiting table is written last, so a batch that stopped
+        midway finds it unchanged when it is repeated.
         """
         times = changed.select("seen_at").union(self._clock.read())
         self._clock.replace(times.agg(F.max("seen_at").alias("seen_at")), batch)
 
         unchanged = self._waiting.read().join(changed, self.due.key, "left_anti")
         items = changed.drop("seen_at").unionByName(unchanged).withColumn("clock", self._clock.read().scalar())
-        self.due.upsert(items.withColumn(DELETED, ~self._is_listed).drop("clock"), batch)
+        listed = items.where(self._is_listed).drop("clock").withColumn(DELETED, F.lit(False))
+        cleared = self.due.read(matching=items.where(~self._is_listed).select(*self.due.key))
+        self.due.upsert(listed.unionByName(cleared.withColumn(DELETED, F.lit(True))), batch)
         self._waiting.replace(items.where(self._is_open & ~self._is_listed).drop("clock"), batch)
 
 

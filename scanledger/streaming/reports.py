@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import hours_interval
-from scanledger.operators.joins import lookup_join, narrowed_to
+from scanledger.operators.joins import lookup_join, picked_by_id
 from scanledger.operators.pairs import unique_orders, with_modality_group, with_turnaround
 from scanledger.operators.registries import with_location_name, with_names
 from scanledger.operators.totals import MEASURES, added_sums, turnaround_totals, with_mean_turnaround
@@ -32,7 +32,8 @@ def stream_turnaround_summary(
 ) -> DataFrame:
     """A live summary per modality group and location over 24-hour windows that start every six hours.
 
-    Each report counts once, in the four windows that hold its time, however late it arrives.
+    Each report counts once, in the four windows that hold its time, however late it arrives. A report whose order
+    is not there yet is left out for good.
     """
     path = f"{output_dir or new_folder(spark, 'stream')}/live_summary"
     table = KeyedTable(spark, path, ["window_start", "modality", "location_id"], WINDOW_SCHEMA)
@@ -44,7 +45,8 @@ def stream_turnaround_summary(
         slides = turnaround_totals(turnarounds, F.window("report_datetime", f"{SLIDE_HOURS} hours"), *table.key[1:])
         starts = [F.col("window.start") - hours_interval(hours) for hours in range(0, WINDOW_HOURS, SLIDE_HOURS)]
         windows = slides.withColumn("window_start", F.explode(F.array(*starts)))
-        table.add(windows.groupBy(*table.key).agg(*added_sums()), batch)
+        with temporary_copy(spark, windows.groupBy(*table.key).agg(*added_sums())) as totals:
+            table.add(totals, batch)
 
     signed = read_stream(spark, data_dir, REPORTS).where(F.isnotnull("report_datetime"))
     reports = signed.select("report_id", "order_id", "report_datetime", "critical_finding_flag")
@@ -65,13 +67,15 @@ def stream_critical_alerts(
 
     def append_alerts(reports: DataFrame, batch: int) -> None:
         with temporary_copy(spark, _with_order(reports, read_orders(spark, data_dir), "left")) as pairs:
+            patients = picked_by_id(read_patients(spark, data_dir), pairs, "patient_id")
             alerts = with_names(
-                lookup_join(pairs, read_patients(spark, data_dir), "patient_id", how="left"),
+                lookup_join(pairs, patients, "patient_id", how="left"),
                 read_table(spark, data_dir, PHYSICIANS),
                 read_table(spark, data_dir, LOCATIONS),
             )
             names = ("patient_name", "physician_name", "location_name")
             table.append(alerts.select(*reports.columns, "patient_id", *names), batch)
+        table.fold()
 
     critical = read_stream(spark, data_dir, REPORTS).where("critical_finding_flag")
     reports = critical.select("report_id", "order_id", "report_datetime", "report_text")
@@ -80,5 +84,5 @@ def stream_critical_alerts(
 
 
 def _with_order(reports: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-    """Join a batch to its orders. A usual batch is small enough to pick them out without shuffling the history."""
-    return lookup_join(reports, unique_orders(narrowed_to(orders, reports, "order_id")), "order_id", how=how)
+    """Join a batch to its orders. A usual batch is small enough to pick them out without reading the history."""
+    return lookup_join(reports, unique_orders(picked_by_id(orders, reports, "order_id")), "order_id", how=how)

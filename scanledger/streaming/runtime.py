@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scanledger.storage.tables import MicroBatch
@@ -61,14 +63,14 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once, however far apart its copies arrive.
 
     Streaming deduplication has no map-side step and would send a flood of copies to a single task, so copies
-    are first dropped within each Arrow batch.
+    are first dropped within each Arrow batch. Only the key is sent to Python for that.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(key)).dropDuplicates([key])
 
 
 @contextmanager

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.operators.joins import picked_by_id
 from scanledger.operators.ordered import with_previous
 from scanledger.operators.report_xml import with_report_fields
 from scanledger.operators.studies import join_patients, keep_quality, pivot_modalities
 from scanledger.sources import STUDIES, read_patients, read_stream, with_parsed_dates
 from scanledger.storage.quarantine import with_destination
 from scanledger.storage.tables import KeyedTable
-from scanledger.storage.workspace import materialize, new_folder
+from scanledger.storage.workspace import new_folder, temporary_copy
 from scanledger.streaming.runtime import first_deliveries, run_stream, run_writer
 
 TIMELINE_SCHEMA = (
@@ -24,12 +25,13 @@ GAP_SCHEMA = "study_id string, patient_id bigint, study_date date, previous_stud
 def stream_patient_timeline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None, min_quality: int = 0
 ) -> DataFrame:
-    """Keep the patient timeline current. Only the patients that a batch changes are written."""
+    """Keep the patient timeline current. Only the patients that a batch changes are looked up and written."""
     path = f"{output_dir or new_folder(spark, 'stream')}/live_timeline"
     table = KeyedTable(spark, path, ["patient_id"], TIMELINE_SCHEMA)
 
     def upsert_patients(changed: DataFrame, batch: int) -> None:
-        table.upsert(join_patients(changed, read_patients(spark, data_dir)), batch)
+        patients = picked_by_id(read_patients(spark, data_dir), changed, "patient_id")
+        table.upsert(join_patients(changed, patients), batch)
 
     studies = with_parsed_dates(read_stream(spark, data_dir, STUDIES), STUDIES)
     run_stream(pivot_modalities(keep_quality(studies, min_quality)), f"{path}/checkpoint", upsert_patients, interval)
@@ -71,17 +73,19 @@ def stream_study_gap(
     """Maintain each dated study's predecessor and the days since it.
 
     A late study takes its place in the patient's history and corrects its successor. The table itself is the
-    state: a batch is ordered together with its patients' stored rows, and only new or corrected rows are written.
+    state: a batch is ordered together with its stored neighbours, and only new rows and their successors are written.
     """
     path = f"{output_dir or new_folder(spark, 'stream')}/live_study_gaps"
-    table = KeyedTable(spark, path, ["study_id"], GAP_SCHEMA)
+    table = KeyedTable(spark, path, ["patient_id", "study_date", "study_id"], GAP_SCHEMA)
 
     def upsert_gaps(studies: DataFrame, batch: int) -> None:
-        if table.exists():
-            stored = materialize(table.read(matching=studies.select("patient_id")))
-            table.upsert(_gaps(studies.union(stored.select(*studies.columns))).subtract(stored), batch)
-        else:
-            table.upsert(_gaps(studies), batch)
+        new = studies.withColumn("is_new", F.lit(True))
+        if not table.exists():
+            table.upsert(_changed_gaps(new), batch)
+            return
+        both = new.unionByName(_stored_neighbours(table, studies).withColumn("is_new", F.lit(False)))
+        with temporary_copy(spark, both.groupBy(*studies.columns).agg(F.min("is_new").alias("is_new"))) as once:
+            table.upsert(_changed_gaps(once), batch)
 
     studies = with_parsed_dates(read_stream(spark, data_dir, STUDIES), STUDIES)
     dated = studies.where(F.isnotnull("study_date")).select("study_id", "patient_id", "study_date")
@@ -89,7 +93,25 @@ def stream_study_gap(
     return table.read()
 
 
-def _gaps(studies: DataFrame) -> DataFrame:
-    previous = {"previous_study_id": "study_id", "previous_date": "study_date"}
+def _stored_neighbours(table: KeyedTable, studies: DataFrame) -> DataFrame:
+    """The stored studies that can lie next to a new one: all on its day, and its patient's first and last on others.
+
+    They are aggregated before the shuffle, so a patient with a long history yields two rows per calendar day.
+    """
+    day = ["patient_id", "study_date"]
+    touched_days = studies.select(*day, F.lit(True).alias("touched")).distinct()
+    return (
+        table.versions(studies.select("patient_id"))
+        .join(touched_days, day, "left")
+        .groupBy(*day, F.when(F.col("touched"), F.col("study_id")))
+        .agg(F.array_distinct(F.array(F.min("study_id"), F.max("study_id"))).alias("ids"))
+        .select(*day, F.explode("ids").alias("study_id"))
+    )
+
+
+def _changed_gaps(studies: DataFrame) -> DataFrame:
+    previous = {"previous_study_id": "study_id", "previous_date": "study_date", "follows_new": "is_new"}
     ordered = with_previous(studies, ["patient_id"], ["study_date", "study_id"], previous, drop_copies=True)
-    return ordered.withColumn("time_since_last", F.datediff("study_date", "previous_date")).drop("previous_date")
+    gap = F.datediff("study_date", "previous_date").alias("time_since_last")
+    changed = ordered.where(F.col("is_new") | F.col("follows_new"))
+    return changed.select("study_id", "patient_id", "study_date", "previous_study_id", gap)

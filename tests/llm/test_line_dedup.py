@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from scanledger.llm.line_dedup import FuzzyLines, normalise, remove_duplicate_lines, simhashes, within_edits
 from scanledger.llm.queries import duplicate_lines
@@ -34,7 +33,7 @@ def edit_distance(one, other):
 
 
 def simhash_bits(form):
-    hashes = [xxh3_64_intdigest(word) for word in set(form.split(" "))]
+    hashes = simhashes(list(set(form.encode().split()))).tolist()
     return np.array([2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(64)])
 
 
@@ -65,7 +64,7 @@ def test_the_bounded_edit_distance(one, other, limit):
 
 def test_fingerprints_differ_as_the_majority_bits_do():
     forms = [prose(count, 1) for count in (1, 2, 40, 254, 255, 256, 257, 3000)]
-    fingerprints = simhashes([form.encode().split() for form in forms]).view(np.uint64)
+    fingerprints = simhashes([form.encode() for form in forms]).view(np.uint64)
     distances = [(simhash_bits(form) != simhash_bits(forms[-1])).sum() for form in forms]
     assert np.bitwise_count(fingerprints ^ fingerprints[-1]).tolist() == distances
 

@@ -11,6 +11,7 @@ import pytest
 
 from scanledger.operators.graphs import communities, pagerank
 from scanledger.plans.physicians.handoffs import physician_communities, physician_handoff_rank
+from scanledger.settings import HOT_KEY_ROWS
 from tests.support import assert_same_rows, components_of, rows_of, sql_rows
 
 EDGES = "source long, target long, weight long"
@@ -65,11 +66,12 @@ def test_handoff_rank_solves_the_pagerank_equations(spark, any_dir):
     assert_same_rows(rows_of(physician_handoff_rank(spark, any_dir)), expected, tolerance=1e-11)
 
 
-@pytest.mark.parametrize("edges_per_block", [2, 100])
-def test_pagerank_with_dead_ends_and_unreached_nodes(spark, edges_per_block):
+@pytest.mark.parametrize("hot_key_rows", [1, 100], ids=["split", "whole"])
+def test_pagerank_with_dead_ends_and_unreached_nodes(spark, configure, hot_key_rows):
+    configure({HOT_KEY_ROWS.key: hot_key_rows})
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (3, 1, 1), (3, 2**40, 9), (5, 1, 1)]
     nodes, weights = weight_matrix(edges)
-    ranks = pagerank(spark.createDataFrame(edges, EDGES), tolerance=1e-6, edges_per_block=edges_per_block)
+    ranks = pagerank(spark.createDataFrame(edges, EDGES), tolerance=1e-6)
     assert_same_rows(rows_of(ranks), zip(nodes, solve_pagerank(weights)), tolerance=1e-5)
 
 
