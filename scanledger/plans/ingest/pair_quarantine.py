@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import hours_between
 from scanledger.operators.joins import lookup_join
-from scanledger.operators.pairs import all_pairs, unique_pairs, with_issue
+from scanledger.operators.pairs import MISSING_ORDER_TIME, all_pairs, unique_pairs, with_issue
 from scanledger.plans.ingest.corrections import DELETE, latest_order_changes
 from scanledger.sources import ORDER_CHANGES, read_orders, read_reports, read_signed_reports, read_table
 from scanledger.storage.quarantine import ScreenedTable
@@ -40,26 +40,28 @@ def report_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def replay_quarantine(table: ScreenedTable, changes: DataFrame) -> DataFrame:
-    """Retry the quarantined pairs against the latest change of their order; return each one's ``outcome``.
+    """Retry each report that lacks its order's time against the order's latest change; return its ``outcome``.
 
-    A pair is ``dropped`` if its order was deleted, ``released`` to the clean pairs, with the corrected order, if
-    it now has both times, and otherwise ``held``. It leaves the quarantine in the very commit that releases it,
-    so no replay can release it twice.
+    A report is ``dropped`` if its order was deleted, ``released`` to the clean pairs, with the corrected order, if
+    that has a time, and otherwise ``held``. Its copies count once. It leaves the quarantine in the very commit that
+    releases it, so no replay can release it twice. Pairs quarantined for another reason stay as they are.
     """
+    quarantined, is_retried = table.quarantined(), F.col("data_quality_issue") == MISSING_ORDER_TIME
     latest = latest_order_changes(changes).select("order_id", F.struct("*").alias("change"))
-    is_repaired = F.col("report_datetime").isNotNull() & F.col("change.order_datetime").isNotNull()
+    is_repaired = F.col("change.order_datetime").isNotNull()
     outcome = F.when(F.col("change.change_type") == DELETE, "dropped").when(is_repaired, "released").otherwise("held")
     corrected = {
         column: F.when(F.col("outcome") == "released", F.col(f"change.{column}")).otherwise(F.col(column))
         for column in ("order_datetime", "modality", "location_id", "attending_physician_id")
     }
     retried = materialize(
-        lookup_join(table.quarantined(), latest, "order_id", how="left")
+        lookup_join(quarantined.where(is_retried), latest, "order_id", how="left", once_per="report_id")
         .withColumn("outcome", outcome)
         .withColumns(corrected)
         .select(*STORED_COLUMNS, "change.change_id", "outcome")
     )
-    table.rescreen(with_issue(retried.where(F.col("outcome") != "dropped").select(*STORED_COLUMNS)))
+    remaining = with_issue(retried.where(F.col("outcome") != "dropped").select(*STORED_COLUMNS))
+    table.rescreen(remaining.unionByName(quarantined.where(~is_retried)))
     turnaround = hours_between("order_datetime", "report_datetime").alias("turnaround_hrs")
     return retried.select("report_id", "order_id", "change_id", "outcome", "order_datetime", turnaround)
 

@@ -122,3 +122,21 @@ def test_a_replay_releases_a_report_once_and_keeps_only_the_held_ones(spark, dat
     assert rows_of(second, "report_id", "outcome") == [(4, "held")]
     assert rows_of(table.accepted(), "report_id", "location_id") == [(1, 1), (2, 8)]
     assert rows_of(table.quarantined(), "report_id") == [(4,)]
+
+
+def test_a_replay_of_a_stored_quarantine_counts_copies_once_and_spares_unsigned_reports(spark, data_dir, output_dir):
+    write_tables(
+        data_dir,
+        imaging_orders=[order(1, None), order(1, None), order(2, None), order(3, "2025-01-01")],
+        imaging_reports=[*[report(n, n, "2025-01-02") for n in (1, 1, 2, 2)], report(3, 3, None), report(4, 1, None)],
+        order_changes=[(7, 1, "UPSERT", at("2025-02-01"), *order(1, "2025-01-01 12:00")[1:])],
+    )
+    report_quarantine(spark, data_dir, output_dir)
+    released, held = (1, 1, 7, "released", at("2025-01-01 12:00"), 12.0), (2, 2, None, "held", None, None)
+    assert rows_of(quarantine_replay(spark, data_dir, output_dir)) == [released, held]
+    assert rows_of(quarantine_replay(spark, data_dir, output_dir)) == [held]
+
+    table = pairs_table(spark, output_dir)
+    assert rows_of(table.accepted(), "report_id") == [(1,)]
+    # Report 4 is not retried, so it still has a pair for each copy of its order.
+    assert rows_of(table.quarantined(), "report_id") == [(2,), (3,), (4,), (4,)]
