@@ -14,6 +14,9 @@ PERIOD_END = date(2025, 12, 31)
 TRAINING_CUTOFF = date(2025, 10, 1)
 FORECAST_START = date(2025, 12, 1)
 
+# The patient ids under which unidentified people and scanner checks are filed.
+PLACEHOLDER_IDS = (77000,)
+
 
 def whole_number(name: str, value: str | int) -> int:
     """Read an integer parameter, refusing fractions and words instead of truncating them."""

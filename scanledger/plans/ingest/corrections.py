@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.asof import asof_join
 from scanledger.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
+from scanledger.operators.pairs import unique_orders
 from scanledger.sources import (
     ORDER_CHANGES,
     ORDERS,
@@ -29,6 +30,13 @@ def latest_order_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_id").agg(latest.alias("latest")).select("latest.*")
 
 
+def corrected_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order once as its latest change leaves it: what ``orders_upsert`` returns, without storing a table."""
+    latest = latest_order_changes(changes)
+    unchanged = unique_orders(orders).join(latest, "order_id", "left_anti")
+    return unchanged.unionByName(latest.where(F.col("change_type") != DELETE).select(*ORDERS.columns))
+
+
 def orders_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored orders, each with the change that last set it.
 

@@ -2,54 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.dates import day_of
-from scanledger.operators.asof import asof_join
-from scanledger.operators.pairs import with_modality_group
 from scanledger.operators.registries import with_location_name
-from scanledger.sources import LOCATIONS, read_dated_studies, read_table, read_timed_orders
-
-
-def study_order_links(spark: SparkSession, data_dir: str, within_days: int = 3) -> DataFrame:
+from scanledger.operators.tracing import SCANNED_WITHIN_DAYS, link_studies, traceable_orders
+from scanledger.parameters import PLACEHOLDER_IDS
+from scanledger.sources import LOCATIONS, read_dated_studies, read_orders, read_table
+from scanledger.storage.workspace import materialize
+
+
+def study_order_links(
+    spark: SparkSession,
+    data_dir: str,
+    within_days: int = SCANNED_WITHIN_DAYS,
+    placeholder_ids: Sequence[int] = PLACEHOLDER_IDS,
+) -> DataFrame:
     """Each dated study with the order that it most likely answers, that order's location, and the days waited.
 
-    This is the patient's last order of the same modality group up to the end of the study's day, if it was placed
-    at most ``within_days`` days before. Without one, the three columns are null.
+    This is the patient's last order of the same exam up to the end of the study's day, rekeyed orders aside, if it was
+    placed at most ``within_days`` days before. Without one, the three columns are null and ``link`` tells why: there is
+    ``no_order``, or the study is ``untraceable`` because it states no exam or is filed under ``placeholder_ids``.
     """
-    exam = ["patient_id", "modality"]
-    studies = with_modality_group(read_dated_studies(spark, data_dir))
-    orders = with_modality_group(read_timed_orders(spark, data_dir))
-    matched = asof_join(
-        studies.select(*exam, F.col("study_date").alias("day"), "study_id", "quality_score"),
-        orders.select(*exam, day_of("order_datetime").alias("day"), "order_datetime", "order_id", "location_id"),
-        by=exam,
-        on=["day"],
-        name="order",
-        inclusive=True,
-    )
-    days_waited = F.datediff("day", "order.day")
-    link = {"order_id": F.col("order.order_id"), "location_id": F.col("order.location_id"), "days_waited": days_waited}
-    return matched.select(
-        "study_id",
-        *exam,
-        F.col("day").alias("study_date"),
-        "quality_score",
-        *[F.when(days_waited <= within_days, value).alias(name) for name, value in link.items()],
-    )
+    orders = materialize(traceable_orders(read_orders(spark, data_dir), placeholder_ids))
+    return link_studies(read_dated_studies(spark, data_dir), orders, placeholder_ids, within_days)
 
 
-def image_quality_by_location(spark: SparkSession, data_dir: str, min_quality: int = 60) -> DataFrame:
-    """Mean image quality and the share of poor studies per location and modality group, to find failing scanners.
+def image_quality_by_location(
+    spark: SparkSession, data_dir: str, min_quality: int = 60, placeholder_ids: Sequence[int] = PLACEHOLDER_IDS
+) -> DataFrame:
+    """Mean image quality and the share of poor studies per location and exam, to find failing scanners.
 
-    It covers the studies that score from 0 to 100 and can be traced to an order.
+    It covers the dated studies that score from 0 to 100. Those that cannot be traced to an order, such as all under
+    ``placeholder_ids``, are charged to no location and are reported under a null one.
     """
     is_poor = F.col("quality_score") < min_quality
     per_scanner = (
-        study_order_links(spark, data_dir)
-        .where(F.isnotnull("order_id") & F.col("quality_score").between(0, 100))
-        .groupBy("location_id", "modality")
+        study_order_links(spark, data_dir, placeholder_ids=placeholder_ids)
+        .where(F.col("quality_score").between(0, 100))
+        .groupBy("location_id", "exam")
         .agg(
             F.count("*").alias("studies"),
             F.avg("quality_score").alias("avg_quality"),

@@ -2,45 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.dates import seconds_between, week_start
-from scanledger.operators.ordered import with_previous
-from scanledger.operators.pairs import with_modality_group
-from scanledger.sources import read_signed_reports, read_timed_orders
+from scanledger.operators.tracing import REKEYED_WITHIN_MINUTES, traceable_orders
+from scanledger.parameters import PLACEHOLDER_IDS
+from scanledger.plans.summary.history import with_weekly_run
+from scanledger.sources import read_orders, read_signed_reports, read_timed_orders
 
 
-def rekeyed_orders(spark: SparkSession, data_dir: str, within_minutes: int = 15) -> DataFrame:
+def rekeyed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    within_minutes: int = REKEYED_WITHIN_MINUTES,
+    placeholder_ids: Sequence[int] = PLACEHOLDER_IDS,
+) -> DataFrame:
     """Orders that were probably entered twice, each with the order that it repeats.
 
-    An order is suspect if the same physician ordered the same modality group for the same patient and location at
-    most ``within_minutes`` before. Unless one of the two is cancelled, it waits for a report forever.
+    An order is suspect if the same physician ordered the same exam, however spelled, for the same patient and location
+    at most ``within_minutes`` before. Unless one of the two is cancelled, it waits for a report forever. Orders under
+    ``placeholder_ids`` may be for different people, and are never suspect.
     """
-    request = ["patient_id", "modality", "location_id", "attending_physician_id"]
-    orders = with_previous(
-        with_modality_group(read_timed_orders(spark, data_dir)),
-        by=request,
-        order=["order_datetime", "order_id"],
-        columns={"repeats_order_id": "order_id", "previous_time": "order_datetime"},
-        drop_copies=True,
-    )
-    return (
-        orders.withColumn("seconds_apart", seconds_between("previous_time", "order_datetime"))
-        .where(F.col("seconds_apart") <= within_minutes * 60)
-        .select("order_id", *request, "order_datetime", "repeats_order_id", "seconds_apart")
-    )
+    orders = traceable_orders(read_orders(spark, data_dir), placeholder_ids, within_minutes)
+    return orders.where(F.isnotnull("repeats_order_id"))
 
 
 def summary_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the summary's ``total_studies`` overstates the orders reported, per location and report week.
+    """How far the summary's ``total_studies`` overstates the orders reported, per location and weekly run.
 
     The summary counts every pair of a report row and an order row. That total is split exactly into
     ``orders_reported``, further reports on those orders within the week (``addenda``), and ``redelivered`` copies.
     """
     reports = (
-        read_signed_reports(spark, data_dir)
-        .groupBy("order_id", week_start("report_datetime").alias("week_start"))
+        with_weekly_run(read_signed_reports(spark, data_dir))
+        .groupBy("order_id", "as_of")
         .agg(F.count("*").alias("report_rows"), F.count_distinct("report_id").alias("reports"))
     )
     orders = (
@@ -51,7 +48,7 @@ def summary_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, distinct_reports = F.sum(F.col("report_rows") * F.col("order_rows")), F.sum("reports")
     return (
         reports.join(orders, "order_id")
-        .groupBy("location_id", "week_start")
+        .groupBy("location_id", "as_of")
         .agg(
             pairs.alias("total_studies"),
             F.count("*").alias("orders_reported"),

@@ -1,8 +1 @@
-SELECT o.order_id, patient_id, modality_group AS modality, location_id, attending_physician_id, o.order_datetime,
-    e.order_id AS repeats_order_id,
-    epoch(o.order_datetime - e.order_datetime) AS seconds_apart
-FROM unique_orders o
-JOIN unique_orders e USING (patient_id, modality_group, location_id, attending_physician_id)
-WHERE (e.order_datetime, e.order_id) < (o.order_datetime, o.order_id)
-    AND o.order_datetime <= e.order_datetime + INTERVAL 15 MINUTE
-QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY e.order_datetime DESC, e.order_id DESC) = 1
+SELECT * FROM traceable_orders WHERE repeats_order_id IS NOT NULL

@@ -33,6 +33,16 @@ def _last_run_day(days_back: int) -> Column:
     return F.date_add(day, days_back - (F.col("report_datetime") < at_time(day, RUN_TIME)).cast("int"))
 
 
+def with_weekly_run(reports: DataFrame) -> DataFrame:
+    """One row for each of the signed ``reports`` and each Monday run that covers it, with that run's ``as_of``."""
+    first_monday = F.next_day(F.date_sub(_first_run_day(), 1), "Monday")
+    next_monday = F.date_add(first_monday, 7)
+    # Only a report signed at the very time of a run also belongs to the next one.
+    is_in_two_runs = next_monday <= _last_run_day(7)
+    mondays = F.when(is_in_two_runs, F.array(first_monday, next_monday)).otherwise(F.array(first_monday))
+    return reports.withColumn("as_of", F.explode(mondays)).withColumn("as_of", at_time("as_of", RUN_TIME))
+
+
 def summary_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = 7
 ) -> DataFrame:
@@ -101,16 +111,7 @@ def late_report_impact(spark: SparkSession, data_dir: str, grace_hours: int = 24
 
     ``missed_after_grace`` tells how many would still be missed if the run waited ``grace_hours`` for them.
     """
-    first_monday = F.next_day(F.date_sub(_first_run_day(), 1), "Monday")
-    next_monday = F.date_add(first_monday, 7)
-    # Only a report signed at the very time of a run also belongs to the next one.
-    is_in_two_runs = next_monday <= _last_run_day(7)
-    mondays = F.when(is_in_two_runs, F.array(first_monday, next_monday)).otherwise(F.array(first_monday))
-    covered = (
-        unique_reports(read_signed_reports(spark, data_dir))
-        .withColumn("monday", F.explode(mondays))
-        .withColumn("as_of", at_time("monday", RUN_TIME))
-    )
+    covered = with_weekly_run(unique_reports(read_signed_reports(spark, data_dir)))
     is_missed = F.col("received_at") > F.col("as_of")
     return covered.groupBy("as_of").agg(
         F.count("*").alias("reports"),

@@ -5,49 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.dates import to_hours, week_start
+from scanledger.functions.dates import to_hours
 from scanledger.operators.joins import lookup_join, narrowed_to
-from scanledger.operators.pairs import unique_orders, with_modality_group, with_turnaround
+from scanledger.operators.totals import SUMMARY_KEY, order_totals
 from scanledger.plans.ingest.corrections import DELETE, latest_order_changes
+from scanledger.plans.summary.history import with_weekly_run
 from scanledger.sources import ORDER_CHANGES, read_orders, read_signed_reports, read_table
 
-_ORDER_VALUES = ("modality", "location_id", "order_datetime")
-
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weeks, locations and modality groups whose figures the order corrections change, and by how much.
+    """The rows of the weekly summaries that the order corrections change, and by how much.
 
-    This is the list of figures to restate once the corrections are applied. Only the reports on corrected orders
-    are joined: each is taken out under its order as it was, and put in again under its order as it becomes.
-    Redelivered rows count once.
+    This is the list of figures to restate once each corrected order's rows are replaced by its latest change. Runs and
+    groups are the summary's, and copies multiply as they do there. Only the reports on corrected orders are joined:
+    each is taken out under its order as it was, and put in again under its order as it becomes.
     """
     changes = read_table(spark, data_dir, ORDER_CHANGES)
     orders = narrowed_to(read_orders(spark, data_dir), changes, "order_id")
-    reports = narrowed_to(read_signed_reports(spark, data_dir), changes, "order_id")
-
-    values, survives = F.struct(*_ORDER_VALUES), F.col("change_type") != DELETE
-    before = unique_orders(orders).select("order_id", values.alias("old"))
-    after = latest_order_changes(changes).select("order_id", F.when(survives, values).alias("new"))
-
-    versions = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "order")
-    pairs = (
-        lookup_join(reports, after.join(before, "order_id", "left"), "order_id", once_per="report_id")
-        .select("report_datetime", "critical_finding_flag", versions)
-        .select("*", "order.*")
-        .where(F.isnotnull("order_datetime"))
-        .transform(with_modality_group)
-        .transform(with_turnaround)
-    )
+    reports = with_weekly_run(narrowed_to(read_signed_reports(spark, data_dir), changes, "order_id"))
+
+    def signed_totals(versions: DataFrame, sign: int) -> DataFrame:
+        return order_totals(reports, versions, F.col("as_of")).withColumn("sign", F.lit(sign))
 
-    def change_in(value: Column) -> Column:
-        return F.sum(F.col("sign") * value)
+    def change_in(total: str) -> Column:
+        return F.sum(F.col("sign") * F.col(total))
 
+    latest = latest_order_changes(changes)
     return (
-        pairs.groupBy(week_start("report_datetime").alias("week_start"), "location_id", "modality")
+        signed_totals(lookup_join(orders, latest.select("order_id"), "order_id", how="left_semi"), -1)
+        .unionByName(signed_totals(latest.where(F.col("change_type") != DELETE), 1))
+        .groupBy("as_of", *SUMMARY_KEY)
         .agg(
-            change_in(F.lit(1)).alias("studies_change"),
-            change_in(F.when(F.col("critical_finding_flag"), 1).otherwise(0)).alias("critical_change"),
-            to_hours(change_in(F.col("turnaround_minutes"))).alias("total_hours_change"),
+            change_in("total_studies").alias("studies_change"),
+            change_in("critical_findings").alias("critical_change"),
+            to_hours(change_in("total_minutes")).alias("total_hours_change"),
         )
         .where((F.col("studies_change") != 0) | (F.col("critical_change") != 0) | (F.col("total_hours_change") != 0))
     )

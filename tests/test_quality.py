@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
 
+from scanledger.parameters import LATEST_RUN, PLACEHOLDER_IDS, PREVIOUS_RUN
 from scanledger.plans.ingest.corrections import order_demographics
-from scanledger.plans.quality.attribution import study_order_links
+from scanledger.plans.journeys.lifecycle import order_lifecycle
+from scanledger.plans.quality.attribution import image_quality_by_location, study_order_links
 from scanledger.plans.quality.duplicates import rekeyed_orders, summary_overcount
 from scanledger.plans.runs.failures import audit_failure_causes
 from scanledger.plans.summary.restatement import correction_impact
+from scanledger.plans.summary.stages import turnaround_by_ids
 from scanledger.plans.timeline.identity import patient_merge_audit
+from tests.awkward_tables import awkward_tables
 from tests.support import at, order, report, rows_of, study, write_tables
 
-MONDAY = date(2025, 1, 6)
+RUN = at("2025-01-13 06:00")
+PLACEHOLDER = PLACEHOLDER_IDS[0]
 
 
 def test_a_study_answers_the_last_fitting_order_up_to_its_day(spark, data_dir):
@@ -71,10 +76,85 @@ def test_corrections_move_add_and_remove_reports(spark, data_dir):
         ],
     )
     assert rows_of(correction_impact(spark, data_dir)) == [
-        (MONDAY, moved, "CT", -1, -1, -2.0),
-        (MONDAY, repaired, "CT", 1, 0, 2.0),
-        (MONDAY, deleted, "CT", -1, 0, -2.0),
-        (MONDAY, 9, "CT", 1, 1, 2.0),
+        (RUN, "CT", moved, 1, -1, -1, -2.0),
+        (RUN, "CT", repaired, 1, 1, 0, 2.0),
+        (RUN, "CT", deleted, 1, -1, 0, -2.0),
+        (RUN, "CT", 9, 1, 1, 1, 2.0),
+    ]
+
+
+def test_the_impact_of_corrections_is_the_summary_after_them_minus_the_one_before(spark, tmp_path):
+    tables = awkward_tables(seed=1)
+    tables["imaging_orders"] += [order(1000, "2025-12-10", physician=7)] * 2
+    tables["imaging_reports"].append(report(1000, 1000, "2025-12-11"))
+    tables["order_changes"].append((1000, 1000, "UPSERT", RUN, *order(1000, "2025-12-10", physician=8)[1:]))
+    latest = {change[1]: change for change in sorted(tables["order_changes"], key=lambda row: (row[3], row[0]))}
+    corrected = [row for row in tables["imaging_orders"] if row[0] not in latest]
+    corrected += [(order_id, *change[4:]) for order_id, change in latest.items() if change[2] != "DELETE"]
+    before = write_tables(tmp_path / "before", **tables)
+    after = write_tables(tmp_path / "after", **(tables | {"imaging_orders": corrected}))
+
+    unexplained = Counter()
+    for sign, folder in ((-1, before), (1, after)):
+        for *group, studies, mean_hours, critical in turnaround_by_ids(spark, folder).collect():
+            for measure, value in enumerate((studies, critical, studies * mean_hours)):
+                unexplained[*group, measure] += sign * value
+    impact = [row[1:] for row in rows_of(correction_impact(spark, before)) if row[0] == LATEST_RUN]
+    for row in impact:
+        for measure, value in enumerate(row[3:]):
+            unexplained[*row[:3], measure] -= value
+    assert max(map(abs, unexplained.values())) < 1e-6
+    assert {("CT", 1, 7, -2, 0, -48.0), ("CT", 1, 8, 1, 0, 24.0)} <= set(impact)
+
+
+def test_the_overcount_starts_from_the_totals_of_each_run(spark, awkward_dir):
+    overcounts = rows_of(summary_overcount(spark, awkward_dir), "as_of", "location_id", "total_studies")
+    for run in (PREVIOUS_RUN, LATEST_RUN):
+        published = turnaround_by_ids(spark, awkward_dir, run).groupBy("location_id").sum("total_studies")
+        assert [row[1:] for row in overcounts if row[0] == run] == rows_of(published)
+
+
+def test_placeholder_studies_are_kept_but_charged_to_no_location(spark, data_dir):
+    write_tables(
+        data_dir,
+        imaging_orders=[order(1, "2025-01-01"), order(2, "2025-01-01", patient=PLACEHOLDER)],
+        imaging_studies=[study("known"), *[study("unknown", patient=PLACEHOLDER, score=10)] * 2],
+    )
+    links = rows_of(study_order_links(spark, data_dir), "study_id", "link", "order_id")
+    assert links == [("known", "linked", 1), ("unknown", "untraceable", None)]
+    quality = rows_of(image_quality_by_location(spark, data_dir), "location_id", "studies", "poor_studies")
+    assert quality == [(None, 1, 1), (1, 1, 0)]
+
+
+def test_neither_another_exam_nor_another_unidentified_patient_is_a_rekeyed_order(spark, data_dir):
+    exams = ("PET", "MAMMO", "mg ", None, None)
+    orders = [order(number, f"2025-01-06 08:0{number}", modality=exam) for number, exam in enumerate(exams)]
+    orders += [order(number, f"2025-01-06 08:0{number}", patient=PLACEHOLDER) for number in (8, 9)]
+    suspects = rekeyed_orders(spark, write_tables(data_dir, imaging_orders=orders))
+    assert rows_of(suspects, "order_id", "exam", "repeats_order_id") == [(2, "MAMMO", 1)]
+
+
+def test_each_stage_of_an_order(spark, data_dir):
+    write_tables(
+        data_dir,
+        imaging_orders=[
+            order(1, "2025-01-01 08:00"),
+            order(2, "2025-01-01 08:05"),
+            order(3, "2025-01-01 08:00", patient=2),
+            order(4, "2025-01-01 12:00", patient=2),
+            order(5, "2025-01-01 08:00", patient=PLACEHOLDER),
+            order(6, "2025-01-01 08:00", patient=3),
+        ],
+        order_changes=[(1, 4, "DELETE", RUN, None, None, None, None, None)],
+        imaging_studies=[study("a"), study("retake", day="2025-01-02"), study("b", 2), study("c", PLACEHOLDER)],
+        imaging_reports=[report(1, 1, None, critical=None)] * 2,
+    )
+    assert rows_of(order_lifecycle(spark, data_dir), "order_id", "study_id", "reports", "ever_critical", "stage") == [
+        (1, "a", 1, False, "reported"),
+        (2, None, 0, False, "rekeyed"),
+        (3, "b", 0, False, "unread"),
+        (5, None, 0, False, "untraceable"),
+        (6, None, 0, False, "not_scanned"),
     ]
 
 
