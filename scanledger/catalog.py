@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from scanledger.models import order_volume, patients, report_text, topics, turnaround
 from scanledger.plans.ingest import corrections, loads, pair_quarantine, validation
-from scanledger.plans.journeys import lookups, sequences, utilization
+from scanledger.plans.journeys import lifecycle, lookups, sequences, utilization
 from scanledger.plans.physicians import handoffs, second_reading
 from scanledger.plans.quality import attribution, audits, duplicates, reconciliation, timeliness
 from scanledger.plans.reports import content, extraction, followup
 from scanledger.plans.runs import audit_log, failures
-from scanledger.plans.summary import daily_totals, history, restatement, schedule, stages
+from scanledger.plans.summary import daily_totals, history, restatement, retention, schedule, stages
 from scanledger.plans.summary import job as summary
-from scanledger.plans.timeline import identity, incremental, thresholds
+from scanledger.plans.timeline import identity, incremental, research, thresholds
 from scanledger.plans.timeline import job as timeline
 from scanledger.plans.turnaround import distribution, rates, survival
 from scanledger.plans.workload import backlog, reach, volume
@@ -31,6 +31,7 @@ QUERIES = (
     identity.merged_patient_timeline,
     identity.patient_merge_audit,
     identity.duplicate_patient_clusters,
+    research.research_extract,
     summary.turnaround_summary,
     stages.recent_reports,
     stages.recent_report_orders,
@@ -41,6 +42,8 @@ QUERIES = (
     schedule.summary_archive_replace,
     schedule.summary_run_audit,
     schedule.summary_restart,
+    schedule.summary_restatement,
+    retention.archive_retention,
     history.summary_backfill,
     history.summary_run_comparison,
     history.late_report_impact,
@@ -75,6 +78,7 @@ QUERIES = (
     utilization.ct_rolling_exposure,
     utilization.utilization_by_age_gender,
     utilization.cohort_return_rates,
+    lifecycle.order_lifecycle,
     lookups.prior_study_lookup,
     lookups.critical_finding_followup,
     extraction.report_fields,
@@ -126,6 +130,8 @@ QUERIES = (
 OPERATIONS = (
     summary.run_summary,
     summary.restart_summary,
+    retention.archive_weekly_runs,
+    retention.expire_weekly_runs,
     incremental.merge_study_delivery,
     daily_totals.merge_report_delivery,
     loads.reload_report_days,

@@ -38,6 +38,9 @@ _OPTION_HELP = {
     "table_dir": "folder of one table inside an output folder",
     "as_of": "wall-clock time, such as 2025-12-15T06:00",
     "days_back": "length of the window in days",
+    "restate": "publish a new revision of a finished run",
+    "received_by": "leave out the reports that arrived after this time",
+    "placeholder_ids": "patient ids that stand for no single person",
     "min_quality": "lowest quality score that counts",
     "interval": "keep running, with a micro-batch this often, such as '1 minute'",
 }
@@ -64,13 +67,17 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
+        flag = f"--{name.replace('_', '-')}"
+        if hints[name] is bool:
+            command.add_argument(flag, action="store_true", default=argparse.SUPPRESS, help=_OPTION_HELP.get(name))
+            continue
         accepted = typing.get_args(hints[name]) or (hints[name],)
         convert = next((convert for kind, convert in _OPTION_TYPES.items() if kind in accepted), None)
         if convert is None:
             continue
         default = "" if parameter.default in (None, parameter.empty) else f"(default: {parameter.default})"
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            flag,
             type=convert,
             nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
             required=parameter.default is parameter.empty,

@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.functions.dates import wall_clock_literal
 from scanledger.operators.joins import measure
 from scanledger.operators.pairs import all_pairs, in_window, keep_rejected, require_reports
 from scanledger.operators.registries import require_unique_ids
 from scanledger.parameters import LATEST_RUN, ReportWindow
 from scanledger.plans.ingest.loads import reports_by_day_table
 from scanledger.plans.summary.stages import SUMMARY_COLUMNS, aggregate_turnaround, name_groups
-from scanledger.plans.summary.store import SummaryStore
+from scanledger.plans.summary.store import Revision, SummaryStore
 from scanledger.sources import LOCATIONS, PHYSICIANS, read_orders, read_reports, read_table
 from scanledger.storage.workspace import new_folder
 
@@ -29,25 +30,39 @@ def run_summary(
     as_of: str | datetime | None = None,
     loaded_dir: str | None = None,
     *,
+    restate: bool = False,
+    received_by: datetime | None = None,
     before_replace: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Publish the summary of the reports signed in the ``days_back`` days up to ``as_of`` (by default, now).
 
     The run is audited under a new job id. An error in any step, such as an empty window or a repeated physician
     or location id, is stored as FAILED and raised, and leaves the published summary as it was. Repeating a run
-    that has finished changes nothing but the audit trail.
+    that has finished changes no summary, unless it is to ``restate`` it: that publishes a new revision, with the
+    reports that have arrived since, and keeps the old one in the archive. The ``action`` in the audit trail tells
+    whether a run ``published``, ``skipped`` or ``restated``.
 
+    With ``received_by``, reports that arrived later are left out, which reproduces a run made at that time.
     With ``loaded_dir``, the output folder of ``load_reports_by_day``, only the window's days are read from there.
     """
     window = ReportWindow.parse(as_of, days_back)
     store = SummaryStore(spark, output_dir)
-    with store.audit.run(JOB_NAME, as_of=window.as_of, days_back=window.days_back) as run:
+    options = {"as_of": window.as_of, "days_back": window.days_back, "received_by": received_by, "restate": restate}
+    with store.audit.run(JOB_NAME, **options) as run:
+        revision = Revision(window, store.revisions(window) + 1)
+        if restate and revision.number == 1:
+            raise ValueError(f"the summary {window.label} cannot be restated, because it was never published")
+
         reports = _read_window(spark, data_dir, loaded_dir, window)
+        if received_by is not None:
+            reports = reports.where(F.col("received_at") <= wall_clock_literal(received_by))
         extent = measure(reports, "order_id")
         run.details["recent_reports"] = extent.rows
         require_reports(extent.rows)
 
-        if not store.has_published(window):
+        if revision.number > 1 and not restate:
+            run.details["action"] = "skipped"
+        else:
             orders = read_orders(spark, data_dir)
             physicians = read_table(spark, data_dir, PHYSICIANS)
             locations = read_table(spark, data_dir, LOCATIONS)
@@ -55,22 +70,27 @@ def run_summary(
 
             # A report in the window has its time, so only an untimed order can spoil a pair.
             untimed = orders.where(F.isnull("order_datetime"))
-            store.add_rejected(keep_rejected(all_pairs(reports, untimed, extent)), window, run.job_id)
+            store.add_rejected(keep_rejected(all_pairs(reports, untimed, extent)), revision, run.job_id)
 
             summary = name_groups(aggregate_turnaround(reports, orders, extent), physicians, locations)
-            store.publish(summary, window, run.job_id, before_replace)
+            store.publish(summary, revision, run.job_id, before_replace)
+            run.details["action"] = "restated" if restate else "published"
     return store.read_run(window).select(*SUMMARY_COLUMNS)
 
 
 def restart_summary(spark: SparkSession, data_dir: str, output_dir: str, loaded_dir: str | None = None) -> DataFrame:
-    """Finish the latest run if it failed or was cut off, taking its window from the audit trail.
+    """Finish the latest run if it failed or was cut off, taking its options from the audit trail.
 
     Returns the current summary; with nothing to finish, that is all it does.
     """
     store = SummaryStore(spark, output_dir)
-    window = store.unfinished_window()
-    if window is not None:
-        run_summary(spark, data_dir, output_dir, window.days_back, window.as_of, loaded_dir)
+    run = store.unfinished_run()
+    if run is not None:
+        window = ReportWindow(run.as_of, run.days_back)
+        # A restatement that was cut off after its commit must not add a further revision.
+        restate = run.restate and store.read_run(window).where(F.col("job_id") == run.job_id).isEmpty()
+        options = {"loaded_dir": loaded_dir, "restate": restate, "received_by": run.received_by}
+        run_summary(spark, data_dir, output_dir, window.days_back, window.as_of, **options)
     return store.current.read().select(*SUMMARY_COLUMNS)
 
 

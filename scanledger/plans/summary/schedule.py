@@ -1,4 +1,4 @@
-"""Several summary runs in a row: catching up on a schedule, and rehearsing failure and recovery."""
+"""Several summary runs in a row: catching up on a schedule, restating runs, and rehearsing failure and recovery."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators.pairs import NoRecentReportsError
-from scanledger.parameters import LATEST_RUN, PREVIOUS_RUN, WEEKLY_RUNS
+from scanledger.parameters import LATEST_RUN, PREVIOUS_RUN, WEEKLY_RUNS, ReportWindow
 from scanledger.plans.summary.job import restart_summary, run_summary
 from scanledger.plans.summary.stages import SUMMARY_COLUMNS
 from scanledger.plans.summary.store import SummaryStore
@@ -47,6 +47,27 @@ def summary_archive_replace(
     return tables.select("stored_in", "as_of", *SUMMARY_COLUMNS)
 
 
+def summary_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = (PREVIOUS_RUN, LATEST_RUN),
+) -> DataFrame:
+    """Restate summary runs with their late reports, latest first; return every revision, current or archived.
+
+    A run that ``output_dir`` lacks is first published as it was at its own time, without the reports that came later.
+    """
+    output_dir = output_dir or new_folder(spark, "summary")
+    store = SummaryStore(spark, output_dir)
+    for as_of in sorted(run_times):
+        if not store.revisions(ReportWindow(as_of)):
+            run_summary(spark, data_dir, output_dir, as_of=as_of, received_by=as_of)
+    for as_of in sorted(run_times, reverse=True):
+        run_summary(spark, data_dir, output_dir, as_of=as_of, restate=True)
+    tables = _labelled("stored_in", {"current": store.current.read(), "archive": store.archive.read()})
+    return tables.select("stored_in", "as_of", "revision", *SUMMARY_COLUMNS)
+
+
 def summary_run_audit(
     spark: SparkSession,
     data_dir: str,

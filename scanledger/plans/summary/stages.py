@@ -40,7 +40,7 @@ def name_groups(by_ids: DataFrame, physicians: DataFrame, locations: DataFrame)
 def recent_reports(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7) -> DataFrame:
     """The reports that a summary run covers; raises ``NoRecentReportsError`` if there are none."""
     reports = in_window(read_reports(spark, data_dir), ReportWindow(as_of, days_back))
-    require_reports(reports.count())
+    require_reports(reports.limit(1).count())
     return reports
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import wall_clock_literal
@@ -12,43 +14,68 @@ from scanledger.parameters import ReportWindow
 from scanledger.storage.audit import SUCCESS, AuditTrail
 from scanledger.storage.tables import Table
 
-_RUN_COLUMNS = {"as_of": "timestamp_ntz", "days_back": "int"}
+_AUDIT_DETAILS = {
+    "as_of": "timestamp_ntz",
+    "days_back": "int",
+    "received_by": "timestamp_ntz",
+    "restate": "boolean",
+    "recent_reports": "bigint",
+    "action": "string",
+}
 _SUMMARY_SCHEMA = (
-    "as_of timestamp_ntz, days_back int, job_id string, modality string, location_name string, "
+    "as_of timestamp_ntz, days_back int, revision int, job_id string, modality string, location_name string, "
     "physician_name string, total_studies bigint, avg_turnaround_hrs double, critical_findings bigint"
 )
 
 
+@dataclass(frozen=True)
+class Revision:
+    """One version of a window's summary. The original has ``number`` 1, and each restatement the next."""
+
+    window: ReportWindow
+    number: int
+
+    @property
+    def label(self) -> str:
+        """Names the revision's writes, so that each happens once however often it is attempted."""
+        return self.window.label if self.number == 1 else f"{self.window.label}#{self.number}"
+
+
 class SummaryStore:
     """The ``current`` summary, the ``archive`` of earlier ones, the ``quarantine`` and the ``audit`` trail.
 
-    Every stored row is marked with the window (``as_of``, ``days_back``) and the ``job_id`` of its run.
+    Every stored row is marked with the window (``as_of``, ``days_back``), ``revision`` and ``job_id`` of its run.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.current = Table(spark, f"{output_dir}/summary", _SUMMARY_SCHEMA)
         self.archive = Table(spark, f"{output_dir}/summary_archive", _SUMMARY_SCHEMA)
         self.quarantine = Table(spark, f"{output_dir}/summary_quarantine")
-        self.audit = AuditTrail(spark, f"{output_dir}/summary_audit", {**_RUN_COLUMNS, "recent_reports": "bigint"})
+        self.audit = AuditTrail(spark, f"{output_dir}/summary_audit", _AUDIT_DETAILS)
 
-    def has_published(self, window: ReportWindow) -> bool:
-        """Whether the summary of this window is or once was the current one."""
-        return window.label in self.current.applied_batches()
+    def revisions(self, window: ReportWindow) -> int:
+        """How many revisions of this window's summary have been published."""
+        labels = {*self.current.applied_batches(), *self.archive.applied_batches()}
+        return next(number for number in count() if Revision(window, number + 1).label not in labels)
 
-    def add_rejected(self, pairs: DataFrame, window: ReportWindow, job_id: str) -> None:
-        """Quarantine a run's rejected pairs, once however often the run is attempted."""
-        self.quarantine.append(_marked(pairs, window, job_id), batch=window.label)
+    def add_rejected(self, pairs: DataFrame, revision: Revision, job_id: str) -> None:
+        """Quarantine a revision's rejected pairs, once however often it is attempted."""
+        self.quarantine.append(_marked(pairs, revision, job_id), batch=revision.label)
 
     def publish(
-        self, summary: DataFrame, window: ReportWindow, job_id: str, before_replace: Callable[[], None] | None = None
+        self, summary: DataFrame, revision: Revision, job_id: str, before_replace: Callable[[], None] | None = None
     ) -> None:
-        """Archive the current summary, if there is one, then replace it.
+        """Archive the current summary, if there is one, then replace it. A restated earlier run goes to the archive.
 
-        The new summary is written in full before either table changes. The archive takes each run once, so after
+        The new summary is written in full before either table changes. The archive takes each revision once, so after
         a stop at any point the old summary is still current and publishing can simply be repeated.
-        ``before_replace`` is the last chance to hold the new summary back, by raising an error.
+        ``before_replace`` is the last chance to hold a new current summary back, by raising an error.
         """
-        staged = self.current.stage(_marked(summary, window, job_id), batch=window.label)
+        rows = _marked(summary, revision, job_id)
+        if revision.number > 1 and not self._is_current(Revision(revision.window, revision.number - 1)):
+            self.archive.append(rows, batch=revision.label)
+            return
+        staged = self.current.stage(rows, batch=revision.label)
         earlier_runs = self.current.applied_batches()
         if earlier_runs:
             self.archive.append(self.current.read(), batch=earlier_runs[-1])
@@ -57,23 +84,28 @@ class SummaryStore:
         self.current.commit(staged)
 
     def read_run(self, window: ReportWindow) -> DataFrame:
-        """The published summary of a window, whether it is still current or already archived."""
-        if self.current.applied_batches()[-1:] == [window.label]:
+        """The latest revision of a window's summary, whether it is still current or already archived."""
+        latest = Revision(window, self.revisions(window))
+        if self._is_current(latest):
             return self.current.read()
         of_window = (F.col("as_of") == wall_clock_literal(window.as_of)) & (F.col("days_back") == window.days_back)
-        return self.archive.read().where(of_window)
+        return self.archive.read().where(of_window & (F.col("revision") == latest.number))
 
-    def unfinished_window(self) -> ReportWindow | None:
-        """The window of the latest run in the audit trail, unless that run succeeded."""
+    def unfinished_run(self) -> Row | None:
+        """An audit row of the latest run, unless that run succeeded."""
         events = self.audit.read().withColumn("succeeded", F.col("status") == SUCCESS)
         latest = events.orderBy(F.desc("start_time"), F.desc("succeeded")).first()
-        return None if latest is None or latest.succeeded else ReportWindow(latest.as_of, latest.days_back)
+        return None if latest is None or latest.succeeded else latest
+
+    def _is_current(self, revision: Revision) -> bool:
+        return self.current.applied_batches()[-1:] == [revision.label]
 
 
-def _marked(rows: DataFrame, window: ReportWindow, job_id: str) -> DataFrame:
+def _marked(rows: DataFrame, revision: Revision, job_id: str) -> DataFrame:
     return rows.select(
-        wall_clock_literal(window.as_of).alias("as_of"),
-        F.lit(window.days_back).alias("days_back"),
+        wall_clock_literal(revision.window.as_of).alias("as_of"),
+        F.lit(revision.window.days_back).alias("days_back"),
+        F.lit(revision.number).alias("revision"),
         F.lit(job_id).alias("job_id"),
         "*",
     )

@@ -127,10 +127,12 @@ class Table:
             self.commit(self._write(base, self._merged(self._scan(base, sorted(due))), kept, None, tier + 1))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that were superseded or never committed, for the storage's retention policy."""
-        live = {folder.split("/")[0] for folder in self.last_commit().folders}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in live]
+        """Data folders that were superseded, expired or never committed, for the storage's retention policy."""
+        data, live = f"{self.path}/data", set(self.last_commit().folders)
+        partitioned = {folder.split("/")[0] for folder in live} - live
+        written = [name for name in Folder(self.spark, data).names() if name not in partitioned]
+        written += [f"{name}/{part}" for name in partitioned for part in Folder(self.spark, f"{data}/{name}").names()]
+        return sorted(f"{data}/{folder}" for folder in written if folder not in live)
 
     def _write(self, base: Commit, rows: DataFrame, kept: Sequence[str], batch: Batch | None, tier: int) -> Commit:
         """Write ``rows`` and return the commit that would put them beside the ``kept`` folders."""

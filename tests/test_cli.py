@@ -23,6 +23,12 @@ def test_options_are_typed_like_the_parameters():
     assert options.run_times == [datetime(2025, 1, 6, 6), datetime(2025, 1, 13)]
 
 
+def test_a_yes_or_no_parameter_is_a_flag():
+    line = "run_summary --data-dir raw --output-dir tables".split()
+    assert "restate" not in build_parser().parse_args(line)
+    assert build_parser().parse_args([*line, "--restate"]).restate is True
+
+
 @pytest.mark.parametrize("line", ["patient_timeline --data-dir raw --min-quality high", "run_summary --data-dir raw"])
 def test_bad_or_missing_options_are_refused(line):
     with pytest.raises(SystemExit):

@@ -11,6 +11,7 @@ from tests.support import side_by_side
 NEED_RECENT_REPORTS = {
     "turnaround_summary",
     "summary_restart",
+    "summary_restatement",
     "recent_reports",
     "recent_report_orders",
     "recent_rejected_pairs",

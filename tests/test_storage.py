@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -37,6 +39,14 @@ def test_replace_and_append(spark, output_dir):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_table_outlives_its_oldest_commit(spark, output_dir):
+    for value in range(3):
+        Table(spark, output_dir).replace(spark.range(value, value + 1))
+    min(Path(output_dir, "commits").glob("*.json")).unlink()
+    Table(spark, output_dir).append(spark.range(3, 4))
+    assert rows_of(read_stored_table(spark, output_dir)) == [(2,), (3,)]
+
+
 def test_a_batch_is_applied_once(spark, output_dir):
     table = Table(spark, output_dir)
     for batch in (0, 2, 1, 0, 2):
@@ -90,9 +100,9 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, output_dir):
     assert table.read_partitions(first, third).inputFiles() == untouched
 
 
-@pytest.mark.parametrize("compact_after", [None, 2])
-def test_upserts_insert_update_delete_and_reinsert(spark, output_dir, compact_after):
-    table = KeyedTable(spark, output_dir, ["id"], compact_after=compact_after)
+@pytest.mark.parametrize("fan_in", [None, 2])
+def test_upserts_insert_update_delete_and_reinsert(spark, output_dir, fan_in):
+    table = KeyedTable(spark, output_dir, ["id"], fan_in=fan_in)
     upserts = [
         [(1, "a", False), (2, "a", False), (3, "a", False), (9, "a", True)],
         [(1, None, False), (2, "b", True), (4, "b", False)],
@@ -104,7 +114,12 @@ def test_upserts_insert_update_delete_and_reinsert(spark, output_dir, compact_af
     assert rows_of(table.read()) == [(1, None), (2, "c"), (3, "a"), (5, "d")]
     assert rows_of(read_stored_table(spark, output_dir)) == rows_of(table.read())
     assert rows_of(table.read(matching=spark.range(2, 5))) == [(2, "c"), (3, "a")]
-    assert len(table.last_commit().folders) == (compact_after or 4)
+    # A folder is named write_id=<version>-<tier>-<id>/key_partition=<bucket>.
+    folders = [re.split("[-/]", folder) for folder in table.last_commit().folders]
+    if fan_in is None:
+        assert len({version for version, *_ in folders}) == table.last_commit().version == len(upserts)
+    else:
+        assert max(Counter((tier, bucket) for _, tier, _, bucket in folders).values()) < fan_in
     assert table.applied_batches() == [0, 1, 2, 3]
 
 

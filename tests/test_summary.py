@@ -16,6 +16,7 @@ from scanledger.plans.ingest.loads import load_reports_by_day
 from scanledger.plans.summary.daily_totals import merge_report_delivery, totals_table
 from scanledger.plans.summary.history import summary_backfill
 from scanledger.plans.summary.job import restart_summary, run_summary
+from scanledger.plans.summary.retention import WeeklyArchive, archive_weekly_runs, expire_weekly_runs
 from scanledger.plans.summary.schedule import RUN_WITHOUT_REPORTS, summary_run_audit
 from scanledger.plans.summary.stages import aggregate_turnaround
 from scanledger.plans.summary.store import SummaryStore
@@ -152,7 +153,7 @@ def test_a_run_cut_off_at_any_commit_is_finished_by_a_restart(spark, exams_dir,
 
     assert rows_of(restart_summary(spark, exams_dir, output_dir)) == summary_rows(WEEK)
     assert rows_of(store.archive.read(), "as_of") == [(at(EARLY),)]
-    assert store.unfinished_window() is None
+    assert store.unfinished_run() is None
 
 
 def test_repeating_finished_runs_changes_neither_table(spark, exams_dir, output_dir):
@@ -166,6 +167,59 @@ def test_repeating_finished_runs_changes_neither_table(spark, exams_dir, output_
     assert (store.current.last_commit(), store.archive.last_commit()) == commits
 
 
+def test_only_a_restatement_counts_a_late_report_and_it_leaves_an_earlier_run_archived(spark, exams_dir, output_dir):
+    for as_of in (EARLY, LATE):
+        run_summary(spark, exams_dir, output_dir, as_of=as_of)
+    write_tables(exams_dir, imaging_reports=[report(99, 3, "2025-05-15 09:00")])
+    assert rows_of(run_summary(spark, exams_dir, output_dir, as_of=EARLY), "total_studies") == [(1,)]
+    assert rows_of(run_summary(spark, exams_dir, output_dir, as_of=EARLY, restate=True), "total_studies") == [(2,)]
+
+    store = SummaryStore(spark, output_dir)
+    assert rows_of(store.archive.read(), "as_of", "revision") == [(at(EARLY), 1), (at(EARLY), 2)]
+    assert set(rows_of(store.current.read(), "as_of", "revision")) == {(at(LATE), 1)}
+    actions = [event.action for event in store.audit.read().where("status = 'SUCCESS'").orderBy("start_time").collect()]
+    assert actions == ["published", "published", "skipped", "restated"]
+
+
+@pytest.mark.parametrize("last_table", ["summary_archive", "summary"])
+def test_a_restatement_cut_off_after_a_commit_is_finished_once(spark, exams_dir, output_dir, monkeypatch, last_table):
+    run_summary(spark, exams_dir, output_dir, as_of=EARLY)
+    commit = Table.commit
+
+    def cut_off(table, staged):
+        commit(table, staged)
+        if table.path.endswith(last_table):
+            raise PowerCut
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(Table, "commit", cut_off)
+        run_summary(spark, exams_dir, output_dir, as_of=EARLY, restate=True)
+    restart_summary(spark, exams_dir, output_dir)
+    store = SummaryStore(spark, output_dir)
+    assert (rows_of(store.archive.read(), "revision"), rows_of(store.current.read(), "revision")) == ([(1,)], [(2,)])
+
+
+def test_a_run_that_was_never_published_cannot_be_restated(spark, exams_dir, output_dir):
+    with pytest.raises(ValueError, match="never published"):
+        run_summary(spark, exams_dir, output_dir, as_of=LATE, restate=True)
+
+
+def test_an_expired_run_counts_once_in_its_month_and_kept_runs_are_not_rewritten(spark, exams_dir, output_dir):
+    def totals(archive):
+        return rows_of(archive.groupBy("stored_in", "period_date").sum("total_studies"))
+
+    archive_weekly_runs(spark, exams_dir, output_dir)
+    table = WeeklyArchive(spark, output_dir).table
+    expired, kept = table.last_commit().folders
+    expected = [("archive", date(2025, 5, 26), 9), ("monthly", date(2025, 5, 1), 1)]
+    for _ in range(2):
+        assert totals(expire_weekly_runs(spark, output_dir, 7, at("2025-06-02 06:00"))) == expected
+    assert kept in table.last_commit().folders and table.unused_folders() == [f"{table.path}/data/{expired}"]
+
+    assert totals(archive_weekly_runs(spark, exams_dir, output_dir, since=at("2025-05-01"))) == expected
+    assert totals(expire_weekly_runs(spark, output_dir, 7, at("2025-07-01"))) == [("monthly", date(2025, 5, 1), 10)]
+
+
 def test_the_audit_trail_of_a_schedule(spark, awkward_dir):
     events = summary_run_audit(spark, awkward_dir).orderBy("start_time", "end_time").collect()
     assert [event.as_of for event in events[::2]] == [PREVIOUS_RUN, RUN_WITHOUT_REPORTS, LATEST_RUN]
