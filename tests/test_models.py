@@ -9,6 +9,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from scanledger.models.fitting import MAX_ITERATIONS
 from scanledger.models.order_volume import order_volume_forecast
 from scanledger.models.patients import patient_return_prediction, patient_segments
 from scanledger.models.report_text import (
@@ -17,6 +18,7 @@ from scanledger.models.report_text import (
     modality_from_report,
     score_new_reports,
     score_reports,
+    train_critical_model,
 )
 from scanledger.models.topics import impression_topics
 from scanledger.models.turnaround import (
@@ -26,7 +28,7 @@ from scanledger.models.turnaround import (
     turnaround_model,
     turnaround_prediction,
 )
-from scanledger.sources import ORDERS, REPORTS
+from scanledger.sources import ORDERS, REPORTS, read_reports
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, frame, order, report, rows_of, sql_rows, study, write_tables, xml_report
 
@@ -262,3 +264,8 @@ def test_every_dated_impression_lies_in_one_topic(spark, awkward_dir):
         FROM dated_studies JOIN report_texts USING (study_id) WHERE trim(impression) <> '' GROUP BY 1, 2""",
     )
     assert_same_rows(rows_of(totals), expected)
+
+
+def test_the_tolerance_ends_the_fit_of_the_critical_model(spark, sample_dir):
+    model = train_critical_model(read_reports(spark, sample_dir).dropna(subset="critical_finding_flag"))
+    assert model.summary.totalIterations < MAX_ITERATIONS

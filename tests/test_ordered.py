@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.asof import asof_join
 from scanledger.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order, with_position
+from scanledger.operators.studies import with_study_gap
 from scanledger.settings import HOT_KEY_ROWS
 from tests.support import assert_same_rows, rows_of
 
@@ -83,6 +84,17 @@ def test_a_key_that_holds_every_row_is_spread_over_tasks(spark, configure, order
     assert numbered.task.value_counts(normalize=True).max() < 0.55
 
 
+def test_the_gaps_of_a_hot_patient_with_copies_need_no_intermediate_table(spark, configure):
+    configure({HOT_KEY_ROWS.key: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    number = F.least(F.col("id"), F.lit(20_000)).cast("int")
+    studies = spark.range(40_000, numPartitions=16).select(F.lit(1), number, F.date_from_unix_date(2 * number))
+    gaps = with_study_gap(studies.toDF("patient_id", "study_id", "study_date"))
+    assert not gaps.inputFiles()
+    rows = gaps.select("time_since_last", F.spark_partition_id().alias("task")).toPandas()
+    assert rows.time_since_last.value_counts().to_dict() == {2: 20_000, 0: 19_999}
+    assert rows.task.value_counts(normalize=True).max() < 0.3
+
+
 def test_borders_may_fall_into_the_hour_that_daylight_saving_repeats_or_skips(spark, configure):
     configure({HOT_KEY_ROWS.key: 0})
     hours = (datetime(2025, 3, 9, 2), datetime(2025, 11, 2, 1))

@@ -3,17 +3,38 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scanledger.catalog import QUERIES
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from scanledger.specs import load_spec
+from scanledger.storage.tables import publish
 from tests.support import assert_matches_spec, planned, side_by_side
 
 every_specified_query = pytest.mark.parametrize("query", [query for query in QUERIES if load_spec(query)])
 
 
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(rows))
+
+
+@contextmanager
+def checked_writes():
+    """Check the plan of everything that is written, which the plan of a result that is read back no longer shows."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def sample_results(request, spark, sample_dir):
     return side_by_side(request, lambda query: query(spark, sample_dir).toArrow())
@@ -26,11 +47,13 @@ def awkward_results(request, spark, awkward_dir):
     large_run.conf.set(BROADCAST_BYTES.key, -1)
     large_run.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
-    def plan_and_rows(query):
+    def checked_rows(query):
         result = query(large_run, awkward_dir)
-        return planned(result), result.toArrow()
+        assert_scalable(result)
+        return result.toArrow()
 
-    return side_by_side(request, plan_and_rows)
+    with checked_writes():
+        return side_by_side(request, checked_rows)
 
 
 @every_specified_query
@@ -40,6 +63,9 @@ def test_on_the_sample_tables(sample_results, sample_dir, query):
 
 @every_specified_query
 def test_on_awkward_tables_with_the_plans_of_a_large_run(awkward_results, awkward_dir, query):
-    plan, rows = awkward_results[query].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert assert_matches_spec(rows, query, awkward_dir) > 0
+    assert assert_matches_spec(awkward_results[query].result(), query, awkward_dir) > 0
+
+
+def test_a_cross_join_is_noticed_even_if_its_result_is_published(spark, output_dir):
+    with checked_writes(), pytest.raises(AssertionError):
+        publish(spark.range(2).crossJoin(spark.range(2).toDF("other")), output_dir)

@@ -11,6 +11,7 @@ from scanledger.catalog import QUERIES
 from scanledger.settings import BATCH_BYTES
 from scanledger.sources import SOURCE_TABLES
 from scanledger.storage.tables import Table
+from scanledger.storage.workspace import WORK_FOLDER_SETTING
 from scanledger.streaming.deadlines import stream_overdue_orders, stream_run_monitor
 from scanledger.streaming.reports import stream_critical_alerts, stream_turnaround_summary
 from scanledger.streaming.studies import stream_study_gap, stream_study_ingest
@@ -90,6 +91,23 @@ def test_a_late_study_corrects_its_successor_and_no_other_row(spark, data_dir, o
     assert Table(spark, f"{output_dir}/live_study_gaps").read().count() == len(first) + 2
 
 
+def test_a_small_batch_of_a_hot_patient_writes_little_and_leaves_no_copy(
+    spark, configure, tmp_path, data_dir, output_dir
+):
+    history = [study(f"s{number:04d}", max(number % 9, 5), day=f"2025-01-{number % 28 + 1}") for number in range(2000)]
+    stream_study_gap(spark, write_tables(data_dir, imaging_studies=history), output_dir)
+    table = Table(spark, f"{output_dir}/live_study_gaps")
+    stored = set(table.last_commit().folders)
+
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, WORK_FOLDER_SETTING: tmp_path / "work"})
+    late = [study("late", 5, day="2025-01-10")]
+    gaps = stream_study_gap(spark, write_tables(data_dir, imaging_studies=late), output_dir)
+    assert_matches_spec(gaps, stream_study_gap, data_dir)
+    assert table.read().count() == len(history) + 2
+    assert stored < set(table.last_commit().folders) and len(table.last_commit().folders) == len(stored) + 1
+    assert not list((tmp_path / "work").rglob("*.parquet"))
+
+
 def test_the_clock_makes_an_order_overdue_and_a_timely_report_clears_it(spark, data_dir, output_dir):
     def overdue_after(**rows):
         return rows_of(stream_overdue_orders(spark, write_tables(data_dir, **rows), output_dir), "order_id")
