@@ -51,8 +51,9 @@ class NearGroups:
         ``contents_of`` takes a table of ids and returns one row (``id``, ``content``) for each of them at least.
         """
         suspects = materialize(self._screen_buckets(items))
-        neighbourhoods = connected_components(suspects.select("id", "anchor")).toDF("id", "neighbourhood")
-        wanted = materialize(suspects.select("id", "sketch").distinct().join(neighbourhoods, "id", "left"))
+        anchored = suspects.select("id", F.explode("anchors").alias("anchor"))
+        neighbourhoods = connected_components(anchored).toDF("id", "neighbourhood")
+        wanted = materialize(suspects.drop("anchors").join(neighbourhoods, "id", "left"))
         load = F.least(1 / self.block_rows + F.octet_length("content") / self.block_bytes, F.lit(1))
         details = materialize(wanted.join(contents_of(wanted.select("id")), "id").withColumn("load", load))
 
@@ -62,11 +63,13 @@ class NearGroups:
         groups = connected_components(self._confirm(_in_overlapping_blocks(neighbours)))
 
         split_up = neighbours.where(F.col("blocks") > 1).select("id", F.lit(True).alias("split_up"))
-        unsettled = suspects.join(split_up, "id", "left").where(F.col("crowded") | F.col("split_up"))
+        open_buckets = F.when(F.col("split_up"), F.col("buckets")).otherwise(F.col("crowded_buckets"))
+        label = F.coalesce("component", "id").alias("label")
         unsettled = materialize(
-            unsettled.join(details.select("id", "load"), "id")
+            details.join(split_up, "id", "left")
+            .where(F.array_size(open_buckets) > 0)
             .join(groups, "id", "left")
-            .select("bucket", "id", "sketch", "load", F.coalesce("component", "id").alias("label"))
+            .select(F.explode(open_buckets).alias("bucket"), "id", "sketch", "load", label)
         )
         if unsettled.isEmpty():
             return groups
@@ -74,15 +77,28 @@ class NearGroups:
         return connected_components(groups.union(self._confirm(clusters)))
 
     def _screen_buckets(self, items: DataFrame) -> DataFrame:
-        """The members with a near sketch in their block, each with an ``anchor`` among those, and all crowded ones."""
+        """One row per item that has a near sketch in one of its blocks, or lies in a crowded bucket.
+
+        It lists those ``buckets``, the ``crowded_buckets`` among them, and its ``anchors`` among the near items. No
+        list is longer than the item's own list of buckets.
+        """
         members = with_block_count(items.select("id", "sketch", F.explode("buckets").alias("bucket")), self.block_rows)
         tile = F.col("bucket").bitwiseXOR(block_of("bucket", "blocks")).alias("tile")
         tiled = members.select(tile, "bucket", "id", "sketch", (F.col("blocks") > 1).alias("crowded"))
         if self.sparse:
-            counted = tiled.drop("sketch").withColumn("members", F.count("*").over(Window.partitionBy("tile")))
-            tiled = counted.where((F.col("members") > 1) | F.col("crowded")).join(items.select("id", "sketch"), "id")
+            # The members of a crowded bucket are never alone, so they need neither the count nor the join.
+            ordinary = tiled.where(~F.col("crowded")).drop("sketch")
+            counted = ordinary.withColumn("members", F.count("*").over(Window.partitionBy("tile")))
+            shared = counted.where(F.col("members") > 1).drop("members").join(items.select("id", "sketch"), "id")
+            tiled = tiled.where("crowded").unionByName(shared)
         schema = "bucket bigint, id bigint, sketch array<bigint>, crowded boolean, anchor bigint"
-        return map_tiles(tiled, partial(_suspects, radius=self.radius), schema)
+        memberships = map_tiles(tiled, partial(_suspects, radius=self.radius), schema)
+        return memberships.groupBy("id").agg(
+            F.any_value("sketch").alias("sketch"),
+            F.collect_set("anchor").alias("anchors"),
+            F.collect_set("bucket").alias("buckets"),
+            F.collect_set(F.when(F.col("crowded"), F.col("bucket"))).alias("crowded_buckets"),
+        )
 
     def _screen_across_groups(self, members: DataFrame) -> DataFrame:
         """Clusters (``tile``, ``id``, ``label``) of members whose sketches are near although their labels differ."""
