@@ -13,7 +13,7 @@ from scanledger.llm.corpus import read_corpus_table
 from scanledger.llm.decontamination import drop_contaminated
 from scanledger.llm.language_id import keep_identified, train_language_model
 from scanledger.llm.minhash_dedup import drop_near_duplicates
-from scanledger.llm.mixing import mix_sources, tempered_weights
+from scanledger.llm.mixing import tempered_mix
 from scanledger.llm.queries import SHARDS, is_held_out
 from scanledger.llm.rows import pack, unpack
 from scanledger.llm.sharding import assign_shards
@@ -48,9 +48,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Hold large sources back to the square root of their size, and return the mix in its interleaved order.
 
-    Null is a source of its own, and repeated rows count as so many documents.
+    Null is a source of its own, very small sources share a weight, and repeated rows count as so many documents.
     """
-    placed = mix_sources(pack(docs, doc_id="doc_id", source="source"), tempered_weights(docs))
+    placed = tempered_mix(pack(docs, doc_id="doc_id", source="source"))
     return unpack(placed.where("in_mix").orderBy("slot", "position"))
 
 

@@ -82,14 +82,48 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4
 
     A source may fill the share of the corpus that its size to the power ``exponent`` gives it, or all it has if that is
     less. Weights are rounded down so that they sum to ``period`` at most and no source runs out early. A source with
-    less than one block per period gets no weight.
+    less than one block per period gets no weight of its own; ``tempered_mix`` pools such sources.
     """
+    return _weights_of(_tempered_targets(docs, exponent, block_rows, period), block_rows)
+
+
+def tempered_mix(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
+    """``mix_sources`` by ``tempered_weights``, for any number of sources. None is left out for being small.
+
+    The sources that fall short of a weight are mixed as one, named after the largest of them. If they fall short even
+    together, they join the smallest of the other sources. The added ``pool`` is the name under which a row is mixed,
+    and blocks and shares are those of the pool. Nulls, repeated rows, other columns and empty tables are treated as
+    in ``mix_sources``.
+    """
+    targets = materialize(_tempered_targets(docs, exponent, block_rows, period))
+    has_weight, by_size = F.col("blocks") >= F.col("periods"), F.struct("rows", "source")
+    largest_without, smallest_with = F.max(F.when(~has_weight, by_size)), F.min(F.when(has_weight, by_size))
+    falls_short = _ceil_div(F.sum(F.when(~has_weight, F.col("rows"))), F.lit(block_rows)) < F.max("periods")
+    pool_name = F.lit(targets.agg(F.coalesce(F.when(falls_short, smallest_with), largest_without)["source"]).first()[0])
+    pooled = targets.withColumn("source", F.when(has_weight, F.col("source")).otherwise(pool_name))
+
+    # No more than ``period`` sources can have a weight.
+    weighted = F.broadcast(targets.where(has_weight).select(F.struct("source").alias("origin"), "blocks", "periods"))
+    rows = pack(docs, doc_id="doc_id", origin=F.struct("source")).join(weighted, "origin", "left")
+    renamed = rows.withColumn("source", F.when(has_weight, F.col("origin.source")).otherwise(pool_name))
+    placed = mix_sources(renamed, _weights_of(pooled, block_rows), block_rows)
+    return unpack(placed, *placed.columns[len(renamed.columns) :], pool="source")
+
+
+def _tempered_targets(docs: DataFrame, exponent: float, block_rows: int, period: int) -> DataFrame:
+    """The ``rows`` and ``blocks`` that each ``source`` may fill, and the ``periods`` that all of them take."""
     blocks = F.col("blocks")
-    sizes = materialize(docs.groupBy("source").agg(_ceil_div(F.count("*"), F.lit(block_rows)).alias("blocks")))
+    counts = materialize(docs.groupBy("source").agg(F.count("*").alias("rows")))
+    sizes = counts.withColumn("blocks", _ceil_div(F.col("rows"), F.lit(block_rows)))
     scale = sizes.agg(F.try_divide(F.sum(blocks), F.sum(blocks**exponent))).scalar()
-    targets = sizes.select("source", F.least(blocks, F.round(blocks**exponent * scale).cast("bigint")).alias("blocks"))
+    targets = sizes.withColumn("blocks", F.least(blocks, F.round(blocks**exponent * scale).cast("bigint")))
     periods = targets.agg(_ceil_div(F.sum(blocks), F.lit(period))).scalar()
-    return targets.select("source", _floor_div(blocks, periods).alias("weight"))
+    return targets.withColumns({"rows": F.least("rows", blocks * block_rows), "periods": periods})
+
+
+def _weights_of(targets: DataFrame, block_rows: int) -> DataFrame:
+    blocks = _ceil_div(F.sum("rows"), F.lit(block_rows))
+    return targets.groupBy("source").agg(_floor_div(blocks, F.max("periods")).alias("weight"))
 
 
 def _checked_weights(weights: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int]:

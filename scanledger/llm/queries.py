@@ -11,7 +11,7 @@ from scanledger.llm.embedding_dedup import near_duplicate_vectors
 from scanledger.llm.language_id import identify_languages, train_language_model
 from scanledger.llm.line_dedup import remove_duplicate_lines
 from scanledger.llm.minhash_dedup import MinHash, near_duplicates
-from scanledger.llm.mixing import mix_sources, tempered_weights
+from scanledger.llm.mixing import tempered_mix
 from scanledger.llm.sentence_dedup import remove_repeated_spans
 from scanledger.llm.sharding import assign_shards, document_size
 from scanledger.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -95,5 +95,4 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix that holds large sources back to the square root of their size."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, tempered_weights(docs))
+    return tempered_mix(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source"))

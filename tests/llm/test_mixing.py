@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import pytest
 
-from scanledger.llm.mixing import MAX_PERIOD, mix_sources, tempered_weights
+from scanledger.llm.mixing import MAX_PERIOD, mix_sources, tempered_mix, tempered_weights
 from scanledger.llm.queries import source_mix
 from tests.llm.support import assert_passed_through, with_clashing_columns
 from tests.support import planned, rows_of
@@ -80,6 +80,24 @@ def test_tempered_weights_hold_back_a_large_source_and_a_tiny_one_does_not_end_t
     assert rows_of(coarse) == [("b", 11), ("c", 11), ("hot", 72), ("tiny", 0)]
 
 
+def test_more_small_sources_than_a_period_has_slots_share_one_weight(spark):
+    docs = corpus(spark, {"hot": 900, None: 2, **{f"site {number}": 1 for number in range(298)}})
+    placed = tempered_mix(with_clashing_columns(docs, "pool", "origin", "periods"), block_rows=2, period=100)
+    rows = placed.collect()
+    assert_passed_through(rows)
+    assert Counter(row.pool for row in rows) == {"hot": 900, None: 300}
+    assert all(row.in_mix for row in rows if row.source != "hot")
+    shares, served = {row.pool: row.target_share for row in rows}, Counter()
+    for number, (slot, pool) in enumerate(sorted({(row.slot, row.pool) for row in rows if row.in_mix})):
+        served[pool] += 1
+        assert slot == number and all(abs(served[other] - share * (slot + 1)) < 1 for other, share in shares.items())
+
+
+def test_a_single_tiny_source_joins_the_smallest_other_one(spark):
+    placed = tempered_mix(corpus(spark, {"hot": 900, "b": 110, "c": 98, "tiny": 1}), block_rows=1, period=100)
+    assert rows_of(placed.where("source != pool"), "source", "pool", "in_mix") == [("tiny", "c", True)]
+
+
 def test_the_sample_documents_are_mixed_without_python(spark, sample_dir):
     placed = source_mix(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", planned(placed))
@@ -110,6 +128,7 @@ def test_odd_rows_and_clashing_columns(spark, large_run):
 
 
 def test_empty_tables(spark):
+    assert tempered_mix(corpus(spark, {})).collect() == []
     assert mix_sources(corpus(spark, {}), tempered_weights(corpus(spark, {}))).collect() == []
     assert rows_of(mix_sources(corpus(spark, {"a": 1}), weights_table(spark, {})), "slot", "in_mix") == [(None, False)]
 
