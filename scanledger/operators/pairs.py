@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import minutes_between, to_hours, wall_clock_literal
 from scanledger.functions.modality import modality_group
-from scanledger.operators.joins import Extent, inner_join, lookup_join
+from scanledger.operators.joins import Extent, inner_join, lookup_join, measure
 from scanledger.parameters import ReportWindow
 
 # The labels of rejected pairs, and the error of a run with nothing to summarise.
@@ -66,6 +66,15 @@ def all_pairs(reports: DataFrame, orders: DataFrame, extent: Extent | None = Non
     return inner_join(reports, orders, "order_id", extent).select(*PAIR_COLUMNS)
 
 
+def untimed_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:
+    """Those of ``all_pairs`` whose order has no time, with their ``data_quality_issue``.
+
+    Such orders are rare, so they are the side that is measured and broadcast, and the reports' texts stay in place.
+    """
+    untimed = orders.where(F.isnull("order_datetime"))
+    return with_issue(inner_join(untimed, reports, "order_id", measure(untimed, "order_id")).select(*PAIR_COLUMNS))
+
+
 def unique_pairs(reports: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per report that has an order, with the columns of both."""
     return lookup_join(reports, unique_orders(orders), "order_id", once_per="report_id")

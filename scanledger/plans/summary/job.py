@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import wall_clock_literal
 from scanledger.operators.joins import measure
-from scanledger.operators.pairs import all_pairs, in_window, keep_rejected, require_reports
+from scanledger.operators.pairs import in_window, require_reports, untimed_pairs
 from scanledger.operators.registries import require_unique_ids
 from scanledger.parameters import LATEST_RUN, ReportWindow
 from scanledger.plans.ingest.loads import reports_by_day_table
@@ -56,7 +56,7 @@ def run_summary(
         reports = _read_window(spark, data_dir, loaded_dir, window)
         if received_by is not None:
             reports = reports.where(F.col("received_at") <= wall_clock_literal(received_by))
-        extent = measure(reports, "order_id")
+        extent = measure(reports.drop("report_text"), "order_id")
         run.details["recent_reports"] = extent.rows
         require_reports(extent.rows)
 
@@ -69,8 +69,7 @@ def run_summary(
             require_unique_ids({"physician_id": physicians, "location_id": locations})
 
             # A report in the window has its time, so only an untimed order can spoil a pair.
-            untimed = orders.where(F.isnull("order_datetime"))
-            store.add_rejected(keep_rejected(all_pairs(reports, untimed, extent)), revision, run.job_id)
+            store.add_rejected(untimed_pairs(reports, extent.in_range(orders)), revision, run.job_id)
 
             summary = name_groups(aggregate_turnaround(reports, orders, extent), physicians, locations)
             store.publish(summary, revision, run.job_id, before_replace)

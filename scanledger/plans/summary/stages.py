@@ -48,8 +48,8 @@ def recent_report_orders(
     spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
 ) -> DataFrame:
     """The rows behind a summary run: its reports with their orders and data-quality label."""
-    reports, extent = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
-    return with_issue(all_pairs(reports, read_orders(spark, data_dir), extent))
+    reports = in_window(read_reports(spark, data_dir), ReportWindow(as_of, days_back))
+    return with_issue(all_pairs(reports, read_orders(spark, data_dir), _required_extent(reports)))
 
 
 def recent_rejected_pairs(
@@ -76,8 +76,8 @@ def turnaround_by_ids(
     spark: SparkSession, data_dir: str, as_of: datetime = LATEST_RUN, days_back: int = 7
 ) -> DataFrame:
     """A summary under location and physician ids, which tells namesakes and unknown ids apart."""
-    reports, extent = _window_reports(spark, data_dir, ReportWindow(as_of, days_back))
-    return aggregate_turnaround(reports, read_orders(spark, data_dir), extent)
+    reports = in_window(read_reports(spark, data_dir), ReportWindow(as_of, days_back)).drop("report_text")
+    return aggregate_turnaround(reports, read_orders(spark, data_dir), _required_extent(reports))
 
 
 def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _window_reports(spark: SparkSession, data_dir: str, window: ReportWindow) -> tuple[DataFrame, Extent]:
-    reports = in_window(read_reports(spark, data_dir), window)
+def _required_extent(reports: DataFrame) -> Extent:
     extent = measure(reports, "order_id")
     require_reports(extent.rows)
-    return reports, extent
+    return extent

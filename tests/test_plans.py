@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from scanledger.operators.pairs import untimed_pairs
 from scanledger.operators.studies import build_timeline
 from scanledger.plans.journeys.sequences import care_episodes
 from scanledger.plans.reports.content import latest_impressions
 from scanledger.plans.summary.stages import recent_report_orders, report_turnaround, turnaround_by_ids
 from scanledger.plans.timeline.job import build_study_history, study_gap
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from scanledger.sources import read_patients, read_studies
-from tests.support import planned
+from scanledger.sources import read_orders, read_patients, read_reports, read_studies
+from tests.support import order, planned, report, rows_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,17 @@ def test_a_small_window_does_not_shuffle_the_order_history(spark, sample_dir):
     assert shuffles(plan) == 0
 
 
+def test_long_texts_are_neither_measured_nor_moved_by_a_summary(spark, configure, data_dir):
+    configure({BROADCAST_BYTES.key: 1000})
+    orders = [order(1, "2025-12-10 08:00"), order(2, None)]
+    reports = [report(number, number, "2025-12-10 09:00", text="x" * 5000) for number in (1, 2)]
+    write_tables(data_dir, imaging_orders=orders, imaging_reports=reports)
+    assert "BroadcastHashJoin" in planned(turnaround_by_ids(spark, data_dir))
+    rejected = untimed_pairs(read_reports(spark, data_dir), read_orders(spark, data_dir))
+    assert shuffles(planned(rejected)) == 0
+    assert rows_of(rejected, "report_id", "report_text") == [(2, "x" * 5000)]
+
+
 def test_a_large_window_is_not_broadcast_and_its_texts_are_not_shuffled(spark, configure, sample_dir):
     configure({BROADCAST_BYTES.key: 100})
     plan = planned(turnaround_by_ids(spark, sample_dir))
