@@ -26,21 +26,22 @@ def run_outcomes(audit_log: DataFrame) -> DataFrame:
 def latest_states(audit_log: DataFrame) -> DataFrame:
     """Each run's most recent row, whether the run ``ever_failed``, and whether its output ``is_current``."""
     events = known_events(audit_log).withColumn("event_time", F.coalesce("end_time", "start_time"))
-    latest = F.max_by(F.struct(*AUDIT_LOG.columns, "event_time"), F.struct("event_time", "precedence"))
+    state = ("job_name", "status", "start_time", "end_time", "error_message")
+    latest = F.max_by(F.struct(*state, "event_time"), F.struct("event_time", "precedence"))
     runs = (
         events.groupBy("job_id")
         .agg(latest.alias("latest"), F.bool_or(F.col("status") == FAILED).alias("ever_failed"))
-        .select("latest.*", "ever_failed")
+        .select("job_id", "latest.*", "ever_failed")
     )
+    # Picking whole rows keeps both uses of the runs alike, so that they share one scan and one shuffle of the log.
     current = (
         runs.where(F.col("status") == SUCCESS)
         .groupBy("job_name")
-        .agg(F.max_by("job_id", F.struct("event_time", "job_id")).alias("job_id"))
-        .select("job_id", F.lit(True).alias("is_current"))
+        .agg(F.max_by(F.struct(*runs.columns), F.struct("event_time", "job_id")).alias("run"))
+        .select("run.job_id", F.lit(True).alias("is_current"))
     )
     marked = runs.join(current, "job_id", "left")
-    state = ("job_id", "job_name", "status", "start_time", "end_time", "error_message", "ever_failed")
-    return marked.select(*state, F.isnotnull("is_current").alias("is_current"))
+    return marked.select("job_id", *state, "ever_failed", F.isnotnull("is_current").alias("is_current"))
 
 
 def audit_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

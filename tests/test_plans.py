@@ -8,6 +8,7 @@ from scanledger.operators.pairs import untimed_pairs
 from scanledger.operators.studies import build_timeline
 from scanledger.plans.journeys.sequences import care_episodes
 from scanledger.plans.reports.content import latest_impressions
+from scanledger.plans.runs.audit_log import audit_latest_state
 from scanledger.plans.summary.stages import recent_report_orders, report_turnaround, turnaround_by_ids
 from scanledger.plans.timeline.job import build_study_history, study_gap
 from scanledger.settings import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -76,3 +77,9 @@ def test_a_hot_patient_does_not_make_the_history_read_its_reports_twice(spark, c
 
 def test_a_filter_on_a_report_field_does_not_repeat_the_parsing(spark, sample_dir):
     assert planned(latest_impressions(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+def test_the_latest_states_scan_the_audit_log_once(spark, sample_dir):
+    states = audit_latest_state(spark, sample_dir)
+    states.collect()
+    assert planned(states).partition("== Initial Plan ==")[0].count("FileScan") == 1
