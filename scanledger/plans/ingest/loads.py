@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.dates import day_of
 from scanledger.operators.registries import require_unique_ids
+from scanledger.operators.skew import find_hot_keys
 from scanledger.parameters import LATEST_WEEK, days_from
 from scanledger.sources import PATIENTS, STUDIES, SourceTable, read_reports, read_table, with_parsed_dates
 from scanledger.storage.quarantine import ScreenedTable
@@ -89,5 +90,11 @@ def load_reports_by_day(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _by_day(reports: DataFrame) -> DataFrame:
-    """Rebalancing gives each day one file, and splits a day that is too large for one task."""
-    return reports.withColumn("report_date", day_of("report_datetime")).hint("rebalance", "report_date")
+    """Rebalancing gives an ordinary day one file. A crowded day is written by the tasks that read it.
+
+    Rebalancing goes by compressed size, so it would gather a day full of copies in one task.
+    """
+    dated = reports.withColumn("report_date", day_of("report_datetime"))
+    crowded = find_hot_keys(dated, ["report_date"])
+    ordinary = dated.where(~crowded.matches).hint("rebalance", "report_date")
+    return ordinary.unionByName(dated.where(crowded.matches)) if crowded else ordinary

@@ -16,6 +16,7 @@ from scanledger.plans.ingest.loads import (
     reports_by_day_table,
 )
 from scanledger.plans.ingest.pair_quarantine import pairs_table, quarantine_replay, report_quarantine
+from scanledger.settings import HOT_KEY_ROWS
 from scanledger.storage.quarantine import ScreenedTable
 from scanledger.storage.tables import Table
 from tests.awkward_tables import awkward_tables
@@ -140,3 +141,14 @@ def test_a_replay_of_a_stored_quarantine_counts_copies_once_and_spares_unsigned_
     assert rows_of(table.accepted(), "report_id") == [(1,)]
     # Report 4 is not retried, so it still has a pair for each copy of its order.
     assert rows_of(table.quarantined(), "report_id") == [(2,), (3,), (4,), (4,)]
+
+
+def test_a_day_full_of_copies_is_written_by_several_tasks(spark, configure, data_dir, output_dir):
+    configure({HOT_KEY_ROWS.key: 100, "spark.sql.files.minPartitionNum": 4})
+    flood = [report(9, 9, "2025-05-01 09:00")] * 500
+    for number in range(4):
+        write_tables(data_dir, imaging_reports=[*flood, report(number, number, "2025-05-02 09:00")])
+    days = load_reports_by_day(spark, data_dir, output_dir)
+    assert rows_of(days, "row_count", "distinct_reports") == [(4, 4), (2000, 1)]
+    table = reports_by_day_table(spark, output_dir)
+    assert [len(table.read_partitions(day).inputFiles()) for day in table.partitions()] == [4, 1]
