@@ -1,7 +1,10 @@
 """Near-duplicate vectors by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
 
 Vectors of length 1 with cosine ``c`` lie ``sqrt(2 - 2c)`` apart. Each table projects them on several Gaussian
-directions and quantises the results, so near vectors tend to share a bucket. Cosines within a bucket are then exact.
+directions and quantises the results, so near vectors tend to share a bucket.
+
+There are dozens of tables, so a bucket receives only a 16-byte sketch of each member: the signs of further projections
+(Charikar, 2002). The vectors themselves follow where sketches are near, and their cosines are then exact.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +29,12 @@ from scanledger.storage.workspace import materialize
 
 # The width of a quantisation step, in distances at the threshold.
 _STEP_WIDTH = 5
-# Unrelated vectors that a bucket should hold. Multiplying them is far cheaper than shuffling further tables.
+# Unrelated vectors that a bucket should hold. Comparing them is far cheaper than shuffling further tables.
 _VECTORS_PER_BUCKET = 128
 _HASHED_AT_ONCE = 1024
+_SKETCH_BITS = 128
+# The part of the tolerated misses that goes to the sketches. The tables have the rest.
+_SKETCH_MISSES = 0.1
 
 
 @dataclass(frozen=True)
@@ -87,8 +94,9 @@ def near_duplicate_vectors(
     distinct = rows.groupBy("id").agg(F.min("vec_id"), F.count("*"), F.any_value("vector"))
     distinct = materialize(distinct.toDF("id", "vec_id", "count", "vector"))
     usable = distinct.where(F.col("vector").isNotNull())
-    hashing = StableHash.tuned(usable.count(), min_cosine, miss_rate, seed)
-    found = materialize(_find_links(usable.drop("vec_id"), hashing, min_cosine, block_rows))
+    hashing = StableHash.tuned(usable.count(), min_cosine, (1 - _SKETCH_MISSES) * miss_rate, seed)
+    clusters = _find_clusters(usable, hashing, sketch_radius(min_cosine, _SKETCH_MISSES * miss_rate), block_rows)
+    found = materialize(_find_links(usable.drop("vec_id"), clusters, hashing, min_cosine))
 
     groups = connected_components(found.select("id", "root"))
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
@@ -100,15 +108,70 @@ def near_duplicate_vectors(
     return unpack(joined, n_links=F.coalesce("n_links", F.lit(0)), component_id=component_id, kept=kept)
 
 
-def _find_links(distinct: DataFrame, hashing: StableHash, min_cosine: float, block_rows: int) -> DataFrame:
-    """For each ``id`` and tile with links: the rows it is linked with (``partners``), and a ``root`` it connects to."""
+def sign_sketches(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The signs of random projections of each row, packed into 64-bit words."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.packbits(_on_grid(units) @ _sign_directions(seed, vectors.shape[1]) > 0, axis=1).view(np.uint64)
+
+
+def sketch_radius(min_cosine: float, miss_rate: float) -> int:
+    """The most bits in which the sketches of a pair at ``min_cosine`` differ, but for a chance of ``miss_rate``."""
+    flips, beyond = math.acos(min_cosine) / math.pi, 0.0
+    for bits in range(_SKETCH_BITS, 1, -1):
+        beyond += math.comb(_SKETCH_BITS, bits) * flips**bits * (1 - flips) ** (_SKETCH_BITS - bits)
+        if beyond > miss_rate:
+            return bits
+    # Rounding alone can flip a sign between parallel vectors.
+    return 1
+
+
+def _find_clusters(distinct: DataFrame, hashing: StableHash, radius: int, block_rows: int) -> DataFrame:
+    """Each ``id`` that has a near sketch in some bucket, with its ``memberships`` in clusters of such sketches.
+
+    A cluster that turns up in several tables is listed only with the first.
+    """
 
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"])
             for length in lengths.unique():
                 for part in pa.table(batch.filter(pc.equal(lengths, length))).to_batches(_HASHED_AT_ONCE):
-                    yield part.append_column("buckets", as_lists(hashing.buckets(_scaled(part["vector"]))))
+                    vectors = _scaled(part["vector"])
+                    sketches, buckets = sign_sketches(vectors, hashing.seed), hashing.buckets(vectors)
+                    columns = {"id": part["id"], "sketch": as_lists(sketches), "buckets": as_lists(buckets)}
+                    yield pa.record_batch(columns)
+
+    hashed = distinct.select("id", "vector").mapInArrow(add_buckets, "id long, sketch array<long>, buckets array<long>")
+    members = hashed.select("id", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+    tiled = in_tiles(with_block_count(members, block_rows), block_of("bucket", "blocks"), F.col("blocks"))
+    schema = "id bigint, side tinyint, table int, tile bigint"
+    return (
+        map_tiles(tiled.drop("bucket", "blocks"), partial(_sketch_clusters, radius=radius), schema)
+        .repartition("id")
+        .groupBy("id", "tile", "side")
+        .agg(F.min("table").alias("table"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("tile", "side", "table")).alias("memberships"))
+    )
+
+
+def _sketch_clusters(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+    """The members that near sketches connect. Each cluster becomes a ``tile``, named by its members and their sides."""
+    sketches, sides = as_matrix(batch["sketch"]).view(np.uint64), batch["side"].to_numpy()
+    clusters = np.arange(len(batch))
+    for tile in shared_tiles(batch):
+        firsts, seconds = sketches[tile][sides[tile] <= 0], sketches[tile][sides[tile] >= 0]
+        distances = sum(np.bitwise_count(one[:, None] ^ other) for one, other in zip(firsts.T, seconds.T))
+        pairs = _pairs_of_tile(distances <= radius, sides[tile])
+        clusters[tile] = tile.start + smallest_connected(tile.stop - tile.start, *pairs)
+    names = np.zeros(len(batch), np.uint64)
+    np.add.at(names, clusters, scrambled(batch["id"].to_numpy() + sides))
+    named = batch.select(["id", "side", "table"]).append_column("tile", names[clusters].view(np.int64))
+    return named.filter(np.bincount(clusters)[clusters] > 1)
+
+
+def _find_links(distinct: DataFrame, clusters: DataFrame, hashing: StableHash, min_cosine: float) -> DataFrame:
+    """For each ``id`` and tile with links: the rows it is linked with (``partners``), and a ``root`` it connects to."""
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, copies, tables, sides = (batch[name].to_numpy() for name in ("id", "count", "table", "side"))
@@ -125,10 +188,14 @@ def _find_links(distinct: DataFrame, hashing: StableHash, min_cosine: float, blo
                 roots[tile] = ids[tile][smallest_connected(len(vectors), left, right)]
         return pa.record_batch({"id": ids, "partners": partners, "root": roots}).filter(partners > 0)
 
-    hashed = distinct.mapInArrow(add_buckets, f"{distinct.schema.toNullable().toDDL()}, buckets array<bigint>")
-    members = hashed.select(*distinct.columns, F.posexplode("buckets").alias("table", "bucket"))
-    tiled = in_tiles(with_block_count(members, block_rows), block_of("bucket", "blocks"), F.col("blocks"))
-    return map_tiles(tiled.drop("bucket", "blocks"), compare, "id bigint, partners bigint, root bigint")
+    members = clusters.join(distinct, "id").select(*distinct.columns, F.inline("memberships"))
+    return map_tiles(members, compare, "id bigint, partners bigint, root bigint")
+
+
+@cache
+def _sign_directions(seed: int, components: int) -> np.ndarray:
+    random = np.random.default_rng([seed, components, _SKETCH_BITS])
+    return _on_grid(random.standard_normal((components, _SKETCH_BITS)))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -157,5 +224,10 @@ def _similar_pairs(vectors: np.ndarray, sides: np.ndarray, min_cosine: float) ->
     firsts, seconds = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     squares = np.square(vectors).sum(axis=1)
     cosines = vectors[firsts] @ vectors[seconds].T / np.sqrt(np.outer(squares[firsts], squares[seconds]))
-    left, right = np.nonzero(cosines >= min_cosine if sides[0] else np.triu(cosines >= min_cosine, 1))
-    return firsts[left], seconds[right]
+    return _pairs_of_tile(cosines >= min_cosine, sides)
+
+
+def _pairs_of_tile(is_near: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each pair, once, that is true in a matrix of the tile's first side against its second."""
+    left, right = np.nonzero(is_near if sides[0] else np.triu(is_near, 1))
+    return np.flatnonzero(sides <= 0)[left], np.flatnonzero(sides >= 0)[right]

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from scanledger.llm.embedding_dedup import StableHash, near_duplicate_vectors
+from scanledger.llm.embedding_dedup import StableHash, near_duplicate_vectors, sign_sketches, sketch_radius
 from scanledger.llm.queries import embedding_near_duplicates
 from tests.llm.support import assert_passed_through, brute_force_components, with_clashing_columns
 from tests.support import rows_of
@@ -62,6 +62,18 @@ def test_the_tables_keep_their_miss_rate_and_their_buckets_small_at_every_size(s
     assert (buckets[1:] == buckets[:-1]).sum() <= 3 + buckets.size * 256 / size
 
 
+@pytest.mark.parametrize("cosine", [0.9, 0.95, 0.999])
+def test_the_sketches_keep_their_miss_rate_and_tell_unrelated_vectors_apart(cosine):
+    random, radius = np.random.default_rng(1), sketch_radius(cosine, miss_rate=0.01)
+    vectors = random.standard_normal((20_000, 64))
+
+    def passing(others):
+        return (np.bitwise_count(sign_sketches(vectors) ^ sign_sketches(others)).sum(axis=1) <= radius).mean()
+
+    assert passing(turned(vectors, cosine, random)) > 0.987
+    assert passing(vectors[::-1]) < 0.001
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1.0]), (21, [1e-300, 0.0]), (22, [1.0]), (23, [-1.0])]
