@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, as_column
 from scanledger.operators.joins import counted_lookup_join, lookup_join
-from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys
+from scanledger.operators.skew import COPIES, COPY, HotKeys, collapse_copies, expand_copies, find_hot_keys
 from scanledger.settings import SHUFFLE_PARTITIONS
 
 DOCUMENT_KEY = ("doc_rank", "text_hash")
@@ -66,16 +66,29 @@ def with_positions(rows: DataFrame, group: str, draw: str) -> DataFrame:
     laned = rows.withColumn("_lane", F.shiftright(draw, 64 - lane_bits))
     sizes = laned.groupBy(group, "_lane").agg(F.count("*").alias("_rows"))
     offsets = sizes.select(group, "_lane", _sum_before("_rows", [group], ["_lane"]).alias("_offset"))
-
-    floods = find_hot_keys(rows, [draw])
-    counted = collapse_copies(laned, floods.matches) if floods else laned.withColumn(COPIES, F.lit(1))
-    position = F.col("_offset") + _sum_before(COPIES, [group, "_lane"], [draw, COPIES])
-    placed = counted.join(offsets.hint("shuffle_hash"), [group, "_lane"]).withColumn("position", position)
-    if floods:
-        placed = expand_copies(placed).withColumn("position", F.col("position") + F.col(COPY))
+    placed = _counted_from(laned, offsets, [group, "_lane"], draw, find_hot_keys(rows, [draw]))
     return placed.select(*rows.columns, "position")
 
 
+def join_positions(rows: DataFrame, stored_keys: DataFrame, group: str, draw: str) -> DataFrame:
+    """``with_positions`` for wide ``rows`` that lack their ``group``, which is added too. They are shuffled once.
+
+    ``stored_keys`` has a row for each of them: its group, and the columns that decide it, including ``draw``.
+    """
+    key = stored_keys.drop(group).columns
+    offsets = with_positions(stored_keys, group, draw).groupBy(group, *key).agg(F.min("position").alias("_offset"))
+    placed = _counted_from(rows, offsets, key, draw, find_hot_keys(stored_keys, [draw]))
+    return placed.select(*rows.columns, group, "position")
+
+
+def _counted_from(rows: DataFrame, offsets: DataFrame, key: list[str], draw: str, floods: HotKeys) -> DataFrame:
+    """Add ``position``, which counts the rows of each ``key`` along ``draw``, from the key's ``_offset``."""
+    counted = collapse_copies(rows, floods.matches) if floods else rows.withColumn(COPIES, F.lit(1))
+    position = F.col("_offset") + _sum_before(COPIES, key, [draw, COPIES])
+    placed = counted.join(offsets.hint("shuffle_hash"), key).withColumn("position", position)
+    return expand_copies(placed).withColumn("position", F.col("position") + F.col(COPY)) if floods else placed
+
+
 def _packed_name(name: str) -> str:
     return _PREFIX + quote(name).replace(".", "%2E")
 

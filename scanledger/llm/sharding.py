@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
-from scanledger.llm.rows import pack, unpack, with_positions
+from scanledger.llm.rows import join_positions, pack, unpack
 from scanledger.operators.joins import counted_lookup_join
 from scanledger.storage.workspace import materialize
 
@@ -46,7 +46,8 @@ def assign_shards(
     """Add ``size``, a ``shard`` (from 0) and a ``slot`` within it (gapless from 0, in an order shuffled by ``seed``).
 
     Rows with an equal ``group`` share a shard, and the shards' sums of ``size`` (by default ``document_size``) are as
-    near equal as differencing makes them. A group that outweighs a shard's share has its shard to itself.
+    near equal as differencing makes them. A group that outweighs a shard's share has its shard to itself. Shards and
+    slots are worked out on hashes and sizes alone, so the rows themselves are shuffled once and never stored.
 
     Null is a group like any other, and a null or negative size counts as 0. Texts may be of any length. Ties are
     broken by hashes, so the result does not depend on the order of the rows. Repeated rows, and rows without an id,
@@ -59,9 +60,10 @@ def assign_shards(
         size=F.greatest(document_size() if size is None else size, F.lit(0)).cast("bigint"),
         draw=F.xxhash64(F.lit(seed), "doc_id", group),
     )
-    groups = materialize(rows.groupBy("item").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
-    sharded = materialize(counted_lookup_join(rows, balance_items(groups.drop("count"), shards), "item", counts=groups))
-    return unpack(with_positions(sharded, "shard", "draw"), "size", "shard", slot="position")
+    keys = materialize(rows.select("item", "draw", "size"))
+    groups = materialize(keys.groupBy("item").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
+    sharded = counted_lookup_join(keys.drop("size"), balance_items(groups.drop("count"), shards), "item", counts=groups)
+    return unpack(join_positions(rows, materialize(sharded), "shard", "draw"), "size", "shard", slot="position")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

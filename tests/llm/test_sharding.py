@@ -13,7 +13,7 @@ from scanledger.llm import sharding
 from scanledger.llm.queries import balanced_shards
 from scanledger.llm.sharding import assign_shards, balance_items, largest_differencing, write_shards
 from tests.llm.support import assert_passed_through, prose, texts_table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import planned, rows_of
 
 
 def textbook_sums(sizes, shards):
@@ -79,5 +79,12 @@ def test_shards_are_the_same_in_any_row_order_and_are_written_whole(spark, outpu
     assert rows_of(spark.read.parquet(output_dir), *expected.columns) == rows_of(expected)
 
 
+def test_the_texts_come_straight_from_their_table_and_are_never_stored(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    sharded = assign_shards(docs, 40)
+    assert set(docs.inputFiles()) <= set(sharded.inputFiles())
+    assert planned(sharded).count("text:string") == 1
+
+
 def test_no_rows(spark):
     assert assign_shards(texts_table(spark, []), 40).collect() == []
