@@ -147,11 +147,12 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with their own columns. Of rows equal in id and text, one stays."""
     _, components = _text_components(docs, method)
-    # Keyed by text and id together, the copies of a text do not meet in one task.
-    keepers = components.select(F.struct("id", F.col("component_id").alias("doc_id")).alias("key"), "n_shingles")
-    rows = pack(docs, key=F.struct(F.xxhash64("text").alias("id"), "doc_id")).dropDuplicates(["key"])
+    # Keyed by text and id together, the copies of a text do not meet in one task. As a hash, a null id still joins.
+    key = ["id", "doc_hash"]
+    keepers = components.select("id", F.xxhash64("component_id").alias("doc_hash"), "n_shingles")
+    rows = pack(docs, id=F.xxhash64("text"), doc_hash=F.xxhash64("doc_id")).dropDuplicates(key)
     has_words = is_true(F.col("row:text").rlike(r"\S"))
-    return unpack(rows.join(keepers, "key", "left").where(F.col("n_shingles").isNotNull() | ~has_words))
+    return unpack(rows.join(keepers, key, "left").where(F.col("n_shingles").isNotNull() | ~has_words))
 
 
 def _text_components(docs: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame]:

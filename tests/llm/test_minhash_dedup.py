@@ -19,7 +19,7 @@ from tests.llm.support import (
     texts_table,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import planned, rows_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -115,3 +115,11 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(texts_table(spark, [])).collect() == []
+
+
+def test_dropping_repeated_rows_and_joining_the_keepers_share_one_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    kept = drop_near_duplicates(texts_table(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c")]))
+    assert rows_of(kept) == [(None, "c"), (1, "a b")]
+    plan = planned(kept).rpartition("== Initial Plan ==")[2]
+    assert sum("Exchange" in line and "doc_hash" in line for line in plan.splitlines()) == 2
