@@ -1,8 +1,8 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small edits.
 
-Lines are normalised and given a 64-bit SimHash (Charikar, 2002). Two fingerprints that differ in at most ``k`` bits
-agree in all but ``k`` of their blocks, so joining on blocks finds every such pair (Manku, Jain and Das Sarma, 2007).
-Pairs are then verified by edit distance.
+Edit distance decides which lines are linked. An edit spoils only the character n-grams that it touches, so linked lines
+share many of theirs and meet in the bands of a MinHash (Broder, 1997). The length of the n-grams, the number of bands
+and the screen before the edit test all follow from the least similarity that is asked for.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ import math
 import string
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import hashes_of, in_slices, run_borders, scrambled, sorted_distinct
+from scanledger.llm.arrays import as_lists, hashes_of, in_slices, run_borders, scrambled
 from scanledger.llm.near_groups import LinkTest, NearGroups
 from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
 from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
@@ -27,10 +26,11 @@ from scanledger.storage.workspace import materialize
 # Digits become 0, and these characters become spaces.
 _SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLDING = bytes.maketrans((string.digits + _SEPARATORS).encode(), b"0" * 10 + b" " * len(_SEPARATORS))
-# The lowest bit of each of eight bytes.
-_BYTE_LANES = 0x0101010101010101
-# Unrelated lines that may share a join key before the fingerprints are cut into more blocks.
-_LINES_PER_KEY = 128
+# An n-gram counts within its part of the line only, or long lines of one language would all look alike.
+_PARTS = 4
+_LONGEST_GRAM = 16
+_HASHES_PER_BAND = 3
+_SKETCH_BITS_PER_HASH = 3
 
 
 @dataclass(frozen=True)
@@ -38,27 +38,65 @@ class FuzzyLines:
     """When two lines are linked.
 
     A line is normalised to lower case, with every digit as 0 and single spaces for ASCII punctuation and white
-    space. Its fingerprint is the SimHash of its distinct words. Lines are linked if their fingerprints differ in at
-    most ``max_bits`` bits, and 1 - edit distance / greater length is at least ``min_similarity``. So a changed word
-    is tolerated in a long line sooner than in a short one. ``block_rows`` only sizes the work of a task.
+    space. Lines are linked if 1 - edit distance / greater length is at least ``min_similarity``.
+
+    The search is randomised. It overlooks about the share ``miss_rate`` of pairs that lie right at the threshold and
+    differ in single letters at random places, and more if those are evenly spaced. Pairs that are closer, or differ in
+    whole words, are overlooked far more rarely. ``block_rows`` only sizes the work of a task.
     """
 
-    max_bits: int = 3
     min_similarity: float = 0.9
+    miss_rate: float = 0.01
     block_rows: int = 512
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_bits < 32 and 0 < self.min_similarity <= 1):
-            raise ValueError("max_bits must be from 0 to 31, and min_similarity above 0 and at most 1")
-
-    def join_keys(self, fingerprint: Column, lines: int) -> Column:
-        """Keys of which near fingerprints share at least one. More ``lines`` get longer keys, and the same pairs."""
-        key_bits = min(math.log2(max(lines / _LINES_PER_KEY, 2)), 32)
-        blocks = max(self.max_bits + 1, math.ceil(self.max_bits / (1 - key_bits / 64)))
-        masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-        key_masks = np.array([sum(chosen) for chosen in combinations(masks, blocks - self.max_bits)], np.uint64)
-        signed_masks = key_masks.view(np.int64).tolist()
-        return F.array(*[F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in signed_masks])
+        if not (0 < self.miss_rate < 1 and 0 < self.min_similarity <= 1):
+            raise ValueError("miss_rate must lie between 0 and 1, and min_similarity above 0 and at most 1")
+
+    @property
+    def gram(self) -> int:
+        """The greatest length of n-grams of which the tolerated edits leave half, wherever they fall."""
+        tolerated = max(1 - Fraction(str(self.min_similarity)), Fraction(1, 2 * _LONGEST_GRAM))
+        return max(1 // (2 * tolerated), 1)
+
+    @property
+    def overlap(self) -> float:
+        """The Jaccard similarity of the n-grams of two lines at the threshold, if the edits fall at random."""
+        intact = self.min_similarity**self.gram
+        return intact / (2 - intact)
+
+    @property
+    def bands(self) -> int:
+        """How many bands it takes for two such lines to share one, but for the ``miss_rate``."""
+        apart = 1 - self.overlap**_HASHES_PER_BAND
+        return math.ceil(math.log(self.miss_rate, apart)) if apart else 1
+
+    @property
+    def radius(self) -> int:
+        """The bits in which sketches may differ: four standard deviations more than those of two such lines do."""
+        hashes, bits, unequal = self.bands * _HASHES_PER_BAND, _SKETCH_BITS_PER_HASH, 1 - self.overlap
+        variance = hashes * unequal * (bits + self.overlap * bits**2) / 4
+        return math.ceil(hashes * unequal * bits / 2 + 4 * math.sqrt(variance))
+
+    def signatures(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each normal form, a row of 32-bit keys, one per band, and a row of 64-bit words that are its sketch."""
+        lengths = np.fromiter(map(len, forms), np.int64)
+        minima = np.empty((self.bands * _HASHES_PER_BAND, len(forms)), np.uint32)
+        if forms:
+            grams, starts = _gram_hashes(forms, lengths, self.gram)
+            permuted = np.empty_like(grams)
+            for row, factor in zip(minima, scrambled(np.arange(len(minima)) + 1).astype(np.uint32) | 1):
+                np.minimum.reduceat(np.multiply(grams, factor, out=permuted), starts, out=row)
+
+        # Lines of very unequal length need not meet. Each band puts the borders of its length classes elsewhere.
+        class_width = max(-7 * math.log(self.min_similarity), 0.1)
+        keys = (np.log(lengths) / class_width + np.arange(self.bands)[:, None] / self.bands).astype(np.uint64)
+        for hashes in np.split(minima, _HASHES_PER_BAND):
+            keys = scrambled(keys) + hashes
+        low_bytes = scrambled(minima).astype(np.uint8).T
+        bits = np.hstack([low_bytes >> bit & 1 for bit in range(_SKETCH_BITS_PER_HASH)])
+        sketches = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
+        return keys.T.astype(np.int32), np.ascontiguousarray(sketches).view(np.int64)
 
     def exact_test(self, lines: list[str]) -> LinkTest:
         """A test of the edit similarity of the lines' normal forms."""
@@ -66,7 +104,11 @@ class FuzzyLines:
         tolerated = 1 - Fraction(str(self.min_similarity))
 
         def are_similar(one: str, other: str) -> bool:
-            return within_edits(one, other, math.floor(tolerated * max(len(one), len(other))))
+            limit = math.floor(tolerated * max(len(one), len(other)))
+            # Close and unrelated lines are both told cheaply. Only the rest take time in the square of the limit.
+            if within_edits(one, other, min(limit, math.isqrt(limit) + 1)):
+                return True
+            return _may_be_within_edits(one, other, limit) and within_edits(one, other, limit)
 
         return lambda first, others: [are_similar(forms[first], forms[other]) for other in others]
 
@@ -82,15 +124,17 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     columns pass through, unless they have the name of a result. No rows give no rows.
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
-    describe = F.arrow_udf(_describe_lines, "array<struct<line: int, id: bigint, fingerprint: bigint>>")
+    line_type = "struct<line: int, id: bigint, keys: array<int>, sketch: array<bigint>>"
+    describe = F.arrow_udf(lambda batch: _describe_lines(batch, method), f"array<{line_type}>")
     described = materialize(texts.select(*DOCUMENT_KEY, describe("text").alias("lines")))
     occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
-    of_copies = F.min(place).alias("first"), F.min("fingerprint").alias("fingerprint"), F.count("*").alias("count")
+    signature = [F.any_value(name).alias(name) for name in ("keys", "sketch")]
+    of_copies = F.min(place).alias("first"), F.count("*").alias("count"), *signature
     lines = materialize(occurrences.groupBy("id").agg(*of_copies))
 
-    buckets = method.join_keys(F.col("fingerprint"), lines.count())
-    items = lines.select("id", buckets.alias("buckets"), F.array("fingerprint").alias("sketch"))
-    search = NearGroups(method.max_bits, method.exact_test, method.block_rows)
+    buckets = F.array(*[F.xxhash64(F.lit(band), F.col("keys")[band]) for band in range(method.bands)])
+    items, lines = lines.select("id", buckets.alias("buckets"), "sketch"), lines.drop("keys", "sketch")
+    search = NearGroups(method.radius, method.exact_test, method.block_rows, sparse=True)
     groups = materialize(search.find(items, lambda ids: _first_occurrences(texts, lines, ids)))
 
     grouped = measured_lookup_join(lines, groups, "id", "left")
@@ -106,24 +150,6 @@ def normalise(line: str) -> str:
     return b" ".join(_folded(line).split()).decode()
 
 
-def simhashes(forms: list[bytes]) -> np.ndarray:
-    """For normal forms in UTF-8, none empty: the bits that are set in the hashes of most of their distinct words."""
-    if not forms:
-        return np.empty(0, np.int64)
-    word_starts, word_hashes = _hash_words(b" ".join(forms))
-    form_ends = np.cumsum(np.fromiter(map(len, forms), np.int64) + 1)
-    word_counts = np.diff(word_starts.searchsorted(form_ends), prepend=0)
-    form_of_word = np.repeat(np.arange(len(forms), dtype=np.uint64), word_counts)
-    distinct = sorted_distinct(form_of_word << 32 | word_hashes)
-    hashes, borders = scrambled(distinct & (2**32 - 1)), run_borders(distinct >> 32)
-
-    # Eight bits are counted at once, each in a byte of its own, which holds the count of up to 255 words.
-    pieces = sorted_distinct(np.concatenate((borders[:-1], np.arange(0, len(hashes), 255))))
-    lanes = np.stack([np.add.reduceat((hashes >> bit) & _BYTE_LANES, pieces) for bit in range(8)], axis=1)
-    votes = np.add.reduceat(lanes.view(np.uint8).astype(np.int32), pieces.searchsorted(borders[:-1]))
-    return np.packbits(2 * votes > np.diff(borders)[:, None], axis=1).view(np.int64).ravel()
-
-
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``, in Ukkonen's time of length plus distance squared."""
     goal = len(other) - len(one)
@@ -146,19 +172,33 @@ def _folded(text: str) -> bytes:
     return text.lower().encode().translate(_FOLDING)
 
 
-def _hash_words(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word between single spaces starts, and a 32-bit hash of its length and first and last eight bytes."""
-    padded = np.frombuffer(b" " + spaced + b" " + bytes(8), np.uint8)
-    spaces = np.flatnonzero(padded == ord(" "))
-    starts, lengths = spaces[:-1] + 1, np.diff(spaces) - 1
-    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    surplus_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
-    heads, tails = (eight_bytes_from[at] << surplus_bits for at in (starts, starts + np.maximum(lengths - 8, 0)))
-    return starts - 1, scrambled(scrambled(heads) + tails + lengths.astype(np.uint64)) >> 32
+def _may_be_within_edits(one: str, other: str, limit: int) -> bool:
+    """False only if more than ``limit`` pieces of ``one`` are nowhere near their place, as each needs its own edit."""
+    size = max(4 * len(one) // (5 * limit + 1), 1)
+    starts = range(0, len(one), size)
+    return sum(other.find(one[at : at + size], max(at - limit, 0), at + size + limit) < 0 for at in starts) <= limit
+
 
+def _gram_hashes(forms: list[str], lengths: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the n-grams of the padded forms, and where those of each form start.
 
-def _describe_lines(texts: pa.Array) -> pa.Array:
-    """For each text, the number, the hash of the normal form and the fingerprint of every line that has words."""
+    Every repetition of an n-gram has a hash of its own, so that an edit weighs no more in a monotonous line.
+    """
+    padding, counts = "\n" * (gram - 1), lengths + gram - 1
+    letters = np.frombuffer(padding.join(["", *forms, ""]).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(counts.sum(), np.uint32)
+    for offset in range(gram):
+        hashes = (hashes + letters[offset : offset + len(hashes)]) * np.uint32(0x9E3779B1)
+    part_sizes = np.diff(counts[:, None] * np.arange(_PARTS + 1) // _PARTS).ravel()
+    placed = np.sort(np.repeat(np.arange(len(part_sizes), dtype=np.uint64) << 32, part_sizes) | hashes)
+    borders = run_borders(placed)
+    repetitions = (np.arange(len(placed)) - np.repeat(borders[:-1], np.diff(borders))).astype(np.uint64)
+    per_line = _PARTS << 32
+    return scrambled(placed % per_line + repetitions * per_line).astype(np.uint32), np.cumsum(counts) - counts
+
+
+def _describe_lines(texts: pa.Array, method: FuzzyLines) -> pa.Array:
+    """For each text, the number, the hash of the normal form and the signature of every line that has words."""
     described = []
     for part in in_slices(texts):
         folded = [_folded(text) for text in part.fill_null("").to_pylist()]
@@ -171,8 +211,10 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
         first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
         offsets = worded.searchsorted(first_lines)
         numbers = (worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
-        columns = [numbers, hashes_of(forms).view(np.int64), simhashes(forms)]
-        of_lines = pa.StructArray.from_arrays(columns, ["line", "id", "fingerprint"])
+        keys, sketches = method.signatures([form.decode() for form in forms])
+        key_lists = pa.ListArray.from_arrays(np.arange(len(forms) + 1) * method.bands, keys.ravel())
+        columns = [numbers, hashes_of(forms).view(np.int64), key_lists, as_lists(sketches)]
+        of_lines = pa.StructArray.from_arrays(columns, ["line", "id", "keys", "sketch"])
         described.append(pa.ListArray.from_arrays(offsets, of_lines))
     return pa.concat_arrays(described)
 

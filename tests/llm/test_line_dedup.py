@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from scanledger.llm.line_dedup import FuzzyLines, normalise, remove_duplicate_lines, simhashes, within_edits
+from scanledger.llm.line_dedup import FuzzyLines, normalise, remove_duplicate_lines, within_edits
 from scanledger.llm.queries import duplicate_lines
 from tests.llm.support import (
     assert_passed_through,
@@ -23,6 +24,7 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
+@cache
 def edit_distance(one, other):
     letters, steps = np.array(list(other), str), np.arange(len(other) + 1)
     row = steps
@@ -32,18 +34,20 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def simhash_bits(form):
-    hashes = simhashes(list(set(form.encode().split()))).tolist()
-    return np.array([2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(64)])
+def mistyped(line, places):
+    # The typing errors are made up for the test.
+    return "".join("x" if place in places else letter for place, letter in enumerate(line))
 
 
-def brute_force(texts, max_bits):
+def brute_force(texts):
     lines = [(doc, number, line) for doc, text in enumerate(texts) for number, line in enumerate(text.split("\n"))]
     forms = list(dict.fromkeys(form for *_, line in lines if (form := normalise(line))))
-    bits = {form: simhash_bits(form) for form in forms}
+    grams = {form: Counter(zip(form, form[1:], form[2:], form[3:])) for form in forms}
 
     def are_linked(a, b):
-        return (bits[a] != bits[b]).sum() <= max_bits and 10 * edit_distance(a, b) <= max(len(a), len(b))
+        limit = max(len(a), len(b)) // 10
+        # An edit spoils four 4-grams at most, so counting them rules out no linked pair.
+        return (grams[a] - grams[b]).total() <= 4 * limit and edit_distance(a, b) <= limit
 
     group_of, seen, removed = dict(zip(forms, brute_force_components(forms, are_linked))), set(), [[] for _ in texts]
     for doc, number, line in lines:
@@ -62,23 +66,31 @@ def test_the_bounded_edit_distance(one, other, limit):
     assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
-def test_fingerprints_differ_as_the_majority_bits_do():
-    forms = [prose(count, 1) for count in (1, 2, 40, 254, 255, 256, 257, 3000)]
-    fingerprints = simhashes([form.encode() for form in forms]).view(np.uint64)
-    distances = [(simhash_bits(form) != simhash_bits(forms[-1])).sum() for form in forms]
-    assert np.bitwise_count(fingerprints ^ fingerprints[-1]).tolist() == distances
+@given(st.text("ab", min_size=1, max_size=40), st.text("ab", min_size=1, max_size=40), st.integers(1, 10))
+def test_the_shortcuts_of_the_edit_test_change_no_answer(one, other, tenths):
+    expected = 10 * edit_distance(one, other) <= (10 - tenths) * max(len(one), len(other))
+    assert FuzzyLines(min_similarity=tenths / 10).exact_test([one, other])(0, [1]) == [expected]
 
 
-@pytest.mark.parametrize("lines", [1, 10**8, 10**12])
-def test_near_fingerprints_share_a_key_at_every_size(spark, lines):
-    draw = random.Random(1)
-    pairs = [(draw.getrandbits(64) - 2**63, sum(1 << bit for bit in draw.sample(range(63), 3))) for _ in range(500)]
-    one, other = F.col("one"), F.col("one").bitwiseXOR(F.col("flips"))
-    meet = F.arrays_overlap(FuzzyLines().join_keys(one, lines), FuzzyLines().join_keys(other, lines))
-    assert spark.createDataFrame(pairs, "one bigint, flips bigint").where(~meet).isEmpty()
+@pytest.mark.parametrize("length", [10, 30, 200, 2000])
+@pytest.mark.parametrize("percent", [5, 10, 20])
+def test_lines_right_at_the_threshold_reach_the_edit_test(length, percent):
+    draw, method = random.Random(1), FuzzyLines(min_similarity=(100 - percent) / 100)
+    lines = [prose(length // 4, seed)[:length] for seed in range(300)]
+    copies = [mistyped(line, set(draw.sample(range(length), length * percent // 100))) for line in lines]
+    (keys, sketches), (their_keys, their_sketches) = method.signatures(lines), method.signatures(copies)
+    distances = np.bitwise_count((sketches ^ their_sketches).view(np.uint64)).sum(axis=1)
+    assert ((keys == their_keys).any(axis=1) & (distances <= method.radius)).mean() > 0.97
 
 
-@pytest.mark.parametrize("method", [FuzzyLines(), FuzzyLines(max_bits=6, block_rows=4)])
+def test_a_changed_word_or_letter_is_found_in_short_lines_too(spark):
+    lines = [prose(count, f"{count} {seed}") for count in (3, 10, 20, 40) for seed in range(10)] + ["ab" * 90]
+    texts = [*lines, *(mistyped(line, {5}) for line in lines), *(edited(line, 1, line) for line in lines)]
+    result = remove_duplicate_lines(texts_table(spark, texts))
+    assert rows_of(result, "doc_id", "text", "removed_lines") == brute_force(texts)
+
+
+@pytest.mark.parametrize("method", [FuzzyLines(), FuzzyLines(block_rows=4)])
 def test_one_occurrence_of_each_connected_group_stays(spark, large_run, method):
     draw, common = random.Random(1), prose(45, 0)
     lines = [edited(common, seed % 3, seed) for seed in range(120)]
@@ -87,7 +99,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark, large_run, method):
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     result = remove_duplicate_lines(texts_table(spark, texts), method)
-    assert rows_of(result, "doc_id", "text", "removed_lines") == brute_force(texts, method.max_bits)
+    assert rows_of(result, "doc_id", "text", "removed_lines") == brute_force(texts)
 
 
 def test_no_line_of_the_sample_documents_is_left_twice(spark, sample_dir):
