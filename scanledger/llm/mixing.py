@@ -5,7 +5,8 @@ Block ``j`` (from 0) of a source with the share ``w`` is released at slot ``floo
 after any number ``t`` of slots every source is less than one block away from its ``w * t``.
 
 With whole-number weights the order repeats after as many slots as they sum to. One period is therefore worked out, and
-every block finds its slot by arithmetic. Everything here is a built-in function of Spark.
+every block finds its slot by arithmetic. A long period is worked out in stretches, side by side. Everything here is a
+built-in function of Spark.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.rows import pack, unpack, with_positions
+from scanledger.operators.joins import measured_lookup_join
+from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.storage.workspace import materialize
 
-# The most that weights may sum to. It bounds the timetable of one period, which is broadcast.
+# The most that a caller's weights may sum to. The timetable of a period up to this length is broadcast.
 MAX_PERIOD = 10_000
+# The fewest slots in a stretch of the timetable.
+_MIN_STRETCH = 256
 
 
 def mix_sources(
@@ -49,16 +54,74 @@ def mix_sources(
     rows = pack(docs, source=F.struct("source"), draw=F.xxhash64(F.lit(seed), *identity))
     sizes = rows.groupBy("source").agg(_ceil_div(F.count("*"), F.lit(block_rows)).alias("blocks"))
     sources, period = _checked_weights(weights, sizes)
+    return _placed(rows, sources, period, block_rows, epochs)
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
+    """Weights that hold back large sources without repeating small ones.
+
+    A source may fill the share of the corpus that its size to the power ``exponent`` gives it, or all it has if that is
+    less. Weights are rounded down so that they sum to ``period`` at most and no source runs out early. A source with
+    less than one block per period gets no weight of its own. ``tempered_mix`` meets the targets without rounding.
+    """
+    return _weights_of(_tempered_targets(docs, exponent, block_rows, period), block_rows)
+
+
+def tempered_mix(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
+    """A mix in which each of any number of sources gets its target of ``tempered_weights``, to within one block.
+
+    Shares are the unrounded target blocks over their sum, and the mix ends when all targets are met. The sources with
+    less than one block per ``period`` slots are mixed as one, named after the largest of them. If they fall short even
+    together, they join the smallest of the other sources. The added ``pool`` is the name under which a row is mixed,
+    and blocks and shares are those of the pool. The other results, nulls, repeated rows, other columns and empty tables
+    are as in ``mix_sources``.
+    """
+    if block_rows < 1 or period < 1:
+        raise ValueError("block_rows and period must be positive")
+    targets = materialize(_tempered_targets(docs, exponent, block_rows, period))
+    has_weight, by_size = F.col("blocks") >= F.col("periods"), F.struct("rows", "source")
+    largest_without, smallest_with = F.max(F.when(~has_weight, by_size)), F.min(F.when(has_weight, by_size))
+    falls_short = _ceil_div(F.sum(F.when(~has_weight, F.col("rows"))), F.lit(block_rows)) < F.max("periods")
+    pool_name = F.lit(targets.agg(F.coalesce(F.when(falls_short, smallest_with), largest_without)["source"]).first()[0])
+    pool = F.struct(F.when(has_weight, F.col("origin.source")).otherwise(pool_name).alias("source"))
+    members = targets.withColumn("origin", F.struct("source")).withColumn("source", pool)
+    blocks, weight = (_ceil_div(F.sum(name), F.lit(block_rows)) for name in ("all_rows", "rows"))
+    pools = members.groupBy("source").agg(blocks.alias("blocks"), weight.alias("weight"))
+    pools = materialize(pools.where(F.col("weight") > 0))
+    slots = pools.agg(F.sum("weight")).first()[0] or 0
+
+    # No more than ``period`` sources can have a weight.
+    weighted = F.broadcast(members.where(has_weight).select("origin", "blocks", "periods"))
+    rows = pack(docs, origin=F.struct("source"), draw=F.xxhash64(F.lit(0), "doc_id"))
+    rows = rows.join(weighted, "origin", "left").select(*rows.columns, pool.alias("source"))
+    held_back = members.where(F.col("source.source").eqNullSafe(pool_name) & (F.col("rows") < F.col("all_rows")))
+    ordered = rows if held_back.isEmpty() else _with_surplus_last(rows, held_back)
+    return _placed(ordered, pools, slots, block_rows, end=slots, pool=F.col("source.source"))
+
+
+def _placed(
+    rows: DataFrame,
+    sources: DataFrame,
+    period: int,
+    block_rows: int,
+    epochs: int = 1,
+    end: int | None = None,
+    **results: Column,
+) -> DataFrame:
+    """Unpack ``rows`` with their places in a mix that stops at the slot ``end``, or else when a source runs out."""
     timetable = materialize(_timetable(sources, period))
+    if period <= MAX_PERIOD:
+        timetable = F.broadcast(timetable)
 
     block, weight = F.col("block"), F.col("weight")
     slot = _floor_div(block, weight) * period + F.col("offset")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         in_turn = blocks.withColumn("turn", block % weight)
-        return in_turn.join(F.broadcast(timetable), ["source", "turn"], "left").withColumn("slot", slot)
+        return in_turn.join(timetable, ["source", "turn"], "left").withColumn("slot", slot)
 
-    end = with_slot(sources.withColumn("block", epochs * F.col("blocks"))).agg(F.min("slot")).first()[0] or 0
+    if end is None:
+        end = with_slot(sources.withColumn("block", epochs * F.col("blocks"))).agg(F.min("slot")).first()[0] or 0
     in_mix = F.coalesce(F.col("slot") < end, F.lit(False))
     numbered = with_positions(rows, "source", "draw").join(F.broadcast(sources), "source", "left")
     repeated = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
@@ -74,47 +137,23 @@ def mix_sources(
         deadline=_deadline(block, weight, period),
         slot="slot",
         in_mix=in_mix,
+        **results,
     )
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
-    """Weights that hold back large sources without repeating small ones.
-
-    A source may fill the share of the corpus that its size to the power ``exponent`` gives it, or all it has if that is
-    less. Weights are rounded down so that they sum to ``period`` at most and no source runs out early. A source with
-    less than one block per period gets no weight of its own; ``tempered_mix`` pools such sources.
-    """
-    return _weights_of(_tempered_targets(docs, exponent, block_rows, period), block_rows)
-
-
-def tempered_mix(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
-    """``mix_sources`` by ``tempered_weights``, for any number of sources. None is left out for being small.
-
-    The sources that fall short of a weight are mixed as one, named after the largest of them. If they fall short even
-    together, they join the smallest of the other sources. The added ``pool`` is the name under which a row is mixed,
-    and blocks and shares are those of the pool. Nulls, repeated rows, other columns and empty tables are treated as
-    in ``mix_sources``.
-    """
-    targets = materialize(_tempered_targets(docs, exponent, block_rows, period))
-    has_weight, by_size = F.col("blocks") >= F.col("periods"), F.struct("rows", "source")
-    largest_without, smallest_with = F.max(F.when(~has_weight, by_size)), F.min(F.when(has_weight, by_size))
-    falls_short = _ceil_div(F.sum(F.when(~has_weight, F.col("rows"))), F.lit(block_rows)) < F.max("periods")
-    pool_name = F.lit(targets.agg(F.coalesce(F.when(falls_short, smallest_with), largest_without)["source"]).first()[0])
-    pooled = targets.withColumn("source", F.when(has_weight, F.col("source")).otherwise(pool_name))
-
-    # No more than ``period`` sources can have a weight.
-    weighted = F.broadcast(targets.where(has_weight).select(F.struct("source").alias("origin"), "blocks", "periods"))
-    rows = pack(docs, doc_id="doc_id", origin=F.struct("source")).join(weighted, "origin", "left")
-    renamed = rows.withColumn("source", F.when(has_weight, F.col("origin.source")).otherwise(pool_name))
-    placed = mix_sources(renamed, _weights_of(pooled, block_rows), block_rows)
-    return unpack(placed, *placed.columns[len(renamed.columns) :], pool="source")
+def _with_surplus_last(rows: DataFrame, held_back: DataFrame) -> DataFrame:
+    """Move the ``draw`` of rows beyond their origin's target behind all others, where they displace none."""
+    targets = materialize(held_back.select("origin", "rows"))
+    numbered = measured_lookup_join(materialize(with_positions(rows, "origin", "draw")), targets, "origin", "left")
+    half = F.when(F.col("position") >= F.col("rows"), 2**62).otherwise(-(2**62))
+    return numbered.withColumn("draw", F.shiftright("draw", 1) + half).select(*rows.columns)
 
 
 def _tempered_targets(docs: DataFrame, exponent: float, block_rows: int, period: int) -> DataFrame:
-    """The ``rows`` and ``blocks`` that each ``source`` may fill, and the ``periods`` that all of them take."""
+    """The ``rows`` and ``blocks`` that each ``source`` may fill of ``all_rows``, and the ``periods`` that all take."""
     blocks = F.col("blocks")
     counts = materialize(docs.groupBy("source").agg(F.count("*").alias("rows")))
-    sizes = counts.withColumn("blocks", _ceil_div(F.col("rows"), F.lit(block_rows)))
+    sizes = counts.withColumns({"all_rows": F.col("rows"), "blocks": _ceil_div(F.col("rows"), F.lit(block_rows))})
     scale = sizes.agg(F.try_divide(F.sum(blocks), F.sum(blocks**exponent))).scalar()
     targets = sizes.withColumn("blocks", F.least(blocks, F.round(blocks**exponent * scale).cast("bigint")))
     periods = targets.agg(_ceil_div(F.sum(blocks), F.lit(period))).scalar()
@@ -139,7 +178,13 @@ def _checked_weights(weights: DataFrame, sizes: DataFrame) -> tuple[DataFrame, i
 
 
 def _timetable(sources: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first over one period: the ``offset`` of each ``turn`` (from 0) of each ``source``."""
+    """Earliest deadline first over one period: the ``offset`` of each ``turn`` (from 0) of each ``source``.
+
+    Which blocks are served ahead of their deadline depends only on the slots since their release. A stretch that takes
+    a run-up as long as any block can wait therefore gets the very order of a single pass from slot 0.
+    """
+    run_up = period // (sources.agg(F.min("weight")).first()[0] or 1) + 2
+    length = max(run_up, _MIN_STRETCH)
 
     def fill_slot(state: Column, slot: Column) -> Column:
         def if_released(block: Column, weight: Column) -> Column:
@@ -147,21 +192,37 @@ def _timetable(sources: DataFrame, period: int) -> DataFrame:
 
         def after_choosing(chosen: Column) -> Column:
             served = F.transform(state["served"], lambda blocks, index: blocks + (index == chosen).cast("bigint"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
+            block = F.struct(chosen.alias("index"), F.get(state["served"], chosen).alias("turn"))
+            return F.struct(served.alias("served"), F.array_append(state["order"], block).alias("order"))
 
         deadlines = F.zip_with(state["served"], "sources.weight", if_released)
-        earliest = F.array_position(deadlines, F.array_min(deadlines)) - 1
+        earliest = F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
         # As the element of an array, the choice is computed once and not once per source.
         return F.transform(F.array(earliest), after_choosing)[0]
 
-    nothing_served = F.array_repeat(F.lit(0), F.array_size("sources"))
-    start = F.struct(nothing_served, F.array()).cast("struct<served: array<bigint>, order: array<bigint>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    indices = F.aggregate(slots, start, fill_slot)["order"]
-    order = F.transform(indices, lambda index: F.get("sources", index.cast("int")))
-    in_one_row = sources.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-    filled = in_one_row.select(F.posexplode(order).alias("offset", "chosen")).select("chosen.source", "offset")
-    return filled.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("offset")) - 1)
+    starts = sources.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(max(period - 1, 0)), F.lit(length))))
+    # A stretch is little data but much work, so the number of tasks is not left to its size.
+    starts = starts.repartition(SHUFFLE_PARTITIONS.of(sources.sparkSession), "start")
+    start = F.col("start").cast("bigint")
+    first, last = F.greatest(start - run_up, F.lit(0)), F.least(start + length, F.lit(period)) - 1
+    states = starts.withColumn("served", _served_before(first, period)).groupBy("start")
+    stretches = states.agg(F.sort_array(F.collect_list(F.struct("source", "weight", "served"))).alias("sources"))
+
+    state_type = "struct<served: array<bigint>, order: array<struct<index: int, turn: bigint>>>"
+    opening = F.struct("sources.served", F.array()).cast(state_type)
+    order = F.aggregate(F.sequence(first, last), opening, fill_slot)["order"]
+    named = F.transform(order, lambda block: block.withField("source", F.get("sources", block["index"]).source))
+    filled = stretches.select("start", F.posexplode(named).alias("step", "chosen"))
+    offset = first + F.col("step")
+    return filled.where(offset >= start).select("chosen.source", offset.alias("offset"), "chosen.turn")
+
+
+def _served_before(slot: Column, period: int) -> Column:
+    """Blocks per source that fill the slots before ``slot``: all that are due, then the most urgent released ones."""
+    weight, stretch = F.col("weight"), Window.partitionBy("start")
+    due = _floor_div(weight * slot, F.lit(period))
+    by_urgency = stretch.orderBy(_release(due, weight, period) >= slot, _deadline(due, weight, period), "source")
+    return due + (F.row_number().over(by_urgency) <= slot - F.sum(due).over(stretch)).cast("bigint")
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:

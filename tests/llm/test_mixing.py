@@ -37,6 +37,12 @@ def slot_by_slot(weights, blocks):
         served[source] += 1
 
 
+def target_blocks(sizes, block_rows):
+    blocks = {source: math.ceil(size / block_rows) for source, size in sizes.items()}
+    scale = sum(blocks.values()) / sum(map(math.sqrt, blocks.values()))
+    return {source: min(count, round(math.sqrt(count) * scale)) for source, count in blocks.items()}
+
+
 def assert_fair(mix, shares):
     served = Counter()
     for number, (slot, source, _, release, deadline) in enumerate(mix):
@@ -98,6 +104,27 @@ def test_a_single_tiny_source_joins_the_smallest_other_one(spark):
     assert rows_of(placed.where("source != pool"), "source", "pool", "in_mix") == [("tiny", "c", True)]
 
 
+@pytest.mark.parametrize(
+    ("sizes", "period"),
+    [
+        ({"hot": 9000, **{f"site {number}": 4 + number % 2 * 3 for number in range(2000)}}, 4096),
+        ({"hot": 900, "held back in the pool": 100, **{f"site {number}": 1 for number in range(2000)}}, 50),
+    ],
+)
+def test_each_of_thousands_of_sources_gets_its_target(spark, sizes, period):
+    mix = tempered_mix(corpus(spark, sizes), block_rows=1, period=period).where("in_mix").collect()
+    assert Counter(row.source for row in mix) == target_blocks(sizes, 1)
+    assert sorted(row.slot for row in mix) == list(range(len(mix)))
+    assert all(row.release <= row.slot < row.deadline for row in mix)
+
+
+def test_a_mix_of_many_stretches_has_the_order_of_a_single_pass(spark):
+    sizes = {"hot": 30_000, "large": 9001, **{f"site {number}": 150 + 37 * number for number in range(12)}}
+    targets = target_blocks(sizes, 2)
+    assert sum(targets.values()) > MAX_PERIOD
+    assert blocks_in_mix(tempered_mix(corpus(spark, sizes), block_rows=2)) == slot_by_slot(targets, targets)
+
+
 def test_the_sample_documents_are_mixed_without_python(spark, sample_dir):
     placed = source_mix(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", planned(placed))
