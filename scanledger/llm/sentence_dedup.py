@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from scanledger.storage.workspace import materialize
 # A sentence ends at a line feed, a full-width stop, or a stop and closing marks before a space. It owns what is blank
 # after that.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[.!?…])["'”’»)\]]*\s|(?<![.!?…]))\s*""")
+_WORD = re.compile(r"\S+")
 
 _SPANS = pa.struct([("hashes", pa.list_(pa.int64())), ("repeated_within", pa.list_(pa.int32()))])
 _CUT = pa.struct(
@@ -35,46 +37,69 @@ class SentenceSpans:
     """Which runs of sentences are compared, regardless of case and white space.
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words, so that stock phrases do not match by
-    chance. It also counts if fewer sentences already have ``enough_words``, so that no long passage slips through. The
-    spans are the shortest such runs that start, and those that end, at each sentence; together they cover every
-    repeated run that counts.
+    chance. It also counts if fewer sentences already have ``enough_words``. The shortest such runs that start, and
+    those that end, at each sentence cover every repeated run that counts.
+
+    No repeated passage of ``passage_words`` stays whole, wherever it starts and ends. A sentence within it has half of
+    the other words on one side, so a sentence also counts together with that many words before or after it. Only whole
+    sentences go, unless that would leave such a passage untouched: then its words are cut out of their sentences.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.passage_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
     def hash_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each span of a text, and the numbers of the spans that repeat an earlier one of the same text."""
-        _, forms, firsts, ends = self._split(text)
-        hashes = hashes_of(" ".join(forms[first:end]) for first, end in zip(firsts.tolist(), ends.tolist()))
+        _, words, words_before = _split(text)
+        starts, ends = self._spans(words_before)
+        hashes = hashes_of(" ".join(words[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
         order = np.argsort(hashes, kind="stable").astype(np.int32)
         return hashes.view(np.int64), order[1:][np.diff(hashes[order]) == 0]
 
     def cut_spans(self, text: str, numbers: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-        """The text without the sentences of the spans with these numbers, their count, and the characters removed."""
-        borders, forms, firsts, ends = self._split(text)
-        runs = covered_runs(firsts[numbers], ends[numbers], len(forms))
-        removed = [_sparing_line_break(text, borders[first], borders[end]) for first, end in runs]
+        """The text without the spans with these numbers, the count of whole sentences gone, and the characters gone."""
+        borders, words, words_before = _split(text)
+        starts, ends = (side[numbers] for side in self._spans(words_before))
+        firsts, lasts = _whole_sentences(words_before, starts, ends)
+        runs = covered_runs(firsts[firsts < lasts], lasts[firsts < lasts], len(borders) - 1)
+        cuts, ranges = words_before[runs], np.array(borders)[runs]
+        untouched = cuts[:, 0].searchsorted(ends) == cuts[:, 1].searchsorted(starts, "right")
+        if untouched.any():
+            cuts = covered_runs(*np.hstack((cuts.T, (starts[untouched], ends[untouched]))), len(words))
+            offsets = [word.start() for within in zip(borders, borders[1:]) for word in _WORD.finditer(text, *within)]
+            ranges = np.array([*offsets, len(text)])[cuts]
+        firsts, lasts = _whole_sentences(words_before, *cuts.T)
+        removed = [_sparing_line_break(text, start, end) for start, end in ranges.tolist()]
         kept = zip([0, *(end for _, end in removed)], [*(start for start, _ in removed), len(text)])
-        return "".join(text[start:end] for start, end in kept), int(np.diff(runs).sum()), removed
-
-    def _split(self, text: str) -> tuple[list[int], list[str], np.ndarray, np.ndarray]:
-        """The sentences' borders in the text and their normal forms; the first and the end sentence of each span."""
-        borders = [len(text) - len(text.lstrip())]
-        borders += [end.end() for end in _SENTENCE_END.finditer(text, borders[0])]
-        if borders[-1] < len(text):
-            borders.append(len(text))
-        sentences = [text[start:end].lower().split() for start, end in zip(borders, borders[1:])]
-        words = np.fromiter(map(len, sentences), np.int64)
+        return "".join(text[start:end] for start, end in kept), int(np.maximum(lasts - firsts, 0).sum()), removed
+
+    def _spans(self, words_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the end word of each span, given the number of words before each border of a sentence."""
+        words, total = np.diff(words_before), words_before[-1]
+        with_neighbours = np.maximum((words + self.passage_words + 1) // 2, words)
+        reach = np.where(words < self.enough_words, with_neighbours, words)
+        onward, back = words_before[:-1] + reach, words_before[1:] - reach
+
         forward, backward = self._shortest_runs(words), len(words) - self._shortest_runs(words[::-1])[::-1]
         firsts, ends = np.concatenate((forward, backward), axis=1)
-        spans = np.divmod(sorted_distinct(firsts * len(borders) + ends), len(borders))
-        return borders, list(map(" ".join, sentences)), *spans
+        runs = words_before[np.stack((firsts, ends))]
+        # A run needs no hash of its own if the spans of its first and last sentence lie within it and cover it.
+        tail, head = _whole_sentences(words_before, back[ends - 1], onward[firsts])
+        implied = (onward[firsts] <= runs[1]) & (back[ends - 1] >= runs[0]) & (tail <= head)
+
+        # The passages that end before a second border, and so need not hold a whole sentence in every text.
+        second_border = np.repeat(np.append(words_before[1:], total)[1:], words)
+        unbroken = np.flatnonzero(np.arange(total) + self.passage_words <= second_border)
+
+        around = (words_before[:-1], onward), (back, words_before[1:])
+        starts, ends = np.hstack((runs[:, ~implied], *around, (unbroken, unbroken + self.passage_words)))
+        return np.divmod(sorted_distinct((starts * (total + 1) + ends)[(starts >= 0) & (ends <= total)]), total + 1)
 
     def _shortest_runs(self, words: np.ndarray) -> np.ndarray:
         words_before = np.concatenate(([0], np.cumsum(words)))
@@ -86,7 +111,7 @@ class SentenceSpans:
 
 
 def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans()) -> DataFrame:
-    """Remove every sentence of a span that occurs under a smaller ``doc_id``, or earlier in the same text.
+    """Remove every span, as ``method`` cuts it, that occurs under a smaller ``doc_id``, or earlier in the same text.
 
     Replaces ``text``, and adds ``n_removed_sentences`` and ``removed_spans`` (half-open character ranges of the
     original). Spans are told apart by a 64-bit hash, and texts may be of any length.
@@ -127,6 +152,21 @@ def _repeated_spans(hashed: DataFrame) -> DataFrame:
     return repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("repeats"))
 
 
+def _split(text: str) -> tuple[list[int], list[str], np.ndarray]:
+    """The sentences' borders in the text, its words in lower case, and the number of words before each border."""
+    borders = [len(text) - len(text.lstrip())]
+    borders += [end.end() for end in _SENTENCE_END.finditer(text, borders[0])]
+    if borders[-1] < len(text):
+        borders.append(len(text))
+    sentences = [text[start:end].lower().split() for start, end in zip(borders, borders[1:])]
+    return borders, list(chain.from_iterable(sentences)), np.cumsum([0, *map(len, sentences)])
+
+
+def _whole_sentences(words_before: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last border of a sentence within each range of words."""
+    return words_before.searchsorted(starts), words_before.searchsorted(ends, "right") - 1
+
+
 def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
     """Leave the final line feed of a range that starts within a line, so that the lines around it stay apart."""
     joins_lines = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"

@@ -51,6 +51,28 @@ def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_punctuated(spark
     ]
 
 
+def test_a_passage_planted_within_sentences_does_not_stay_whole(spark):
+    shapes = [(16, 11, 11, 15), (17, 6, 6, 6, 16), (25, 1, 25), (49, 1, 1), (1, 2, 48), (11, 29, 11), (26, 25), (51,)]
+    texts, expected = [], []
+    for shape in shapes:
+        head, whole = sentences(f"head {shape}", *shape[:-1][:1]), sentences(f"whole {shape}", *shape[1:-1])
+        tail = f"{prose(shape[-1], f'tail {shape}')} "
+        original = f"One text opens {head}{whole}{tail}and closes."
+        texts += [original, f"Another begins {head}{whole}{tail}then ends."]
+        expected += [original, f"Another begins {head + tail if whole else ''}then ends."]
+    assert rows_of(remove_repeated_spans(texts_table(spark, texts)), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_every_passage_of_over_fifty_words_shares_a_span_with_its_origin_and_no_short_one_does():
+    draw, method = random.Random(1), SentenceSpans()
+    words = sentences(0, *draw.choices((1, 2, 5, 9, 14, 20, 29, 30, 45, 70), k=60)).split()
+    known = set(method.hash_spans(" ".join(words))[0])
+    for start in range(len(words) - 50):
+        for length in (19, 51):
+            hashes, _ = method.hash_spans(" ".join(["before", *words[start : start + length], "after"]))
+            assert known.isdisjoint(hashes) == (length == 19)
+
+
 def test_stock_phrases_stay_and_lines_stay_apart(spark):
     passage = sentences(0, 40).strip()
     texts = ["Yes. No. Thank you.", "Yes. No. Thank you.", passage, f'He said "go!" {passage}\nNext。{passage}']
