@@ -68,9 +68,9 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4
 
 
 def tempered_mix(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, period: int = 4096) -> DataFrame:
-    """A mix in which each of any number of sources gets its target of ``tempered_weights``, to within one block.
+    """A mix in which each of any number of sources gets at least its target of ``tempered_weights``.
 
-    Shares are the unrounded target blocks over their sum, and the mix ends when all targets are met. The sources with
+    Shares are the unrounded target blocks over their sum, so none runs out before all targets are met. The sources with
     less than one block per ``period`` slots are mixed as one, named after the largest of them. If they fall short even
     together, they join the smallest of the other sources. The added ``pool`` is the name under which a row is mixed,
     and blocks and shares are those of the pool. The other results, nulls, repeated rows, other columns and empty tables
@@ -96,7 +96,7 @@ def tempered_mix(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, pe
     rows = rows.join(weighted, "origin", "left").select(*rows.columns, pool.alias("source"))
     held_back = members.where(F.col("source.source").eqNullSafe(pool_name) & (F.col("rows") < F.col("all_rows")))
     ordered = rows if held_back.isEmpty() else _with_surplus_last(rows, held_back)
-    return _placed(ordered, pools, slots, block_rows, end=slots, pool=F.col("source.source"))
+    return _placed(ordered, pools, slots, block_rows, pool=F.col("source.source"))
 
 
 def _placed(
@@ -105,10 +105,9 @@ def _placed(
     period: int,
     block_rows: int,
     epochs: int = 1,
-    end: int | None = None,
     **results: Column,
 ) -> DataFrame:
-    """Unpack ``rows`` with their places in a mix that stops at the slot ``end``, or else when a source runs out."""
+    """Unpack ``rows`` with their places in a mix that stops when a source runs out."""
     timetable = materialize(_timetable(sources, period))
     if period <= MAX_PERIOD:
         timetable = F.broadcast(timetable)
@@ -120,8 +119,7 @@ def _placed(
         in_turn = blocks.withColumn("turn", block % weight)
         return in_turn.join(timetable, ["source", "turn"], "left").withColumn("slot", slot)
 
-    if end is None:
-        end = with_slot(sources.withColumn("block", epochs * F.col("blocks"))).agg(F.min("slot")).first()[0] or 0
+    end = with_slot(sources.withColumn("block", epochs * F.col("blocks"))).agg(F.min("slot")).first()[0] or 0
     in_mix = F.coalesce(F.col("slot") < end, F.lit(False))
     numbered = with_positions(rows, "source", "draw").join(F.broadcast(sources), "source", "left")
     repeated = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))

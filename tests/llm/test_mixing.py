@@ -113,7 +113,9 @@ def test_a_single_tiny_source_joins_the_smallest_other_one(spark):
 )
 def test_each_of_thousands_of_sources_gets_its_target(spark, sizes, period):
     mix = tempered_mix(corpus(spark, sizes), block_rows=1, period=period).where("in_mix").collect()
-    assert Counter(row.source for row in mix) == target_blocks(sizes, 1)
+    targets = target_blocks(sizes, 1)
+    total = sum(targets.values())
+    assert Counter(row.source for row in mix if row.slot < total) == targets
     assert sorted(row.slot for row in mix) == list(range(len(mix)))
     assert all(row.release <= row.slot < row.deadline for row in mix)
 
@@ -122,7 +124,8 @@ def test_a_mix_of_many_stretches_has_the_order_of_a_single_pass(spark):
     sizes = {"hot": 30_000, "large": 9001, **{f"site {number}": 150 + 37 * number for number in range(12)}}
     targets = target_blocks(sizes, 2)
     assert sum(targets.values()) > MAX_PERIOD
-    assert blocks_in_mix(tempered_mix(corpus(spark, sizes), block_rows=2)) == slot_by_slot(targets, targets)
+    blocks = {source: math.ceil(size / 2) for source, size in sizes.items()}
+    assert blocks_in_mix(tempered_mix(corpus(spark, sizes), block_rows=2)) == slot_by_slot(targets, blocks)
 
 
 def test_the_sample_documents_are_mixed_without_python(spark, sample_dir):
