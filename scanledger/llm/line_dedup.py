@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import as_lists, hashes_of, in_slices, run_borders, scrambled
+from scanledger.llm.bands import packed_signatures, screen_bands, signature_schema
 from scanledger.llm.near_groups import LinkTest, NearGroups
 from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
 from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
-from scanledger.storage.workspace import materialize
+from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy
 
 # Digits become 0, and these characters become spaces.
 _SEPARATORS = string.punctuation + "\t\v\f\r"
@@ -31,6 +34,11 @@ _PARTS = 4
 _LONGEST_GRAM = 16
 _HASHES_PER_BAND = 3
 _SKETCH_BITS_PER_HASH = 3
+_TRIGRAM_BITS = 12
+_LONGEST_BIT_PARALLEL = 20_000
+# The n-grams of so many letters stay in the processor's cache while they go through all permutations.
+_LETTERS_AT_ONCE = 90_000
+_DOCUMENT_TYPE = "struct<doc_rank: bigint, text_hash: bigint, lines: array<struct<line: int, id: bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -82,10 +90,12 @@ class FuzzyLines:
         """For each normal form, a row of 32-bit keys, one per band, and a row of 64-bit words that are its sketch."""
         lengths = np.fromiter(map(len, forms), np.int64)
         minima = np.empty((self.bands * _HASHES_PER_BAND, len(forms)), np.uint32)
-        if forms:
-            grams, starts = _gram_hashes(forms, lengths, self.gram)
+        factors = list(scrambled(np.arange(len(minima)) + 1).astype(np.uint32) | 1)
+        borders = run_borders(np.cumsum(lengths) // _LETTERS_AT_ONCE) if forms else []
+        for start, end in zip(borders, borders[1:]):
+            grams, starts = _gram_hashes(forms[start:end], lengths[start:end], self.gram)
             permuted = np.empty_like(grams)
-            for row, factor in zip(minima, scrambled(np.arange(len(minima)) + 1).astype(np.uint32) | 1):
+            for row, factor in zip(minima[:, start:end], factors):
                 np.minimum.reduceat(np.multiply(grams, factor, out=permuted), starts, out=row)
 
         # Lines of very unequal length need not meet. Each band puts the borders of its length classes elsewhere.
@@ -102,15 +112,29 @@ class FuzzyLines:
         """A test of the edit similarity of the lines' normal forms."""
         forms = [normalise(line) for line in lines]
         tolerated = 1 - Fraction(str(self.min_similarity))
+        lengths = np.array([len(form) for form in forms])
+        limits = np.array([len(form) * tolerated.numerator // tolerated.denominator for form in forms])
+        trigrams = np.array([_trigram_counts(form) for form in forms], np.int32)
+        places_in = lru_cache(1)(_letter_places)
 
-        def are_similar(one: str, other: str) -> bool:
-            limit = math.floor(tolerated * max(len(one), len(other)))
+        def are_similar(one: str, other: str, limit: int) -> bool:
             # Close and unrelated lines are both told cheaply. Only the rest take time in the square of the limit.
             if within_edits(one, other, min(limit, math.isqrt(limit) + 1)):
                 return True
-            return _may_be_within_edits(one, other, limit) and within_edits(one, other, limit)
+            if len(one) > _LONGEST_BIT_PARALLEL:
+                return _may_be_within_edits(one, other, limit) and within_edits(one, other, limit)
+            uncommon = max(len(one), len(other)) - _common_letters(places_in(one), len(one), other)
+            return uncommon <= limit and within_edits(one, other, limit)
 
-        return lambda first, others: [are_similar(forms[first], forms[other]) for other in others]
+        def are_linked(first: int, others: np.ndarray) -> list[bool]:
+            allowed = np.maximum(limits[others], limits[first])
+            shared = np.minimum(trigrams[others], trigrams[first]).sum(axis=1, dtype=np.int32)
+            # An edit spoils three trigrams at most, so counting them rules out no linked pair.
+            may_be = shared >= np.maximum(lengths[others], lengths[first]) - 2 - 3 * allowed
+            pairs = zip(may_be.tolist(), others, allowed.tolist())
+            return [is_open and are_similar(forms[first], forms[other], limit) for is_open, other, limit in pairs]
+
+        return are_linked
 
 
 def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -124,18 +148,16 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     columns pass through, unless they have the name of a result. No rows give no rows.
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
-    line_type = "struct<line: int, id: bigint, keys: array<int>, sketch: array<bigint>>"
-    describe = F.arrow_udf(lambda batch: _describe_lines(batch, method), f"array<{line_type}>")
-    described = materialize(texts.select(*DOCUMENT_KEY, describe("text").alias("lines")))
-    occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
-    signature = [F.any_value(name).alias(name) for name in ("keys", "sketch")]
-    of_copies = F.min(place).alias("first"), F.count("*").alias("count"), *signature
-    lines = materialize(occurrences.groupBy("id").agg(*of_copies))
-
-    buckets = F.array(*[F.xxhash64(F.lit(band), F.col("keys")[band]) for band in range(method.bands)])
-    items, lines = lines.select("id", buckets.alias("buckets"), "sketch"), lines.drop("keys", "sketch")
-    search = NearGroups(method.radius, method.exact_test, method.block_rows, sparse=True)
-    groups = materialize(search.find(items, lambda ids: _first_occurrences(texts, lines, ids)))
+    spark, search = docs.sparkSession, NearGroups(method.radius, method.exact_test, method.block_rows)
+    schema = f"documents array<{_DOCUMENT_TYPE}>, {signature_schema(method.bands)}"
+    slices = texts.select(*DOCUMENT_KEY, "text").mapInArrow(partial(_describe_lines, method=method), schema)
+    with short_lived_shuffles(spark):
+        with temporary_copy(spark, slices) as signatures:
+            suspects = screen_bands(signatures, method.bands, method.radius, method.block_rows)
+            described = materialize(signatures.select(F.inline("documents")))
+        occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
+        lines = materialize(occurrences.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("count")))
+        groups = materialize(search.settle(suspects, lambda ids: _first_occurrences(texts, lines, ids)))
 
     grouped = measured_lookup_join(lines, groups, "id", "left")
     repeated = materialize(grouped.where((F.col("count") > 1) | F.col("component").isNotNull()).drop("component"))
@@ -179,6 +201,30 @@ def _may_be_within_edits(one: str, other: str, limit: int) -> bool:
     return sum(other.find(one[at : at + size], max(at - limit, 0), at + size + limit) < 0 for at in starts) <= limit
 
 
+def _trigram_counts(form: str) -> np.ndarray:
+    """How many trigrams of the form have each of a few thousand hashes."""
+    letters, factor = np.frombuffer(form.encode("utf-32-le"), np.uint32), np.uint32(0x9E3779B1)
+    hashes = ((letters[:-2] * factor + letters[1:-1]) * factor + letters[2:]) * factor
+    return np.bincount(hashes >> (32 - _TRIGRAM_BITS), minlength=2**_TRIGRAM_BITS)
+
+
+def _letter_places(form: str) -> dict[str, int]:
+    """For each letter of the form, its places as the bits of a number."""
+    places = dict.fromkeys(form, 0)
+    for place, letter in enumerate(form):
+        places[letter] |= 1 << place
+    return places
+
+
+def _common_letters(places: dict[str, int], length: int, other: str) -> int:
+    """The length of the longest common subsequence (Hyyrö, 2004). Every letter outside it needs an edit."""
+    unmatched = every_place = (1 << length) - 1
+    for of_letter in filter(None, map(places.get, other)):
+        matched = unmatched & of_letter
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return length - (unmatched & every_place).bit_count()
+
+
 def _gram_hashes(forms: list[str], lengths: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the n-grams of the padded forms, and where those of each form start.
 
@@ -188,35 +234,51 @@ def _gram_hashes(forms: list[str], lengths: np.ndarray, gram: int) -> tuple[np.n
     letters = np.frombuffer(padding.join(["", *forms, ""]).encode("utf-32-le"), np.uint32)
     hashes = np.zeros(counts.sum(), np.uint32)
     for offset in range(gram):
-        hashes = (hashes + letters[offset : offset + len(hashes)]) * np.uint32(0x9E3779B1)
+        hashes += letters[offset : offset + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
     part_sizes = np.diff(counts[:, None] * np.arange(_PARTS + 1) // _PARTS).ravel()
-    placed = np.sort(np.repeat(np.arange(len(part_sizes), dtype=np.uint64) << 32, part_sizes) | hashes)
-    borders = run_borders(placed)
-    repetitions = (np.arange(len(placed)) - np.repeat(borders[:-1], np.diff(borders))).astype(np.uint64)
+    placed = np.repeat(np.arange(len(part_sizes), dtype=np.uint64) << 32, part_sizes)
+    placed |= hashes
+    placed.sort()
+    again = np.flatnonzero(placed[1:] == placed[:-1]) + 1
+    borders = run_borders(placed[again])
+    repetitions = (np.arange(len(again)) + 1 - np.repeat(borders[:-1], np.diff(borders))).astype(np.uint64)
     per_line = _PARTS << 32
-    return scrambled(placed % per_line + repetitions * per_line).astype(np.uint32), np.cumsum(counts) - counts
-
-
-def _describe_lines(texts: pa.Array, method: FuzzyLines) -> pa.Array:
-    """For each text, the number, the hash of the normal form and the signature of every line that has words."""
-    described = []
-    for part in in_slices(texts):
-        folded = [_folded(text) for text in part.fill_null("").to_pylist()]
-        characters = np.frombuffer(b"\n".join([b"", *folded]), np.uint8)
-        is_space, is_break = characters == ord(" "), characters == ord("\n")
-        single_spaced = characters[1:][~(is_space[1:] & (is_space | is_break)[:-1])].tobytes()
-        forms = [line.rstrip() for line in single_spaced.split(b"\n")]
-        worded, forms = np.flatnonzero(np.fromiter(map(len, forms), np.int64)), list(filter(None, forms))
-
-        first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
-        offsets = worded.searchsorted(first_lines)
-        numbers = (worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
-        keys, sketches = method.signatures([form.decode() for form in forms])
-        key_lists = pa.ListArray.from_arrays(np.arange(len(forms) + 1) * method.bands, keys.ravel())
-        columns = [numbers, hashes_of(forms).view(np.int64), key_lists, as_lists(sketches)]
-        of_lines = pa.StructArray.from_arrays(columns, ["line", "id", "keys", "sketch"])
-        described.append(pa.ListArray.from_arrays(offsets, of_lines))
-    return pa.concat_arrays(described)
+    placed -= placed // per_line * per_line
+    placed[again] += repetitions * per_line
+    return scrambled(placed).astype(np.uint32), np.cumsum(counts) - counts
+
+
+def _describe_lines(batches: Iterator[pa.RecordBatch], method: FuzzyLines) -> Iterator[pa.RecordBatch]:
+    """One row per slice of texts: its ``documents`` with their lines, and the signatures that are new in the batch."""
+    for batch in batches:
+        seen, done = set(), 0
+        for part in in_slices(batch["text"]):
+            lines, forms = _worded_lines(part)
+            ids = lines.flatten().field("id").to_numpy().tolist()
+            new = {line_id: form.decode() for line_id, form in zip(ids, forms) if line_id not in seen}
+            signatures = packed_signatures(np.fromiter(new, np.int64), *method.signatures(list(new.values())))
+            documents = batch.select(DOCUMENT_KEY).slice(done, len(part)).append_column("lines", lines)
+            in_one_row = pa.ListArray.from_arrays([0, len(part)], documents.to_struct_array())
+            yield pa.record_batch({"documents": in_one_row} | signatures)
+            seen.update(new)
+            done += len(part)
+
+
+def _worded_lines(texts: pa.Array) -> tuple[pa.Array, list[bytes]]:
+    """For each text, the number and the hash of the normal form of every line that has words; and all those forms."""
+    folded = [_folded(text) for text in texts.fill_null("").to_pylist()]
+    characters = np.frombuffer(b"\n".join([b"", *folded]), np.uint8)
+    is_space, is_break = characters == ord(" "), characters == ord("\n")
+    single_spaced = characters[1:][~(is_space[1:] & (is_space | is_break)[:-1])].tobytes()
+    forms = [line.rstrip() for line in single_spaced.split(b"\n")]
+    worded, forms = np.flatnonzero(np.fromiter(map(len, forms), np.int64)), list(filter(None, forms))
+
+    first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
+    offsets = worded.searchsorted(first_lines)
+    numbers = (worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
+    of_lines = pa.StructArray.from_arrays([numbers, hashes_of(forms).view(np.int64)], ["line", "id"])
+    return pa.ListArray.from_arrays(offsets, of_lines), forms
 
 
 def _first_occurrences(texts: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:

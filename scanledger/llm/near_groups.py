@@ -50,7 +50,10 @@ class NearGroups:
         ``items`` is a stored table with one row per bigint ``id``, and ``buckets`` and ``sketch`` as arrays of bigint.
         ``contents_of`` takes a table of ids and returns one row (``id``, ``content``) for each of them at least.
         """
-        suspects = materialize(self._screen_buckets(items))
+        return self.settle(materialize(self._screen_buckets(items)), contents_of)
+
+    def settle(self, suspects: DataFrame, contents_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``find`` after the screen. ``suspects`` is a stored table of ``id``, ``sketch`` and the ``suspect_lists``."""
         anchored = suspects.select("id", F.explode("anchors").alias("anchor"))
         neighbourhoods = connected_components(anchored).toDF("id", "neighbourhood")
         wanted = materialize(suspects.drop("anchors").join(neighbourhoods, "id", "left"))
@@ -93,12 +96,7 @@ class NearGroups:
             tiled = tiled.where("crowded").unionByName(shared)
         schema = "bucket bigint, id bigint, sketch array<bigint>, crowded boolean, anchor bigint"
         memberships = map_tiles(tiled, partial(_suspects, radius=self.radius), schema)
-        return memberships.groupBy("id").agg(
-            F.any_value("sketch").alias("sketch"),
-            F.collect_set("anchor").alias("anchors"),
-            F.collect_set("bucket").alias("buckets"),
-            F.collect_set(F.when(F.col("crowded"), F.col("bucket"))).alias("crowded_buckets"),
-        )
+        return memberships.groupBy("id").agg(F.any_value("sketch").alias("sketch"), *suspect_lists())
 
     def _screen_across_groups(self, members: DataFrame) -> DataFrame:
         """Clusters (``tile``, ``id``, ``label``) of members whose sketches are near although their labels differ."""
@@ -112,6 +110,15 @@ class NearGroups:
         return map_tiles(tiled, partial(_true_links, radius=self.radius, test=self.test), "label bigint, root bigint")
 
 
+def suspect_lists() -> list[Column]:
+    """The aggregates that turn an item's rows of ``bucket``, ``crowded`` and ``anchor`` into the lists of a suspect."""
+    return [
+        F.collect_set("anchor").alias("anchors"),
+        F.collect_set("bucket").alias("buckets"),
+        F.collect_set(F.when(F.col("crowded"), F.col("bucket"))).alias("crowded_buckets"),
+    ]
+
+
 def _blocks_for(load: Column) -> Column:
     return F.greatest(F.ceil(load), F.lit(1)).cast("int")
 

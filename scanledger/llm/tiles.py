@@ -19,7 +19,7 @@ from scanledger.operators.joins import measured_lookup_join
 from scanledger.storage.workspace import materialize
 
 # A block's worth of members is seen this often in the sample that finds the crowded buckets.
-_SIGHTINGS_PER_BLOCK = 32
+SIGHTINGS_PER_BLOCK = 32
 
 
 def with_block_count(members: DataFrame, block_rows: int) -> DataFrame:
@@ -27,7 +27,7 @@ def with_block_count(members: DataFrame, block_rows: int) -> DataFrame:
 
     The sizes are estimated from a sample, which decides only how the work is cut up.
     """
-    fraction = min(1.0, _SIGHTINGS_PER_BLOCK / block_rows)
+    fraction = min(1.0, SIGHTINGS_PER_BLOCK / block_rows)
     blocks = F.ceil(F.count("*") / (fraction * block_rows)).cast("int").alias("blocks")
     crowded = materialize(members.sample(fraction, seed=0).groupBy("bucket").agg(blocks).where(F.col("blocks") > 1))
     return measured_lookup_join(members, crowded, "bucket", "left").fillna({"blocks": 1})
@@ -49,8 +49,10 @@ def in_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataF
     return paired.withColumns({"tile": tile, "side": F.signum(block - partner).cast("tinyint")}).drop("_partner")
 
 
-def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``compare`` to batches that consist of whole tiles, each in consecutive rows."""
+def map_tiles(
+    members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, tasks: int | None = None
+) -> DataFrame:
+    """Apply ``compare`` to batches that consist of whole tiles, each in consecutive rows; in ``tasks``, if given."""
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
@@ -63,7 +65,8 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordB
         if unfinished is not None:
             yield compare(unfinished)
 
-    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_all, schema)
+    dealt = members.repartition(tasks, "tile") if tasks else members.repartition("tile")
+    return dealt.sortWithinPartitions("tile").mapInArrow(compare_all, schema)
 
 
 def shared_tiles(batch: pa.RecordBatch) -> Iterator[slice]:

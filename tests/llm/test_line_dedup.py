@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+import string
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from functools import cache
 
 import numpy as np
@@ -13,6 +17,8 @@ from hypothesis import strategies as st
 
 from scanledger.llm.line_dedup import FuzzyLines, normalise, remove_duplicate_lines, within_edits
 from scanledger.llm.queries import duplicate_lines
+from scanledger.settings import PASS_BYTES
+from scanledger.storage.workspace import SHUFFLE_CLEANUP_SETTING, work_folder
 from tests.llm.support import (
     assert_passed_through,
     brute_force_components,
@@ -72,6 +78,18 @@ def test_the_shortcuts_of_the_edit_test_change_no_answer(one, other, tenths):
     assert FuzzyLines(min_similarity=tenths / 10).exact_test([one, other])(0, [1]) == [expected]
 
 
+def test_the_edit_test_is_exact_on_both_sides_of_the_threshold():
+    draw, line = random.Random(1), normalise(prose(40, 1))
+    copies = [line]
+    for _ in range(80):
+        # The typing errors are made up for the test.
+        last, place = copies[-1], draw.randrange(len(copies[-1]))
+        copies.append(normalise(last[:place] + draw.choice(["", "x", "é"]) + last[place + draw.randrange(2) :]))
+    expected = [edit_distance(line, copy) <= max(len(line), len(copy)) // 10 for copy in copies]
+    assert FuzzyLines().exact_test(copies)(0, np.arange(len(copies))) == expected
+    assert 10 < sum(expected) < 70
+
+
 @pytest.mark.parametrize("length", [10, 30, 200, 2000])
 @pytest.mark.parametrize("percent", [5, 10, 20])
 def test_lines_right_at_the_threshold_reach_the_edit_test(length, percent):
@@ -102,6 +120,39 @@ def test_one_occurrence_of_each_connected_group_stays(spark, large_run, method):
     assert rows_of(result, "doc_id", "text", "removed_lines") == brute_force(texts)
 
 
+def file_sizes(folders):
+    sizes = {}
+    for path in (os.path.join(at, name) for folder in folders for at, _, names in os.walk(folder) for name in names):
+        with suppress(FileNotFoundError):
+            sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def test_the_disk_in_use_stays_within_three_times_the_texts(spark, configure):
+    configure({PASS_BYTES.key: 0})
+    # Random letters, made up for the test, which compression does not shrink.
+    letters = np.random.default_rng(1).choice(list(string.ascii_lowercase), (4000, 5, 250))
+    texts = ["\n".join(map("".join, lines)) for lines in letters.tolist()]
+    docs = texts_table(spark, [*texts, mistyped(texts[0], {5, 300})])
+    shuffle_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders = [work_folder(spark).removeprefix("file:"), *shuffle_folders]
+    earlier, peak = file_sizes(folders), 0
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(lambda: rows_of(remove_duplicate_lines(docs), "doc_id", "removed_lines"))
+        while wait([run], timeout=0.1).not_done:
+            peak = max(peak, sum(size for path, size in file_sizes(folders).items() if path not in earlier))
+    assert [row for row in run.result() if row[1]] == [(4000, [0, 1, 2, 3, 4])]
+    assert 0 < peak < 3 * letters.size
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_crowd_of_near_copies_that_is_cut_into_blocks_loses_no_link(spark):
+    originals = [prose(60, 1), prose(60, 2)]
+    texts = [*originals, *(edited(originals[seed % 50 == 0], 1, seed) for seed in range(2500))]
+    result = remove_duplicate_lines(texts_table(spark, texts), FuzzyLines(block_rows=16))
+    assert rows_of(result.where("text != ''"), "doc_id", "text") == list(enumerate(originals))
+
+
 def test_no_line_of_the_sample_documents_is_left_twice(spark, sample_dir):
     results = duplicate_lines(spark, sample_dir).collect()
     forms = [form for row in results for line in row.text.split("\n") if (form := normalise(line))]
