@@ -3,6 +3,7 @@
 A window sends each key to one task, and the placeholder patient or the busiest location would overload it. So
 hot keys are cut into slices, and each slice gets a window of its own in the same shuffle as the ordinary keys.
 One summary row per slice, from a second scan of just the columns involved, carries values across the borders.
+The number of tasks grows with the rows, so the memory of one task does not.
 
 Windows over rows that were first aggregated to calendar days need none of this: the calendar bounds them.
 """
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, as_column
-from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys
+from scanledger.operators.skew import COPIES, COPY, collapse_copies, expand_copies, find_hot_keys, in_bounded_tasks
 from scanledger.operators.slices import FIRST_SLICE, SLICE, Slices, find_slices
+from scanledger.settings import TASK_ROWS
 from scanledger.storage.workspace import materialize
 
 
@@ -99,19 +101,20 @@ def in_order(
     Finding and slicing hot keys scans ``rows`` several times. If they are costly to compute, name as ``keys_from``
     the plain table that their keys stem from; ``rows`` are then computed only once.
     """
-    hot = find_hot_keys(rows if keys_from is None else keys_from, by)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, by, most_rows=TASK_ROWS.of(rows.sparkSession))
     if hot and keys_from is not None:
         rows = materialize(rows)
     slices = find_slices(rows, hot, order)
     if slices is None or not slices.floods or drop_copies:
-        return _in_slices(rows, by, order, columns, slices, drop_copies)
+        return _in_slices(rows, by, order, columns, slices, drop_copies, hot.table_rows)
 
     # Identical rows of a flood go through the window as one counted row. Borders can fall between the others.
     flooded = slices.floods.matches
     counted = collapse_copies(rows, flooded).withColumn("_tiebreak", F.when(flooded, F.xxhash64(*rows.columns)))
     finer_order = [*order, "_tiebreak"]
     weighted = {name: running.over_counted_rows() for name, running in columns.items()}
-    windowed = _in_slices(counted, by, finer_order, weighted, find_slices(counted, hot, finer_order), drop_copies)
+    finer_slices = find_slices(counted, hot, finer_order)
+    windowed = _in_slices(counted, by, finer_order, weighted, finer_slices, drop_copies, hot.table_rows)
     per_copy = [running.combine(running.from_other_copies(), F.col(name)) for name, running in columns.items()]
     return expand_copies(windowed).select(*rows.columns, *per_copy).toDF(*rows.columns, *columns)
 
@@ -140,25 +143,28 @@ def _in_slices(
     columns: Mapping[str, Running],
     slices: Slices | None,
     drop_copies: bool,
+    estimated_rows: float,
 ) -> DataFrame:
+    def windowed(keyed: DataFrame, *key: str) -> DataFrame:
+        dealt = in_bounded_tasks(keyed, estimated_rows, *key)
+        return _in_windows(dealt.distinct() if drop_copies else dealt, key, order, columns)
+
     if slices is None:
-        return _in_windows(rows.repartition(*by).distinct() if drop_copies else rows, by, order, columns)
-    sliced = slices.assign(rows)
-    if drop_copies:
+        return windowed(rows, *by)
+    if drop_copies and slices.floods:
         # A flood of copies has to be thinned out before it is shuffled, which takes a shuffle of its own.
-        sliced = sliced.distinct() if slices.floods else sliced.repartition(*by, SLICE).distinct()
-    within = _in_windows(sliced, [*by, SLICE], order, columns)
-    carried = _from_other_slices(slices.assign(rows.where(slices.hot.matches)), order, columns, drop_copies)
+        rows = collapse_copies(rows, slices.floods.matches).drop(COPIES)
+    within = windowed(slices.assign(rows), *by, SLICE)
+    of_hot_keys = slices.assign(rows.where(slices.hot.matches))
+    if drop_copies and any(isinstance(running, SumBefore) for running in columns.values()):
+        of_hot_keys = in_bounded_tasks(of_hot_keys, slices.hot.total_rows, SLICE).distinct()
+    carried = _from_other_slices(of_hot_keys, order, columns)
     combined = [running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
     return within.join(F.broadcast(carried), SLICE, "left").select(*rows.columns, *combined)
 
 
-def _from_other_slices(
-    sliced: DataFrame, order: Sequence[str], columns: Mapping[str, Running], drop_copies: bool
-) -> DataFrame:
+def _from_other_slices(sliced: DataFrame, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """One row per slice, with what the other slices of its key contribute to each column in ``_carried``."""
-    if drop_copies and any(isinstance(running, SumBefore) for running in columns.values()):
-        sliced = sliced.distinct()
     summaries = sliced.groupBy(SLICE).agg(
         F.min(FIRST_SLICE).alias(FIRST_SLICE),
         *[running.summary(order).alias(name) for name, running in columns.items()],

@@ -6,18 +6,21 @@ The keys come from a small random sample. Whatever it finds or misses only picks
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from scanledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS
 
 # The sample is just dense enough to see a key of ``HOT_KEY_ROWS`` rows this often.
 _SIGHTINGS = 25
 # An eighth of the rows is too much for one task, even in a session with fewer shuffle partitions.
 _MIN_SHARES = 8
+# Bounds the keys that are collected for being larger than a task.
+_MOST_OVERSIZED_KEYS = 2048
 # The copies of one row that a task restores at a time.
 _COPIES_PER_CHUNK = 1000
 
@@ -29,10 +32,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the ``columns``: for the hash of each, its estimated rows. False if there is none."""
+    """The hot values of the ``columns``: for the hash of each, its estimated rows. False if there is none.
+
+    ``table_rows`` are the estimated rows of all keys, hot or not, if the whole table was sampled.
+    """
 
     columns: Sequence[str]
     rows_by_hash: Mapping[int, float]
+    table_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
@@ -48,25 +55,43 @@ class HotKeys:
         return sum(self.rows_by_hash.values())
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: float = math.inf) -> HotKeys:
     """The keys with over ``HOT_KEY_ROWS`` rows and over a shuffle partition's share of all rows.
 
     So there are fewer of them than partitions. This runs a job that reads just the key ``columns``; materialize
     ``rows`` beforehand if they are costly to compute.
+
+    Keys with over ``most_rows`` rows need not exceed a share; the largest few thousand of them are found.
     """
     spark = rows.sparkSession
     fraction = _SIGHTINGS / max(HOT_KEY_ROWS.of(spark), _SIGHTINGS)
     shares = max(SHUFFLE_PARTITIONS.of(spark), _MIN_SHARES)
     sample = rows.select(*columns).sample(fraction, seed=0).select(_key_hash(columns).alias("key_hash"))
     # The row without a hash is the total, and no count is greater.
-    sightings = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(shares + 1).collect())
-    limit = max(_SIGHTINGS, sightings.pop(None, 0) / shares)
-    hot = HotKeys(columns, {key_hash: count / fraction for key_hash, count in sightings.items() if count > limit})
+    by_count = sample.rollup("key_hash").count().orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
+    sightings = dict(by_count.limit(max(shares, _MOST_OVERSIZED_KEYS) + 1).collect())
+    total = sightings.pop(None, 0)
+    limit = max(_SIGHTINGS, min(total / shares, most_rows * fraction))
+    rows_by_hash = {key_hash: count / fraction for key_hash, count in sightings.items() if count > limit}
+    hot = HotKeys(columns, rows_by_hash, total / fraction)
     if hot:
         _log.info("spreading %d hot keys of %s with about %d rows", len(hot.rows_by_hash), columns, hot.total_rows)
     return hot
 
 
+def in_bounded_tasks(rows: DataFrame, estimated_rows: float, *key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` so that a task gets about ``TASK_ROWS`` of them at most.
+
+    The session's number of partitions is fixed, and adaptive execution merges them by compressed size, down to one per
+    core. Narrow rows take many times that size in a hash table or a sort, so many rows get a number of their own.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(estimated_rows / TASK_ROWS.of(spark))
+    if tasks <= min(SHUFFLE_PARTITIONS.of(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(tasks, *key)
+
+
 def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``steps``, a chain of groupings and windows that all include ``key``, with as few shuffles as is safe.
 
@@ -74,7 +99,7 @@ def per_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame])
     step aggregates before it shuffles and spreads them by its own, finer key.
     """
     hot = find_hot_keys(rows, [key])
-    ordinary = steps(rows.where(~hot.matches).repartition(key))
+    ordinary = steps(in_bounded_tasks(rows.where(~hot.matches), hot.table_rows, key))
     return ordinary.unionByName(steps(rows.where(hot.matches))) if hot else ordinary
 
 

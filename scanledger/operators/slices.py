@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scanledger.operators.skew import HotKeys
-from scanledger.settings import SHUFFLE_PARTITIONS
+from scanledger.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 
 SLICE = "_slice"
 FIRST_SLICE = "_first_slice"
@@ -62,7 +62,8 @@ def find_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Slices |
     """Sample the borders of the hot keys; ``None`` if there is nothing to cut."""
     if not hot:
         return None
-    wanted = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession), _MAX_BORDERS // 2)
+    partitions = max(SHUFFLE_PARTITIONS.of(rows.sparkSession), hot.total_rows / TASK_ROWS.of(rows.sparkSession))
+    wanted = min(_SLICES_PER_PARTITION * partitions, _MAX_BORDERS // 2)
     fraction = min(1.0, wanted / hot.total_rows)
     drawn = rows.where(hot.matches).sample(fraction, seed=1).limit(_MAX_BORDERS)
     position_hash = F.xxhash64(*hot.columns, *order).alias("hash")

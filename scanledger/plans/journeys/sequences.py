@@ -78,7 +78,7 @@ def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     orders = read_orders(spark, data_dir)
-    reports = lookup_join(read_signed_reports(spark, data_dir), unique_orders(orders), "order_id")
+    reports = lookup_join(read_signed_reports(spark, data_dir), per_key(orders, "order_id", unique_orders), "order_id")
     history = in_order(
         events(orders, "order", "order_id", day_of("order_datetime"))
         .union(events(read_dated_studies(spark, data_dir), "study", "study_id", F.col("study_date")))
