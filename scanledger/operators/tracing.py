@@ -14,6 +14,7 @@ from scanledger.functions.dates import day_of, seconds_between
 from scanledger.functions.modality import exam_of
 from scanledger.operators.asof import asof_join
 from scanledger.operators.ordered import with_previous
+from scanledger.operators.skew import per_key
 
 REQUEST = ("patient_id", "exam", "location_id", "attending_physician_id")
 REKEYED_WITHIN_MINUTES = 15
@@ -69,5 +70,6 @@ def link_studies(
         F.when(days_waited <= within_days, "linked").otherwise("no_order").alias("link"),
         *[F.when(days_waited <= within_days, value).alias(name) for name, value in link.items()],
     )
-    untraceable = exams.where(~is_traceable).distinct().withColumn("link", F.lit("untraceable"))
+    others = per_key(exams.where(~is_traceable), "study_id", DataFrame.distinct)
+    untraceable = others.withColumn("link", F.lit("untraceable"))
     return traced.unionByName(untraceable, allowMissingColumns=True).withColumnRenamed("day", "study_date")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanledger.plans.journeys.sequences import patient_event_timeline
+from scanledger.plans.quality.attribution import study_order_links
 from scanledger.settings import HOT_KEY_ROWS, TASK_ROWS
 from tests.support import assert_matches_spec, order, report, study, write_tables
 
@@ -39,3 +40,8 @@ def assert_right_in_bounded_tasks(spark, query, data_dir):
 def test_event_timelines_are_numbered_in_bounded_tasks(spark, data_dir):
     write_visits(data_dir)
     assert_right_in_bounded_tasks(spark, patient_event_timeline, data_dir)
+
+
+def test_traceable_and_untraceable_studies_are_linked_in_bounded_tasks(spark, data_dir):
+    write_visits(data_dir, studies_without_exam=2000)
+    assert_right_in_bounded_tasks(spark, study_order_links, data_dir)
