@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanledger.plans.journeys.sequences import patient_event_timeline
 from scanledger.plans.quality.attribution import study_order_links
+from scanledger.plans.quality.reconciliation import order_study_reconciliation
 from scanledger.settings import HOT_KEY_ROWS, TASK_ROWS
 from tests.support import assert_matches_spec, order, report, study, write_tables
 
@@ -45,3 +46,8 @@ def test_event_timelines_are_numbered_in_bounded_tasks(spark, data_dir):
 def test_traceable_and_untraceable_studies_are_linked_in_bounded_tasks(spark, data_dir):
     write_visits(data_dir, studies_without_exam=2000)
     assert_right_in_bounded_tasks(spark, study_order_links, data_dir)
+
+
+def test_orders_and_studies_are_reconciled_in_bounded_tasks(spark, data_dir):
+    write_visits(data_dir)
+    assert_right_in_bounded_tasks(spark, order_study_reconciliation, data_dir)
