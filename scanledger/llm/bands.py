@@ -1,18 +1,23 @@
 """Screening the buckets of many bands for near sketches, when the items are small and numerous.
 
 A row per item and band would take many times the room of the items themselves. So signatures are stored and shuffled
-as packed arrays, and the bands are screened a few at a time. Each pass frees its shuffle before the next begins, so
-the disk that is needed depends neither on the number of passes nor on how many items meet in a bucket by chance.
+as packed arrays, and the bands are screened a few at a time. Each pass frees its shuffle before the next begins.
+
+In most of its buckets an item meets no other of a similar size. So the bare keys go to the buckets first, and a sketch,
+which is many times larger, follows only where its item has company.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +26,18 @@ from scanledger.llm.near_groups import suspect_lists
 from scanledger.llm.tiles import SIGHTINGS_PER_BLOCK, map_tiles
 from scanledger.operators.joins import narrowed_to
 from scanledger.settings import PASS_BYTES
-from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy
-
-_FEWEST_BANDS_PER_PASS = 2
+from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy, temporary_union
+
+# The size of an item is one byte. Items whose sizes differ by more than the tolerance need not meet.
+LARGEST_SIZE = 255
+SIZE_TOLERANCE = 3
+
+# A member of a bucket is an id, a key and a size.
+_MEMBER_BYTES = 13
+# A pass may shuffle this many times the bytes of all items with their sketches, however low ``PASS_BYTES`` is.
+_ITEMS_PER_PASS = 2
+# One byte tells the bands of a pass apart.
+_MOST_BANDS_PER_PASS = 256
 # A task compares this many times more bare sketches than items with contents.
 _SKETCHES_PER_ITEM = 64
 _TASK_BYTES = 32 * 1024**2
@@ -31,39 +45,37 @@ _TASK_BYTES = 32 * 1024**2
 _LANES_PER_TASK = 8
 # Bounds the crowded buckets of a band, which are collected.
 _MOST_CROWDED = 4096
-_LARGEST_SMALL_BUCKET = 512
+# The place of a member is its size plus a multiple of this that stands for its block.
+_BLOCK_PLACES = 2 * LARGEST_SIZE
+_WIDEST_SMALL_SPAN = 512
 _PAIRS_AT_ONCE = 2**14
 
 
 def signature_schema(bands: int) -> str:
     """The columns of ``packed_signatures``."""
-    return ", ".join(f"{name} binary" for name in ["items", *map(_keys_of, range(bands))])
+    return _packed_schema("ids", "sizes", "sketches", *map(_keys_of, range(bands)))
 
 
-def packed_signatures(ids: np.ndarray, keys: np.ndarray, sketches: np.ndarray) -> dict[str, pa.Array]:
-    """One row for many items, each with a 64-bit id, a 32-bit key per band and the 64-bit words of a sketch.
+def packed_signatures(
+    ids: np.ndarray, keys: np.ndarray, sketches: np.ndarray, sizes: np.ndarray | int = 0
+) -> dict[str, pa.Array]:
+    """One row for many items, each with a 64-bit id, a 32-bit key per band, the 64-bit words of a sketch and a size.
 
     Each band has its own column, so a pass reads only its own keys.
     """
-    columns = {"items": np.column_stack((ids, sketches))} | {_keys_of(band): row for band, row in enumerate(keys.T)}
-    return {name: pa.array([values.tobytes()]) for name, values in columns.items()}
+    columns = {"ids": ids, "sizes": np.full(len(ids), sizes, np.uint8), "sketches": sketches}
+    columns |= {_keys_of(band): row for band, row in enumerate(keys.T)}
+    return {name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()}
 
 
 def screen_bands(signatures: DataFrame, bands: int, radius: int, block_rows: int) -> DataFrame:
     """The stored suspects for ``NearGroups.settle``, from stored ``packed_signatures``. Items may occur repeatedly."""
     spark = signatures.sparkSession
-    signatures = signatures.where(F.octet_length("items") > 0)
-    key_bytes, item_bytes = signatures.agg(*[F.sum(F.octet_length(name)) for name in (_keys_of(0), "items")]).first()
-    count, band_bytes = (key_bytes // 4, key_bytes + item_bytes) if key_bytes else (0, 1)
-    per_pass = max(PASS_BYTES.of(spark) // band_bytes, _FEWEST_BANDS_PER_PASS)
-    tasks = max(spark.sparkContext.defaultParallelism, per_pass * band_bytes // _TASK_BYTES)
-    every_band = _sampled_bands(signatures, bands, max(_SKETCHES_PER_ITEM * block_rows, count // _MOST_CROWDED))
-    screen = partial(_screen, signatures, tasks=tasks, lanes=_LANES_PER_TASK * tasks, radius=radius)
-    passes = [screen(every_band[first : first + per_pass]) for first in range(0, bands, per_pass)]
-
-    with short_lived_shuffles(spark), temporary_copy(spark, *passes) as memberships:
-        suspects = materialize(memberships.groupBy("id").agg(*suspect_lists()))
-        sketches = signatures.select("items", _keys_of(0)).mapInArrow(_sketch_rows, "id bigint, sketch array<bigint>")
+    signatures = signatures.where(F.octet_length("ids") > 0)
+    passes = _passes(signatures, bands, radius, block_rows)
+    with short_lived_shuffles(spark), closing(passes), temporary_union(spark, passes) as memberships:
+        suspects = materialize(memberships.distinct().repartition("id").groupBy("id").agg(*suspect_lists()))
+        sketches = signatures.select("ids", "sketches").mapInArrow(_sketch_rows, "id bigint, sketch array<bigint>")
         return materialize(narrowed_to(sketches, suspects, "id").dropDuplicates(["id"]).join(suspects, "id"))
 
 
@@ -87,6 +99,14 @@ def _keys_of(band: int) -> str:
     return f"keys_{band}"
 
 
+def _packed_schema(*names: str) -> str:
+    return ", ".join(f"{name} binary" for name in names)
+
+
+def _tiled_schema(*names: str) -> str:
+    return f"tile bigint, {_packed_schema(*names)}"
+
+
 def _unpacked(packs: pa.Array, kind: type) -> np.ndarray:
     """The numbers in consecutive byte strings, without a copy."""
     packs = packs.cast(pa.large_binary())
@@ -95,16 +115,41 @@ def _unpacked(packs: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(content[start:end], kind)
 
 
-def _items_and_keys(batch: pa.RecordBatch, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each item, a row of its id and its sketch, and its key in a band."""
-    keys = _unpacked(batch[_keys_of(band)], np.int32)
-    return _unpacked(batch["items"], np.int64).reshape(len(keys), -1), keys
+def _ids_and_sketches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ids = _unpacked(batch["ids"], np.int64)
+    return ids, _unpacked(batch["sketches"], np.int64).reshape(len(ids), -1)
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, _ = _items_and_keys(batch, 0)
-        yield pa.record_batch({"id": items[:, 0], "sketch": as_lists(items[:, 1:])})
+    for ids, sketches in map(_ids_and_sketches, batches):
+        yield pa.record_batch({"id": ids, "sketch": as_lists(sketches)})
+
+
+def _passes(signatures: DataFrame, bands: int, radius: int, block_rows: int) -> Iterator[DataFrame]:
+    """The members that have a near sketch in their block, or lie in a crowded bucket.
+
+    Each part can be computed only until the next one is asked for.
+    """
+    spark = signatures.sparkSession
+    count, sketch_bytes = signatures.agg(*[F.sum(F.octet_length(name)) for name in ("sizes", "sketches")]).first()
+    count, sketch_bytes = count or 1, sketch_bytes or 0
+    band_bytes = _MEMBER_BYTES * count
+    item_bytes = band_bytes + sketch_bytes
+    pass_bytes = max(PASS_BYTES.of(spark), _ITEMS_PER_PASS * item_bytes)
+
+    def tasks_for(shuffled_bytes: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, shuffled_bytes // _TASK_BYTES)
+
+    every_band = _sampled_bands(signatures, bands, max(_SKETCHES_PER_ITEM * block_rows, count // _MOST_CROWDED))
+    passes, home_tasks = math.ceil(bands / min(pass_bytes // band_bytes, _MOST_BANDS_PER_PASS)), tasks_for(item_bytes)
+    for some_bands in (every_band[first::passes] for first in range(passes)):
+        in_company = _in_company(signatures, some_bands, tasks_for(len(some_bands) * band_bytes), home_tasks)
+        with temporary_copy(spark, in_company) as members:
+            moved_bytes = (members.agg(F.sum(F.octet_length("bands"))).first()[0] or 1) * item_bytes // count
+            parts = min(math.ceil(moved_bytes / pass_bytes), len(some_bands))
+            for first in range(parts):
+                chosen = dict(list(enumerate(some_bands))[first::parts])
+                yield _screen(signatures, members, chosen, tasks_for(moved_bytes // parts), home_tasks, radius)
 
 
 def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int) -> list[_Band]:
@@ -113,12 +158,12 @@ def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int) -> list[_
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _items_and_keys(batch, 0)[0][:, 0]
+            ids = _unpacked(batch["ids"], np.int64)
             drawn = np.flatnonzero(scrambled(ids) % one_in == 0)
-            keys = np.column_stack([_items_and_keys(batch, band)[1][drawn] for band in range(bands)])
+            keys = np.column_stack([_unpacked(batch[_keys_of(band)], np.int32)[drawn] for band in range(bands)])
             yield pa.record_batch({"id": ids[drawn], "keys": as_lists(keys.astype(np.int64))})
 
-    sample = signatures.select("items", *map(_keys_of, range(bands))).mapInArrow(draw, "id bigint, keys array<bigint>")
+    sample = signatures.select("ids", *map(_keys_of, range(bands))).mapInArrow(draw, "id bigint, keys array<bigint>")
     blocks = F.ceil(F.count("*") * one_in / block_rows).alias("blocks")
     buckets = sample.distinct().select(F.posexplode("keys").alias("band", "key")).groupBy("band", "key").agg(blocks)
     crowded = buckets.where(F.col("blocks") > 1).toArrow().sort_by("key")
@@ -126,51 +171,111 @@ def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int) -> list[_
     return [_Band(band, keys[numbers == band], blocks[numbers == band]) for band in range(bands)]
 
 
-def _screen(signatures: DataFrame, bands: list[_Band], tasks: int, lanes: int, radius: int) -> DataFrame:
-    """The members of the ``bands`` that have a near sketch in their block, or lie in a crowded bucket."""
+def _in_company(signatures: DataFrame, bands: list[_Band], tasks: int, home_tasks: int) -> DataFrame:
+    """The members of the ``bands`` that share a bucket with another of a similar size, or lie in a crowded one.
+
+    Each is packed, with its key and the place of its band in the list, into the ``tile`` that is the home of its id.
+    """
+    lanes = math.ceil(_LANES_PER_TASK * tasks / len(bands))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = _unpacked(batch["ids"], np.int64), _unpacked(batch["sizes"], np.uint8)
+            for place, band in enumerate(bands):
+                keys = _unpacked(batch[_keys_of(band.number)], np.int32)
+                yield _in_lanes(band.blocks_of(keys, ids)[0], lanes, place * lanes, ids=ids, keys=keys, sizes=sizes)
+
+    def send_home(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [_not_alone(lane, bands[place], place) for place, lane in _lanes_of(batch, lanes)]
+        ids, keys, places = map(np.concatenate, zip(*found))
+        return _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, keys=keys, bands=places)
+
+    needed = signatures.select("ids", "sizes", *[_keys_of(band.number) for band in bands]).coalesce(tasks)
+    dealt = needed.mapInArrow(deal, _tiled_schema("ids", "keys", "sizes"))
+    return map_tiles(dealt, send_home, _tiled_schema("ids", "keys", "bands"), tasks)
+
+
+def _screen(
+    signatures: DataFrame, members: DataFrame, bands: dict[int, _Band], tasks: int, home_tasks: int, radius: int
+) -> DataFrame:
+    """The suspects among the ``members`` of some ``bands``, which pick up their sketches at home on the way."""
+    lanes = math.ceil(_LANES_PER_TASK * tasks / len(bands))
+
+    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (ids, sketches), sizes = _ids_and_sketches(batch), _unpacked(batch["sizes"], np.uint8)
+            yield _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, sizes=sizes, sketches=sketches)
+
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        items, wanted = batch.filter(batch["keys"].is_null()), batch.filter(batch["keys"].is_valid())
+        (ids, sketches), sizes = _ids_and_sketches(items), _unpacked(items["sizes"], np.uint8)
+        rows = pc.index_in(_unpacked(wanted["ids"], np.int64), pa.array(ids)).to_numpy()
+        all_keys, places, dealt = _unpacked(wanted["keys"], np.int32), _unpacked(wanted["bands"], np.uint8), []
+        for place, band in bands.items():
+            own, keys = rows[places == place], all_keys[places == place]
+            columns = {"ids": ids[own], "keys": keys, "sizes": sizes[own], "sketches": sketches.take(own, axis=0)}
+            dealt.append(_in_lanes(band.blocks_of(keys, ids[own])[0], lanes, place * lanes, **columns))
+        return pa.concat_batches(dealt)
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tiles = batch["tile"].to_numpy()
-        borders = run_borders(tiles)
-        found = [_suspects(batch[at:end], bands[tiles[at] // lanes], radius) for at, end in zip(borders, borders[1:])]
-        return pa.concat_batches(found)
+        return pa.concat_batches([_suspects(lane, bands[place], radius) for place, lane in _lanes_of(batch, lanes)])
+
+    needed = signatures.select("ids", "sizes", "sketches").coalesce(home_tasks)
+    at_home = needed.mapInArrow(send_home, _tiled_schema(*needed.columns))
+    with_members = at_home.unionByName(members, allowMissingColumns=True)
+    in_buckets = map_tiles(with_members, deal, _tiled_schema("ids", "keys", "sizes", "sketches"), home_tasks)
+    return map_tiles(in_buckets, compare, "bucket bigint, id bigint, crowded boolean, anchor bigint", tasks)
 
-    needed = signatures.select("items", *[_keys_of(band.number) for band in bands]).coalesce(tasks)
-    dealt = needed.mapInArrow(partial(_deal, bands=bands, lanes=lanes), "tile bigint, keys binary, items binary")
-    return map_tiles(dealt, compare, "bucket bigint, id bigint, crowded boolean, anchor bigint", tasks)
 
+def _in_lanes(names: np.ndarray, lanes: int, first_tile: int = 0, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack the ``columns`` into one row, with a ``tile`` of its own, for each lane that the ``names`` are hashed to."""
+    hashes = ((names >> 32) + names).astype(np.uint32) * np.uint32(0x9E3779B1)
+    lane = (hashes // ((2**32 - 1) // lanes)).clip(max=lanes - 1).astype(np.min_scalar_type(lanes))
+    order = np.argsort(lane, kind="stable")
+    borders = np.unique(run_borders(lane[order]))
+    packs = {name: _packs(values.take(order, axis=0), borders) for name, values in columns.items()}
+    return pa.record_batch({"tile": lane[order[borders[:-1]]].astype(np.int64) + first_tile} | packs)
 
-def _deal(batches: Iterator[pa.RecordBatch], bands: list[_Band], lanes: int) -> Iterator[pa.RecordBatch]:
-    """Repack each batch into one row per band and lane."""
-    for batch in batches:
-        for place, band in enumerate(bands):
-            items, keys = _items_and_keys(batch, band.number)
-            lane = (scrambled(band.blocks_of(keys, items[:, 0])[0]) % lanes).astype(np.min_scalar_type(lanes))
-            order = np.argsort(lane, kind="stable")
-            borders = run_borders(lane[order])
-            tiles = lane[order[borders[:-1]]].astype(np.int64) + place * lanes
-            packs = {"keys": _packs(keys[order], borders), "items": _packs(items.take(order, axis=0), borders)}
-            yield pa.record_batch({"tile": tiles} | packs)
+
+def _lanes_of(batch: pa.RecordBatch, lanes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """For each tile of a batch, the place of its band and its rows."""
+    tiles = batch["tile"].to_numpy()
+    borders = run_borders(tiles)
+    return ((int(tiles[start]) // lanes, batch[start:end]) for start, end in zip(borders, borders[1:]))
 
 
 def _packs(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The rows between each two borders as one byte string."""
-    offsets = (borders * rows[0].nbytes).astype(np.int32)
+    offsets = (borders * rows[:1].nbytes).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
 
 
+def _not_alone(lane: pa.RecordBatch, band: _Band, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id, the key and the band's ``place`` for each member of a lane that ``_in_company`` asks for."""
+    ids, keys = _unpacked(lane["ids"], np.int64), _unpacked(lane["keys"], np.int32)
+    # With its row in the lowest bits, a member needs no indirect sort. Bits that overflow only let more members pass.
+    row_bits = len(ids).bit_length()
+    ranked = (keys.astype(np.int64) << 8 | _unpacked(lane["sizes"], np.uint8)) << row_bits | np.arange(len(ids))
+    ranked.sort()
+    close = np.flatnonzero(np.diff(ranked >> row_bits) <= SIZE_TOLERANCE)
+    neighbours = np.stack((ranked[close], ranked[close + 1])) & (2**row_bits - 1)
+    is_wanted = np.isin(keys, band.crowded)
+    is_wanted[neighbours[:, ids[neighbours[0]] != ids[neighbours[1]]]] = True
+    rows = np.flatnonzero(is_wanted)
+    return ids[rows], keys[rows], np.full(len(rows), place, np.uint8)
+
+
 def _suspects(lane: pa.RecordBatch, band: _Band, radius: int) -> pa.RecordBatch:
-    keys = _unpacked(lane["keys"], np.int32)
-    items = _unpacked(lane["items"], np.int64).reshape(len(keys), -1)
-    blocks, is_crowded = band.blocks_of(keys, items[:, 0])
-    rows = np.argsort(blocks)
-    rows = rows[(_run_lengths(blocks[rows]) > 1) | is_crowded[rows]]
+    (ids, sketches), keys = _ids_and_sketches(lane), _unpacked(lane["keys"], np.int32)
+    blocks, is_crowded = band.blocks_of(keys, ids)
     # An item has one bucket per band, so equal ids are copies.
-    rows = rows[np.sort(np.unique(items[rows, 0], return_index=True)[1])]
-    rows = rows[np.argsort(-_run_lengths(blocks[rows]), kind="stable")]
+    rows = np.unique(ids, return_index=True)[1]
+    places = np.unique(blocks[rows], return_inverse=True)[1] * _BLOCK_PLACES + _unpacked(lane["sizes"], np.uint8)[rows]
+    order, spans = _widest_blocks_first(places)
+    rows = rows[order]
 
-    ids, is_crowded = items[rows, 0], is_crowded[rows]
-    clusters = _near_clusters(blocks[rows], np.ascontiguousarray(items[rows, 1:].T), radius)
+    ids, is_crowded = ids[rows], is_crowded[rows]
+    clusters = _near_clusters(places[order], spans, np.ascontiguousarray(sketches.take(rows, axis=0).T), radius)
     anchors, names = ids.copy(), np.zeros(len(rows), np.uint64)
     np.minimum.at(anchors, clusters, ids)
     # No link leaves a cluster of an uncut bucket. Named by its members, it is listed once for all the bands it is in.
@@ -180,32 +285,39 @@ def _suspects(lane: pa.RecordBatch, band: _Band, radius: int) -> pa.RecordBatch:
     return members.filter((np.bincount(clusters)[clusters] > 1) | is_crowded)
 
 
-def _run_lengths(values: np.ndarray) -> np.ndarray:
-    lengths = np.diff(run_borders(values))
-    return np.repeat(lengths, lengths)
+def _widest_blocks_first(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the members, and their blocks' spans: the most members that lie within the tolerance of sizes."""
+    order = np.argsort(places)
+    places = places[order]
+    borders = run_borders(places // _BLOCK_PLACES)
+    followers = places.searchsorted(places + SIZE_TOLERANCE, side="right") - np.arange(len(places))
+    spans = np.repeat(np.maximum.reduceat(followers, borders[:-1]), np.diff(borders))
+    by_span = np.argsort(-spans, kind="stable")
+    return order[by_span], spans[by_span]
 
 
 def _are_near(sketches: np.ndarray, others: np.ndarray, radius: int) -> np.ndarray:
     return np.bitwise_count((sketches ^ others).view(np.uint64)).sum(axis=0, dtype=np.int32) <= radius
 
 
-def _near_clusters(blocks: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
+def _near_clusters(places: np.ndarray, spans: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
     """For each member, the first one that near sketches connect it with in its block.
 
-    The members of a block are consecutive, the largest block comes first, and each member is a column of ``sketches``.
+    The members come as ``_widest_blocks_first`` orders them, and each is a column of ``sketches``.
     """
-    sizes, roots = _run_lengths(blocks), np.arange(len(blocks))
-    start = 0
-    while start < len(blocks) and sizes[start] > _LARGEST_SMALL_BUCKET:
-        end = start + sizes[start]
+    roots, start = np.arange(len(places)), 0
+    for end in run_borders(places // _BLOCK_PLACES)[1:]:
+        if spans[start] <= _WIDEST_SMALL_SPAN:
+            break
         roots[start:end] = start + _flood_fill(sketches[:, start:end], radius)
         start = end
     # All small blocks are compared at once: each member with the one so many steps after it.
-    for step in range(1, sizes[start:].max(initial=0)):
-        end = len(sizes) - sizes[::-1].searchsorted(step, side="right")
+    rising = spans[::-1].copy()
+    for step in range(1, spans[start:].max(initial=0)):
+        end = len(spans) - rising.searchsorted(step, side="right")
         near = _are_near(sketches[:, start : end - step], sketches[:, start + step : end], radius)
         left = start + np.flatnonzero(near)
-        left = left[(blocks[left] == blocks[left + step]) & (roots[left] != roots[left + step])]
+        left = left[(abs(places[left + step] - places[left]) <= SIZE_TOLERANCE) & (roots[left] != roots[left + step])]
         if len(left):
             roots[:end] = smallest_connected(end, roots[left], roots[left + step])[roots[:end]]
     return roots

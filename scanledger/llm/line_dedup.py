@@ -12,20 +12,23 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import as_lists, hashes_of, in_slices, run_borders, scrambled
-from scanledger.llm.bands import packed_signatures, screen_bands, signature_schema
+from scanledger.llm.arrays import hashes_of, in_slices, run_borders, scrambled
+from scanledger.llm.bands import LARGEST_SIZE, SIZE_TOLERANCE, packed_signatures, screen_bands, signature_schema
+from scanledger.llm.edits import pairs_within_edits, within_edits
 from scanledger.llm.near_groups import LinkTest, NearGroups
 from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
 from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
 from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy
 
+__all__ = ["FuzzyLines", "normalise", "remove_duplicate_lines", "within_edits"]
+
 # Digits become 0, and these characters become spaces.
 _SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLDING = bytes.maketrans((string.digits + _SEPARATORS).encode(), b"0" * 10 + b" " * len(_SEPARATORS))
@@ -34,8 +37,6 @@ _PARTS = 4
 _LONGEST_GRAM = 16
 _HASHES_PER_BAND = 3
 _SKETCH_BITS_PER_HASH = 3
-_TRIGRAM_BITS = 12
-_LONGEST_BIT_PARALLEL = 20_000
 # The n-grams of so many letters stay in the processor's cache while they go through all permutations.
 _LETTERS_AT_ONCE = 90_000
 _DOCUMENT_TYPE = "struct<doc_rank: bigint, text_hash: bigint, lines: array<struct<line: int, id: bigint>>>"
@@ -108,31 +109,21 @@ class FuzzyLines:
         sketches = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
         return keys.T.astype(np.int32), np.ascontiguousarray(sketches).view(np.int64)
 
+    def sizes(self, forms: list[str]) -> np.ndarray:
+        """The lengths of normal forms on a logarithmic scale, where linked ones are within ``SIZE_TOLERANCE``."""
+        # The addition keeps rounding from parting two lengths that lie right at the threshold.
+        step = (1e-6 - math.log(self.min_similarity)) / SIZE_TOLERANCE
+        return np.minimum(np.log(np.fromiter(map(len, forms), np.int64)) / step, LARGEST_SIZE).astype(np.uint8)
+
     def exact_test(self, lines: list[str]) -> LinkTest:
-        """A test of the edit similarity of the lines' normal forms."""
+        """A test of the edit similarity of the lines' normal forms. It also takes one first index for each other."""
         forms = [normalise(line) for line in lines]
-        tolerated = 1 - Fraction(str(self.min_similarity))
-        lengths = np.array([len(form) for form in forms])
-        limits = np.array([len(form) * tolerated.numerator // tolerated.denominator for form in forms])
-        trigrams = np.array([_trigram_counts(form) for form in forms], np.int32)
-        places_in = lru_cache(1)(_letter_places)
-
-        def are_similar(one: str, other: str, limit: int) -> bool:
-            # Close and unrelated lines are both told cheaply. Only the rest take time in the square of the limit.
-            if within_edits(one, other, min(limit, math.isqrt(limit) + 1)):
-                return True
-            if len(one) > _LONGEST_BIT_PARALLEL:
-                return _may_be_within_edits(one, other, limit) and within_edits(one, other, limit)
-            uncommon = max(len(one), len(other)) - _common_letters(places_in(one), len(one), other)
-            return uncommon <= limit and within_edits(one, other, limit)
-
-        def are_linked(first: int, others: np.ndarray) -> list[bool]:
-            allowed = np.maximum(limits[others], limits[first])
-            shared = np.minimum(trigrams[others], trigrams[first]).sum(axis=1, dtype=np.int32)
-            # An edit spoils three trigrams at most, so counting them rules out no linked pair.
-            may_be = shared >= np.maximum(lengths[others], lengths[first]) - 2 - 3 * allowed
-            pairs = zip(may_be.tolist(), others, allowed.tolist())
-            return [is_open and are_similar(forms[first], forms[other], limit) for is_open, other, limit in pairs]
+        edits, letters = (1 - Fraction(str(self.min_similarity))).as_integer_ratio()
+        limits = np.array([len(form) * edits // letters for form in forms])
+
+        def are_linked(first: int | np.ndarray, others: np.ndarray) -> list[bool]:
+            pairs = np.column_stack(np.broadcast_arrays(first, others))
+            return pairs_within_edits(forms, pairs, np.maximum(limits[first], limits[others])).tolist()
 
         return are_linked
 
@@ -148,7 +139,7 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     columns pass through, unless they have the name of a result. No rows give no rows.
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
-    spark, search = docs.sparkSession, NearGroups(method.radius, method.exact_test, method.block_rows)
+    spark, search = docs.sparkSession, NearGroups(method.radius, method.exact_test, method.block_rows, in_bulk=True)
     schema = f"documents array<{_DOCUMENT_TYPE}>, {signature_schema(method.bands)}"
     slices = texts.select(*DOCUMENT_KEY, "text").mapInArrow(partial(_describe_lines, method=method), schema)
     with short_lived_shuffles(spark):
@@ -162,7 +153,8 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     grouped = measured_lookup_join(lines, groups, "id", "left")
     repeated = materialize(grouped.where((F.col("count") > 1) | F.col("component").isNotNull()).drop("component"))
     keepers = with_group_minimum(repeated, groups, "first", "keeper").select("id", "keeper")
-    removals = counted_lookup_join(occurrences, keepers, "id", counts=repeated).where(place != F.col("keeper"))
+    contested = narrowed_to(occurrences, repeated, "id")
+    removals = counted_lookup_join(contested, keepers, "id", counts=repeated).where(place != F.col("keeper"))
     per_document = removals.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed"))
     return _without_lines(join_documents(texts.drop("text"), per_document, described))
 
@@ -172,59 +164,10 @@ def normalise(line: str) -> str:
     return b" ".join(_folded(line).split()).decode()
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, in Ukkonen's time of length plus distance squared."""
-    goal = len(other) - len(one)
-    # How far into ``one`` each diagonal of the distance table reaches with the edits made so far.
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        before, reach = reach, {}
-        for diagonal in range(max(-edits, goal - limit + edits), min(edits, goal + limit - edits) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            end = min(len(one), len(other) - diagonal)
-            while row < end and one[row] == other[row + diagonal]:
-                row += 1
-            reach[diagonal] = min(row, end)
-        if reach.get(goal) == len(one):
-            return True
-    return False
-
-
 def _folded(text: str) -> bytes:
     return text.lower().encode().translate(_FOLDING)
 
 
-def _may_be_within_edits(one: str, other: str, limit: int) -> bool:
-    """False only if more than ``limit`` pieces of ``one`` are nowhere near their place, as each needs its own edit."""
-    size = max(4 * len(one) // (5 * limit + 1), 1)
-    starts = range(0, len(one), size)
-    return sum(other.find(one[at : at + size], max(at - limit, 0), at + size + limit) < 0 for at in starts) <= limit
-
-
-def _trigram_counts(form: str) -> np.ndarray:
-    """How many trigrams of the form have each of a few thousand hashes."""
-    letters, factor = np.frombuffer(form.encode("utf-32-le"), np.uint32), np.uint32(0x9E3779B1)
-    hashes = ((letters[:-2] * factor + letters[1:-1]) * factor + letters[2:]) * factor
-    return np.bincount(hashes >> (32 - _TRIGRAM_BITS), minlength=2**_TRIGRAM_BITS)
-
-
-def _letter_places(form: str) -> dict[str, int]:
-    """For each letter of the form, its places as the bits of a number."""
-    places = dict.fromkeys(form, 0)
-    for place, letter in enumerate(form):
-        places[letter] |= 1 << place
-    return places
-
-
-def _common_letters(places: dict[str, int], length: int, other: str) -> int:
-    """The length of the longest common subsequence (Hyyrö, 2004). Every letter outside it needs an edit."""
-    unmatched = every_place = (1 << length) - 1
-    for of_letter in filter(None, map(places.get, other)):
-        matched = unmatched & of_letter
-        unmatched = (unmatched + matched) | (unmatched - matched)
-    return length - (unmatched & every_place).bit_count()
-
-
 def _gram_hashes(forms: list[str], lengths: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the n-grams of the padded forms, and where those of each form start.
 
@@ -257,7 +200,8 @@ def _describe_lines(batches: Iterator[pa.RecordBatch], method: FuzzyLines) -> It
             lines, forms = _worded_lines(part)
             ids = lines.flatten().field("id").to_numpy().tolist()
             new = {line_id: form.decode() for line_id, form in zip(ids, forms) if line_id not in seen}
-            signatures = packed_signatures(np.fromiter(new, np.int64), *method.signatures(list(new.values())))
+            forms = list(new.values())
+            signatures = packed_signatures(np.fromiter(new, np.int64), *method.signatures(forms), method.sizes(forms))
             documents = batch.select(DOCUMENT_KEY).slice(done, len(part)).append_column("lines", lines)
             in_one_row = pa.ListArray.from_arrays([0, len(part)], documents.to_struct_array())
             yield pa.record_batch({"documents": in_one_row} | signatures)

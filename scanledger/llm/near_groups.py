@@ -29,6 +29,8 @@ from scanledger.storage.workspace import materialize
 # Tells, for the index of one content and the indices of others, which of the others are truly linked with it.
 LinkTest = Callable[[int, np.ndarray], list[bool]]
 
+_MOST_PAIRS_PER_TEST = 2**18
+
 
 @dataclass(frozen=True)
 class NearGroups:
@@ -36,6 +38,7 @@ class NearGroups:
 
     A block holds about ``block_rows`` items or ``block_bytes`` of contents, and a task compares two blocks at most.
     If buckets are ``sparse``, mostly of one member, those are weeded out before any sketch is shuffled.
+    A test that works ``in_bulk`` also takes an array of first indices, and is given the pairs of many tiles at once.
     """
 
     radius: int
@@ -43,6 +46,7 @@ class NearGroups:
     block_rows: int = 512
     block_bytes: int = 4 * 1024**2
     sparse: bool = False
+    in_bulk: bool = False
 
     def find(self, items: DataFrame, contents_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Every ``id`` that is linked to another, with the smallest id of its group as ``component``.
@@ -107,7 +111,8 @@ class NearGroups:
     def _confirm(self, members: DataFrame) -> DataFrame:
         """Pairs of labels that connect all the labels which true links within a tile connect."""
         tiled = members.select("tile", "label", "sketch", "content")
-        return map_tiles(tiled, partial(_true_links, radius=self.radius, test=self.test), "label bigint, root bigint")
+        links = partial(_true_links_in_bulk if self.in_bulk else _true_links, radius=self.radius, test=self.test)
+        return map_tiles(tiled, links, "label bigint, root bigint")
 
 
 def suspect_lists() -> list[Column]:
@@ -171,6 +176,32 @@ def _true_links(batch: pa.RecordBatch, radius: int, test: Callable[[list], LinkT
     return pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
 
 
+def _true_links_in_bulk(batch: pa.RecordBatch, radius: int, test: Callable[[list], LinkTest]) -> pa.RecordBatch:
+    """``_true_links`` for all tiles at once: each member meets the one so many steps after it.
+
+    Each call of the test takes on more steps than the last, and leaves out the pairs that are connected by then.
+    """
+    tiles, sketches = batch["tile"].to_numpy(), as_matrix(batch["sketch"])
+    labels, label_of = np.unique(batch["label"].to_numpy(), return_inverse=True)
+    contents = batch["content"].dictionary_encode()
+    are_linked, content_of = test(contents.dictionary.to_pylist()), contents.indices.to_numpy()
+    rows, roots = np.arange(len(tiles)), np.arange(len(labels))
+    steps_left = np.searchsorted(tiles, tiles, side="right") - rows - 1
+    last_step, tested_step, waiting, count = steps_left.max(), 0, [], 0
+    for step in range(1, last_step + 1):
+        rows = rows[steps_left[rows] >= step]
+        apart = rows[roots[label_of[rows]] != roots[label_of[rows + step]]]
+        near = apart[_distances(sketches.take(apart, axis=0), sketches.take(apart + step, axis=0)) <= radius]
+        waiting.append(np.stack((near, near + step)))
+        count += len(near)
+        if count and (step >= min(8 * tested_step, last_step) or count >= _MOST_PAIRS_PER_TEST):
+            pairs = np.hstack(waiting)
+            links = pairs[:, are_linked(*content_of[pairs])]
+            roots = smallest_connected(len(labels), *roots[label_of[links]])[roots]
+            tested_step, waiting, count = step, [], 0
+    return pa.record_batch({"label": labels, "root": labels[roots]}).filter(labels != labels[roots])
+
+
 def _distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count((sketches ^ others).view(np.uint64)).sum(axis=1, dtype=np.int32)
 

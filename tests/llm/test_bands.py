@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from scanledger.llm.arrays import smallest_connected
-from scanledger.llm.bands import packed_signatures, screen_bands
+from scanledger.llm.bands import LARGEST_SIZE, SIZE_TOLERANCE, packed_signatures, screen_bands
+from scanledger.settings import PASS_BYTES
 
 
 def test_small_and_large_buckets_connect_what_all_their_pairs_do(spark):
@@ -24,3 +25,39 @@ def test_small_and_large_buckets_connect_what_all_their_pairs_do(spark):
     assert all(row.sketch == sketches[row.id].tolist() for row in suspects)
     links = np.array([(row.id, anchor) for row in suspects for anchor in row.anchors])
     assert (smallest_connected(count, *links.T) == smallest_connected(count, left, right)).all()
+
+
+def shuffled_bytes(spark):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_sketch_is_not_shuffled_to_the_buckets_in_which_its_item_is_alone(spark):
+    draw, count, bands = np.random.default_rng(1), 5000, 40
+    ids, sketches = draw.integers(-(2**63), 2**63, count), draw.integers(-(2**63), 2**63, (count, 9))
+    keys = draw.integers(-(2**31), 2**31, (count, bands), np.int32)
+    keys[1, 17], sketches[1] = keys[0, 17], sketches[0]
+    signatures = spark.createDataFrame(pa.table(packed_signatures(ids, keys, sketches)))
+    before = shuffled_bytes(spark)
+    assert {row.id for row in screen_bands(signatures, bands, 100, block_rows=512).collect()} == set(ids[:2])
+    assert 0 < shuffled_bytes(spark) - before < bands * sketches.nbytes / 3
+
+
+def test_items_meet_if_their_sizes_are_within_the_tolerance(spark, configure):
+    configure({PASS_BYTES.key: 0})
+    draw, count, radius = np.random.default_rng(1), 1500, 106
+    ids, sketches = np.arange(count), draw.integers(-(2**63), 2**63, (count, 4))
+    sizes = draw.integers(-20, 20, count) % (LARGEST_SIZE + 1)
+    keys = np.column_stack([draw.integers(-half, half, count) for half in (1, 2, 3, 5, 10, 30, 100, 1000)])
+    overlapping = [slice(0, 1000), slice(700, count)]
+    packs = [packed_signatures(ids[at], keys[at].astype(np.int32), sketches[at], sizes[at]) for at in overlapping]
+    suspects = screen_bands(spark.createDataFrame(pa.concat_tables(map(pa.table, packs))), 8, radius, 512).collect()
+
+    near = np.bitwise_count((sketches[:, None] ^ sketches).view(np.uint64)).sum(axis=2) <= radius
+    meet = (keys[:, None] == keys).any(axis=2) & (abs(sizes[:, None] - sizes) <= SIZE_TOLERANCE)
+    left, right = np.nonzero(near & meet & (ids[:, None] != ids))
+    assert sorted(row.id for row in suspects) == sorted(set(left))
+    assert 100 < len(suspects) < 1000
+    links = np.array([(row.id, anchor) for row in suspects for anchor in row.anchors])
+    assert (smallest_connected(count, *links.T) == smallest_connected(count, left, right)).all()

@@ -15,6 +15,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scanledger.llm.bands import SIZE_TOLERANCE
 from scanledger.llm.line_dedup import FuzzyLines, normalise, remove_duplicate_lines, within_edits
 from scanledger.llm.queries import duplicate_lines
 from scanledger.settings import PASS_BYTES
@@ -101,6 +102,14 @@ def test_lines_right_at_the_threshold_reach_the_edit_test(length, percent):
     assert ((keys == their_keys).any(axis=1) & (distances <= method.radius)).mean() > 0.97
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_the_sizes_part_no_lines_whose_lengths_allow_a_link(percent):
+    method, lengths = FuzzyLines(min_similarity=percent / 100), range(1, 10_000)
+    longest = method.sizes(["x" * length for length in lengths]).astype(int)
+    shortest = method.sizes(["x" * (length - length * (100 - percent) // 100) for length in lengths])
+    assert abs(longest - shortest).max() <= SIZE_TOLERANCE
+
+
 def test_a_changed_word_or_letter_is_found_in_short_lines_too(spark):
     lines = [prose(count, f"{count} {seed}") for count in (3, 10, 20, 40) for seed in range(10)] + ["ab" * 90]
     texts = [*lines, *(mistyped(line, {5}) for line in lines), *(edited(line, 1, line) for line in lines)]
