@@ -13,10 +13,10 @@ from xxhash import xxh3_64_intdigest
 _SLICE_BYTES = 256 * 1024
 
 
-def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+def in_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch of texts or byte strings into consecutive slices of modest size. No text is split."""
     bytes_so_far = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    borders = run_borders(bytes_so_far // _SLICE_BYTES)
+    borders = run_borders(bytes_so_far // slice_bytes)
     return (texts[start:end] for start, end in zip(borders, borders[1:]))
 
 

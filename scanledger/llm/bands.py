@@ -18,19 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import as_lists, run_borders, scrambled, smallest_connected
-from scanledger.llm.near_groups import suspect_lists
 from scanledger.llm.tiles import SIGHTINGS_PER_BLOCK, map_tiles
-from scanledger.operators.joins import narrowed_to
 from scanledger.settings import PASS_BYTES
-from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy, temporary_union
+from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_union
 
 # The size of an item is one byte. Items whose sizes differ by more than the tolerance need not meet.
 LARGEST_SIZE = 255
 SIZE_TOLERANCE = 3
+# Packed hashes hardly repeat and are never searched for, so compression and statistics only cost time.
+PACKED_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
 # A member of a bucket is an id, a key and a size.
 _MEMBER_BYTES = 13
@@ -43,17 +43,22 @@ _SKETCHES_PER_ITEM = 64
 _TASK_BYTES = 32 * 1024**2
 # The buckets of a band are hashed to lanes, and it takes several lanes per task to even out.
 _LANES_PER_TASK = 8
+# The keys of one item in so many are stored a second time, so that a sample need not read all keys.
+_SAMPLED_ONE_IN = 64
 # Bounds the crowded buckets of a band, which are collected.
 _MOST_CROWDED = 4096
 # The place of a member is its size plus a multiple of this that stands for its block.
 _BLOCK_PLACES = 2 * LARGEST_SIZE
 _WIDEST_SMALL_SPAN = 512
 _PAIRS_AT_ONCE = 2**14
+# What a bucket reports about a member that has a near sketch in it, or about any member if it is crowded.
+_REPORT = {"ids": np.int64, "buckets": np.int64, "anchors": np.int64, "crowded": np.bool_}
+_SUSPECT_LISTS = ("sketch", "anchors", "buckets", "crowded_buckets")
 
 
 def signature_schema(bands: int) -> str:
     """The columns of ``packed_signatures``."""
-    return _packed_schema("ids", "sizes", "sketches", *map(_keys_of, range(bands)))
+    return _packed_schema("ids", "sizes", "sketches", "sampled_ids", "sampled_keys", *map(_keys_of, range(bands)))
 
 
 def packed_signatures(
@@ -64,19 +69,27 @@ def packed_signatures(
     Each band has its own column, so a pass reads only its own keys.
     """
     columns = {"ids": ids, "sizes": np.full(len(ids), sizes, np.uint8), "sketches": sketches}
+    sampled = scrambled(ids) % _SAMPLED_ONE_IN == 0
+    columns |= {"sampled_ids": ids[sampled], "sampled_keys": keys[sampled]}
     columns |= {_keys_of(band): row for band, row in enumerate(keys.T)}
-    return {name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()}
+    packs = pa.array([values.tobytes() for values in columns.values()], pa.binary())
+    return {name: packs.slice(place, 1) for place, name in enumerate(columns)}
 
 
 def screen_bands(signatures: DataFrame, bands: int, radius: int, block_rows: int) -> DataFrame:
     """The stored suspects for ``NearGroups.settle``, from stored ``packed_signatures``. Items may occur repeatedly."""
     spark = signatures.sparkSession
     signatures = signatures.where(F.octet_length("ids") > 0)
-    passes = _passes(signatures, bands, radius, block_rows)
-    with short_lived_shuffles(spark), closing(passes), temporary_union(spark, passes) as memberships:
-        suspects = materialize(memberships.distinct().repartition("id").groupBy("id").agg(*suspect_lists()))
-        sketches = signatures.select("ids", "sketches").mapInArrow(_sketch_rows, "id bigint, sketch array<bigint>")
-        return materialize(narrowed_to(sketches, suspects, "id").dropDuplicates(["id"]).join(suspects, "id"))
+    count, sketch_bytes = signatures.agg(*[F.sum(F.octet_length(name)) for name in ("sizes", "sketches")]).first()
+    count = count or 1
+    item_bytes = _MEMBER_BYTES * count + (sketch_bytes or 0)
+    passes = _passes(signatures, count, item_bytes, bands, radius, block_rows)
+    with short_lived_shuffles(spark), closing(passes), temporary_union(spark, passes, PACKED_FILES) as reports:
+        report_bytes = reports.agg(F.sum(F.octet_length("crowded"))).first()[0] or 0
+        report_bytes *= sum(np.dtype(kind).itemsize for kind in _REPORT.values())
+        at_home = _at_home(signatures, _tasks_for(spark, item_bytes)).unionByName(reports, allowMissingColumns=True)
+        schema = ", ".join(["id bigint", *(f"{name} array<bigint>" for name in _SUSPECT_LISTS)])
+        return materialize(map_tiles(at_home, _gathered, schema, _tasks_for(spark, item_bytes + report_bytes)))
 
 
 @dataclass(frozen=True)
@@ -120,31 +133,25 @@ def _ids_and_sketches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids, _unpacked(batch["sketches"], np.int64).reshape(len(ids), -1)
 
 
-def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, sketches in map(_ids_and_sketches, batches):
-        yield pa.record_batch({"id": ids, "sketch": as_lists(sketches)})
+def _tasks_for(spark: SparkSession, shuffled_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, shuffled_bytes // _TASK_BYTES)
 
 
-def _passes(signatures: DataFrame, bands: int, radius: int, block_rows: int) -> Iterator[DataFrame]:
-    """The members that have a near sketch in their block, or lie in a crowded bucket.
+def _passes(
+    signatures: DataFrame, count: int, item_bytes: int, bands: int, radius: int, block_rows: int
+) -> Iterator[DataFrame]:
+    """The reports on the members that have a near sketch in their block, or lie in a crowded bucket.
 
     Each part can be computed only until the next one is asked for.
     """
-    spark = signatures.sparkSession
-    count, sketch_bytes = signatures.agg(*[F.sum(F.octet_length(name)) for name in ("sizes", "sketches")]).first()
-    count, sketch_bytes = count or 1, sketch_bytes or 0
-    band_bytes = _MEMBER_BYTES * count
-    item_bytes = band_bytes + sketch_bytes
-    pass_bytes = max(PASS_BYTES.of(spark), _ITEMS_PER_PASS * item_bytes)
-
-    def tasks_for(shuffled_bytes: int) -> int:
-        return max(spark.sparkContext.defaultParallelism, shuffled_bytes // _TASK_BYTES)
-
-    every_band = _sampled_bands(signatures, bands, max(_SKETCHES_PER_ITEM * block_rows, count // _MOST_CROWDED))
+    spark, band_bytes = signatures.sparkSession, _MEMBER_BYTES * count
+    pass_bytes, tasks_for = max(PASS_BYTES.of(spark), _ITEMS_PER_PASS * item_bytes), partial(_tasks_for, spark)
     passes, home_tasks = math.ceil(bands / min(pass_bytes // band_bytes, _MOST_BANDS_PER_PASS)), tasks_for(item_bytes)
+    block_sketches = max(_SKETCHES_PER_ITEM * block_rows, count // _MOST_CROWDED)
+    every_band = _sampled_bands(signatures, bands, block_sketches, home_tasks)
     for some_bands in (every_band[first::passes] for first in range(passes)):
         in_company = _in_company(signatures, some_bands, tasks_for(len(some_bands) * band_bytes), home_tasks)
-        with temporary_copy(spark, in_company) as members:
+        with temporary_union(spark, [in_company], PACKED_FILES) as members:
             moved_bytes = (members.agg(F.sum(F.octet_length("bands"))).first()[0] or 1) * item_bytes // count
             parts = min(math.ceil(moved_bytes / pass_bytes), len(some_bands))
             for first in range(parts):
@@ -152,18 +159,18 @@ def _passes(signatures: DataFrame, bands: int, radius: int, block_rows: int) ->
                 yield _screen(signatures, members, chosen, tasks_for(moved_bytes // parts), home_tasks, radius)
 
 
-def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int) -> list[_Band]:
+def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int, tasks: int) -> list[_Band]:
     """Estimate the crowded buckets from a sample of the items, which decides only how the work is cut up."""
-    one_in = max(block_rows // SIGHTINGS_PER_BLOCK, 1)
+    one_in = max(block_rows // (SIGHTINGS_PER_BLOCK * _SAMPLED_ONE_IN), 1) * _SAMPLED_ONE_IN
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _unpacked(batch["ids"], np.int64)
-            drawn = np.flatnonzero(scrambled(ids) % one_in == 0)
-            keys = np.column_stack([_unpacked(batch[_keys_of(band)], np.int32)[drawn] for band in range(bands)])
-            yield pa.record_batch({"id": ids[drawn], "keys": as_lists(keys.astype(np.int64))})
+            ids, keys = _unpacked(batch["sampled_ids"], np.int64), _unpacked(batch["sampled_keys"], np.int32)
+            drawn = scrambled(ids) % one_in == 0
+            yield pa.record_batch({"id": ids[drawn], "keys": as_lists(keys.reshape(-1, bands)[drawn].astype(np.int64))})
 
-    sample = signatures.select("ids", *map(_keys_of, range(bands))).mapInArrow(draw, "id bigint, keys array<bigint>")
+    stored = signatures.select("sampled_ids", "sampled_keys").coalesce(tasks)
+    sample = stored.mapInArrow(draw, "id bigint, keys array<bigint>")
     blocks = F.ceil(F.count("*") * one_in / block_rows).alias("blocks")
     buckets = sample.distinct().select(F.posexplode("keys").alias("band", "key")).groupBy("band", "key").agg(blocks)
     crowded = buckets.where(F.col("blocks") > 1).toArrow().sort_by("key")
@@ -198,14 +205,9 @@ def _in_company(signatures: DataFrame, bands: list[_Band], tasks: int, home_task
 def _screen(
     signatures: DataFrame, members: DataFrame, bands: dict[int, _Band], tasks: int, home_tasks: int, radius: int
 ) -> DataFrame:
-    """The suspects among the ``members`` of some ``bands``, which pick up their sketches at home on the way."""
+    """The reports on the ``members`` of some ``bands``, which pick up their sketches at home on the way."""
     lanes = math.ceil(_LANES_PER_TASK * tasks / len(bands))
 
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (ids, sketches), sizes = _ids_and_sketches(batch), _unpacked(batch["sizes"], np.uint8)
-            yield _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, sizes=sizes, sketches=sketches)
-
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         items, wanted = batch.filter(batch["keys"].is_null()), batch.filter(batch["keys"].is_valid())
         (ids, sketches), sizes = _ids_and_sketches(items), _unpacked(items["sizes"], np.uint8)
@@ -218,13 +220,50 @@ def _screen(
         return pa.concat_batches(dealt)
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.concat_batches([_suspects(lane, bands[place], radius) for place, lane in _lanes_of(batch, lanes)])
+        found = [_suspects(lane, bands[place], radius) for place, lane in _lanes_of(batch, lanes)]
+        reports = _distinct_reports(pa.concat_batches(found))
+        return _in_lanes(reports["ids"], _LANES_PER_TASK * home_tasks, **reports)
 
-    needed = signatures.select("ids", "sizes", "sketches").coalesce(home_tasks)
-    at_home = needed.mapInArrow(send_home, _tiled_schema(*needed.columns))
-    with_members = at_home.unionByName(members, allowMissingColumns=True)
+    with_members = _at_home(signatures, home_tasks).unionByName(members, allowMissingColumns=True)
     in_buckets = map_tiles(with_members, deal, _tiled_schema("ids", "keys", "sizes", "sketches"), home_tasks)
-    return map_tiles(in_buckets, compare, "bucket bigint, id bigint, crowded boolean, anchor bigint", tasks)
+    return map_tiles(in_buckets, compare, _tiled_schema(*_REPORT), tasks)
+
+
+def _at_home(signatures: DataFrame, home_tasks: int) -> DataFrame:
+    """Every item with its size and its sketch, packed into the ``tile`` that is the home of its id."""
+
+    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (ids, sketches), sizes = _ids_and_sketches(batch), _unpacked(batch["sizes"], np.uint8)
+            yield _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, sizes=sizes, sketches=sketches)
+
+    needed = signatures.select("ids", "sizes", "sketches").coalesce(home_tasks)
+    return needed.mapInArrow(send_home, _tiled_schema(*needed.columns))
+
+
+def _distinct_reports(reports: pa.RecordBatch) -> dict[str, np.ndarray]:
+    distinct = pa.table(reports).group_by(list(_REPORT), use_threads=False).aggregate([])
+    return {name: distinct[name].to_numpy() for name in _REPORT}
+
+
+def _gathered(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each item of some homes that was reported on, with its sketch and the lists of what was reported."""
+    items, packs = batch.filter(batch["buckets"].is_null()), batch.filter(batch["buckets"].is_valid())
+    reports = pa.record_batch({name: _unpacked(packs[name], kind) for name, kind in _REPORT.items()})
+    reported, buckets, anchors, is_crowded = _distinct_reports(reports).values()
+    (ids, sketches), (suspects, owners) = _ids_and_sketches(items), np.unique(reported, return_inverse=True)
+    lists = [as_lists(sketches.take(pc.index_in(suspects, pa.array(ids)).to_numpy(), axis=0))]
+    for theirs, values in ((owners, anchors), (owners, buckets), (owners[is_crowded], buckets[is_crowded])):
+        lists.append(_sets_of(len(suspects), theirs, values))
+    return pa.record_batch([suspects, *lists], ["id", *_SUSPECT_LISTS])
+
+
+def _sets_of(count: int, owners: np.ndarray, values: np.ndarray) -> pa.Array:
+    """For each of ``count`` owners, the list of its distinct ``values``."""
+    order = np.lexsort((values, owners))
+    owners, values, is_new = owners[order], values[order], np.ones(len(order), bool)
+    is_new[1:] = (owners[1:] != owners[:-1]) | (values[1:] != values[:-1])
+    return pa.ListArray.from_arrays(owners[is_new].searchsorted(np.arange(count + 1)), values[is_new])
 
 
 def _in_lanes(names: np.ndarray, lanes: int, first_tile: int = 0, **columns: np.ndarray) -> pa.RecordBatch:
@@ -281,7 +320,7 @@ def _suspects(lane: pa.RecordBatch, band: _Band, radius: int) -> pa.RecordBatch:
     # No link leaves a cluster of an uncut bucket. Named by its members, it is listed once for all the bands it is in.
     np.add.at(names, clusters, scrambled(ids))
     buckets = np.where(is_crowded, (keys[rows].astype(np.int64) << 32) + band.number, names[clusters].view(np.int64))
-    members = pa.record_batch({"bucket": buckets, "id": ids, "crowded": is_crowded, "anchor": anchors[clusters]})
+    members = pa.record_batch({"ids": ids, "buckets": buckets, "anchors": anchors[clusters], "crowded": is_crowded})
     return members.filter((np.bincount(clusters)[clusters] > 1) | is_crowded)
 
 

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # Strings whose lengths differ by less than this factor are padded to one length.
-_LENGTH_CLASS = 1.25
-# Fewer pairs, or longer strings, are first tried one by one.
-_FEWEST_PAIRS = 48
-_LONGEST_STRING = 4000
+_LENGTH_CLASS = 1.5
+# Fewer pairs, or longer strings, are tested one by one.
+_FEWEST_PAIRS = 12
+_LONGEST_STRING = 2000
+# So many equal letters show where two strings are in step again.
+_EQUAL_STRETCH = 8
 _TRIGRAM_BITS = 11
 # Counting a string's trigrams pays if it is in this many pairs.
 _PAIRS_PER_STRING = 3
 # So many cells of the distance tables stay in the processor's cache.
 _CELLS_AT_ONCE = 2**16
 _STEPS_BETWEEN_CHECKS = 32
+_COLUMNS_AT_ONCE = 192
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -48,27 +52,86 @@ def pairs_within_edits(strings: list[str], pairs: np.ndarray, limits: np.ndarray
     for length_class in np.unique(classes[are_within]):
         rows = np.flatnonzero(are_within & (classes == length_class))
         if len(rows) < _FEWEST_PAIRS or longer[rows].max() > _LONGEST_STRING:
-            tried = zip(pairs[rows].tolist(), limits[rows].tolist())
-            answers = [_quick_answer(strings[one], strings[other], limit) for (one, other), limit in tried]
-            are_within[rows] = [answer is True for answer in answers]
-            rows = rows[[answer is None for answer in answers]]
-        if len(rows):
+            are_within[rows] = _one_by_one(_single_answer, strings, pairs[rows], limits[rows])
+        else:
             rows = rows[np.argsort(longer[rows])]
             gaps = longer[rows] - shorter[rows]
             are_within[rows] = _in_one_class(strings, pairs[rows], longer[rows], gaps, limits[rows])
     return are_within
 
 
-def _quick_answer(one: str, other: str, limit: int) -> bool | None:
-    """``within_edits`` for short, close or unrelated strings, which are told cheaply; ``None`` for the rest."""
-    few = min(limit, 2 * math.isqrt(len(one)))
-    if (is_close := within_edits(one, other, few)) or few == limit:
-        return is_close
+def _one_by_one(
+    test: Callable[[str, str, int], bool], strings: list[str], pairs: np.ndarray, limits: np.ndarray
+) -> list[bool]:
+    return [test(strings[one], strings[other], limit) for (one, other), limit in zip(pairs.tolist(), limits.tolist())]
+
+
+def _single_answer(one: str, other: str, limit: int) -> bool:
+    """``within_edits`` where ``one`` is shorter by ``limit`` at most. Close or unrelated strings are told cheaply."""
+    if limit**2 <= len(one):
+        return within_edits(one, other, limit)
+    if _aligns_greedily(one, other, limit):
+        return True
     # Each piece of ``one`` that is nowhere near its place needs its own edit.
     size = max(4 * len(one) // (5 * limit + 1), 1)
     starts = range(0, len(one), size)
     lost = sum(other.find(one[at : at + size], max(at - limit, 0), at + size + limit) < 0 for at in starts)
-    return False if lost > limit else None
+    return lost <= limit and _within_by_bits(one, other, limit)
+
+
+def _within_by_bits(one: str, other: str, limit: int) -> bool:
+    """Fill the distance table with one column per letter of ``other``, the longer string (Myers, 1999).
+
+    A column is the cost in its ``top`` row, and a bit for each further row in which the cost ``rises`` or ``falls``.
+    It spans only the rows that a path within the limit can reach.
+    """
+    letters, gap = np.frombuffer(one.encode("utf-32-le"), np.uint32), len(other) - len(one)
+    slack, top, bottom, top_cost, rises, falls = (limit - gap) // 2, 0, 0, 0, 0, 0
+
+    def cost_in(row: int) -> int:
+        above = (1 << row - top) - 1
+        return top_cost + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(other), _COLUMNS_AT_ONCE):
+        end, new_top = min(start + _COLUMNS_AT_ONCE, len(other)), max(start - gap - slack, 0)
+        known, top_cost, bottom = (1 << bottom - new_top) - 1, cost_in(new_top), min(end + slack, len(one))
+        rows = (1 << bottom - new_top) - 1
+        rises, falls, top = rises >> new_top - top | rows ^ known, falls >> new_top - top & known, new_top
+        alphabet = "".join(set(other[start:end]))
+        are_equal = letters[top:bottom] == np.frombuffer(alphabet.encode("utf-32-le"), np.uint32)[:, None]
+        masks = np.packbits(are_equal, axis=1, bitorder="little")
+        matches = {letter: int.from_bytes(mask.tobytes(), "little") for letter, mask in zip(alphabet, masks)}
+        for letter in other[start:end]:
+            level = matches[letter] | falls
+            level |= (level & rises) + rises ^ rises
+            dearer = (falls | (level | rises) ^ rows) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (dearer | level) ^ rows) & rows, dearer & level
+        top_cost += end - start
+        # The cost never falls along a diagonal.
+        if end >= gap and cost_in(end - gap) > limit:
+            return False
+    return True
+
+
+def _aligns_greedily(one: str, other: str, limit: int) -> bool:
+    """Whether ``limit`` edits suffice to rewrite whatever lies between equal stretches. A no proves nothing."""
+    at = there = 0
+    while True:
+        for step in (64, 16, 4, 1):
+            while len(piece := one[at : at + step]) == step and other.startswith(piece, there):
+                at, there = at + step, there + step
+        cost = max(len(one) - at, len(other) - there)
+        if cost <= limit:
+            return True
+        # Look for the equal stretch that takes the fewest edits to reach.
+        cost, skipped, onward = limit + 1, 0, None
+        while skipped < cost and (piece := one[at + skipped : at + skipped + _EQUAL_STRETCH]):
+            if (found := other.find(piece, there, there + cost - 1 + len(piece))) >= 0:
+                cost, onward = max(skipped, found - there), (at + skipped, found)
+            skipped += 1 + skipped // _EQUAL_STRETCH**2
+        if onward is None:
+            return False
+        (at, there), limit = onward, limit - cost
 
 
 def _in_one_class(
@@ -86,6 +149,9 @@ def _in_one_class(
     if len(pairs) > _PAIRS_PER_STRING * len(used):
         # An edit spoils three trigrams at most, so counting them rules out no pair within its limit.
         rows = rows[_lost_trigrams(letters, seconds, firsts) <= 3 * limits]
+    if len(rows) < _FEWEST_PAIRS:
+        are_within[rows] = _one_by_one(_within_by_bits, strings, pairs[rows], limits[rows])
+        return are_within
     letters = letters.astype(np.min_scalar_type(letters.max()))
     at_once = 2 * _CELLS_AT_ONCE // margin + 1
     for start in range(0, len(rows), at_once):

@@ -20,12 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import hashes_of, in_slices, run_borders, scrambled
-from scanledger.llm.bands import LARGEST_SIZE, SIZE_TOLERANCE, packed_signatures, screen_bands, signature_schema
+from scanledger.llm.bands import (
+    LARGEST_SIZE,
+    PACKED_FILES,
+    SIZE_TOLERANCE,
+    packed_signatures,
+    screen_bands,
+    signature_schema,
+)
 from scanledger.llm.edits import pairs_within_edits, within_edits
 from scanledger.llm.near_groups import LinkTest, NearGroups
 from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
 from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
-from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_copy
+from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_union
 
 __all__ = ["FuzzyLines", "normalise", "remove_duplicate_lines", "within_edits"]
 
@@ -37,8 +44,18 @@ _PARTS = 4
 _LONGEST_GRAM = 16
 _HASHES_PER_BAND = 3
 _SKETCH_BITS_PER_HASH = 3
-# The n-grams of so many letters stay in the processor's cache while they go through all permutations.
-_LETTERS_AT_ONCE = 90_000
+# Enough text for lines of similar length to be hashed in large numbers.
+_SLICE_BYTES = 1024**2
+# The n-grams of a batch, and the draws that its lines need, stay in the processor's cache.
+_DRAWS_AT_ONCE = 2**18
+# A 32-bit word holds a hash of this many bits, below the number of its line or of its draw.
+_HASH_BITS = 24
+_HASH_MASK = 2**_HASH_BITS - 1
+_MOST_LINES_AT_ONCE = 2 ** (32 - _HASH_BITS)
+_EMPTY = 2**31
+_MOST_DRAWS_PER_GRAM = (_EMPTY >> _HASH_BITS) - 1
+# Meeting so many blocks costs a line less than meeting its neighbours again in every band.
+_WHOLE_BLOCKS = 8
 _DOCUMENT_TYPE = "struct<doc_rank: bigint, text_hash: bigint, lines: array<struct<line: int, id: bigint>>>"
 
 
@@ -90,24 +107,21 @@ class FuzzyLines:
     def signatures(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each normal form, a row of 32-bit keys, one per band, and a row of 64-bit words that are its sketch."""
         lengths = np.fromiter(map(len, forms), np.int64)
-        minima = np.empty((self.bands * _HASHES_PER_BAND, len(forms)), np.uint32)
-        factors = list(scrambled(np.arange(len(minima)) + 1).astype(np.uint32) | 1)
-        borders = run_borders(np.cumsum(lengths) // _LETTERS_AT_ONCE) if forms else []
-        for start, end in zip(borders, borders[1:]):
-            grams, starts = _gram_hashes(forms[start:end], lengths[start:end], self.gram)
-            permuted = np.empty_like(grams)
-            for row, factor in zip(minima[:, start:end], factors):
-                np.minimum.reduceat(np.multiply(grams, factor, out=permuted), starts, out=row)
+        minima = np.empty((len(forms), self.bands * _HASHES_PER_BAND), np.uint32)
+        for rows in _batches_by_length(lengths, minima.shape[1]):
+            counts = lengths[rows] + self.gram - 1
+            grams = _gram_hashes([forms[row] for row in rows.tolist()], counts, self.gram)
+            minima[rows] = _min_hashes(grams, counts, minima.shape[1])
 
         # Lines of very unequal length need not meet. Each band puts the borders of its length classes elsewhere.
         class_width = max(-7 * math.log(self.min_similarity), 0.1)
-        keys = (np.log(lengths) / class_width + np.arange(self.bands)[:, None] / self.bands).astype(np.uint64)
-        for hashes in np.split(minima, _HASHES_PER_BAND):
-            keys = scrambled(keys) + hashes
-        low_bytes = scrambled(minima).astype(np.uint8).T
-        bits = np.hstack([low_bytes >> bit & 1 for bit in range(_SKETCH_BITS_PER_HASH)])
+        keys = (np.log(lengths)[:, None] / class_width + np.arange(self.bands) / self.bands).astype(np.uint32)
+        for hashes in np.hsplit(minima, _HASHES_PER_BAND):
+            keys = _mixed(_mixed(keys) + hashes)
+        low_bytes = _mixed(minima).astype(np.uint8)
+        bits = np.hstack([low_bytes & 1 << bit for bit in range(_SKETCH_BITS_PER_HASH)])
         sketches = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
-        return keys.T.astype(np.int32), np.ascontiguousarray(sketches).view(np.int64)
+        return keys.view(np.int32), sketches.view(np.int64)
 
     def sizes(self, forms: list[str]) -> np.ndarray:
         """The lengths of normal forms on a logarithmic scale, where linked ones are within ``SIZE_TOLERANCE``."""
@@ -139,11 +153,11 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     columns pass through, unless they have the name of a result. No rows give no rows.
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
-    spark, search = docs.sparkSession, NearGroups(method.radius, method.exact_test, method.block_rows, in_bulk=True)
-    schema = f"documents array<{_DOCUMENT_TYPE}>, {signature_schema(method.bands)}"
+    search = NearGroups(method.radius, method.exact_test, method.block_rows, in_bulk=True, whole_blocks=_WHOLE_BLOCKS)
+    spark, schema = docs.sparkSession, f"documents array<{_DOCUMENT_TYPE}>, {signature_schema(method.bands)}"
     slices = texts.select(*DOCUMENT_KEY, "text").mapInArrow(partial(_describe_lines, method=method), schema)
     with short_lived_shuffles(spark):
-        with temporary_copy(spark, slices) as signatures:
+        with temporary_union(spark, [slices], PACKED_FILES) as signatures:
             suspects = screen_bands(signatures, method.bands, method.radius, method.block_rows)
             described = materialize(signatures.select(F.inline("documents")))
         occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
@@ -168,35 +182,78 @@ def _folded(text: str) -> bytes:
     return text.lower().encode().translate(_FOLDING)
 
 
-def _gram_hashes(forms: list[str], lengths: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the n-grams of the padded forms, and where those of each form start.
+def _mixed(words: np.ndarray) -> np.ndarray:
+    """Spread 32-bit words over all their bits, in place. The constants are those of the MurmurHash3 finaliser."""
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        words ^= words >> shift
+        words *= factor
+    words ^= words >> 16
+    return words
+
+
+def _batches_by_length(lengths: np.ndarray, slots: int) -> Iterator[np.ndarray]:
+    """The indices of lines, in batches whose lengths differ by a factor of two at most."""
+    order = np.argsort(lengths)
+    rising, start = lengths[order], 0
+    while start < len(order):
+        fitting = math.ceil(_DRAWS_AT_ONCE / max(rising[start], slots * math.log(slots)))
+        end = min(start + min(fitting, _MOST_LINES_AT_ONCE), rising.searchsorted(2 * rising[start], side="right"))
+        yield order[start:end]
+        start = end
+
+
+def _gram_hashes(forms: list[str], counts: np.ndarray, gram: int) -> np.ndarray:
+    """Odd 32-bit hashes of the n-grams of the padded forms, of which each form has so many ``counts``.
 
     Every repetition of an n-gram has a hash of its own, so that an edit weighs no more in a monotonous line.
     """
-    padding, counts = "\n" * (gram - 1), lengths + gram - 1
-    letters = np.frombuffer(padding.join(["", *forms, ""]).encode("utf-32-le"), np.uint32)
-    hashes = np.zeros(counts.sum(), np.uint32)
-    for offset in range(gram):
-        hashes += letters[offset : offset + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
+    letters = np.frombuffer(("\n" * (gram - 1)).join(["", *forms, ""]).encode("utf-32-le"), np.uint32)
     part_sizes = np.diff(counts[:, None] * np.arange(_PARTS + 1) // _PARTS).ravel()
-    placed = np.repeat(np.arange(len(part_sizes), dtype=np.uint64) << 32, part_sizes)
-    placed |= hashes
+    placed = np.repeat(_mixed(np.arange(len(part_sizes), dtype=np.uint32) % _PARTS), part_sizes)
+    for offset in range(gram):
+        placed += letters[offset : offset + len(placed)]
+        placed *= 0x9E3779B1
+    placed >>= 32 - _HASH_BITS
+    placed |= np.repeat(np.arange(len(forms), dtype=np.uint32) << _HASH_BITS, counts)
     placed.sort()
     again = np.flatnonzero(placed[1:] == placed[:-1]) + 1
     borders = run_borders(placed[again])
-    repetitions = (np.arange(len(again)) + 1 - np.repeat(borders[:-1], np.diff(borders))).astype(np.uint64)
-    per_line = _PARTS << 32
-    placed -= placed // per_line * per_line
-    placed[again] += repetitions * per_line
-    return scrambled(placed).astype(np.uint32), np.cumsum(counts) - counts
+    repetitions = (np.arange(len(again)) + 1 - np.repeat(borders[:-1], np.diff(borders))).astype(np.uint32)
+    placed &= _HASH_MASK
+    placed[again] += _mixed(repetitions)
+    return _mixed(placed) | 1
+
+
+def _min_hashes(grams: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray:
+    """A row of ``slots`` hashes per line. Two lines agree in a slot as often as their Jaccard similarity says.
+
+    Each n-gram draws one slot after the other, and a slot keeps its earliest draw, of those the least. A line is done
+    when its slots are full, so it costs its n-grams plus about ``slots * log(slots)`` draws instead of their product
+    (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
+    """
+    minima, lines = np.full((len(counts), slots), _EMPTY, np.uint32), np.arange(len(counts))
+    drawn, wanted = 0, slots * max(math.log(slots) - 0.5, 1)
+    while len(lines):
+        turns = np.arange(1, min(math.ceil(wanted / counts.mean()), _MOST_DRAWS_PER_GRAM) + 1, dtype=np.uint32)[:, None]
+        draws = grams * (_mixed(turns + drawn) | 1)
+        targets = draws // (2**32 // slots + 1)
+        targets += np.repeat((lines * slots).astype(np.uint32), counts)
+        draws &= _HASH_MASK
+        draws |= turns << _HASH_BITS
+        np.minimum.at(minima.ravel(), targets.ravel().astype(np.intp), draws.ravel())
+        # Without the number of its turn, a kept draw is less than all later ones.
+        minima &= _EMPTY | _HASH_MASK
+        is_open = minima.take(lines, axis=0).max(axis=1) == _EMPTY
+        grams, lines, counts = grams[np.repeat(is_open, counts)], lines[is_open], counts[is_open]
+        drawn, wanted = drawn + len(turns), 2 * slots
+    return minima
 
 
 def _describe_lines(batches: Iterator[pa.RecordBatch], method: FuzzyLines) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts: its ``documents`` with their lines, and the signatures that are new in the batch."""
     for batch in batches:
         seen, done = set(), 0
-        for part in in_slices(batch["text"]):
+        for part in in_slices(batch["text"], _SLICE_BYTES):
             lines, forms = _worded_lines(part)
             ids = lines.flatten().field("id").to_numpy().tolist()
             new = {line_id: form.decode() for line_id, form in zip(ids, forms) if line_id not in seen}

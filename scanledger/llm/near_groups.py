@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import as_matrix, scrambled, smallest_connected
+from scanledger.llm.arrays import as_matrix, scrambled, smallest_connected, sorted_distinct
 from scanledger.llm.tiles import block_of, in_tiles, map_tiles, shared_tiles, with_block_count
 from scanledger.operators.joins import measured_lookup_join
 from scanledger.operators.linking import connected_components
@@ -39,6 +39,7 @@ class NearGroups:
     A block holds about ``block_rows`` items or ``block_bytes`` of contents, and a task compares two blocks at most.
     If buckets are ``sparse``, mostly of one member, those are weeded out before any sketch is shuffled.
     A test that works ``in_bulk`` also takes an array of first indices, and is given the pairs of many tiles at once.
+    A neighbourhood of up to ``whole_blocks`` blocks is finished as one bucket, so that its pairs meet only once more.
     """
 
     radius: int
@@ -47,6 +48,7 @@ class NearGroups:
     block_bytes: int = 4 * 1024**2
     sparse: bool = False
     in_bulk: bool = False
+    whole_blocks: int = 1
 
     def find(self, items: DataFrame, contents_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Every ``id`` that is linked to another, with the smallest id of its group as ``component``.
@@ -60,17 +62,21 @@ class NearGroups:
         """``find`` after the screen. ``suspects`` is a stored table of ``id``, ``sketch`` and the ``suspect_lists``."""
         anchored = suspects.select("id", F.explode("anchors").alias("anchor"))
         neighbourhoods = connected_components(anchored).toDF("id", "neighbourhood")
-        wanted = materialize(suspects.drop("anchors").join(neighbourhoods, "id", "left"))
+        wanted = suspects.drop("anchors").join(neighbourhoods, "id", "left")
         load = F.least(1 / self.block_rows + F.octet_length("content") / self.block_bytes, F.lit(1))
-        details = materialize(wanted.join(contents_of(wanted.select("id")), "id").withColumn("load", load))
+        details = materialize(wanted.join(contents_of(suspects.select("id")), "id").withColumn("load", load))
 
         neighbours = details.where(F.col("neighbourhood").isNotNull())
         sizes = neighbours.groupBy("neighbourhood").agg(_blocks_for(F.sum("load")).alias("blocks"))
         neighbours = measured_lookup_join(neighbours, materialize(sizes), "neighbourhood")
         groups = connected_components(self._confirm(_in_overlapping_blocks(neighbours)))
 
-        split_up = neighbours.where(F.col("blocks") > 1).select("id", F.lit(True).alias("split_up"))
-        open_buckets = F.when(F.col("split_up"), F.col("buckets")).otherwise(F.col("crowded_buckets"))
+        split_up = neighbours.where(F.col("blocks") > 1).select("id", "blocks")
+        open_buckets = (
+            F.when(F.col("blocks") > self.whole_blocks, F.col("buckets"))
+            .when(F.col("blocks") > 1, F.array_append("crowded_buckets", F.col("neighbourhood")))
+            .otherwise(F.col("crowded_buckets"))
+        )
         label = F.coalesce("component", "id").alias("label")
         unsettled = materialize(
             details.join(split_up, "id", "left")
@@ -179,7 +185,8 @@ def _true_links(batch: pa.RecordBatch, radius: int, test: Callable[[list], LinkT
 def _true_links_in_bulk(batch: pa.RecordBatch, radius: int, test: Callable[[list], LinkTest]) -> pa.RecordBatch:
     """``_true_links`` for all tiles at once: each member meets the one so many steps after it.
 
-    Each call of the test takes on more steps than the last, and leaves out the pairs that are connected by then.
+    Each call of the test takes on more steps than the last, and leaves out the pairs that are connected by then. Two
+    contents that meet in many tiles are tested once.
     """
     tiles, sketches = batch["tile"].to_numpy(), as_matrix(batch["sketch"])
     labels, label_of = np.unique(batch["label"].to_numpy(), return_inverse=True)
@@ -188,6 +195,7 @@ def _true_links_in_bulk(batch: pa.RecordBatch, radius: int, test: Callable[[list
     rows, roots = np.arange(len(tiles)), np.arange(len(labels))
     steps_left = np.searchsorted(tiles, tiles, side="right") - rows - 1
     last_step, tested_step, waiting, count = steps_left.max(), 0, [], 0
+    shape, refuted = (len(contents.dictionary),) * 2, np.empty(0, np.intp)
     for step in range(1, last_step + 1):
         rows = rows[steps_left[rows] >= step]
         apart = rows[roots[label_of[rows]] != roots[label_of[rows + step]]]
@@ -196,7 +204,10 @@ def _true_links_in_bulk(batch: pa.RecordBatch, radius: int, test: Callable[[list
         count += len(near)
         if count and (step >= min(8 * tested_step, last_step) or count >= _MOST_PAIRS_PER_TEST):
             pairs = np.hstack(waiting)
-            links = pairs[:, are_linked(*content_of[pairs])]
+            names = np.ravel_multi_index((np.minimum(*content_of[pairs]), np.maximum(*content_of[pairs])), shape)
+            untested = sorted_distinct(names[~np.isin(names, refuted)])
+            refuted = np.append(refuted, untested[~np.array(are_linked(*np.unravel_index(untested, shape)), bool)])
+            links = pairs[:, ~np.isin(names, refuted)]
             roots = smallest_connected(len(labels), *roots[label_of[links]])[roots]
             tested_step, waiting, count = step, [], 0
     return pa.record_batch({"label": labels, "root": labels[roots]}).filter(labels != labels[roots])

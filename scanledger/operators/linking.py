@@ -6,6 +6,8 @@ shared folder after each, so a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,18 @@ from scanledger.settings import SHUFFLE_PARTITIONS
 from scanledger.storage.workspace import materialize
 
 _FEWEST_HOT_LINKS = 100
+# Setting leaves aside costs about one pass, which fewer of them do not repay.
+_FEWEST_LEAVES = 1000
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """A graph's number of ``links``, its ``leaves`` (ids whose only link is to a smaller one), and its hot ids."""
+
+    links: int
+    leaves: int
+    hot_low: HotKeys
+    hot_high: HotKeys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,15 +36,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add links, and need only each id's smallest neighbour, never a list of neighbours.
+    Ids that merely hang on a smaller one sit out the later passes, so a few long chains keep no other group busy.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
-    while crowded := _crowded_ends(edges):
-        edges = materialize(_small_star(_large_star(edges, crowded["low"]), crowded["high"]))
+    edges = _stars(materialize(ends.where(F.col("high") != F.col("low")).distinct()))
     centres = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     return edges.unionByName(centres).toDF("id", "component")
 
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """Stored ``edges``, relinked so that each id is linked with just the smallest of its component."""
+    while shape := _unsettled_shape(edges):
+        if shape.leaves > max(shape.links / 2, _FEWEST_LEAVES):
+            return _stars_with_leaves_aside(edges, shape)
+        edges = materialize(_small_star(_large_star(edges, shape.hot_low), shape.hot_high))
+    return edges
+
+
+def _stars_with_leaves_aside(edges: DataFrame, shape: _Shape) -> DataFrame:
+    """A leaf connects no others and is never the smallest, so it can follow its neighbour once the rest is settled."""
+    inner = _degrees(edges).where("inner").select(F.col("node").alias("high"), "inner")
+    marked = materialize(lookup_join(edges, inner, "high", how="left", hot=shape.hot_high))
+    stars = _stars(marked.where("inner").select("high", "low"))
+    leaves = marked.where(F.col("inner").isNull())
+    followed = lookup_join(leaves, stars.toDF("low", "centre"), "low", how="left", hot=shape.hot_low)
+    return materialize(stars.union(followed.select("high", F.coalesce("centre", "low"))))
+
+
 def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
     relinked = lookup_join(edges, smallest.withColumnRenamed("node", "low"), "low", how="left", hot=hot)
@@ -44,16 +76,23 @@ def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     return relinked.select(moved_end.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _crowded_ends(edges: DataFrame) -> dict[str, HotKeys] | None:
-    """The hot ids at the ``low`` and the ``high`` end; ``None`` once each id with a smaller one has no other link."""
+def _degrees(edges: DataFrame) -> DataFrame:
+    """How often each ``node`` is the ``low`` and the ``high`` end. An ``inner`` one is a high end, but no leaf."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.sum(1 - F.col("is_high")).alias("low"), F.sum("is_high").alias("high"))
+    return degrees.withColumn("inner", (F.col("high") > 0) & (F.col("high") + F.col("low") > 1))
+
+
+def _unsettled_shape(edges: DataFrame) -> _Shape | None:
+    """The shape of the graph; ``None`` once each id with a smaller one has no other link."""
+    links = edges.count()
     # Fewer ids than there are partitions can exceed a partition's share, which bounds the lists.
-    limit = max(edges.count() / SHUFFLE_PARTITIONS.of(edges.sparkSession), _FEWEST_HOT_LINKS)
+    limit = max(links / SHUFFLE_PARTITIONS.of(edges.sparkSession), _FEWEST_HOT_LINKS)
     hot = [F.collect_list(F.when(F.col(end) > limit, F.struct(F.xxhash64("node"), end))) for end in ("low", "high")]
-    is_unsettled = (F.col("high") > 0) & (F.col("high") + F.col("low") > 1)
-    unsettled, low, high = degrees.agg(F.bool_or(is_unsettled), *hot).first()
-    return {"low": HotKeys(["low"], dict(low)), "high": HotKeys(["high"], dict(high))} if unsettled else None
+    leaves, low, high = _degrees(edges).agg(F.count_if((F.col("high") > 0) & ~F.col("inner")), *hot).first()
+    if leaves == links:
+        return None
+    return _Shape(links, leaves, HotKeys(["low"], dict(low)), HotKeys(["high"], dict(high)))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
