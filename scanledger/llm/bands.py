@@ -3,25 +3,37 @@
 A row per item and band would take many times the room of the items themselves. So signatures are stored and shuffled
 as packed arrays, and the bands are screened a few at a time. Each pass frees its shuffle before the next begins.
 
-In most of its buckets an item meets no other of a similar size. So the bare keys go to the buckets first, and a sketch,
-which is many times larger, follows only where its item has company.
+In most of its buckets an item meets no other of a similar size. So the bare keys go to the buckets first, and yield
+*circles*: the members of a bucket whose sizes follow each other within the tolerance. The sketches, which are many
+times larger, follow only to the circles. A circle is named by its members, so it is screened once for all its bands.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import as_lists, run_borders, scrambled, smallest_connected
+from scanledger.llm.arrays import as_lists, run_borders, scrambled, smallest_connected, sorted_distinct
+from scanledger.llm.packs import (
+    PACKED_FILES,
+    in_lanes,
+    lane_of,
+    packed,
+    packed_bytes,
+    packed_schema,
+    tasks_for,
+    tiled_schema,
+    unpacked,
+)
 from scanledger.llm.tiles import SIGHTINGS_PER_BLOCK, map_tiles
 from scanledger.settings import PASS_BYTES
 from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_union
@@ -29,18 +41,15 @@ from scanledger.storage.workspace import materialize, short_lived_shuffles, temp
 # The size of an item is one byte. Items whose sizes differ by more than the tolerance need not meet.
 LARGEST_SIZE = 255
 SIZE_TOLERANCE = 3
-# Packed hashes hardly repeat and are never searched for, so compression and statistics only cost time.
-PACKED_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
-# A member of a bucket is an id, a key and a size.
-_MEMBER_BYTES = 13
+# Beside its sketch, an item travels with an id, a size and a count.
+_ITEM_BYTES = 13
+# Among more items than this, too many would share a 32-bit tag.
+_MOST_SHORT_TAGS = 2**28
 # A pass may shuffle this many times the bytes of all items with their sketches, however low ``PASS_BYTES`` is.
 _ITEMS_PER_PASS = 2
-# One byte tells the bands of a pass apart.
-_MOST_BANDS_PER_PASS = 256
 # A task compares this many times more bare sketches than items with contents.
 _SKETCHES_PER_ITEM = 64
-_TASK_BYTES = 32 * 1024**2
 # The buckets of a band are hashed to lanes, and it takes several lanes per task to even out.
 _LANES_PER_TASK = 8
 # The keys of one item in so many are stored a second time, so that a sample need not read all keys.
@@ -51,14 +60,21 @@ _MOST_CROWDED = 4096
 _BLOCK_PLACES = 2 * LARGEST_SIZE
 _WIDEST_SMALL_SPAN = 512
 _PAIRS_AT_ONCE = 2**14
-# What a bucket reports about a member that has a near sketch in it, or about any member if it is crowded.
-_REPORT = {"ids": np.int64, "buckets": np.int64, "anchors": np.int64, "crowded": np.bool_}
+_MEMBERS_AT_ONCE = 2**17
+# These bits of a circle's name identify it, or its bucket if that is crowded. They are odd in that case alone. The
+# bits above them choose its task.
+_IDENTITY = 2**40 - 1
+# Circles of up to so many members go where their least id sends them, so those that overlap often share a task.
+_SMALL_CIRCLE = 64
+# What a circle reports about a member that has a near sketch in it, or about any member if it is crowded.
+_REPORT = {"buckets": np.int64, "anchors": np.int64, "crowded": np.bool_}
+_ITEM = ("ids", "sizes", "sketches")
 _SUSPECT_LISTS = ("sketch", "anchors", "buckets", "crowded_buckets")
 
 
 def signature_schema(bands: int) -> str:
     """The columns of ``packed_signatures``."""
-    return _packed_schema("ids", "sizes", "sketches", "sampled_ids", "sampled_keys", *map(_keys_of, range(bands)))
+    return packed_schema("ids", "sizes", "sketches", "sampled_ids", "sampled_keys", *map(_keys_of, range(bands)))
 
 
 def packed_signatures(
@@ -76,20 +92,50 @@ def packed_signatures(
     return {name: packs.slice(place, 1) for place, name in enumerate(columns)}
 
 
-def screen_bands(signatures: DataFrame, bands: int, radius: int, block_rows: int) -> DataFrame:
-    """The stored suspects for ``NearGroups.settle``, from stored ``packed_signatures``. Items may occur repeatedly."""
-    spark = signatures.sparkSession
-    signatures = signatures.where(F.octet_length("ids") > 0)
-    count, sketch_bytes = signatures.agg(*[F.sum(F.octet_length(name)) for name in ("sizes", "sketches")]).first()
-    count = count or 1
-    item_bytes = _MEMBER_BYTES * count + (sketch_bytes or 0)
-    passes = _passes(signatures, count, item_bytes, bands, radius, block_rows)
+def screen_bands(
+    signatures: DataFrame, bands: int, radius: int, block_rows: int, release: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """The stored suspects for ``NearGroups.settle``, from stored ``packed_signatures``. Items may occur repeatedly.
+
+    ``release`` is called after the last reading of the signatures, so that their owner can free the room they take.
+    """
+    spark, signatures = signatures.sparkSession, signatures.where(F.octet_length("sizes") > 0)
+    load = _load_of(signatures)
+    block_sketches = max(_SKETCHES_PER_ITEM * block_rows, load.count // _MOST_CROWDED)
+
+    def screen() -> Iterator[DataFrame]:
+        every_band = _sampled_bands(signatures, bands, block_sketches, load.homes)
+        with (
+            temporary_union(spark, _circle_passes(signatures, every_band, load), PACKED_FILES) as circles,
+            temporary_union(spark, [signatures.select(*_ITEM).coalesce(load.homes)], PACKED_FILES) as items,
+        ):
+            release()
+            yield from _report_passes(items, circles, radius, load)
+
+    passes = screen()
     with short_lived_shuffles(spark), closing(passes), temporary_union(spark, passes, PACKED_FILES) as reports:
-        report_bytes = reports.agg(F.sum(F.octet_length("crowded"))).first()[0] or 0
-        report_bytes *= sum(np.dtype(kind).itemsize for kind in _REPORT.values())
-        at_home = _at_home(signatures, _tasks_for(spark, item_bytes)).unionByName(reports, allowMissingColumns=True)
         schema = ", ".join(["id bigint", *(f"{name} array<bigint>" for name in _SUSPECT_LISTS)])
-        return materialize(map_tiles(at_home, _gathered, schema, _tasks_for(spark, item_bytes + report_bytes)))
+        report_bytes = packed_bytes(reports, "crowded") * sum(np.dtype(kind).itemsize for kind in _REPORT.values())
+        return materialize(map_tiles(reports, _gathered, schema, tasks_for(spark, load.item_bytes + report_bytes)))
+
+
+@dataclass(frozen=True)
+class _Load:
+    """The ``count`` of items, their bytes, the bytes that a pass may shuffle, and the tasks that the items fill."""
+
+    count: int
+    item_bytes: int
+    pass_bytes: int
+    homes: int
+
+    @property
+    def tag(self) -> np.dtype:
+        """The type of the ``tags_of`` the items."""
+        return np.dtype(np.int32 if self.count <= _MOST_SHORT_TAGS else np.int64)
+
+    def tags_of(self, ids: np.ndarray) -> np.ndarray:
+        """What stands for the ids in the buckets. Items that happen to share a tag also enter each other's circles."""
+        return _hashed(ids).astype(self.tag)
 
 
 @dataclass(frozen=True)
@@ -100,63 +146,33 @@ class _Band:
     crowded: np.ndarray
     blocks: np.ndarray
 
-    def blocks_of(self, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each member, a number that names its bucket and its block in it, and whether the bucket is crowded."""
-        names, is_crowded = keys.astype(np.int64) << 32, np.isin(keys, self.crowded)
-        draws = scrambled(ids[is_crowded] ^ keys[is_crowded]).view(np.int64)
-        names[is_crowded] += draws % self.blocks[self.crowded.searchsorted(keys[is_crowded])]
-        return names, is_crowded
+    def blocks_of(self, keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the members of crowded buckets, and the name of the block of each, which is its circle."""
+        rows = np.flatnonzero(np.isin(keys, self.crowded))
+        buckets = _hashed((keys[rows].astype(np.int64) << 32) + self.number)
+        blocks = _hashed(tags[rows] ^ buckets) % self.blocks[self.crowded.searchsorted(keys[rows])]
+        return rows, _hashed(buckets + blocks) & ~_IDENTITY | buckets & _IDENTITY | 1
 
 
 def _keys_of(band: int) -> str:
     return f"keys_{band}"
 
 
-def _packed_schema(*names: str) -> str:
-    return ", ".join(f"{name} binary" for name in names)
-
+def _hashed(values: np.ndarray) -> np.ndarray:
+    return scrambled(values).view(np.int64)
 
-def _tiled_schema(*names: str) -> str:
-    return f"tile bigint, {_packed_schema(*names)}"
 
+def _items_in(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    ids, sizes = unpacked(batch["ids"], np.int64), unpacked(batch["sizes"], np.uint8)
+    return {"ids": ids, "sizes": sizes, "sketches": unpacked(batch["sketches"], np.int64).reshape(len(ids), -1)}
 
-def _unpacked(packs: pa.Array, kind: type) -> np.ndarray:
-    """The numbers in consecutive byte strings, without a copy."""
-    packs = packs.cast(pa.large_binary())
-    _, offsets, content = packs.buffers()
-    start, end = np.frombuffer(offsets, np.int64)[[packs.offset, packs.offset + len(packs)]]
-    return np.frombuffer(content[start:end], kind)
 
-
-def _ids_and_sketches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids = _unpacked(batch["ids"], np.int64)
-    return ids, _unpacked(batch["sketches"], np.int64).reshape(len(ids), -1)
-
-
-def _tasks_for(spark: SparkSession, shuffled_bytes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, shuffled_bytes // _TASK_BYTES)
-
-
-def _passes(
-    signatures: DataFrame, count: int, item_bytes: int, bands: int, radius: int, block_rows: int
-) -> Iterator[DataFrame]:
-    """The reports on the members that have a near sketch in their block, or lie in a crowded bucket.
-
-    Each part can be computed only until the next one is asked for.
-    """
-    spark, band_bytes = signatures.sparkSession, _MEMBER_BYTES * count
-    pass_bytes, tasks_for = max(PASS_BYTES.of(spark), _ITEMS_PER_PASS * item_bytes), partial(_tasks_for, spark)
-    passes, home_tasks = math.ceil(bands / min(pass_bytes // band_bytes, _MOST_BANDS_PER_PASS)), tasks_for(item_bytes)
-    block_sketches = max(_SKETCHES_PER_ITEM * block_rows, count // _MOST_CROWDED)
-    every_band = _sampled_bands(signatures, bands, block_sketches, home_tasks)
-    for some_bands in (every_band[first::passes] for first in range(passes)):
-        in_company = _in_company(signatures, some_bands, tasks_for(len(some_bands) * band_bytes), home_tasks)
-        with temporary_union(spark, [in_company], PACKED_FILES) as members:
-            moved_bytes = (members.agg(F.sum(F.octet_length("bands"))).first()[0] or 1) * item_bytes // count
-            parts = min(math.ceil(moved_bytes / pass_bytes), len(some_bands))
-            for first in range(parts):
-                chosen = dict(list(enumerate(some_bands))[first::parts])
-                yield _screen(signatures, members, chosen, tasks_for(moved_bytes // parts), home_tasks, radius)
+def _load_of(signatures: DataFrame) -> _Load:
+    spark, count = signatures.sparkSession, packed_bytes(signatures, "sizes") or 1
+    (sketch_bytes,) = signatures.select(F.octet_length("sketches") / F.octet_length("sizes")).first() or [0]
+    item_bytes = count * (_ITEM_BYTES + int(sketch_bytes))
+    pass_bytes = max(PASS_BYTES.of(spark), _ITEMS_PER_PASS * item_bytes)
+    return _Load(count, item_bytes, pass_bytes, tasks_for(spark, item_bytes))
 
 
 def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int, tasks: int) -> list[_Band]:
@@ -165,7 +181,7 @@ def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int, tasks: in
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = _unpacked(batch["sampled_ids"], np.int64), _unpacked(batch["sampled_keys"], np.int32)
+            ids, keys = unpacked(batch["sampled_ids"], np.int64), unpacked(batch["sampled_keys"], np.int32)
             drawn = scrambled(ids) % one_in == 0
             yield pa.record_batch({"id": ids[drawn], "keys": as_lists(keys.reshape(-1, bands)[drawn].astype(np.int64))})
 
@@ -178,86 +194,152 @@ def _sampled_bands(signatures: DataFrame, bands: int, block_rows: int, tasks: in
     return [_Band(band, keys[numbers == band], blocks[numbers == band]) for band in range(bands)]
 
 
-def _in_company(signatures: DataFrame, bands: list[_Band], tasks: int, home_tasks: int) -> DataFrame:
-    """The members of the ``bands`` that share a bucket with another of a similar size, or lie in a crowded one.
+def _circle_passes(signatures: DataFrame, bands: list[_Band], load: _Load) -> Iterator[DataFrame]:
+    # A member of a bucket is a tag, a key and a size.
+    band_bytes = (load.tag.itemsize + 4 + 1) * load.count
+    # Spark frees a shuffle in the background, so two passes in a row may lie on disk together.
+    passes = math.ceil(len(bands) / (load.pass_bytes // (2 * band_bytes)))
+    for some_bands in (bands[first::passes] for first in range(passes)):
+        yield _circles(signatures, some_bands, load, tasks_for(signatures.sparkSession, len(some_bands) * band_bytes))
+
 
-    Each is packed, with its key and the place of its band in the list, into the ``tile`` that is the home of its id.
+def _circles(signatures: DataFrame, bands: list[_Band], load: _Load, tasks: int) -> DataFrame:
+    """Packs of the names of the ``circles`` in some bands, their ``counts`` of members, and those ``members``.
+
+    The ``total`` of the members and a ``sample`` of them tell the size of the next step without a reading of the packs.
     """
     lanes = math.ceil(_LANES_PER_TASK * tasks / len(bands))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes = _unpacked(batch["ids"], np.int64), _unpacked(batch["sizes"], np.uint8)
+            tags, sizes = load.tags_of(unpacked(batch["ids"], np.int64)), unpacked(batch["sizes"], np.uint8)
             for place, band in enumerate(bands):
-                keys = _unpacked(batch[_keys_of(band.number)], np.int32)
-                yield _in_lanes(band.blocks_of(keys, ids)[0], lanes, place * lanes, ids=ids, keys=keys, sizes=sizes)
+                keys = unpacked(batch[_keys_of(band.number)], np.int32)
+                lane, (crowded, blocks) = lane_of(keys, lanes), band.blocks_of(keys, tags)
+                lane[crowded] = lane_of(blocks, lanes)
+                yield in_lanes(lane, place * lanes, tags=tags, keys=keys, sizes=sizes)
 
-    def send_home(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [_not_alone(lane, bands[place], place) for place, lane in _lanes_of(batch, lanes)]
-        ids, keys, places = map(np.concatenate, zip(*found))
-        return _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, keys=keys, bands=places)
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [_circles_in(lane, bands[place], load.tag) for place, lane in _lanes_of(batch, lanes)]
+        return pa.concat_batches(found)
 
     needed = signatures.select("ids", "sizes", *[_keys_of(band.number) for band in bands]).coalesce(tasks)
-    dealt = needed.mapInArrow(deal, _tiled_schema("ids", "keys", "sizes"))
-    return map_tiles(dealt, send_home, _tiled_schema("ids", "keys", "bands"), tasks)
+    dealt = needed.mapInArrow(deal, tiled_schema("tags", "keys", "sizes"))
+    extent = "total bigint, sample array<struct<member: bigint, route: bigint>>"
+    return map_tiles(dealt, find, f"{packed_schema('circles', 'counts', 'members')}, {extent}", tasks)
+
+
+def _report_passes(items: DataFrame, circles: DataFrame, radius: int, load: _Load) -> Iterator[DataFrame]:
+    """The reports on the members that have a near sketch in their circle, or lie in a crowded bucket."""
+    spark, members = items.sparkSession, circles.agg(F.sum("total")).first()[0] or 1
+    # The keys are gone by now, which leaves room for passes of twice the size.
+    moved_bytes, pass_bytes = members * load.item_bytes // load.count, 2 * load.pass_bytes
+    tasks = tasks_for(spark, min(moved_bytes, load.pass_bytes))
+    if moved_bytes > pass_bytes:
+        trips = circles.select(F.inline("sample")).select("member", F.pmod("route", tasks)).distinct().count()
+        moved_bytes = _SAMPLED_ONE_IN * trips * load.item_bytes // load.count
+    # A member of a circle is a tag and the circle's name.
+    member_bytes = (load.tag.itemsize + 8) * members
+    passes = math.ceil(max(moved_bytes / pass_bytes, member_bytes / load.pass_bytes))
+    homes = tasks_for(spark, load.item_bytes + member_bytes // passes)
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = _items_in(batch)
+        found = pa.concat_batches([_suspects(own, rows, names, radius) for rows, names in _whole_circles(batch)])
+        rows, *report = (column.to_numpy(zero_copy_only=False) for column in found.columns)
+        lane = lane_of(own["ids"][rows], _LANES_PER_TASK * load.homes)
+        return _with_notes(lane, rows, own, dict(zip(_REPORT, report)))
+
+    for number in range(passes):
+        in_circles = _in_circles(items, circles, load, homes, tasks, number, passes)
+        yield map_tiles(in_circles, compare, tiled_schema(*_ITEM, "counts", *_REPORT), tasks)
 
 
-def _screen(
-    signatures: DataFrame, members: DataFrame, bands: dict[int, _Band], tasks: int, home_tasks: int, radius: int
+def _in_circles(
+    items: DataFrame, circles: DataFrame, load: _Load, homes: int, tasks: int, number: int, passes: int
 ) -> DataFrame:
-    """The reports on the ``members`` of some ``bands``, which pick up their sketches at home on the way."""
-    lanes = math.ceil(_LANES_PER_TASK * tasks / len(bands))
+    """The items, once for each ``tile`` that has circles of theirs in this ``number`` of the ``passes``.
 
-    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
-        items, wanted = batch.filter(batch["keys"].is_null()), batch.filter(batch["keys"].is_valid())
-        (ids, sketches), sizes = _ids_and_sketches(items), _unpacked(items["sizes"], np.uint8)
-        rows = pc.index_in(_unpacked(wanted["ids"], np.int64), pa.array(ids)).to_numpy()
-        all_keys, places, dealt = _unpacked(wanted["keys"], np.int32), _unpacked(wanted["bands"], np.uint8), []
-        for place, band in bands.items():
-            own, keys = rows[places == place], all_keys[places == place]
-            columns = {"ids": ids[own], "keys": keys, "sizes": sizes[own], "sketches": sketches.take(own, axis=0)}
-            dealt.append(_in_lanes(band.blocks_of(keys, ids[own])[0], lanes, place * lanes, **columns))
-        return pa.concat_batches(dealt)
+    An item learns of its circles in the task that is the home of its tag.
+    """
 
-    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [_suspects(lane, bands[place], radius) for place, lane in _lanes_of(batch, lanes)]
-        reports = _distinct_reports(pa.concat_batches(found))
-        return _in_lanes(reports["ids"], _LANES_PER_TASK * home_tasks, **reports)
+    def send_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (in_lanes(lane_of(load.tags_of(own["ids"]), homes), **own) for own in map(_items_in, batches))
 
-    with_members = _at_home(signatures, home_tasks).unionByName(members, allowMissingColumns=True)
-    in_buckets = map_tiles(with_members, deal, _tiled_schema("ids", "keys", "sizes", "sketches"), home_tasks)
-    return map_tiles(in_buckets, compare, _tiled_schema(*_REPORT), tasks)
+    def send_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, counts = unpacked(batch["circles"], np.int64), unpacked(batch["counts"], np.int32)
+            is_due = lane_of(names & ~_IDENTITY, passes * tasks) // tasks == number
+            members = unpacked(batch["members"], load.tag)[np.repeat(is_due, counts)]
+            yield in_lanes(lane_of(members, homes), members=members, circles=np.repeat(names[is_due], counts[is_due]))
 
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = _items_in(batch)
+        rows, members = _bearers(own["ids"], unpacked(batch["members"], load.tag), load)
+        names = unpacked(batch["circles"], np.int64)[members]
+        return _with_notes(lane_of(names & ~_IDENTITY, passes * tasks) % tasks, rows, own, {"circles": names})
 
-def _at_home(signatures: DataFrame, home_tasks: int) -> DataFrame:
-    """Every item with its size and its sketch, packed into the ``tile`` that is the home of its id."""
+    at_home = items.coalesce(homes).mapInArrow(send_items, tiled_schema(*_ITEM))
+    members = circles.coalesce(homes).mapInArrow(send_members, tiled_schema("members", "circles"))
+    together = at_home.unionByName(members, allowMissingColumns=True)
+    return map_tiles(together, deal, tiled_schema(*_ITEM, "counts", "circles"), homes)
 
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (ids, sketches), sizes = _ids_and_sketches(batch), _unpacked(batch["sizes"], np.uint8)
-            yield _in_lanes(ids, _LANES_PER_TASK * home_tasks, ids=ids, sizes=sizes, sketches=sketches)
 
-    needed = signatures.select("ids", "sizes", "sketches").coalesce(home_tasks)
-    return needed.mapInArrow(send_home, _tiled_schema(*needed.columns))
+def _bearers(ids: np.ndarray, tags: np.ndarray, load: _Load) -> tuple[np.ndarray, np.ndarray]:
+    """For every distinct id and each of the ``tags`` that stands for it: the row of the id and that of the tag."""
+    distinct, rows = np.unique(ids, return_index=True)
+    own = load.tags_of(distinct)
+    order = np.argsort(own)
+    borders = run_borders(own[order])
+    found = pa.ListArray.from_arrays(borders, rows[order]).take(pc.index_in(tags, pa.array(own[order[borders[:-1]]])))
+    return found.flatten().to_numpy(), np.repeat(np.arange(len(tags)), found.value_lengths().to_numpy())
+
 
+def _with_notes(
+    lane: np.ndarray, rows: np.ndarray, items: dict[str, np.ndarray], notes: dict[str, np.ndarray]
+) -> pa.RecordBatch:
+    """Pack ``notes`` on some ``rows`` of the ``items`` by ``lane``. A lane gets each of its items once.
 
-def _distinct_reports(reports: pa.RecordBatch) -> dict[str, np.ndarray]:
-    distinct = pa.table(reports).group_by(list(_REPORT), use_threads=False).aggregate([])
-    return {name: distinct[name].to_numpy() for name in _REPORT}
+    ``counts`` tells how many notes belong to each. Their first column is a hash, by which repeated ones are dropped.
+    """
+    places = lane.astype(np.int64) * len(items["ids"]) + rows
+    order = np.argsort(places << 20 | next(iter(notes.values())) & (2**20 - 1))
+    columns, is_new = [values.take(order) for values in (places, *notes.values())], np.ones(len(order), bool)
+    is_new[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    places, *columns = (values[is_new] for values in columns)
+
+    note_borders = sorted_distinct(run_borders(places))
+    tiles, rows = np.divmod(places[note_borders[:-1]], len(items["ids"]))
+    borders = sorted_distinct(run_borders(tiles))
+    packs = {name: packed(values.take(rows, axis=0), borders) for name, values in items.items()}
+    packs["counts"] = packed(np.diff(note_borders).astype(np.int32), borders)
+    packs |= {name: packed(values, note_borders[borders]) for name, values in zip(notes, columns)}
+    return pa.record_batch({"tile": tiles[borders[:-1]]} | packs)
 
 
 def _gathered(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each item of some homes that was reported on, with its sketch and the lists of what was reported."""
-    items, packs = batch.filter(batch["buckets"].is_null()), batch.filter(batch["buckets"].is_valid())
-    reports = pa.record_batch({name: _unpacked(packs[name], kind) for name, kind in _REPORT.items()})
-    reported, buckets, anchors, is_crowded = _distinct_reports(reports).values()
-    (ids, sketches), (suspects, owners) = _ids_and_sketches(items), np.unique(reported, return_inverse=True)
-    lists = [as_lists(sketches.take(pc.index_in(suspects, pa.array(ids)).to_numpy(), axis=0))]
-    for theirs, values in ((owners, anchors), (owners, buckets), (owners[is_crowded], buckets[is_crowded])):
-        lists.append(_sets_of(len(suspects), theirs, values))
+    items = _items_in(batch)
+    buckets, anchors, is_crowded = (unpacked(batch[name], kind) for name, kind in _REPORT.items())
+    suspects, rows, owners = np.unique(items["ids"], return_index=True, return_inverse=True)
+    owners = np.repeat(owners, unpacked(batch["counts"], np.int32))
+    links = _spanning_anchors(suspects, owners, anchors)
+    listed = [links, (owners, buckets), (owners[is_crowded], buckets[is_crowded])]
+    lists = [as_lists(items["sketches"].take(rows, axis=0)), *(_sets_of(len(suspects), *pairs) for pairs in listed)]
     return pa.record_batch([suspects, *lists], ["id", *_SUSPECT_LISTS])
 
 
+def _spanning_anchors(suspects: np.ndarray, owners: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer ``owners`` and ``anchors`` that connect the same ids: one pair per suspect and one per distinct anchor.
+
+    The larger a group is, the more of its members have another anchor in every band.
+    """
+    ids, ends = np.unique(np.concatenate((suspects, anchors)), return_inverse=True)
+    own, theirs = np.split(ends, [len(suspects)])
+    roots, once = smallest_connected(len(ids), own[owners], theirs), np.unique(theirs, return_index=True)[1]
+    return np.concatenate((np.arange(len(suspects)), owners[once])), np.concatenate((ids[roots[own]], anchors[once]))
+
+
 def _sets_of(count: int, owners: np.ndarray, values: np.ndarray) -> pa.Array:
     """For each of ``count`` owners, the list of its distinct ``values``."""
     order = np.lexsort((values, owners))
@@ -266,16 +348,6 @@ def _sets_of(count: int, owners: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(owners[is_new].searchsorted(np.arange(count + 1)), values[is_new])
 
 
-def _in_lanes(names: np.ndarray, lanes: int, first_tile: int = 0, **columns: np.ndarray) -> pa.RecordBatch:
-    """Pack the ``columns`` into one row, with a ``tile`` of its own, for each lane that the ``names`` are hashed to."""
-    hashes = ((names >> 32) + names).astype(np.uint32) * np.uint32(0x9E3779B1)
-    lane = (hashes // ((2**32 - 1) // lanes)).clip(max=lanes - 1).astype(np.min_scalar_type(lanes))
-    order = np.argsort(lane, kind="stable")
-    borders = np.unique(run_borders(lane[order]))
-    packs = {name: _packs(values.take(order, axis=0), borders) for name, values in columns.items()}
-    return pa.record_batch({"tile": lane[order[borders[:-1]]].astype(np.int64) + first_tile} | packs)
-
-
 def _lanes_of(batch: pa.RecordBatch, lanes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """For each tile of a batch, the place of its band and its rows."""
     tiles = batch["tile"].to_numpy()
@@ -283,45 +355,65 @@ def _lanes_of(batch: pa.RecordBatch, lanes: int) -> Iterator[tuple[int, pa.Recor
     return ((int(tiles[start]) // lanes, batch[start:end]) for start, end in zip(borders, borders[1:]))
 
 
-def _packs(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """The rows between each two borders as one byte string."""
-    offsets = (borders * rows[:1].nbytes).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
-
-
-def _not_alone(lane: pa.RecordBatch, band: _Band, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The id, the key and the band's ``place`` for each member of a lane that ``_in_company`` asks for."""
-    ids, keys = _unpacked(lane["ids"], np.int64), _unpacked(lane["keys"], np.int32)
-    # With its row in the lowest bits, a member needs no indirect sort. Bits that overflow only let more members pass.
-    row_bits = len(ids).bit_length()
-    ranked = (keys.astype(np.int64) << 8 | _unpacked(lane["sizes"], np.uint8)) << row_bits | np.arange(len(ids))
+def _circles_in(lane: pa.RecordBatch, band: _Band, tag: np.dtype) -> pa.RecordBatch:
+    """The row of ``_circles`` for one lane."""
+    tags, keys, sizes = unpacked(lane["tags"], tag), unpacked(lane["keys"], np.int32), unpacked(lane["sizes"], np.uint8)
+    crowded, blocks = band.blocks_of(keys, tags)
+    whole_blocks = (*np.unique(blocks, return_counts=True), tags[crowded[np.argsort(blocks)]])
+    if len(crowded):
+        tags, keys, sizes = (np.delete(values, crowded) for values in (tags, keys, sizes))
+    names, counts, members = map(np.concatenate, zip(_runs_of_sizes(tags, keys, sizes), whole_blocks))
+    packs = {"circles": names, "counts": counts.astype(np.int32), "members": members}
+
+    drawn = members % _SAMPLED_ONE_IN == 0
+    routes = np.repeat(names, counts)[drawn] >> _IDENTITY.bit_length()
+    sample = pa.StructArray.from_arrays([members[drawn].astype(np.int64), routes], ["member", "route"])
+    extent = {"total": [len(members)], "sample": pa.ListArray.from_arrays([0, len(sample)], sample)}
+    return pa.record_batch({name: [values.tobytes()] for name, values in packs.items()} | extent)
+
+
+def _runs_of_sizes(tags: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The names of the circles in uncut buckets, their counts of members, and those members."""
+    # With its row in the lowest bits, a member needs no indirect sort. Bits that overflow only let more members meet.
+    row_bits = len(tags).bit_length()
+    ranked = (keys.astype(np.int64) << 9 | sizes) << row_bits | np.arange(len(tags))
     ranked.sort()
-    close = np.flatnonzero(np.diff(ranked >> row_bits) <= SIZE_TOLERANCE)
-    neighbours = np.stack((ranked[close], ranked[close + 1])) & (2**row_bits - 1)
-    is_wanted = np.isin(keys, band.crowded)
-    is_wanted[neighbours[:, ids[neighbours[0]] != ids[neighbours[1]]]] = True
-    rows = np.flatnonzero(is_wanted)
-    return ids[rows], keys[rows], np.full(len(rows), place, np.uint8)
-
-
-def _suspects(lane: pa.RecordBatch, band: _Band, radius: int) -> pa.RecordBatch:
-    (ids, sketches), keys = _ids_and_sketches(lane), _unpacked(lane["keys"], np.int32)
-    blocks, is_crowded = band.blocks_of(keys, ids)
-    # An item has one bucket per band, so equal ids are copies.
-    rows = np.unique(ids, return_index=True)[1]
-    places = np.unique(blocks[rows], return_inverse=True)[1] * _BLOCK_PLACES + _unpacked(lane["sizes"], np.uint8)[rows]
+    follows = np.zeros(len(tags) + 1, bool)
+    follows[1:-1] = np.diff(ranked >> row_bits) <= SIZE_TOLERANCE
+    in_company = np.flatnonzero(follows[:-1] | follows[1:])
+    members, starts = tags[ranked[in_company] & (2**row_bits - 1)], np.flatnonzero(~follows[in_company])
+    counts, least = np.diff(starts, append=len(members)), np.minimum.reduceat(members, starts)
+    identities = np.add.reduceat(_hashed(members), starts)
+    names = np.where(counts <= _SMALL_CIRCLE, _hashed(least), identities) & ~_IDENTITY | identities & _IDENTITY & ~1
+    is_mixed = least < np.maximum.reduceat(members, starts)
+    return names[is_mixed], counts[is_mixed], members[np.repeat(is_mixed, counts)]
+
+
+def _whole_circles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some circles at a time, each member's row among the items and its circle, in the circles' order."""
+    names, counts = unpacked(batch["circles"], np.int64), unpacked(batch["counts"], np.int32)
+    order = np.argsort(names)
+    rows, names = np.repeat(np.arange(len(counts)), counts)[order], names[order]
+    borders = [*np.unique(names.searchsorted(names[::_MEMBERS_AT_ONCE])), len(names)]
+    return ((rows[start:end], names[start:end]) for start, end in pairwise(borders))
+
+
+def _suspects(items: dict[str, np.ndarray], rows: np.ndarray, circles: np.ndarray, radius: int) -> pa.RecordBatch:
+    """The ``_REPORT`` of ``_whole_circles``, after the ``rows`` of the items that it is about."""
+    places = np.cumsum(np.diff(circles, prepend=circles[0]) != 0) * _BLOCK_PLACES + items["sizes"][rows]
     order, spans = _widest_blocks_first(places)
-    rows = rows[order]
+    rows, circles = rows[order], circles[order]
 
-    ids, is_crowded = ids[rows], is_crowded[rows]
-    clusters = _near_clusters(places[order], spans, np.ascontiguousarray(sketches.take(rows, axis=0).T), radius)
-    anchors, names = ids.copy(), np.zeros(len(rows), np.uint64)
+    ids, is_crowded = items["ids"][rows], circles & 1 == 1
+    clusters = _near_clusters(places[order], spans, items["sketches"].take(rows, axis=0).T.copy(), radius)
+    anchors, names, is_mixed = ids.copy(), np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
     np.minimum.at(anchors, clusters, ids)
+    is_mixed[clusters[ids != anchors[clusters]]] = True
     # No link leaves a cluster of an uncut bucket. Named by its members, it is listed once for all the bands it is in.
-    np.add.at(names, clusters, scrambled(ids))
-    buckets = np.where(is_crowded, (keys[rows].astype(np.int64) << 32) + band.number, names[clusters].view(np.int64))
-    members = pa.record_batch({"ids": ids, "buckets": buckets, "anchors": anchors[clusters], "crowded": is_crowded})
-    return members.filter((np.bincount(clusters)[clusters] > 1) | is_crowded)
+    np.add.at(names, clusters, _hashed(ids))
+    buckets = np.where(is_crowded, circles & _IDENTITY, names[clusters])
+    members = pa.record_batch({"rows": rows, "buckets": buckets, "anchors": anchors[clusters], "crowded": is_crowded})
+    return members.filter(is_mixed[clusters] | is_crowded)
 
 
 def _widest_blocks_first(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -19,19 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import hashes_of, in_slices, run_borders, scrambled
-from scanledger.llm.bands import (
-    LARGEST_SIZE,
-    PACKED_FILES,
-    SIZE_TOLERANCE,
-    packed_signatures,
-    screen_bands,
-    signature_schema,
-)
+from scanledger.llm.arrays import hashes_of, in_slices, run_borders
+from scanledger.llm.bands import LARGEST_SIZE, SIZE_TOLERANCE, packed_signatures, screen_bands, signature_schema
 from scanledger.llm.edits import pairs_within_edits, within_edits
 from scanledger.llm.near_groups import LinkTest, NearGroups
-from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack, with_group_minimum
-from scanledger.operators.joins import counted_lookup_join, measured_lookup_join, narrowed_to
+from scanledger.llm.occurrences import OCCURRENCE_SCHEMA, PLACE, packed_occurrences, split_occurrences
+from scanledger.llm.packs import PACKED_FILES
+from scanledger.llm.rows import DOCUMENT_KEY, document_key, join_documents, pack, unpack
+from scanledger.operators.joins import narrowed_to
+from scanledger.settings import BROADCAST_BYTES
 from scanledger.storage.workspace import materialize, short_lived_shuffles, temporary_union
 
 __all__ = ["FuzzyLines", "normalise", "remove_duplicate_lines", "within_edits"]
@@ -56,7 +53,11 @@ _EMPTY = 2**31
 _MOST_DRAWS_PER_GRAM = (_EMPTY >> _HASH_BITS) - 1
 # Meeting so many blocks costs a line less than meeting its neighbours again in every band.
 _WHOLE_BLOCKS = 8
-_DOCUMENT_TYPE = "struct<doc_rank: bigint, text_hash: bigint, lines: array<struct<line: int, id: bigint>>>"
+# What a document takes up in a broadcast hash table, apart from the numbers of its lines.
+_BROADCAST_ROW_BYTES = 96
+# More than the working arrays of a slice take together.
+_WORKING_BYTES = 16 * _SLICE_BYTES
+_DOCUMENT_TYPE = "struct<doc_rank: bigint, text_hash: bigint>"
 
 
 @dataclass(frozen=True)
@@ -154,23 +155,19 @@ def remove_duplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -
     """
     texts = pack(docs, **document_key(), text=F.make_valid_utf8("text"))
     search = NearGroups(method.radius, method.exact_test, method.block_rows, in_bulk=True, whole_blocks=_WHOLE_BLOCKS)
-    spark, schema = docs.sparkSession, f"documents array<{_DOCUMENT_TYPE}>, {signature_schema(method.bands)}"
+    schema = f"documents array<{_DOCUMENT_TYPE}>, {OCCURRENCE_SCHEMA}, {signature_schema(method.bands)}"
     slices = texts.select(*DOCUMENT_KEY, "text").mapInArrow(partial(_describe_lines, method=method), schema)
-    with short_lived_shuffles(spark):
-        with temporary_union(spark, [slices], PACKED_FILES) as signatures:
-            suspects = screen_bands(signatures, method.bands, method.radius, method.block_rows)
-            described = materialize(signatures.select(F.inline("documents")))
-        occurrences, place = described.select(*DOCUMENT_KEY, F.inline("lines")), F.struct(*DOCUMENT_KEY, "line")
-        lines = materialize(occurrences.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("count")))
-        groups = materialize(search.settle(suspects, lambda ids: _first_occurrences(texts, lines, ids)))
-
-    grouped = measured_lookup_join(lines, groups, "id", "left")
-    repeated = materialize(grouped.where((F.col("count") > 1) | F.col("component").isNotNull()).drop("component"))
-    keepers = with_group_minimum(repeated, groups, "first", "keeper").select("id", "keeper")
-    contested = narrowed_to(occurrences, repeated, "id")
-    removals = counted_lookup_join(contested, keepers, "id", counts=repeated).where(place != F.col("keeper"))
-    per_document = removals.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed"))
-    return _without_lines(join_documents(texts.drop("text"), per_document, described))
+    with short_lived_shuffles(docs.sparkSession), ExitStack() as storage:
+        signatures = storage.enter_context(temporary_union(docs.sparkSession, [slices], PACKED_FILES))
+        described = materialize(signatures.select("documents", "firsts", "repeats"))
+        suspects = screen_bands(signatures, method.bands, method.radius, method.block_rows, storage.close)
+        firsts, exact_copies = split_occurrences(described, suspects)
+        groups = materialize(search.settle(suspects, lambda _: _contents_at(firsts, texts)))
+
+    linked = firsts.join(groups, "id")
+    keepers = linked.groupBy("component").agg(F.min_by("id", F.struct(*PLACE)).alias("id"))
+    removals = exact_copies.unionByName(linked.join(keepers, "id", "left_anti").drop("component"))
+    return _without_lines(_with_removals(texts.drop("text"), removals, described.select(F.inline("documents"))))
 
 
 def normalise(line: str) -> str:
@@ -250,24 +247,26 @@ def _min_hashes(grams: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray
 
 
 def _describe_lines(batches: Iterator[pa.RecordBatch], method: FuzzyLines) -> Iterator[pa.RecordBatch]:
-    """One row per slice of texts: its ``documents`` with their lines, and the signatures that are new in the batch."""
+    """One row per slice of texts: its ``documents``, their lines, and the signatures that are new in the batch."""
+    # Once a block this large was freed, glibc reuses the memory of smaller arrays instead of mapping new pages.
+    np.empty(_WORKING_BYTES, np.uint8)
     for batch in batches:
         seen, done = set(), 0
         for part in in_slices(batch["text"], _SLICE_BYTES):
-            lines, forms = _worded_lines(part)
-            ids = lines.flatten().field("id").to_numpy().tolist()
-            new = {line_id: form.decode() for line_id, form in zip(ids, forms) if line_id not in seen}
+            owners, numbers, forms = _worded_lines(part)
+            ids, documents = hashes_of(forms).view(np.int64), batch.select(DOCUMENT_KEY).slice(done, len(part))
+            occurrences = np.column_stack([ids, *(key.to_numpy()[owners] for key in documents.columns), numbers])
+            new = {line_id: form.decode() for line_id, form in zip(ids.tolist(), forms) if line_id not in seen}
             forms = list(new.values())
             signatures = packed_signatures(np.fromiter(new, np.int64), *method.signatures(forms), method.sizes(forms))
-            documents = batch.select(DOCUMENT_KEY).slice(done, len(part)).append_column("lines", lines)
             in_one_row = pa.ListArray.from_arrays([0, len(part)], documents.to_struct_array())
-            yield pa.record_batch({"documents": in_one_row} | signatures)
+            yield pa.record_batch({"documents": in_one_row} | packed_occurrences(occurrences) | signatures)
             seen.update(new)
             done += len(part)
 
 
-def _worded_lines(texts: pa.Array) -> tuple[pa.Array, list[bytes]]:
-    """For each text, the number and the hash of the normal form of every line that has words; and all those forms."""
+def _worded_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """For every line that has words: the index of its text, its number in it, and its normal form."""
     folded = [_folded(text) for text in texts.fill_null("").to_pylist()]
     characters = np.frombuffer(b"\n".join([b"", *folded]), np.uint8)
     is_space, is_break = characters == ord(" "), characters == ord("\n")
@@ -276,23 +275,30 @@ def _worded_lines(texts: pa.Array) -> tuple[pa.Array, list[bytes]]:
     worded, forms = np.flatnonzero(np.fromiter(map(len, forms), np.int64)), list(filter(None, forms))
 
     first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
-    offsets = worded.searchsorted(first_lines)
-    numbers = (worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32)
-    of_lines = pa.StructArray.from_arrays([numbers, hashes_of(forms).view(np.int64)], ["line", "id"])
-    return pa.ListArray.from_arrays(offsets, of_lines), forms
+    owners = first_lines.searchsorted(worded, side="right") - 1
+    return owners, worded - first_lines[owners], forms
 
 
-def _first_occurrences(texts: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``content`` of the ``lines`` with these ``ids``. Few lines are picked out before anything is shuffled."""
-    place = F.xxhash64("text_hash", "line").alias("place")
-    wanted = measured_lookup_join(lines, ids, "id").select("id", "first.*")
-    wanted = materialize(wanted.select("id", "text_hash", place))
+def _contents_at(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``id`` and ``content`` of stored ``occurrences``. Few lines are picked out before anything is shuffled."""
+    place = F.xxhash64("text_hash", F.col("line").cast("int")).alias("place")
+    wanted = occurrences.select("id", "text_hash", place)
     holders = narrowed_to(texts.select("text_hash", "text"), wanted, "text_hash")
     their_lines = holders.select("text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     found = narrowed_to(their_lines.select(place, "content"), wanted, "place").dropDuplicates(["place"])
     return found.join(wanted, "place").select("id", "content")
 
 
+def _with_removals(texts: DataFrame, removals: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Add the numbers of the ``removed`` lines. If these measure small enough, the texts are not shuffled."""
+    removed = F.collect_set(F.col("line").cast("int")).alias("removed")
+    per_document = materialize(removals.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(removed))
+    size = per_document.agg(F.sum(_BROADCAST_ROW_BYTES + 4 * F.array_size("removed").cast("bigint"))).first()[0] or 0
+    if size <= BROADCAST_BYTES.of(texts.sparkSession):
+        return texts.join(F.broadcast(per_document), list(DOCUMENT_KEY), "left")
+    return join_documents(texts, per_document, stored_keys)
+
+
 def _without_lines(marked: DataFrame) -> DataFrame:
     split = marked.withColumn("lines", F.split(F.make_valid_utf8("row:text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")

@@ -52,7 +52,10 @@ def in_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataF
 def map_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, tasks: int | None = None
 ) -> DataFrame:
-    """Apply ``compare`` to batches that consist of whole tiles, each in consecutive rows; in ``tasks``, if given."""
+    """Apply ``compare`` to batches that consist of whole tiles, each in consecutive rows.
+
+    Tiles that are numbered from 0 can be dealt in turn to a given number of ``tasks``.
+    """
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
@@ -65,7 +68,7 @@ def map_tiles(
         if unfinished is not None:
             yield compare(unfinished)
 
-    dealt = members.repartition(tasks, "tile") if tasks else members.repartition("tile")
+    dealt = members.repartitionById(tasks, F.col("tile").cast("int")) if tasks else members.repartition("tile")
     return dealt.sortWithinPartitions("tile").mapInArrow(compare_all, schema)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from scanledger.llm.arrays import smallest_connected
+from scanledger.llm.arrays import scrambled, smallest_connected
 from scanledger.llm.bands import LARGEST_SIZE, SIZE_TOLERANCE, packed_signatures, screen_bands
 from scanledger.settings import PASS_BYTES
 
@@ -61,3 +61,38 @@ def test_items_meet_if_their_sizes_are_within_the_tolerance(spark, configure):
     assert 100 < len(suspects) < 1000
     links = np.array([(row.id, anchor) for row in suspects for anchor in row.anchors])
     assert (smallest_connected(count, *links.T) == smallest_connected(count, left, right)).all()
+
+
+def test_a_group_has_few_links_however_many_bands_part_it_differently(spark):
+    draw, count, bands = np.random.default_rng(1), 3000, 30
+    ids, keys = np.arange(count), draw.integers(0, 20, (count, bands), np.int32)
+    signatures = spark.createDataFrame(pa.table(packed_signatures(ids, keys, np.zeros((count, 1), np.int64))))
+    suspects = screen_bands(signatures, bands, 0, block_rows=512).collect()
+    links = np.array([(row.id, anchor) for row in suspects for anchor in row.anchors])
+    assert not smallest_connected(count, *links.T).any()
+    assert len(links) < 5 * count
+
+
+def test_items_that_meet_in_every_band_move_their_sketches_once(spark):
+    draw, pairs, bands = np.random.default_rng(1), 2500, 40
+    ids = draw.integers(-(2**63), 2**63, 2 * pairs)
+    sketches = draw.integers(-(2**63), 2**63, (2 * pairs, 9))
+    keys = draw.integers(-(2**31), 2**31, (pairs, bands), np.int32).repeat(2, axis=0)
+    sketches[1] = sketches[0]
+    signatures = spark.createDataFrame(pa.table(packed_signatures(ids, keys, sketches)))
+    before = shuffled_bytes(spark)
+    assert {row.id for row in screen_bands(signatures, bands, 100, block_rows=512).collect()} == set(ids[:2])
+    assert 0 < shuffled_bytes(spark) - before < bands * sketches.nbytes / 3
+
+
+def test_items_that_share_a_tag_lose_no_link(spark):
+    numbers = np.arange(400_000)
+    tags = scrambled(numbers).astype(np.uint32)
+    order = np.argsort(tags)
+    clashes = np.flatnonzero(np.diff(tags[order]) == 0)
+    sharing = np.concatenate((order[clashes], order[clashes + 1]))
+    ids, pair_of = np.concatenate((sharing, sharing + len(numbers))), np.tile(sharing, 2)[:, None]
+    signatures = spark.createDataFrame(pa.table(packed_signatures(ids, pair_of.astype(np.int32), pair_of)))
+    suspects = screen_bands(signatures, 1, 0, block_rows=512).collect()
+    assert len(clashes) > 5
+    assert {row.id: row.anchors for row in suspects} == dict(zip(ids.tolist(), pair_of.tolist()))
