daily_totals_incremental: total each delivery once

Symptom: Merging a delivery into existing daily totals read its reports four times and the orders three times.
Evidence: The unevaluated totals were used to find the touched months, to pick the stored days and to write, so the join ran three times. On 1.02 million reports: 23,012,997 rows read, 14 report scans, 10 order scans, 60 stages, 18.7 MB shuffled.
Fix: merge_reports writes a delivery's totals (one row per day, modality and location) to a temporary copy and adds them from there. The first delivery has nothing to look up and is written directly.
Effect: at 1 GB of input CPU 685 -> 356 s, shuffle 1.49 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.86 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1919 -> 1212 s, shuffle 9.01 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 23.33 -> 11.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 856 -> 445 MB; with hot keys, at 1 GB of input CPU 549 -> 321 s, shuffle 1.49 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.86 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -10,6 +10,7 @@ from scanledger.operators.joins import measure
 from scanledger.operators.totals import added_sums, order_totals, with_mean_turnaround
 from scanledger.sources import read_orders, read_reports
 from scanledger.storage.tables import KeyedTable
+from scanledger.storage.workspace import temporary_copy
 
 
 def totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -27,7 +28,13 @@ def merge_reports(table: KeyedTable, reports: DataFrame, orders: DataFrame, batc
         return
     extent = measure(reports.drop("report_text"), "order_id")
     per_order = order_totals(reports, orders, day_of("report_datetime").alias("report_date"), extent=extent)
-    table.add(per_order.groupBy(*table.key).agg(*added_sums(), F.lit(1).alias("batches")), batch)
+    totals = per_order.groupBy(*table.key).agg(*added_sums(), F.lit(1).alias("batches"))
+    if not table.exists():
+        table.add(totals, batch)
+        return
+    # The totals also pick the stored days to add to, and each use would join the reports to the orders anew.
+    with temporary_copy(table.spark, totals) as computed:
+        table.add(computed, batch)
 
 
 def read_totals(table: KeyedTable) -> DataFrame:

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from scanledger.sources import SOURCE_TABLES
 from scanledger.specs import load_spec, with_shared_relations
@@ -130,6 +131,17 @@ def planned(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and a counter whose ``value`` grows by one whenever Spark reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count_read():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count_read, "boolean").asNondeterministic()()), reads
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

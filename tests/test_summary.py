@@ -13,16 +13,17 @@ from scanledger.operators.pairs import NO_RECENT_REPORTS, NoRecentReportsError
 from scanledger.operators.registries import RegistryKeyError
 from scanledger.parameters import LATEST_RUN, PREVIOUS_RUN
 from scanledger.plans.ingest.loads import load_reports_by_day
-from scanledger.plans.summary.daily_totals import merge_report_delivery, totals_table
+from scanledger.plans.summary.daily_totals import merge_report_delivery, merge_reports, read_totals, totals_table
 from scanledger.plans.summary.history import summary_backfill
 from scanledger.plans.summary.job import restart_summary, run_summary
 from scanledger.plans.summary.retention import WeeklyArchive, archive_weekly_runs, expire_weekly_runs
 from scanledger.plans.summary.schedule import RUN_WITHOUT_REPORTS, summary_run_audit
 from scanledger.plans.summary.stages import aggregate_turnaround
 from scanledger.plans.summary.store import SummaryStore
-from scanledger.sources import ORDERS, REPORTS
+from scanledger.settings import BROADCAST_BYTES
+from scanledger.sources import ORDERS, REPORTS, read_orders, read_reports
 from scanledger.storage.tables import Table
-from tests.support import at, frame, order, report, rows_of, sql_rows, write_tables
+from tests.support import at, counting_reads, frame, order, report, rows_of, sql_rows, write_tables
 
 # Each exam: when its report was signed, whether it is critical, its modality, and its site (1 to 3).
 # It was ordered 30 minutes before, by the site's physician.
@@ -253,3 +254,34 @@ def test_a_late_report_restates_its_day_once_and_rewrites_no_other(spark, data_d
     table = totals_table(spark, output_dir)
     last_write = spark.read.parquet(f"{table.path}/data/{table.last_commit().folders[-1]}")
     assert rows_of(last_write, "report_date") == [(date(2025, 5, 1),)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_a_delivery_is_joined_to_the_orders_once(spark, configure, exams_dir, output_dir, broadcast_bytes):
+    configure({BROADCAST_BYTES.key: broadcast_bytes})
+    table = totals_table(spark, output_dir)
+    merge_reports(table, read_reports(spark, exams_dir), read_orders(spark, exams_dir), batch=1)
+
+    reports, report_reads = counting_reads(read_reports(spark, exams_dir))
+    orders, order_reads = counting_reads(read_orders(spark, exams_dir))
+    for _ in range(2):
+        merge_reports(table, reports, orders, batch=2)
+
+    # The reports are measured before they are totalled.
+    assert (report_reads.value, order_reads.value) == (2 * len(EXAMS), len(EXAMS))
+    assert rows_of(read_totals(table), "total_studies", "avg_turnaround_hrs", "batches") == [(2, 0.5, 2)] * len(EXAMS)
+
+
+def test_later_deliveries_may_be_empty_or_hold_copies_and_nulls(spark, output_dir):
+    ordered, signed = "2025-05-01 08:00", "2025-05-01 09:00"
+    orders = [order(1, ordered, modality=None)] * 2 + [order(2, None), order(None, ordered)]
+    orders.append(order(3, ordered, location=None))
+    unpaired = [report(2, 2, signed), report(3, None, signed), report(4, 1, None), report(5, 99, signed)]
+    paired = [report(1, 1, signed, critical=None)] * 2 + [report(6, 3, signed)]
+    table = totals_table(spark, output_dir)
+    for batch, reports in enumerate([paired[:1], [], unpaired, paired]):
+        merge_reports(table, frame(spark, REPORTS, reports), frame(spark, ORDERS, orders), batch)
+
+    day = date(2025, 5, 1)
+    assert rows_of(read_totals(table)) == [(day, "CT", None, 1, 1.0, 0, 1), (day, "OTHER", 1, 6, 1.0, 0, 2)]
+    assert table.applied_batches() == [0, 1, 2, 3]
