@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from scanledger.storage.workspace import new_folder
 
 JOB_NAME = "turnaround_summary"
 
+# Besides the text, these are the columns of a report that no total depends on.
+_UNCOUNTED = ("report_id", "received_at")
+
 
 def run_summary(
     spark: SparkSession,
@@ -48,7 +53,7 @@ def run_summary(
     window = ReportWindow.parse(as_of, days_back)
     store = SummaryStore(spark, output_dir)
     options = {"as_of": window.as_of, "days_back": window.days_back, "received_by": received_by, "restate": restate}
-    with store.audit.run(JOB_NAME, **options) as run:
+    with store.audit.run(JOB_NAME, **options) as run, ExitStack() as kept:
         revision = Revision(window, store.revisions(window) + 1)
         if restate and revision.number == 1:
             raise ValueError(f"the summary {window.label} cannot be restated, because it was never published")
@@ -56,11 +61,16 @@ def run_summary(
         reports = _read_window(spark, data_dir, loaded_dir, window)
         if received_by is not None:
             reports = reports.where(F.col("received_at") <= wall_clock_literal(received_by))
-        extent = measure(reports.drop("report_text"), "order_id")
+        is_repeat = revision.number > 1 and not restate
+        counted = reports.drop("report_text", *_UNCOUNTED)
+        if not is_repeat:
+            counted = kept.enter_context(_persisted(counted, run.job_id))
+        # Nulls stand in for the dropped columns, as the totals that may be broadcast are wider than the counted rows.
+        extent = measure(counted.withColumns(dict.fromkeys(_UNCOUNTED, F.lit(None))), "order_id")
         run.details["recent_reports"] = extent.rows
         require_reports(extent.rows)
 
-        if revision.number > 1 and not restate:
+        if is_repeat:
             run.details["action"] = "skipped"
         else:
             orders = read_orders(spark, data_dir)
@@ -68,10 +78,16 @@ def run_summary(
             locations = read_table(spark, data_dir, LOCATIONS)
             require_unique_ids({"physician_id": physicians, "location_id": locations})
 
+            if extent.fits_broadcast:
+                # One scan of the order history then serves both the quarantine and the summary.
+                order_ids = F.broadcast(counted.select("order_id"))
+                reported = extent.in_range(orders).join(order_ids, "order_id", "left_semi")
+                orders = kept.enter_context(_persisted(reported, run.job_id))
+
             # A report in the window has its time, so only an untimed order can spoil a pair.
             store.add_rejected(untimed_pairs(reports, extent.in_range(orders)), revision, run.job_id)
 
-            summary = name_groups(aggregate_turnaround(reports, orders, extent), physicians, locations)
+            summary = name_groups(aggregate_turnaround(counted, orders, extent), physicians, locations)
             store.publish(summary, revision, run.job_id, before_replace)
             run.details["action"] = "restated" if restate else "published"
     return store.read_run(window).select(*SUMMARY_COLUMNS)
@@ -112,3 +128,16 @@ def _read_window(spark: SparkSession, data_dir: str, loaded_dir: str | None, win
     if loaded_dir is None:
         return in_window(read_reports(spark, data_dir), window)
     return in_window(reports_by_day_table(spark, loaded_dir).read_partitions(*window.days), window)
+
+
+@contextmanager
+def _persisted(rows: DataFrame, job_id: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks during the block.
+
+    Spark shares persisted rows between equal plans, so the ``job_id`` keeps those of overlapping runs apart.
+    """
+    own = rows.withColumn("job_id", F.lit(job_id)).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield own.drop("job_id")
+    finally:
+        own.unpersist()

@@ -114,6 +114,46 @@ def test_pairs_without_an_order_time_are_quarantined(spark, exams_dir, output_di
     assert rows_of(quarantine, "as_of", "report_id", "data_quality_issue") == [(at(LATE), 50, "Missing Order Time")] * 2
 
 
+def test_a_run_reads_the_orders_once_and_the_reports_twice(spark, exams_dir, output_dir, monkeypatch):
+    write_tables(exams_dir, imaging_orders=[order(50, None)], imaging_reports=[report(50, 50, LATE)])
+    reports, report_reads = counting_reads(read_reports(spark, exams_dir))
+    orders, order_reads = counting_reads(read_orders(spark, exams_dir))
+    monkeypatch.setattr("scanledger.plans.summary.job.read_reports", lambda *_: reports)
+    monkeypatch.setattr("scanledger.plans.summary.job.read_orders", lambda *_: orders)
+
+    assert rows_of(run_summary(spark, exams_dir, output_dir, as_of=LATE)) == summary_rows(WEEK)
+    # The second read of the reports fetches the texts for the quarantine.
+    rows = len(EXAMS) + 1
+    assert (report_reads.value, order_reads.value) == (2 * rows, rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_copies_and_nulls_in_a_small_and_a_large_window(spark, configure, data_dir, output_dir, broadcast_bytes):
+    configure({BROADCAST_BYTES.key: broadcast_bytes})
+    ordered = "2025-05-23 23:00"
+    orders = [order(1, ordered, modality=None), order(2, None)] * 2 + [order(3, None), order(None, ordered)]
+    reports = [report(1, 1, LATE, critical=None), report(2, 2, LATE, text=None)] * 2
+    reports += [report(3, 3, EARLY), report(4, None, LATE), report(5, 1, None), report(6, 99, LATE)]
+    write_tables(data_dir, imaging_orders=orders, imaging_reports=reports)
+
+    assert rows_of(run_summary(spark, data_dir, output_dir, as_of=LATE)) == [("OTHER", None, None, 4, 1.0, 0)]
+    store = SummaryStore(spark, output_dir)
+    assert rows_of(store.quarantine.read(), "report_id", "report_text") == [(2, None)] * 4
+    assert rows_of(store.audit.read(), "recent_reports") == [(None,), (6,)]
+
+
+def test_overlapping_runs_share_no_rows_and_leave_none_persisted(spark, exams_dir, tmp_path, output_dir):
+    def run_again_and_stop():
+        write_tables(exams_dir, imaging_reports=[report(99, 3, "2025-05-15 09:00")])
+        assert rows_of(run_summary(spark, exams_dir, str(tmp_path / "other"), as_of=EARLY), "total_studies") == [(2,)]
+        raise PowerCut
+
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with pytest.raises(PowerCut):
+        run_summary(spark, exams_dir, output_dir, as_of=EARLY, before_replace=run_again_and_stop)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+
+
 def test_failed_runs_are_audited_and_leave_the_summary_untouched(spark, exams_dir, output_dir):
     run_summary(spark, exams_dir, output_dir, as_of=EARLY)
     store = SummaryStore(spark, output_dir)
